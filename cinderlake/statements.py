@@ -1,0 +1,18 @@
+"""The exact queries stated a second time, in DuckDB's SQL, for tests to compare results with.
+
+A statement lies in the ``sql`` folder of its query's package, under the query's name. It reads the
+dataset's tables by name, and may use the common table expressions of ``plans/sql/common.sql``.
+"""
+
+from collections.abc import Callable
+from importlib.resources import files
+
+
+def expected_sql(query: Callable) -> str | None:
+    """The statement for a query function, or None if SQL cannot state its result."""
+    package = query.__module__.rpartition(".")[0]
+    statement = files(package) / "sql" / f"{query.__name__}.sql"
+    if not statement.is_file():
+        return None
+    common = files("cinderlake.plans") / "sql" / "common.sql"
+    return f"{common.read_text()}\nSELECT * FROM (\n{statement.read_text()})"
