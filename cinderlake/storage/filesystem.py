@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 def hadoop_path(spark: SparkSession, path: str):
     """The JVM's ``FileSystem`` and ``Path`` objects for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path(spark, path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -15,6 +15,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """A path percent-encoded, as it appears in a scan's ``_metadata.file_path``."""
+    return _path(spark, path).toUri().toString()
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether anything is stored at a path, or at any path that a glob matches."""
     filesystem, location = hadoop_path(spark, pattern)
@@ -31,3 +36,7 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything below a folder."""
     filesystem, location = hadoop_path(spark, path)
     return filesystem.getContentSummary(location).getLength()
+
+
+def _path(spark: SparkSession, path: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -10,27 +10,26 @@ a run that was interrupted is finished by the next. Nothing is overwritten or de
 """
 
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinderlake.functions.arithmetic import floor_div
-from cinderlake.operators.lineage import decoded_path
+from cinderlake.operators.lineage import decoded_path, with_source_file
 from cinderlake.operators.listings import expired_files
 from cinderlake.schemas import ddl, quoted
-from cinderlake.storage import catalog
+from cinderlake.storage import catalog, filesystem
 from cinderlake.storage.layout import GIB, Table
 from cinderlake.storage.writes import NULL_PARTITION
 
 TARGET_FILE_BYTES = GIB // 4
 RETENTION = timedelta(hours=168)
 
-_LISTING = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
-
 logger = logging.getLogger(__name__)
 
 
@@ -67,12 +66,13 @@ def read_compacted(spark: SparkSession, table: Table) -> DataFrame:
 def compact(spark: SparkSession, table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Write the bundles that the compacted copy lacks, and return their number."""
     copy, partition_by = compacted_copy(table), [*table.partition_by, "bundle"]
+    columns = {**copy.stored_columns, "bundle": "string"}
     catalog.create_database(spark, copy)
-    catalog.create_external_table(spark, copy.sql_name, copy.folder, _with_bundle(copy.stored_columns), partition_by)
+    catalog.create_external_table(spark, copy.sql_name, copy.folder, columns, partition_by)
     bundles = _plan_bundles(spark, table, target_bytes).collect()
     missing = [bundle for bundle in bundles if bundle.sources]
     if missing:
-        rows = _read_bundled(spark, table, missing).repartition(len(missing), "bundle")
+        rows = _read_bundled(spark, table, missing).repartitionById(len(missing), F.col("_task")).drop("_task")
         rows.write.mode("append").option("maxRecordsPerFile", 0).partitionBy(*partition_by).parquet(copy.folder)
     _publish(spark, copy, bundles)
     return len(missing)
@@ -81,40 +81,44 @@ def compact(spark: SparkSession, table: Table, target_bytes: int = TARGET_FILE_B
 def unused_files(spark: SparkSession, table: Table, older_than: datetime) -> DataFrame:
     """Old files that nothing reads: superseded bundles, and leftovers of failed stream batches."""
     copy = compacted_copy(table)
-    published = _published(spark, copy).select("bundle")
-    live_bundles = _list_files(spark, copy, bundled=True).join(published, "bundle", "left_semi")
-    live = _list_files(spark, table).select("file_path").union(live_bundles.select("file_path"))
+    live_bundles = _committed_files(spark, copy).join(_published(spark, copy), "bundle", "left_semi")
+    live = _committed_files(spark, table).select("file_path").union(live_bundles.select("file_path"))
     # Given several folders, Spark lists what is on disk instead of following a stream's commit log.
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return expired_files(_as_listing(reader.load([table.folder, copy.folder])), live, older_than)
+    return expired_files(_list_files(spark, table.folder, copy.folder), live, older_than)
 
 
 def _plan_bundles(spark: SparkSession, table: Table, target_bytes: int) -> DataFrame:
     """One row per file of the compacted copy; ``sources`` is set where it has yet to be written."""
-    partition = F.col(table.partitioning.name).cast("string") if table.partitioning else F.lit("")
     older = Window.partitionBy("partition").orderBy("modified_at", "file_path")
     bytes_before = F.sum("size_bytes").over(older) - F.col("size_bytes")
     bundles = (
-        _list_files(spark, table)
-        .withColumn("partition", partition)
+        _committed_files(spark, table)
         .withColumn("slot", floor_div(bytes_before, target_bytes))
         .groupBy("partition", "slot")
         .agg(F.sort_array(F.collect_list("file_path")).alias("files"))
         .withColumn("bundle", F.sha2(F.array_join("files", "\n"), 256))
     )
-    written = _list_files(spark, compacted_copy(table), bundled=True).select("bundle", "file_path")
+    written = _committed_files(spark, compacted_copy(table)).select("bundle", "file_path")
     sources = F.when(F.col("file_path").isNull(), F.col("files"))
     return bundles.join(written, "bundle", "left").select("partition", "bundle", sources.alias("sources"))
 
 
 def _read_bundled(spark: SparkSession, table: Table, bundles: Sequence[Row]) -> DataFrame:
-    """The rows of the bundles' source files, each with the name of its bundle."""
-    bundle_of = {path: bundle.bundle for bundle in bundles for path in bundle.sources}
-    members = spark.createDataFrame(pa.table({"_file": list(bundle_of), "bundle": list(bundle_of.values())}))
-    rows = spark.read.schema(ddl(table.stored_columns)).option("basePath", table.folder).parquet(*bundle_of)
-    # A file's name and folder identify it, however the scheme and host of its path are spelled.
-    rows = rows.withColumn("_file", F.substring_index(decoded_path("_metadata.file_path"), "/", -2))
-    return rows.join(members.withColumn("_file", F.substring_index("_file", "/", -2)), "_file").drop("_file")
+    """The rows of the bundles' source files, each with its ``bundle`` and that bundle's ``_task``."""
+    members = [
+        {"_file": path, "bundle": bundle.bundle, "_task": task}
+        for task, bundle in enumerate(bundles)
+        for path in bundle.sources
+    ]
+    reader = spark.read.schema(ddl(table.stored_columns)).option("basePath", table.folder)
+    rows = reader.parquet(*(member["_file"] for member in members))
+    # Listings give plain paths and scans give URIs, so the former are encoded as a scan would.
+    for member in members:
+        member["_file"] = filesystem.as_uri(spark, member["_file"])
+    bundle_of = spark.createDataFrame(pa.Table.from_pylist(members), "_file string, bundle string, _task int")
+    bundled = with_source_file(rows, "_file").join(bundle_of, "_file", "left")
+    stray = F.raise_error(F.format_string("%s is in no bundle", "_file"))
+    return bundled.withColumn("bundle", F.coalesce("bundle", stray)).drop("_file")
 
 
 def _publish(spark: SparkSession, copy: Table, bundles: Sequence[Row]) -> None:
@@ -127,29 +131,32 @@ def _publish(spark: SparkSession, copy: Table, bundles: Sequence[Row]) -> None:
         spark.sql(f"ALTER TABLE {copy.sql_name} ADD {' '.join(new)}")
 
 
+def _partition_spec(copy: Table, bundle: Row) -> str:
+    values = {**dict.fromkeys(copy.partition_by, bundle.partition), "bundle": bundle.bundle}
+    return "PARTITION (" + ", ".join(f"{quoted(k)} = {catalog.sql_string(v)}" for k, v in values.items()) + ")"
+
+
 def _published(spark: SparkSession, copy: Table) -> DataFrame:
     """The ``partition`` and ``bundle`` of every file that the copy's name shows."""
-    folders = spark.sql(f"SHOW PARTITIONS {copy.sql_name}").toDF("folder")
-    partition = F.nullif(decoded_path(F.regexp_extract("folder", "=(.*)/", 1)), F.lit(NULL_PARTITION))
-    return folders.select(partition.alias("partition"), F.substring_index("folder", "=", -1).alias("bundle"))
+    folders = spark.sql(f"SHOW PARTITIONS {copy.sql_name}").selectExpr("concat('/', partition, '/') AS file_path")
+    return _with_folders(folders, copy).drop("file_path")
 
 
-def _partition_spec(copy: Table, bundle: Row) -> str:
-    values = {**dict.fromkeys(copy.partition_by, bundle.partition), "bundle": bundle.bundle}
-    return "PARTITION (" + ", ".join(f"{quoted(k)} = {catalog.sql_string(v)}" for k, v in values.items()) + ")"
+def _committed_files(spark: SparkSession, table: Table) -> DataFrame:
+    return _with_folders(_list_files(spark, table.folder), table)
 
 
-def _list_files(spark: SparkSession, table: Table, bundled: bool = False) -> DataFrame:
-    """The committed data files of a table with their partitions. No file is opened."""
-    partitions = {name: table.stored_columns[name] for name in table.partition_by}
-    schema = ddl({**_LISTING, **(_with_bundle(partitions) if bundled else partitions)})
-    return _as_listing(spark.read.format("binaryFile").schema(schema).load(table.folder))
+def _list_files(spark: SparkSession, *folders: str) -> DataFrame:
+    """The data files below the folders. None is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(folders))
+    return files.selectExpr("path AS file_path", "length AS size_bytes", "modificationTime AS modified_at")
 
 
-def _as_listing(files: DataFrame) -> DataFrame:
-    names = {"path": "file_path", "length": "size_bytes", "modificationTime": "modified_at"}
-    return files.drop("content").withColumnsRenamed(names)
+def _with_folders(files: DataFrame, table: Table) -> DataFrame:
+    """Add the ``partition`` and ``bundle`` that the folders in ``file_path`` name."""
 
+    def value_of(column: str) -> Column:
+        return decoded_path(F.regexp_extract("file_path", f"^.*/{re.escape(column)}=([^/]*)/", 1))
 
-def _with_bundle(columns: dict[str, str]) -> dict[str, str]:
-    return {**columns, "bundle": "string"}
+    partition = F.nullif(value_of(table.partitioning.name), F.lit(NULL_PARTITION)) if table.partitioning else F.lit("")
+    return files.withColumns({"partition": partition, "bundle": value_of("bundle")})
