@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from cinderlake.functions import ColumnOrName
 
@@ -22,3 +23,8 @@ def digest(text: ColumnOrName) -> Column:
 def encoded(values: Column) -> Column:
     """A struct or array as text that tells all values apart, nulls included."""
     return F.to_json(values, _ENCODING)
+
+
+def decoded(text: Column, kind: ArrayType | StructType) -> Column:
+    """The values that ``encoded`` wrote."""
+    return F.from_json(text, kind, _ENCODING)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinderlake.functions import ColumnOrName
-from cinderlake.operators.joins import integrate
+from cinderlake.operators.semantic import append_tables
 
 
 def top_per_key(
@@ -30,7 +30,14 @@ def latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataF
     return dedupe(df, keys, [F.desc(name) for name in order_by])
 
 
-def insert_new(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that an insert-only merge adds: those whose key, nulls equal, is not in the target."""
-    # An anti join cannot split its right side, so copies of a stored key are folded first.
-    return integrate(batch, target.select(*keys).distinct(), keys, "left_anti")
+def insert_new(
+    batch: DataFrame, target: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName] = ()
+) -> DataFrame:
+    """The rows that an insert-only merge adds: the first of each key that the target lacks.
+
+    Stored keys compete with the batch's rows and always win. That takes a single shuffle, which
+    neither side's copies can skew, where deduplicating and then joining would take three.
+    """
+    stored = target.select(*keys, F.lit(False).alias("_is_new"))
+    rivals = append_tables(batch.withColumn("_is_new", F.lit(True)), stored)
+    return dedupe(rivals, keys, ["_is_new", *order_by]).where("_is_new").drop("_is_new")

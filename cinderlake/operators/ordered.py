@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from cinderlake.functions.keys import decoded, encoded
 from cinderlake.operators.semantic import append_tables
 from cinderlake.storage.scratch import materialize
 
@@ -80,11 +81,11 @@ def _with_slices(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) ->
     rank = F.row_number().over(Window.partitionBy("position._key").orderBy("position"))
     cuts = probes.withColumn("rank", rank).where(F.col("rank") % _PROBES_PER_SLICE == 0)
     count, cut_keys, cut_list = cuts.agg(
-        F.count("*"), F.collect_set("position._key"), F.to_json(F.sort_array(F.collect_list("position")))
+        F.count("*"), F.collect_set("position._key"), encoded(F.sort_array(F.collect_list("position")))
     ).first()
 
     rows = df.withColumns({"_is_cut": key_hash.isin(cut_keys), "_slice": F.lit(0)})
-    sorted_cuts = F.from_json(F.lit(cut_list), ArrayType(probes.schema["position"].dataType))
+    sorted_cuts = decoded(F.lit(cut_list), ArrayType(probes.schema["position"].dataType))
     # A binary search, one projection per step.
     for step in (1 << bit for bit in reversed(range(count.bit_length()))):
         is_beyond = F.col("_is_cut") & (F.get(sorted_cuts, F.col("_slice") + (step - 1)) <= position)

@@ -73,7 +73,8 @@ def frequent_values(lines: DataFrame, fields: Sequence[str] = WATCHED_FIELDS) ->
         name: F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {FREQUENCY_COUNTERS}), 200)")
         for name in fields
     }
-    merged = aggregate(partial, [], {"_lines": F.sum("_lines"), **leaders})
+    # Grouping by a constant gives no row for no lines, where there would be no sketch to read.
+    merged = aggregate(partial, [F.lit(True)], {"_lines": F.sum("_lines"), **leaders})
     values = merged.unpivot("_lines", list(fields), "field_name", "leaders").select("*", F.inline("leaders"))
     # The threshold lies midway, so that the sketch's error cannot carry a value across either limit.
     frequent = values.where("item != '' AND count >= 0.0075 * _lines")

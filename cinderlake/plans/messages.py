@@ -17,7 +17,7 @@ from cinderlake.sources.tables import read_table
 from cinderlake.storage.catalog import register_table
 from cinderlake.storage.layout import Lakehouse, Table
 from cinderlake.storage.merges import merge_new
-from cinderlake.storage.scratch import cached, materialize
+from cinderlake.storage.scratch import materialize
 
 CUTOFF_MINUTES = (10, 60, 1440, 10080)
 
@@ -64,10 +64,9 @@ def dispatched_resources(messages: DataFrame) -> DataFrame:
 
 def store_dispatched_resources(messages: DataFrame, lake: Lakehouse) -> Table:
     """Merge the messages' resources into their gold table, each once however often it is sent."""
-    resources = dispatched_resources(messages).withColumn("event_date", utc_date("event_at"))
+    resources = materialize(dispatched_resources(messages)).withColumn("event_date", utc_date("event_at"))
     table = lake.dated_table("gold", "dispatched_resources", dict(resources.dtypes), "event_date")
-    with cached(resources) as batch:
-        merge_new(batch, table, ["message_id", "item_no"])
+    merge_new(resources, table, ["message_id", "item_no"])
     register_table(messages.sparkSession, table)
     return table
 

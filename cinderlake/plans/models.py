@@ -3,6 +3,7 @@
 The three predictors learn from the years up to ``last_training_year`` and score the later fires.
 Their inputs are hashed categories, in which an unknown value is a category like any other. So no
 vocabulary has to be gathered, and a fire with missing or unseen inputs still gets a prediction.
+Fires with equal inputs and outcome are one weighted example, so training hardly grows with them.
 """
 
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
@@ -30,12 +31,13 @@ LARGE_FIRE_ACRES = 100
 # Cause codes 1 to 12 name a cause; 13 means that it was not determined.
 DETERMINED_CAUSES = (1, 12)
 
-HASHED_FEATURES = 1024
+HASHED_FEATURES = 512
 # A category's effect is shrunk as if this many more fires had shown it to have none.
 SHRINKAGE_FIRES = 10
 # A cell's seasonal pattern is blended with this many fires' worth of the overall pattern.
 SEASON_PRIOR_FIRES = 12
-ZONE_GRID_DEGREES = 0.25
+# Zones are learned on a grid with this many cells along its longer side.
+ZONE_GRID_CELLS = 1440
 
 
 def predict_causes(lines: DataFrame, last_training_year: int = LAST_TRAINING_YEAR) -> DataFrame:
@@ -54,7 +56,7 @@ def predict_causes(lines: DataFrame, last_training_year: int = LAST_TRAINING_YEA
         return no_rows(lines.sparkSession, {"fod_id": "string", "actual_cause": "int", "predicted_cause": "int"})
     numbered = training.withColumn("label", F.array_position(F.lit(causes), F.col("label")) - 1)
     predicted = F.get(F.lit(causes), F.col("prediction").cast("int"))
-    predictions = NaiveBayes(smoothing=0.1).fit(numbered).transform(scored)
+    predictions = NaiveBayes(smoothing=0.1, weightCol="fires").fit(numbered).transform(scored)
     return predictions.select("fod_id", F.col("label").alias("actual_cause"), predicted.alias("predicted_cause"))
 
 
@@ -68,10 +70,10 @@ def predict_burning_days(lines: DataFrame, last_training_year: int = LAST_TRAINI
         cause=integer("stat_cause_code"),
         size=_size_band(),
     )
-    fires = training.count()
+    fires = training.agg(total("fires")).first()[0]
     if not fires:
         return no_rows(lines.sparkSession, {"fod_id": "string", "actual_days": "double", "predicted_days": "double"})
-    regression = LinearRegression(solver="normal", regParam=1 / fires, standardization=False)
+    regression = LinearRegression(solver="normal", weightCol="fires", regParam=1 / fires, standardization=False)
     predictions = regression.fit(training.withColumn("label", F.log1p("label"))).transform(scored)
     predicted = F.expm1(F.greatest("prediction", F.lit(0.0)))
     return predictions.select("fod_id", F.col("label").alias("actual_days"), predicted.alias("predicted_days"))
@@ -86,17 +88,21 @@ def score_large_fire_risk(lines: DataFrame, last_training_year: int = LAST_TRAIN
         region=_longitude_band(),
         cause=integer("stat_cause_code"),
     )
-    fires, large = training.agg(F.count("*"), total("label")).first()
+    fires, large = training.agg(total("fires"), total(F.col("label") * F.col("fires"))).first()
     if large in (0, fires):
         return no_rows(lines.sparkSession, {"fod_id": "string", "is_large": "boolean", "risk": "double"})
-    regression = LogisticRegression(regParam=SHRINKAGE_FIRES / fires, standardization=False, maxIter=20, tol=1e-4)
+    regression = LogisticRegression(
+        weightCol="fires", regParam=SHRINKAGE_FIRES / fires, standardization=False, maxIter=20, tol=1e-4
+    )
     predictions = regression.fit(training).transform(scored)
     risk = vector_to_array(F.col("probability"))[1]
     return predictions.select("fod_id", F.col("label").cast("boolean").alias("is_large"), risk.alias("risk"))
 
 
-def _examples(lines: DataFrame, label: Column, last_training_year: int, **inputs: Column) -> tuple[DataFrame, DataFrame]:
-    """The labelled earlier fires and all later ones, with ``label`` and ``features``.
+def _examples(
+    lines: DataFrame, label: Column, last_training_year: int, **inputs: Column
+) -> tuple[DataFrame, DataFrame]:
+    """``label`` and ``features`` of the labelled earlier ``fires``, counted, and of each later fire.
 
     Besides the given inputs, every model sees the month, the time of day and the land owner.
     """
@@ -107,10 +113,14 @@ def _examples(lines: DataFrame, label: Column, last_training_year: int, **inputs
         **inputs,
     }
     fires = materialize(current_fires(lines, fire_year=integer("fire_year"), label=label, **inputs))
-    categories = fires.withColumns({name: F.expr(f"coalesce(CAST({name} AS STRING), '')") for name in inputs})
-    hashed = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(inputs), outputCol="features").transform(categories)
     is_earlier = F.col("fire_year") <= last_training_year
-    return hashed.where(is_earlier & F.isnotnull("label")), hashed.where(~is_earlier)
+    training = aggregate(fires.where(is_earlier & F.isnotnull("label")), ["label", *inputs], {"fires": F.count("*")})
+    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(inputs), outputCol="features")
+    categories = {name: F.expr(f"coalesce(CAST({name} AS STRING), '')") for name in inputs}
+    return (
+        hasher.transform(materialize(training).withColumns(categories)),
+        hasher.transform(fires.where(~is_earlier).withColumns(categories)),
+    )
 
 
 def _size_band() -> Column:
@@ -124,33 +134,38 @@ def _longitude_band() -> Column:
 
 
 def planning_zones(silver: DataFrame, zones: int = 20) -> DataFrame:
-    """Each distinct located place with the nearest of ``zones`` centres learned by k-means.
-
-    The iterations run on the weighted centroids of small map cells, whose number the globe bounds.
-    The places themselves are read only to form those cells and to be assigned.
-    """
+    """Each distinct located place with the nearest of at most ``zones`` centres."""
     places = materialize(silver.where(is_located()).select("latitude", "longitude").distinct())
-    cells = aggregate(
-        on_grid(places, ZONE_GRID_DEGREES),
-        CELL,
-        {"centroid": F.array(F.avg("latitude"), F.avg("longitude")), "places": F.count("*")},
-    )
     columns = {"zone_id": "int", "centre_latitude": "double", "centre_longitude": "double"}
-    if places.isEmpty():
-        return no_rows(silver.sparkSession, {**dict(places.dtypes), **columns})
-    weighted = materialize(cells.sortWithinPartitions(*CELL)).withColumn("features", array_to_vector(F.col("centroid")))
-    centres = KMeans(k=zones, weightCol="places", tol=ZONE_GRID_DEGREES, seed=0).fit(weighted).clusterCenters()
-    candidates = (
+    candidates = [
         F.expr(
             f"""struct(pow(latitude - {latitude}D, 2) + pow(longitude - {longitude}D, 2) AS distance,
                        {zone} AS zone_id, {latitude}D AS centre_latitude, {longitude}D AS centre_longitude)"""
         )
-        for zone, (latitude, longitude) in enumerate(sorted(centre.tolist() for centre in centres))
-    )
+        for zone, (latitude, longitude) in enumerate(_learn_centres(places, zones))
+    ]
+    if not candidates:
+        return no_rows(silver.sparkSession, {**dict(places.dtypes), **columns})
     assigned = places.withColumn("nearest", F.array_min(F.array(*candidates)))
     return assigned.select(*places.columns, *(f"nearest.{name}" for name in columns))
 
 
+def _learn_centres(places: DataFrame, zones: int) -> list[list[float]]:
+    """K-means on the weighted centroids of a fine grid over the places, whose size is fixed."""
+    extent = places.selectExpr("greatest(max(latitude) - min(latitude), max(longitude) - min(longitude))").first()[0]
+    cells = aggregate(
+        on_grid(places, max(extent or 0, 0.01) / ZONE_GRID_CELLS),
+        CELL,
+        {"centroid": F.array(F.avg("latitude"), F.avg("longitude")), "places": F.count("*")},
+    )
+    cells = materialize(cells.sortWithinPartitions(*CELL))
+    if len(few := cells.take(zones + 1)) <= zones:
+        return sorted(cell.centroid for cell in few)
+    k_means = KMeans(k=zones, weightCol="places", tol=extent / ZONE_GRID_CELLS, seed=0)
+    model = k_means.fit(cells.withColumn("features", array_to_vector(F.col("centroid"))))
+    return sorted(centre.tolist() for centre in model.clusterCenters())
+
+
 def forecast_months(silver: DataFrame, year: int = FORECAST_YEAR, degrees: float = 8) -> DataFrame:
     """Each map cell's new fires in the months of ``year``: as they were, and as earlier years predict.
 

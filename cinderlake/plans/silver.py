@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from cinderlake.functions.dates import roll_over_new_year
 from cinderlake.operators.checks import check_row_count, enforce
 from cinderlake.operators.dedupe import insert_new
-from cinderlake.operators.joins import integrate
 from cinderlake.operators.pruning import touched_partitions
 from cinderlake.operators.semantic import add_up, aggregate
 from cinderlake.plans.bronze import bronze_table
@@ -32,7 +31,7 @@ from cinderlake.sources.tables import read_partitions, read_table, read_table_st
 from cinderlake.storage.catalog import register_table
 from cinderlake.storage.layout import Lakehouse, Table
 from cinderlake.storage.merges import merge_new
-from cinderlake.storage.scratch import cached, materialize
+from cinderlake.storage.scratch import materialize
 from cinderlake.storage.upkeep import run_upkeep
 from cinderlake.storage.writes import append, replace_partitions
 from cinderlake.streaming.sinks import append_stream, run_batches
@@ -95,8 +94,7 @@ def merge_lines(lines: DataFrame, batch_id: int, lake: Lakehouse, strict: bool =
     rows = cleanse_lines(lines)
     if roll_over:
         rows = rows.withColumn("cont_date", roll_over_new_year("discovery_date", "cont_date"))
-    with cached(rows.select(*SILVER, "extraction_date")) as batch:
-        merge_new(batch, silver_table(lake), SILVER_KEY, FIRST_DELIVERED)
+    merge_new(rows, silver_table(lake), SILVER_KEY, FIRST_DELIVERED)
 
 
 def import_history(history: DataFrame, lake: Lakehouse) -> Table:
@@ -136,10 +134,9 @@ def load_whole_deliveries(lines: DataFrame, lake: Lakehouse) -> Table:
         return aggregate(rows, ["extraction_date"], {name: F.count("*")})
 
     failed = materialize(per_delivery(fatal_lines(lines), "fatal_lines"))
-    sound = integrate(lines, failed, ["extraction_date"], "left_anti")
-    with cached(cleanse_lines(sound).select(*SILVER, "extraction_date")) as batch:
-        stored = read_partitions(spark, silver, touched_partitions(batch, silver.partitioning.value))
-        new = materialize(insert_new(first_per_place(batch), stored, SILVER_KEY))
+    batch = cleanse_lines(lines.join(failed, "extraction_date", "left_anti")).select(*SILVER, "extraction_date")
+    stored = read_partitions(spark, silver, touched_partitions(batch, silver.partitioning.value))
+    new = materialize(insert_new(batch, stored, SILVER_KEY, FIRST_DELIVERED))
     append(new, silver)
 
     counts = add_up(["extraction_date"], per_delivery(lines, "line_count"), failed, per_delivery(new, "inserted_rows"))

@@ -43,7 +43,12 @@ def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).where("false")
 
 
+def is_written(spark: SparkSession, table: Table) -> bool:
+    """Whether anything but bookkeeping has been written to a table's folder."""
+    return filesystem.exists(spark, f"{table.folder}/[^_.]*")
+
+
 def _scan(spark: SparkSession, table: Table) -> DataFrame:
-    if not filesystem.exists(spark, f"{table.folder}/[^_.]*"):
+    if not is_written(spark, table):
         return no_rows(spark, table.stored_columns)
     return spark.read.schema(ddl(table.stored_columns)).parquet(table.folder)

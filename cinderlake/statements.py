@@ -12,7 +12,10 @@ def expected_sql(query: Callable) -> str | None:
     """The statement for a query function, or None if SQL cannot state its result."""
     package = query.__module__.rpartition(".")[0]
     statement = files(package) / "sql" / f"{query.__name__}.sql"
-    if not statement.is_file():
-        return None
+    return with_common_tables(statement.read_text()) if statement.is_file() else None
+
+
+def with_common_tables(sql: str) -> str:
+    """A self-contained statement, from one that may use the common table expressions."""
     common = files("cinderlake.plans") / "sql" / "common.sql"
-    return f"{common.read_text()}\nSELECT * FROM (\n{statement.read_text()})"
+    return f"{common.read_text()}\nSELECT * FROM (\n{sql})"

@@ -14,7 +14,7 @@ from cinderlake.functions import ColumnOrName
 from cinderlake.operators.dedupe import dedupe, insert_new
 from cinderlake.operators.joins import integrate
 from cinderlake.operators.pruning import restrict_to_touched, touched_partitions
-from cinderlake.sources.tables import read_partitions, read_table
+from cinderlake.sources.tables import is_written, read_partitions, read_table
 from cinderlake.storage.layout import Table
 from cinderlake.storage.scratch import materialize
 from cinderlake.storage.writes import append, replace_partitions, write_empty_partition
@@ -25,12 +25,13 @@ def merge_new(
 ) -> list[str | None]:
     """Insert the first row of every key that is not stored yet; return the partitions touched.
 
-    Rows with equal keys must belong in the same partition. The batch is read twice.
+    Rows with equal keys must belong in the same partition. The batch is read twice, the first
+    time only for its dates, which costs less than caching it would.
     """
     touched = touched_partitions(batch, table.partitioning.value)
     if touched:
         stored = read_partitions(batch.sparkSession, table, touched)
-        append(insert_new(dedupe(batch, keys, order_by), stored, keys), table)
+        append(insert_new(batch, stored, keys, order_by), table)
     return touched
 
 
@@ -40,29 +41,29 @@ def upsert_archive(
     """Make the batch's row the stored row of its key, also where that moves it to another partition.
 
     With ``order_by``, the first row of each key counts; without it, keys must be unique already.
-    Returns the rows that changed the table, with ``outcome`` 'inserted' or 'updated'.
+    Returns the keys whose row changed, with ``outcome`` 'inserted' or 'updated'.
     """
-    updates = (dedupe(batch, keys, order_by) if order_by else batch).select(*table.columns)
-    stored = read_table(batch.sparkSession, table).select(*keys, F.struct(*table.columns).alias("stored"))
-    differs = ~F.struct(*table.columns).eqNullSafe(F.col("stored"))
-    changes = materialize(integrate(updates, stored, keys, "left").where(differs))
-    is_update = F.col("stored").isNotNull()
-    apply_changes(table, changes.where(is_update).select("stored.*"), changes.drop("stored"), keys)
-    return changes.select(*table.columns, F.when(is_update, "updated").otherwise("inserted").alias("outcome"))
+    updates = dedupe(batch, keys, order_by) if order_by else batch
+    changes = replace_groups(updates.select(*keys), updates, table)
+    replaced = F.bool_or(F.col("outcome") == "removed")
+    return changes.groupBy(*keys).agg(F.when(replaced, "updated").otherwise("inserted").alias("outcome"))
 
 
 def replace_groups(groups: DataFrame, rows: DataFrame, table: Table) -> DataFrame:
-    """Give each key in ``groups`` exactly the distinct ``rows`` with that key, possibly none.
+    """Give each key in ``groups`` exactly the ``rows`` with that key, which may be none.
 
-    Returns the net changes, with ``outcome`` 'added' or 'removed'.
+    Groups and rows must be distinct. Returns the net changes, with ``outcome`` 'added' or 'removed'.
     """
-    columns = list(table.columns)
-    stored = integrate(read_table(rows.sparkSession, table), groups, groups.columns, "left_semi")
-    sides = stored.withColumn("wanted", F.lit(False)).unionByName(rows.select(*columns, F.lit(True).alias("wanted")))
-    seen = sides.groupBy(*columns).agg(F.bool_and("wanted").alias("added"), F.bool_or("wanted").alias("wanted"))
-    changes = materialize(seen.where(F.col("added") | ~F.col("wanted")))
-    apply_changes(table, changes.where(~F.col("added")), changes.where("added"), columns)
-    return changes.select(*columns, F.when(F.col("added"), "added").otherwise("removed").alias("outcome"))
+    spark, columns = rows.sparkSession, list(table.columns)
+    if not is_written(spark, table):
+        append(rows, table)
+        return rows.select(*columns, F.lit("added").alias("outcome"))
+    stored = integrate(read_table(spark, table), groups, groups.columns, "left_semi")
+    sides = rows.select(*columns, F.lit(1).alias("_side")).unionByName(stored.withColumn("_side", F.lit(-1)))
+    balance = sides.groupBy(*columns).agg((F.min("_side") + F.max("_side")).alias("_gain"))
+    changes = materialize(balance.where("_gain != 0"))
+    apply_changes(table, changes.where("_gain < 0"), changes.where("_gain > 0"), columns)
+    return changes.select(*columns, F.expr("if(_gain > 0, 'added', 'removed') AS outcome"))
 
 
 def apply_changes(table: Table, removed: DataFrame, added: DataFrame, keys: Sequence[str]) -> None:

@@ -2,8 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,13 +31,3 @@ def materialize(df: DataFrame) -> DataFrame:
     path = scratch_path(df.sparkSession, "rows")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache the rows for a block that reads them several times. Their lineage is kept."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from cinderlake.functions.dates import utc_date
 from cinderlake.functions.payloads import json_number, json_object
-from cinderlake.operators.joins import integrate
 from cinderlake.operators.semantic import aggregate, append_tables
 from cinderlake.plans.messages import has_type, incident_events
 from cinderlake.sources.dataset import load, scratch_lakehouse
@@ -17,7 +16,7 @@ from cinderlake.sources.tables import read_partitions, read_table
 from cinderlake.storage import catalog
 from cinderlake.storage.layout import Lakehouse, Table
 from cinderlake.storage.merges import apply_changes, merge_new
-from cinderlake.storage.scratch import cached, materialize
+from cinderlake.storage.scratch import materialize
 from cinderlake.storage.writes import write_partitioned
 from cinderlake.streaming.sinks import dedupe_stream, run_available, run_batches
 
@@ -46,7 +45,7 @@ INCIDENT_STATE = {
     "latest_size": "struct<event_at: timestamp, message_id: bigint, acres: double>",
     "contained": "boolean",
     "batch_id": "bigint",
-    "first_event_date": "date",
+    "event_date": "date",
 }
 
 
@@ -109,8 +108,22 @@ def track_incidents(feed: DataFrame, lake: Lakehouse) -> Table:
     order. A ledger notes the batch in which each message was first seen, and a state notes the last
     batch that it includes. Neither a copy nor a replayed batch therefore counts twice.
     """
-    parsed = incident_events(feed).withColumn("body", json_object("payload", ["acres"]))
-    updates = parsed.withColumn("acres", json_number(F.col("body.acres"))).select(
+    states = lake.dated_table("feed", "incident_state", INCIDENT_STATE, "event_date")
+    ledger = replace(states, name="incident_updates", columns={"message_id": "bigint", **INCIDENT_STATE})
+
+    def fold_in(batch: DataFrame, batch_id: int) -> None:
+        touched = merge_new(_as_states(batch, batch_id), ledger, ["message_id"])
+        unseen = read_partitions(batch.sparkSession, ledger, touched).where(F.col("batch_id") == batch_id)
+        _advance_states(unseen.drop("message_id"), states, batch_id)
+
+    run_batches(incident_events(feed).drop("received_at", "unit_id"), fold_in, states, ledger)
+    return states
+
+
+def _as_states(messages: DataFrame, batch_id: int) -> DataFrame:
+    """What each message alone says about its incident."""
+    parsed = messages.withColumn("body", json_object("payload", ["acres"]))
+    return parsed.withColumn("acres", json_number(F.col("body.acres"))).select(
         "message_id",
         "incident_id",
         F.lit(1).cast("bigint").alias("messages"),
@@ -118,37 +131,30 @@ def track_incidents(feed: DataFrame, lake: Lakehouse) -> Table:
         F.col("event_at").alias("last_event_at"),
         F.when(F.isnotnull("acres"), F.struct("event_at", "message_id", "acres")).alias("latest_size"),
         has_type("contained").alias("contained"),
-        utc_date("event_at").alias("first_event_date"),
+        F.lit(batch_id).cast("bigint").alias("batch_id"),
+        utc_date("event_at").alias("event_date"),
     )
-    ledger = lake.dated_table("feed", "incident_updates", {"message_id": "bigint", **INCIDENT_STATE}, "first_event_date")
-    states = lake.dated_table("feed", "incident_state", INCIDENT_STATE, "first_event_date")
-
-    def fold_in(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))) as rows:
-            touched = merge_new(rows, ledger, ["message_id"])
-        unseen = read_partitions(batch.sparkSession, ledger, touched).where(F.col("batch_id") == batch_id)
-        _advance_states(unseen.drop("message_id"), states, batch_id)
-
-    run_batches(updates, fold_in, states, ledger)
-    return states
 
 
 def _advance_states(updates: DataFrame, states: Table, batch_id: int) -> None:
-    """Combine a batch's updates with the stored states that do not include that batch yet."""
+    """Combine a batch's updates with the stored states that do not include that batch yet.
+
+    A state stays under the date at which it was first stored, so it is always replaced in place.
+    """
     incidents = updates.select("incident_id").distinct()
-    stored = integrate(read_table(updates.sparkSession, states), incidents, ["incident_id"], "left_semi")
+    stored = read_table(updates.sparkSession, states).join(incidents, "incident_id", "left_semi")
     combined = aggregate(
-        append_tables(updates, stored.withColumn("stored", F.struct("batch_id", "first_event_date"))),
+        append_tables(updates, stored.selectExpr("*", "batch_id AS stored_batch", "event_date AS stored_date")),
         ["incident_id"],
         {
             "messages": F.sum("messages"),
-            **{name: F.min(name) for name in ("first_event_at", "first_event_date")},
-            **{name: F.max(name) for name in ("last_event_at", "latest_size", "contained", "batch_id", "stored")},
+            "first_event_at": F.min("first_event_at"),
+            **{name: F.max(name) for name in ("last_event_at", "latest_size", "contained", "batch_id", "stored_batch")},
+            "event_date": F.coalesce(F.max("stored_date"), F.min("event_date")),
         },
     )
-    advanced = materialize(combined.where(~F.col("stored.batch_id").eqNullSafe(batch_id)))
-    outdated = advanced.where("stored IS NOT NULL").select("incident_id", "stored.first_event_date")
-    apply_changes(states, outdated, advanced, ["incident_id"])
+    advanced = materialize(combined.where(~F.col("stored_batch").eqNullSafe(batch_id)))
+    apply_changes(states, advanced.where("stored_batch IS NOT NULL"), advanced, ["incident_id"])
 
 
 def stream_split_by_type(spark: SparkSession, data_dir: str) -> DataFrame:

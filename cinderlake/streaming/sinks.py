@@ -16,7 +16,6 @@ from cinderlake.sources.tables import read_partitions
 from cinderlake.storage.catalog import create_table, refresh
 from cinderlake.storage.layout import Table
 from cinderlake.storage.merges import merge_new
-from cinderlake.storage.scratch import cached
 from cinderlake.storage.writes import as_stored, replace_partitions
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -59,8 +58,7 @@ def dedupe_stream(
     """Store the first row of every key over all history, however late or often the key comes."""
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        with cached(transform(batch) if transform else batch) as rows:
-            merge_new(rows, table, keys, order_by)
+        merge_new(transform(batch) if transform else batch, table, keys, order_by)
 
     run_batches(stream, merge, table)
 
@@ -77,9 +75,7 @@ def summary_stream(
     facts = replace(summary, name=f"{summary.name}_facts", columns=dict(stream.dtypes))
 
     def revise(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch) as rows:
-            touched = merge_new(rows, facts, keys)
-        if touched:
+        if touched := merge_new(batch, facts, keys):
             replace_partitions(summarize(read_partitions(batch.sparkSession, facts, touched)), summary)
 
     run_batches(stream, revise, summary, facts)

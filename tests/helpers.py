@@ -1,13 +1,22 @@
 """Comparisons that the tests share."""
 
+import importlib
+import inspect
 import math
 import os
+import pkgutil
 from collections import Counter
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from cinderlake import plans, streaming
+from cinderlake.statements import with_common_tables
 
 
 def supplied(scale: str) -> str:
@@ -15,6 +24,19 @@ def supplied(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+def frame(spark: SparkSession, columns: str, rows) -> DataFrame:
+    """A DataFrame of tuples. Going through Arrow spares each of its tasks a Python worker."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def evaluate(spark: SparkSession, function: Callable, columns: str, rows) -> list:
+    """The values of a column function for rows of arguments, in order."""
+    arguments = frame(spark, columns, rows)
+    return [row[0] for row in arguments.select(function(*arguments.columns)).collect()]
+
+
 def rows_of(df: DataFrame) -> Counter:
     """The rows as a multiset of tuples."""
     return Counter(map(tuple, df.collect()))
@@ -43,6 +65,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact_rows(data_dir: str, sql: str) -> list[tuple]:
+    """DuckDB's answer to a statement that may use the common table expressions."""
+    return connect(data_dir).sql(with_common_tables(sql)).fetchall()
+
+
 def assert_matches_sql(result: pa.Table, sql: str, data_dir: str) -> None:
     """Require the statement's columns, types and rows. Doubles may differ by the order of summing."""
     expected = connect(data_dir).sql(sql).to_arrow_table()
@@ -67,3 +94,28 @@ def _is_same(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))
     return got == wanted
+
+
+def dataset_queries() -> list[Callable]:
+    """Every function of the library that runs on a dataset folder."""
+    modules = (
+        importlib.import_module(f"{package.__name__}.{module.name}")
+        for package in (plans, streaming)
+        for module in pkgutil.iter_modules(package.__path__)
+    )
+    return [
+        function
+        for module in modules
+        for _, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and "data_dir" in function.__annotations__
+        and function.__annotations__["return"] is DataFrame
+    ]
+
+
+def forget_last_batch(checkpoint: str) -> None:
+    """Put a stream's checkpoint in the state of a crash just after its last batch was written."""
+    commits = Path(checkpoint) / "commits"
+    last = max(int(commit.name) for commit in commits.glob("[0-9]*"))
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
