@@ -1,5 +1,8 @@
 """Readings of raw text fields. Unreadable text becomes null, whether or not ANSI mode is on."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +13,11 @@ NUMBER_PATTERN = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 INTEGER_PATTERN = r"[+-]?+\d++\.?+\d*+"
 
 
+def name_array(names: Sequence[str]) -> Column:
+    """Column names as a constant array. One literal is much quicker to build than one per name."""
+    return F.from_json(F.lit(json.dumps(list(names))), "array<string>")
+
+
 def is_blank(text: ColumnOrName) -> Column:
     """True for null and the empty string. A string of spaces is not blank."""
     text = as_column(text)

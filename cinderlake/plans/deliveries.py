@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cinderlake.functions.arithmetic import ceil_div, total
 from cinderlake.functions.keys import digest, encoded
-from cinderlake.functions.text import integer, is_blank
+from cinderlake.functions.text import integer, is_blank, name_array
 from cinderlake.operators.columns import require_present
 from cinderlake.operators.dedupe import dedupe, latest
 from cinderlake.operators.ordered import with_preceding
@@ -57,7 +57,7 @@ def field_changes(lines: DataFrame) -> DataFrame:
     steps = with_preceding(packed, ["fod_id"], DELIVERY_ORDER, F.max, "line", "previous")
     changed = steps.where("previous.fields != line.fields").select(
         "fod_id",
-        F.split(F.lit(",".join(SOURCE_FIELDS)), ",").alias("field_name"),
+        name_array(SOURCE_FIELDS).alias("field_name"),
         F.col("previous.fields").alias("old"),
         F.col("line.fields").alias("new"),
     )

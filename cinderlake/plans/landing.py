@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinderlake.functions.keys import digest
+from cinderlake.functions.text import name_array
 from cinderlake.operators.joins import integrate
 from cinderlake.operators.lineage import with_path_part
 from cinderlake.operators.semantic import aggregate
@@ -51,7 +52,7 @@ def ingest_by_name(files: DataFrame, lake: Lakehouse, added_fields: Sequence[str
     spark = files.sparkSession
     table = lake.table("bronze", "evolving_fires", {**_LINE_KEY, **RAW})
     delivered = files.where(is_delivered())
-    is_wider = F.arrays_overlap(header_names(split_fields(header_line())), F.lit(list(added_fields)))
+    is_wider = F.arrays_overlap(header_names(split_fields(header_line())), name_array(added_fields))
     _append_unseen_lines(delivered.where(~is_wider), table)
     table = add_columns(spark, table, dict.fromkeys(added_fields, "string"))
     _append_unseen_lines(delivered.where(is_wider), table)
@@ -68,7 +69,7 @@ def _append_unseen_lines(files: DataFrame, table: Table) -> None:
 
 def check_headers(files: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:
     """Compare each file's header with the declared fields, which binding by position takes on trust."""
-    declared, names = F.split(F.lit(",".join(fields)), ","), F.col("names")
+    declared, names = name_array(fields), F.col("names")
     status = (
         F.when(names.isNull(), "empty")
         .when(names == declared, "ok")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinderlake.functions.arithmetic import total
 from cinderlake.functions.dates import julian_to_unix_day
 from cinderlake.functions.geo import is_located
-from cinderlake.functions.text import number
+from cinderlake.functions.text import name_array, number
 from cinderlake.operators.columns import cast_columns
 from cinderlake.operators.joins import integrate
 from cinderlake.operators.semantic import add_up, aggregate, append_tables
@@ -85,7 +85,7 @@ def compare_grains(silver: DataFrame, gold: DataFrame) -> DataFrame:
 
 def field_names(spark: SparkSession, fields: Sequence[str]) -> DataFrame:
     """One row per ``field_name``, so that a report also lists the fields with nothing to count."""
-    return spark.range(1).select(F.explode(F.split(F.lit(",".join(fields)), ",")).alias("field_name"))
+    return spark.range(1).select(F.explode(name_array(fields)).alias("field_name"))
 
 
 def profile_fields(lines: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinderlake.functions.text import blank_to_null
+from cinderlake.functions.text import blank_to_null, name_array
+from cinderlake.schemas import quoted
 
 _FIRST_LINE = r"\A(?:[ \t]*+\r?\n)*+(?![ \t]*+\z)([^\n]*?)(?:\r?\n|\z)"
 # One field and the tab after it. Quotes are taken off only where they enclose the whole field.
@@ -38,19 +39,26 @@ def split_fields(line: Column) -> Column:
 
 
 def parse_by_position(files: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per line with its file's columns, ``line_no`` and the fields in declared order."""
-    values = (f"nullif(get(_values, {position}), '') AS `{name}`" for position, name in enumerate(fields))
-    return _data_lines(files).selectExpr("*", *values).drop("_values")
+    """One row per line with its file's columns, ``line_no`` and the fields in declared order.
+
+    Short lines are padded with null, extra fields are dropped and empty ones are null.
+    """
+    return _spread(_data_lines(files), F.transform("_values", blank_to_null), fields)
 
 
 def parse_by_name(files: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Like ``parse_by_position``, but each field comes from the first column that has its name."""
-    positions = F.transform(F.lit(list(fields)), lambda name: (F.array_position("_names", name) - 1).cast("int"))
-    located = files.withColumn("_header", header_line())
-    located = located.withColumn("_names", header_names(split_fields(F.col("_header"))))
-    values = (f"nullif(get(_values, _positions[{index}]), '') AS `{name}`" for index, name in enumerate(fields))
-    lines = _data_lines(located.withColumn("_positions", positions).drop("_header", "_names"))
-    return lines.selectExpr("*", *values).drop("_values", "_positions")
+    positions = F.transform(name_array(fields), lambda name: (F.array_position("_names", name) - 1).cast("int"))
+    named = files.withColumn("_names", header_line()).withColumn("_names", header_names(split_fields(F.col("_names"))))
+    lines = _data_lines(named.withColumn("_positions", positions).drop("_names"))
+    values = F.transform("_positions", lambda position: blank_to_null(F.get("_values", position)))
+    return _spread(lines, values, fields).drop("_positions")
+
+
+def _spread(lines: DataFrame, values: Column, fields: Sequence[str]) -> DataFrame:
+    """Put the elements of an array into one column each, in place of ``_values``."""
+    columns = (f"get(_values, {index}) AS {quoted(name)}" for index, name in enumerate(fields))
+    return lines.withColumn("_values", values).selectExpr("*", *columns).drop("_values")
 
 
 def _data_lines(files: DataFrame) -> DataFrame:

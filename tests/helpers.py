@@ -1,10 +1,7 @@
 """Comparisons that the tests share."""
 
-import importlib
-import inspect
 import math
 import os
-import pkgutil
 from collections import Counter
 from collections.abc import Callable
 from pathlib import Path
@@ -15,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cinderlake import plans, streaming
-from cinderlake.statements import with_common_tables
+from cinderlake.queries import with_common_tables
 
 
 def supplied(scale: str) -> str:
@@ -96,23 +92,6 @@ def _is_same(got, wanted) -> bool:
     return got == wanted
 
 
-def dataset_queries() -> list[Callable]:
-    """Every function of the library that runs on a dataset folder."""
-    modules = (
-        importlib.import_module(f"{package.__name__}.{module.name}")
-        for package in (plans, streaming)
-        for module in pkgutil.iter_modules(package.__path__)
-    )
-    return [
-        function
-        for module in modules
-        for _, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and "data_dir" in function.__annotations__
-        and function.__annotations__["return"] is DataFrame
-    ]
-
-
 def forget_last_batch(checkpoint: str) -> None:
     """Put a stream's checkpoint in the state of a crash just after its last batch was written."""
     commits = Path(checkpoint) / "commits"

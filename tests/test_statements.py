@@ -2,10 +2,10 @@
 
 import pytest
 
-from cinderlake.statements import expected_sql
-from tests.helpers import assert_matches_sql, dataset_queries, supplied
+from cinderlake.queries import expected_sql, find_queries
+from tests.helpers import assert_matches_sql, supplied
 
-QUERIES = {query.__name__: query for query in dataset_queries()}
+QUERIES = find_queries()
 EXACT = [name for name, query in QUERIES.items() if expected_sql(query)]
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
