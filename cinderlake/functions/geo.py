@@ -33,6 +33,28 @@ def distance_km(lat_a: ColumnOrName, lon_a: ColumnOrName, lat_b: ColumnOrName, l
     return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2))
 
 
+def outline_edges(outline: ColumnOrName) -> Column:
+    """The edges (``a``, ``b``) of a closed outline. Null unless it has three vertices, all located."""
+    outline = as_column(outline)
+    count = F.array_size(outline)
+    all_located = F.forall(outline, lambda vertex: is_located(vertex["latitude"], vertex["longitude"]))
+    edges = F.transform(outline, lambda vertex, i: F.struct(vertex.alias("a"), outline[(i + 1) % count].alias("b")))
+    return F.when((count >= 3) & all_located, edges)
+
+
+def is_enclosed(edges: ColumnOrName, latitude: ColumnOrName, longitude: ColumnOrName) -> Column:
+    """The even-odd rule in the plane: does a ray from the place towards the east cross an odd number of edges?"""
+    latitude, longitude = as_column(latitude), as_column(longitude)
+
+    def is_crossed(edge: Column) -> Column:
+        a, b = edge["a"], edge["b"]
+        along = F.try_divide(latitude - a["latitude"], b["latitude"] - a["latitude"])
+        crossing = a["longitude"] + along * (b["longitude"] - a["longitude"])
+        return ((a["latitude"] > latitude) != (b["latitude"] > latitude)) & (longitude < crossing)
+
+    return F.array_size(F.filter(edges, is_crossed)) % 2 == 1
+
+
 def position_km() -> dict[str, Column]:
     """``x``, ``y`` and ``z`` from the Earth's centre. A grid on them has no seam and no poles."""
     latitude, longitude = F.radians("latitude"), F.radians("longitude")

@@ -101,7 +101,8 @@ def _boxes(rows: DataFrame, **measures: Column) -> DataFrame:
                   struct(min(x) AS x, min(y) AS y, min(z) AS z) AS low,
                   struct(max(x) AS x, max(y) AS y, max(z) AS z) AS high)"""
     )
-    return aggregate(rows, ["cell"], {"box": box, **measures})
+    # These aggregates sort their input, which is much quicker by a number than by an array.
+    return aggregate(rows, [F.xxhash64("cell").alias("_hash"), "cell"], {"box": box, **measures}).drop("_hash")
 
 
 def _neighbouring_patches(patches: DataFrame, reach: float, patch_km: float, days: int) -> DataFrame:

@@ -16,7 +16,9 @@ def split_open_closed(df: DataFrame, is_closed: Column) -> tuple[DataFrame, Data
     return df.where(~closed), df.where(closed)
 
 
-def split_by_type(df: DataFrame, kind: ColumnOrName, values: Sequence[str], rest: str = "other") -> dict[str, DataFrame]:
+def split_by_type(
+    df: DataFrame, kind: ColumnOrName, values: Sequence[str], rest: str = "other"
+) -> dict[str, DataFrame]:
     """One DataFrame per listed value, and one named ``rest`` for all other values and null."""
     kind = as_column(kind)
     parts = {value: df.where(kind == value) for value in values}

@@ -2,20 +2,21 @@
 
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinderlake.functions.geo import EARTH_RADIUS_KM, distance_km, is_located, map_cell
+from cinderlake.functions.geo import EARTH_RADIUS_KM, distance_km, is_enclosed, is_located, map_cell, outline_edges
 from cinderlake.operators.joins import integrate
 from cinderlake.operators.semantic import aggregate
 from cinderlake.storage.scratch import materialize
 
 _CELL = ("cell_lat", "cell_lon")
 # The search for the nearest site ends in cells of a quarter degree. It gets there through cells
-# that are 2 ** 8 and 2 ** 4 times as wide.
+# that are 2 ** 8, 2 ** 4 and 2 ** 2 times as wide.
 _FINEST_DEGREES = 0.25
-_COARSENINGS = (8, 4, 0)
+_COARSENINGS = (8, 4, 2, 0)
 
 
 def containing_area(
@@ -28,7 +29,7 @@ def containing_area(
     """
     index = _index_outlines(areas.select(F.struct(*labels).alias("_area"), "outline"), cell_degrees)
     in_box = F.expr("latitude BETWEEN _south AND _north AND longitude BETWEEN _west AND _east")
-    inside = F.size(F.filter("_edges", _is_crossed_eastwards)) % 2 == 1
+    inside = is_enclosed("_edges", "latitude", "longitude")
     hits = integrate(points.withColumns(map_cell(cell_degrees)), index, _CELL, "left", in_box & inside)
     return aggregate(hits, points.columns, {"_area": F.min("_area")}).select(*points.columns, "_area.*")
 
@@ -55,14 +56,14 @@ def nearest_site(points: DataFrame, sites: DataFrame, label: str) -> DataFrame:
 
 def _index_outlines(areas: DataFrame, cell_degrees: float) -> DataFrame:
     """One row per area and cell of its bounding box, with the edges that reach the cell's latitudes."""
-    all_located = F.forall("outline", lambda vertex: is_located(vertex["latitude"], vertex["longitude"]))
-    boxed = areas.where((F.size("outline") >= 3) & all_located).selectExpr(
+    valid = areas.withColumn("_edges", outline_edges("outline")).where("_edges IS NOT NULL")
+    boxed = valid.selectExpr(
         "_area",
+        "_edges",
         "array_min(outline.latitude) AS _south",
         "array_max(outline.latitude) AS _north",
         "array_min(outline.longitude) AS _west",
         "array_max(outline.longitude) AS _east",
-        "transform(outline, (vertex, i) -> struct(vertex AS a, outline[(i + 1) % size(outline)] AS b)) AS _edges",
     )
 
     def cell(degrees: Column) -> Column:
@@ -81,38 +82,33 @@ def _index_outlines(areas: DataFrame, cell_degrees: float) -> DataFrame:
     return materialize(index)
 
 
-def _is_crossed_eastwards(edge: Column) -> Column:
-    """Whether a ray from the row's point towards the east crosses an edge."""
-    a, b, latitude = edge["a"], edge["b"], F.col("latitude")
-    along = F.try_divide(latitude - a["latitude"], b["latitude"] - a["latitude"])
-    crossing = a["longitude"] + along * (b["longitude"] - a["longitude"])
-    return ((a["latitude"] > latitude) != (b["latitude"] > latitude)) & (F.col("longitude") < crossing)
+def _shortlists(cells: DataFrame, sites: DataFrame) -> DataFrame:
+    """For each of the finest cells, the ``_sites`` that can be nearest to a place in it."""
+    widest_degrees = _FINEST_DEGREES * 2 ** _COARSENINGS[0]
+    candidates = sites.select(F.struct(*sites.columns).alias("_site"))
+    for name, limit in zip(_CELL, (90, 180)):
+        first, last = math.floor(-limit / widest_degrees), math.floor(limit / widest_degrees)
+        candidates = candidates.withColumn(name, F.expr(f"explode(sequence({first}, {last}))"))
+    for outer, inner in pairwise(_COARSENINGS):
+        parts = cells.selectExpr(
+            *(f"shiftright({name}, {outer}) AS {name}" for name in _CELL),
+            *(f"shiftright({name}, {inner}) AS _inner_{name}" for name in _CELL),
+        )
+        inherited = candidates.join(parts.distinct(), list(_CELL))
+        inherited = inherited.selectExpr("_site", *(f"_inner_{name} AS {name}" for name in _CELL))
+        candidates = _possibly_nearest(inherited, _FINEST_DEGREES * 2**inner)
+    return materialize(aggregate(candidates, _CELL, {"_sites": F.collect_list("_site")}))
 
 
-def _shortlists(cells: DataFrame, sites: DataFrame) -> DataFrame:
-    """For each of the finest cells, the ``_sites`` that can be nearest to a place in it.
+def _possibly_nearest(candidates: DataFrame, cell_degrees: float) -> DataFrame:
+    """Drop the candidates that cannot be nearest to any place in their cell.
 
     No place is farther than r from its cell's centre. By the triangle inequality, its nearest site
-    is thus at most 2r farther from the centre than the centre's own nearest site.
+    is thus at most 2r, the cell's diagonal, farther from the centre than the centre's own.
     """
-    widest = math.ceil(180 / (_FINEST_DEGREES * 2 ** _COARSENINGS[0]))
-    candidates = (
-        sites.select(F.struct(*sites.columns).alias("_site"))
-        .withColumn("cell_lat", F.expr(f"explode(sequence(-{widest}, {widest}))"))
-        .withColumn("cell_lon", F.expr(f"explode(sequence(-{widest}, {widest}))"))
-    )
-    for outer, inner in zip(_COARSENINGS, _COARSENINGS[1:]):
-        degrees = _FINEST_DEGREES * 2**inner
-        # Half a side north or south and half a side east or west lead from the centre to any place.
-        radius_km = EARTH_RADIUS_KM * math.radians(degrees)
-        parts = cells.selectExpr(
-            *(f"shiftright({name}, {outer}) AS {name}" for name in _CELL),
-            *(f"shiftright({name}, {inner}) AS _inner_{name}" for name in _CELL),
-        ).distinct()
-        inherited = parts.join(candidates, list(_CELL)).selectExpr("_site", *(f"_inner_{n} AS {n}" for n in _CELL))
-        centre = [(F.col(name) + 0.5) * degrees for name in _CELL]
-        centre[0] = F.greatest(F.least(centre[0], F.lit(90)), F.lit(-90))
-        measured = inherited.withColumn("_km", distance_km(*centre, "_site.latitude", "_site.longitude"))
-        limit = F.min("_km").over(Window.partitionBy(*_CELL)) + 2 * radius_km
-        candidates = materialize(measured.withColumn("_limit", limit).where("_km <= _limit").select(*_CELL, "_site"))
-    return aggregate(candidates, _CELL, {"_sites": F.collect_list("_site")})
+    latitude, longitude = ((F.col(name) + 0.5) * cell_degrees for name in _CELL)
+    latitude = F.greatest(F.least(latitude, F.lit(90)), F.lit(-90))
+    measured = candidates.withColumn("_km", distance_km(latitude, longitude, "_site.latitude", "_site.longitude"))
+    diagonal_km = EARTH_RADIUS_KM * math.radians(cell_degrees) * math.sqrt(2)
+    limit = F.min("_km").over(Window.partitionBy(*_CELL)) + diagonal_km
+    return measured.withColumn("_limit", limit).where("_km <= _limit").select(*_CELL, "_site")

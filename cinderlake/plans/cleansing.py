@@ -65,7 +65,8 @@ def refused_lines(lines: DataFrame) -> DataFrame:
         F.when(F.isnull("start_date"), "bad_discovery_date"),
         F.when(F.isnull("end_date"), "bad_cont_date"),
     )
-    return with_burning_dates(lines).withColumn("reason", reason).where("reason IS NOT NULL").drop("start_date", "end_date")
+    refused = with_burning_dates(lines).withColumn("reason", reason).where("reason IS NOT NULL")
+    return refused.drop("start_date", "end_date")
 
 
 def fatal_lines(lines: DataFrame) -> DataFrame:

@@ -124,7 +124,8 @@ def novelty(lines: DataFrame) -> DataFrame:
 def lateness(lines: DataFrame) -> DataFrame:
     """Per source system, how many days after their discovery fires are first delivered."""
     dated = with_burning_dates(require_present(lines, ["fod_id"]))
-    lags = dated.select("fod_id", *DELIVERY_ORDER, "source_system", F.datediff("extraction_date", "start_date").alias("lag"))
+    lag = F.datediff("extraction_date", "start_date").alias("lag")
+    lags = dated.select("fod_id", *DELIVERY_ORDER, "source_system", lag)
     firsts = dedupe(lags, ["fod_id"], DELIVERY_ORDER).where("lag IS NOT NULL")
     return aggregate(
         ranked_values(firsts, ["source_system"], "lag", few_values=True),

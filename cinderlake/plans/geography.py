@@ -42,7 +42,7 @@ def close_pairs(silver: DataFrame, km: float = 1, days: int = 1) -> DataFrame:
 def episodes(silver: DataFrame, km: float = 2, days: int = 1) -> DataFrame:
     """Each located id with its episode: all ids that chains of close discoveries connect it to."""
     points = ignitions(silver)
-    linked = materialize(connected_components(chain_links(points, km, days))).withColumnRenamed("node", "fod_id")
+    linked = connected_components(chain_links(points, km, days)).withColumnRenamed("node", "fod_id")
     groups = aggregate(linked, ["component"], {"episode_id": F.min("fod_id"), "episode_fires": F.count("*")})
     fires = points.selectExpr("id AS fod_id").distinct()
     return fires.join(integrate(linked, groups, ["component"]), "fod_id", "left").selectExpr(
@@ -57,7 +57,8 @@ def hotspots(silver: DataFrame, degrees: float = 1 / 8) -> DataFrame:
     hot = cells.where(F.col("fires") > cells.selectExpr("sum(fires) div count(*)").scalar())
     hot = hot.withColumn("cell", _cell_number(0, 0))
     beside = F.explode(F.array(*(_cell_number(north, east) for north, east in _FORWARD_NEIGHBOURS)))
-    touching = hot.select(F.col("cell").alias("a"), beside.alias("b")).join(hot.selectExpr("cell AS b"), "b", "left_semi")
+    neighbours = hot.select(F.col("cell").alias("a"), beside.alias("b"))
+    touching = neighbours.join(hot.selectExpr("cell AS b"), "b", "left_semi")
     members = hot.join(connected_components(touching).withColumnRenamed("node", "cell"), "cell", "left")
     members = members.withColumn("component", F.coalesce("component", "cell"))
     regions = aggregate(

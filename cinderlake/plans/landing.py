@@ -53,17 +53,17 @@ def ingest_by_name(files: DataFrame, lake: Lakehouse, added_fields: Sequence[str
     table = lake.table("bronze", "evolving_fires", {**_LINE_KEY, **RAW})
     delivered = files.where(is_delivered())
     is_wider = F.arrays_overlap(header_names(split_fields(header_line())), name_array(added_fields))
-    _append_unseen_lines(delivered.where(~is_wider), table)
+    _append_unseen_files(delivered.where(~is_wider), table)
     table = add_columns(spark, table, dict.fromkeys(added_fields, "string"))
-    _append_unseen_lines(delivered.where(is_wider), table)
+    _append_unseen_files(delivered.where(is_wider), table)
     return table
 
 
-def _append_unseen_lines(files: DataFrame, table: Table) -> None:
+def _append_unseen_files(files: DataFrame, table: Table) -> None:
+    """A file's lines stay in one task and so in one output file: it is stored whole or not at all."""
     spark = files.sparkSession
-    lines = parse_by_name(files, [name for name in table.columns if name not in _LINE_KEY])
-    stored = read_table(spark, table).select(*_LINE_KEY)
-    append(lines.join(stored, list(_LINE_KEY), "left_anti"), table)
+    unseen = files.join(read_table(spark, table).select("file_path").distinct(), "file_path", "left_anti")
+    append(parse_by_name(unseen, [name for name in table.columns if name not in _LINE_KEY]), table)
     register_table(spark, table)
 
 

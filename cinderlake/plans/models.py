@@ -173,7 +173,8 @@ def forecast_months(silver: DataFrame, year: int = FORECAST_YEAR, degrees: float
     few fires takes most of that pattern from all cells together.
     """
     fires = on_grid(silver.where(F.year("discovery_date") <= year), degrees)
-    counts = aggregate(fires, [*CELL, F.trunc("discovery_date", "month").alias("month")], {"fires": F.count_distinct("fod_id")})
+    month = F.trunc("discovery_date", "month").alias("month")
+    counts = aggregate(fires, [*CELL, month], {"fires": F.count_distinct("fod_id")})
     is_past, in_month = F.year("month") < year, F.month("month") == F.col("month_no")
     months = aggregate(
         counts.withColumn("month_no", F.expr("explode(sequence(1, 12))")),

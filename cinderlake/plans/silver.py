@@ -84,7 +84,9 @@ def used_columns(bronze: DataFrame) -> DataFrame:
     return bronze.select(*USED_FIELDS, *lineage_columns(bronze))
 
 
-def merge_lines(lines: DataFrame, batch_id: int, lake: Lakehouse, strict: bool = False, roll_over: bool = False) -> None:
+def merge_lines(
+    lines: DataFrame, batch_id: int, lake: Lakehouse, strict: bool = False, roll_over: bool = False
+) -> None:
     """Merge one batch of bronze lines into silver. Merging it again changes nothing."""
     fatal = fatal_lines(lines)
     if strict:

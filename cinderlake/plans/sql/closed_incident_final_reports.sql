@@ -3,5 +3,6 @@ SELECT incident_id, fod_id,
     acres AS register_acres, known_size AS report_acres, (first_on - r.cont_date)::INTEGER AS days_to_report
 FROM last_records r
 LEFT JOIN fires USING (fod_id)
-LEFT JOIN (SELECT fod_id, min(extraction_date) AS first_on FROM fire_reports WHERE fod_id <> '' GROUP BY 1) USING (fod_id)
+LEFT JOIN (SELECT fod_id, min(extraction_date) AS first_on FROM fire_reports WHERE fod_id <> '' GROUP BY 1)
+    USING (fod_id)
 WHERE r.cont_date IS NOT NULL

@@ -1,5 +1,6 @@
 WITH burning AS (
-    SELECT DISTINCT floor(latitude / 4)::INTEGER AS cell_lat, floor(longitude / 4)::INTEGER AS cell_lon, fod_id, fire_date
+    SELECT DISTINCT floor(latitude / 4)::INTEGER AS cell_lat, floor(longitude / 4)::INTEGER AS cell_lon,
+        fod_id, fire_date
     FROM archive_days WHERE is_located
 ), years AS (
     SELECT cell_lat, cell_lon, year(fire_date)::INTEGER AS calendar_year, count(*) AS fire_days,

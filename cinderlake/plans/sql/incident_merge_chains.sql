@@ -7,7 +7,8 @@ WITH RECURSIVE mergers AS MATERIALIZED (
     FROM walks w JOIN mergers m ON m.incident_id = next_id WHERE NOT list_contains(visited, next_id)
 )
 SELECT incident_id,
-    CASE WHEN next_id IS NULL THEN 'resolved' WHEN list_contains(visited, next_id) THEN 'loop' ELSE 'dangling' END AS status,
+    CASE WHEN next_id IS NULL THEN 'resolved' WHEN list_contains(visited, next_id) THEN 'loop'
+         ELSE 'dangling' END AS status,
     if(next_id IS NULL, visited[-1], NULL) AS final_incident_id,
     if(next_id IS NULL, len(visited) - 1, NULL)::INTEGER AS hops
 FROM walks

@@ -15,6 +15,7 @@ WITH outcomes AS (
              ELSE 'G' END
     FROM lines
 )
-SELECT source_system, rule_name, count(*) FILTER (applies) AS checked, count(*) FILTER (applies AND broken) AS violations
+SELECT source_system, rule_name,
+    count(*) FILTER (applies) AS checked, count(*) FILTER (applies AND broken) AS violations
 FROM outcomes
 GROUP BY ALL

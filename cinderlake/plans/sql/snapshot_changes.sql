@@ -1,6 +1,7 @@
 WITH earlier AS (
     SELECT * REPLACE (
-        (SELECT min(s.snapshot_date) FROM incident_snapshots s WHERE s.snapshot_date > r.snapshot_date) AS snapshot_date)
+        (SELECT min(s.snapshot_date) FROM incident_snapshots s WHERE s.snapshot_date > r.snapshot_date)
+        AS snapshot_date)
     FROM daily_records r
 )
 SELECT snapshot_date, incident_id,

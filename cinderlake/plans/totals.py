@@ -69,7 +69,8 @@ def size_class_matrix(lines: DataFrame) -> DataFrame:
 
 def year_over_year(lines: DataFrame) -> DataFrame:
     """Each state's fires per month, in the year so far, and in the same month a year earlier."""
-    fires = current_fires(with_burning_dates(lines), state=folded("state"), discovery_month=F.trunc("start_date", "month"))
+    month = F.trunc("start_date", "month")
+    fires = current_fires(with_burning_dates(lines), state=folded("state"), discovery_month=month)
     months = aggregate(fires.dropna(), ["state", "discovery_month"], {"fires": F.count("*")})
     year = F.year("discovery_month")
     month_number = 12 * year + F.month("discovery_month")

@@ -10,13 +10,11 @@ from cinderlake.operators.columns import cast_columns
 from cinderlake.operators.days import explode_days
 from cinderlake.operators.semantic import aggregate, as_view, star_views, with_surrogate_key
 from cinderlake.plans.cleansing import has_impossible_date, with_burning_dates
-from cinderlake.plans.fires import burning_fires, county_code, current_fires, known_acres
+from cinderlake.plans.fires import COUNTY_KEY, burning_fires, county_code, current_fires, known_acres
 from cinderlake.schemas import SILVER_KEY
 from cinderlake.sources.dataset import load
 from cinderlake.storage.scratch import materialize
 
-COUNTY_KEY = ["state", "fips_code"]
-
 QUARTERLY_FIRE_DAYS = """
     SELECT calendar_year, calendar_quarter, cause, land_owner,
            count(*) AS fire_days, count(DISTINCT fod_id) AS fires
@@ -55,7 +53,8 @@ def create_fire_day_star(lines: DataFrame) -> dict[str, DataFrame]:
     """
     fires = burning_fires(lines, cause=folded("stat_cause_descr"), land_owner=folded("owner_descr"))
     fires = fires.fillna("UNKNOWN", ["cause", "land_owner"])
-    fires = materialize(with_surrogate_key(with_surrogate_key(fires, ["cause"], "cause_key"), ["land_owner"], "owner_key"))
+    fires = with_surrogate_key(fires, ["cause"], "cause_key")
+    fires = materialize(with_surrogate_key(fires, ["land_owner"], "owner_key"))
     calendar = {"calendar_year": F.year("fire_date"), "calendar_quarter": F.quarter("fire_date")}
     days = explode_days(fires, "start_date", "end_date", "fire_date").drop("start_date", "end_date")
     days = days.withColumns({**calendar, "date_key": F.unix_date("fire_date")})

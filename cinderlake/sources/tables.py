@@ -14,9 +14,9 @@ from cinderlake.storage import filesystem
 from cinderlake.storage.layout import Table
 
 
-def read_table(spark: SparkSession, table: Table) -> DataFrame:
-    """The rows stored in a table's folder right now; none if it has never been written."""
-    return _scan(spark, table).select(*table.columns)
+def read_table(spark: SparkSession, table: Table | str) -> DataFrame:
+    """The rows in a table's folder, none if it was never written, or those of a name in the catalog."""
+    return spark.table(table) if isinstance(table, str) else _scan(spark, table).select(*table.columns)
 
 
 def read_partitions(spark: SparkSession, table: Table, partitions: Sequence[str | None]) -> DataFrame:

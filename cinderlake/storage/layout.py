@@ -74,8 +74,9 @@ class Table:
 
     @property
     def stored_columns(self) -> dict[str, str]:
-        """The columns, and the month or year that names the folders if there is one."""
-        return {**self.columns, **{name: self.columns.get(name, "date") for name in self.partition_by}}
+        """The columns in the files, and then the one that names the folders, as a scan orders them."""
+        in_files = {name: kind for name, kind in self.columns.items() if name not in self.partition_by}
+        return in_files | {name: self.columns.get(name, "date") for name in self.partition_by}
 
 
 @dataclass(frozen=True)

@@ -25,7 +25,7 @@ from cinderlake.operators.listings import expired_files
 from cinderlake.schemas import ddl, quoted
 from cinderlake.storage import catalog, filesystem
 from cinderlake.storage.layout import GIB, Table
-from cinderlake.storage.writes import NULL_PARTITION
+from cinderlake.storage.writes import NULL_PARTITION, table_writer
 
 TARGET_FILE_BYTES = GIB // 4
 RETENTION = timedelta(hours=168)
@@ -73,7 +73,7 @@ def compact(spark: SparkSession, table: Table, target_bytes: int = TARGET_FILE_B
     missing = [bundle for bundle in bundles if bundle.sources]
     if missing:
         rows = _read_bundled(spark, table, missing).repartitionById(len(missing), F.col("_task")).drop("_task")
-        rows.write.mode("append").option("maxRecordsPerFile", 0).partitionBy(*partition_by).parquet(copy.folder)
+        table_writer(rows, partition_by).mode("append").option("maxRecordsPerFile", 0).parquet(copy.folder)
     _publish(spark, copy, bundles)
     return len(missing)
 
@@ -81,10 +81,13 @@ def compact(spark: SparkSession, table: Table, target_bytes: int = TARGET_FILE_B
 def unused_files(spark: SparkSession, table: Table, older_than: datetime) -> DataFrame:
     """Old files that nothing reads: superseded bundles, and leftovers of failed stream batches."""
     copy = compacted_copy(table)
+    # Given several folders, Spark lists what is on disk instead of following a stream's commit log.
+    old = _list_files(spark, table.folder, copy.folder).where(F.col("modified_at") < older_than)
+    if old.isEmpty():
+        return old
     live_bundles = _committed_files(spark, copy).join(_published(spark, copy), "bundle", "left_semi")
     live = _committed_files(spark, table).select("file_path").union(live_bundles.select("file_path"))
-    # Given several folders, Spark lists what is on disk instead of following a stream's commit log.
-    return expired_files(_list_files(spark, table.folder, copy.folder), live, older_than)
+    return expired_files(old, live, older_than)
 
 
 def _plan_bundles(spark: SparkSession, table: Table, target_bytes: int) -> DataFrame:

@@ -1,8 +1,9 @@
 """Batch writes to Parquet tables."""
 
+import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from cinderlake.sources.tables import no_rows
 from cinderlake.storage.layout import Table
@@ -17,10 +18,20 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], rep
     """
     if replace and not partition_by:
         raise ValueError("Only partitions can be replaced, not a whole folder")
-    writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    writer = table_writer(df.hint("rebalance", *partition_by) if partition_by else df, partition_by)
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite" if replace else "append").parquet(path)
 
 
+def table_writer(df: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    """A writer that commits only its own files.
+
+    Hadoop stages files under an attempt number that Spark always leaves at 0. What a killed job
+    left there would be committed along with the next job's files, and double its rows.
+    """
+    attempt = secrets.randbelow(2**31 - 1) + 1
+    return df.write.partitionBy(*partition_by).option("mapreduce.job.application.attempt.id", attempt)
+
+
 def append(df: DataFrame, table: Table) -> None:
     """Add the rows to a table."""
     write_partitioned(as_stored(df, table), table.folder, table.partition_by)

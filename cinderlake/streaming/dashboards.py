@@ -145,7 +145,9 @@ def track_dispatch_waits(feed: DataFrame, lake: Lakehouse) -> Table:
     stretch = period_number("event_at", DISPATCH_WAIT_MICROS)
     filed = append_tables(
         streams["REPORTED"].withColumns({"is_report": F.lit(True), "stretch": stretch}),
-        streams["DISPATCHED"].withColumns({"is_report": F.lit(False), "stretch": F.explode(F.array(stretch - 1, stretch))}),
+        streams["DISPATCHED"].withColumns(
+            {"is_report": F.lit(False), "stretch": F.explode(F.array(stretch - 1, stretch))}
+        ),
     )
     report_date = utc_date(F.timestamp_micros(F.col("stretch") * DISPATCH_WAIT_MICROS)).alias("report_date")
     meeting = ["incident_id", "stretch"]
@@ -153,7 +155,8 @@ def track_dispatch_waits(feed: DataFrame, lake: Lakehouse) -> Table:
 
     def match(stored: DataFrame) -> DataFrame:
         reports = stored.where("is_report").withColumnRenamed("message_id", "report_id")
-        dispatches = stored.where("NOT is_report").selectExpr(*meeting, "message_id AS dispatch_id", "event_at AS sent_at")
+        dispatches = stored.where("NOT is_report")
+        dispatches = dispatches.selectExpr(*meeting, "message_id AS dispatch_id", "event_at AS sent_at")
         wait = F.unix_micros("sent_at") - F.unix_micros("event_at")
         pairs = salted_join(reports, dispatches, meeting, "left", wait.between(0, DISPATCH_WAIT_MICROS))
         return pairs.withColumn("wait_seconds", floor_div(wait, MICROS_PER_SECOND))
@@ -164,10 +167,10 @@ def track_dispatch_waits(feed: DataFrame, lake: Lakehouse) -> Table:
 
 
 def stream_active_fires(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's daily fire counts after the stored history was streamed in two runs."""
+    """The dashboard's daily fire counts after the stored history was streamed in three runs."""
     lake = scratch_lakehouse(spark, data_dir, "fire_archive")
     history = load(spark, data_dir, "fire_archive").drop("latitude", "longitude")
-    for silver in replay(history, F.col("cont_date")):
+    for silver in replay(history, F.col("cont_date"), count=3):
         summary = track_daily_fires(silver, lake)
     return read_table(spark, summary)
 

@@ -20,7 +20,7 @@ FIRE_IDS = [*map(str, range(1, 120)), " 7", "07", "é", "\U0001f525", "～"]
 UNIT_IDS = [f"U{number}" for number in range(40)]
 DELIVERIES = [date(2021, 1, 1), date(2022, 6, 1), *(date(2023, 1, day) for day in (2, 3, 5, 7, 8, 10))]
 JUNK = [None, "", " ", "x", "NaN", "Infinity", "1d", "0x1p3", "1,5", "1e999", "--1", ".", "١٢", "1 2"]
-TEXTS = [None, "", " ", "a  b", " A B ", "cañón", 'say "hi"', '"', "back\\", '\\"', "t\tab", "two\nlines", "#\r", "\U0001f525"]
+TEXTS = [None, "", " ", "a  b", " A B ", "cañón", 'say "hi"', '"', "back\\", '\\"', "t\tab", "two\nlines", "#\r", "🔥"]
 SHAPES = [
     *(None, "", " ", "POINT (1 2)", "POINT (-180 90.)", "POINT (1e1 +.5)", "POINT (181 0)", "point (1 2)", "POINT ()"),
     *("POINT (1  2)", "POINT (1 2) ", "POINT (1 2)\n", "POINT (1 2, 3 4)", "POINT (1 2 3)", "POLYGON (())"),
@@ -93,7 +93,8 @@ def landing_files(random):
         *(header + "\t Fuel_Type ", 'fod_id\t"shape"\tFOD_ID\tZ\té\tz', "fuel_type", "\r"),
     ]
     lines = ["", " \t ", "1", '"a\tb"\t""\t" c "', "\t".join(map(str, range(45))), "\t\tx\t", "a\rb\t   ", "\r"]
-    places = ["2023-01-01/in/a {}.csv", "2023-01-02/in/é%20+{}", "a=b:c/in/{}", "2023-01-01/hold/{}", "x/in/_{}", "x/in/.{}"]
+    places = ["2023-01-01/in/a {}.csv", "2023-01-02/in/é%20+{}", "a=b:c/in/{}"]
+    places += ["2023-01-01/hold/{}", "x/in/_{}", "x/in/.{}"]
     texts = ["", "", "\n", " \t\r\n ", header, header]
     for _ in range(60):
         content = [random.choice(["", " \t"]), random.choice(headers), *random.choices(lines, k=random.randrange(5))]
@@ -109,7 +110,8 @@ def fire_archive(random):
         *((40.5, -120.0), (0.0, 0.0), (-0.0, 0.0), (None, -120.0), (-120.0, None), (None, None), (math.nan, 1.0)),
         *((math.inf, 1.0), (90.0, 10.0), (89.999, -170.0), (-90.0, 0.0), (52.0, 180.0), (52.001, -179.999)),
     ]
-    days = [date(2017, 12, 31), date(2018, 1, 1), date(2018, 1, 2), date(2019, 1, 1), date(2020, 2, 28), date(1969, 12, 30)]
+    days = [date(2017, 12, 31), date(2018, 1, 1), date(2018, 1, 2)]
+    days += [date(2019, 1, 1), date(2020, 2, 28), date(1969, 12, 30)]
     rows = []
     for _ in range(600):
         start = random.choice(days)
@@ -134,21 +136,25 @@ def incident_snapshots(random):
                         random.choice([None, date(2022, 6, 30)]),
                         random.choice([None, None, date(2022, 7, 1), date(2021, 7, 2)]),
                         *(random.choice([None, 40.0]), -120.0, random.choice([None, Decimal("1.50"), Decimal(2)])),
-                        *(random.choice([None, 50]), mergers.get(incident), random.choice([None, "", "1", "2", "x1"]), None),
+                        *(random.choice([None, 50]), mergers.get(incident)),
+                        *(random.choice([None, "", "1", "2", "x1"]), None),
                     )
                 )
     return rows + rows[:20]
 
 
 def incident_messages(random):
-    kinds = [None, "", "drill", "reported", " Reported", "dispatched", "DISPATCHED ", "size_update", "contained", "heartbeat"]
+    kinds = [None, "", "drill", "reported", " Reported", "dispatched", "DISPATCHED "]
+    kinds += ["size_update", "contained", "heartbeat"]
     rows = []
     for message in range(900):
         start = random.choice([NOON, NOON, NOON, datetime(1969, 12, 31, 12, tzinfo=timezone.utc)])
         happened = start + timedelta(hours=random.randrange(30), microseconds=random.choice([0, 0, 1, -1]))
         rows.append(
             (
-                *(message - 9, NOON + timedelta(hours=random.randrange(0, 96, 12)), random.choice([None, *[happened] * 9])),
+                message - 9,
+                NOON + timedelta(hours=random.randrange(0, 96, 12)),
+                random.choice([None, *[happened] * 9]),
                 random.choice([None, 1, 1, 1, random.randrange(45), random.randrange(45)]),
                 random.choice([None, "", " ", "U1", "U1", "u1", random.choice(UNIT_IDS)]),
                 *(random.choice(kinds), random.choice(PAYLOADS)),

@@ -76,7 +76,8 @@ def assert_matches_sql(result: pa.Table, sql: str, data_dir: str) -> None:
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    kinds = ("timestamp" if pa.types.is_timestamp(kind) else str(kind) for kind in table.schema.types)
+    return list(zip(table.column_names, kinds))
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

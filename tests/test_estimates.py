@@ -57,7 +57,8 @@ def test_frequent_values_are_all_found_and_no_rare_ones(spark, dataset):
 
 def test_the_map_sample_is_weighted_unbiased_and_repeatable(spark, dataset):
     points = "SELECT DISTINCT fod_id, discovery_date AS day, latitude, longitude FROM located"
-    sizes = exact_rows(dataset, f"SELECT (year(day), floor(latitude), floor(longitude)), count(*) FROM ({points}) GROUP BY 1")
+    stratum = "(year(day), floor(latitude), floor(longitude))"
+    sizes = exact_rows(dataset, f"SELECT {stratum}, count(*) FROM ({points}) GROUP BY 1")
     sample = estimates.map_point_sample(spark, dataset)
     drawn = sample.toPandas()
     strata = drawn.groupby(["discovery_year", "cell_lat", "cell_lon"])
@@ -73,5 +74,5 @@ def test_the_map_sample_is_weighted_unbiased_and_repeatable(spark, dataset):
 def test_every_natural_key_gets_a_surrogate_of_its_own(spark, dataset):
     keys = fire_surrogate_keys(spark, dataset).toArrow()
     assert len(set(keys["fire_key"].to_pylist()) - {None}) == keys.num_rows
-    naturals = "SELECT discovery_date, cont_date, latitude, longitude, count(*) AS row_count FROM fire_archive GROUP BY ALL"
+    naturals = "SELECT * EXCLUDE (fod_id), count(*) AS row_count FROM fire_archive GROUP BY ALL"
     assert_matches_sql(keys.drop_columns("fire_key"), naturals, dataset)

@@ -29,7 +29,8 @@ def groups_of(edges):
 
 def km_between(a, b):
     lat_a, lon_a, lat_b, lon_b = map(math.radians, (*a[-2:], *b[-2:]))
-    haversine = math.sin((lat_b - lat_a) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
+    north, east = math.sin((lat_b - lat_a) / 2), math.sin((lon_b - lon_a) / 2)
+    haversine = north**2 + math.cos(lat_a) * math.cos(lat_b) * east**2
     return 2 * 6371 * math.asin(math.sqrt(haversine))
 
 
@@ -41,7 +42,8 @@ def scattered_points():
     """Loose crowds inland, on the 180th meridian, around (0, 0) and at a pole."""
     random, places = Random(0), []
     for latitude, longitude in [(40, -120), (52, 180), (0, 0)] * 120:
-        places.append((latitude + random.uniform(-0.1, 0.1), math.remainder(longitude + random.uniform(-0.1, 0.1), 360)))
+        north, east = random.uniform(-0.1, 0.1), random.uniform(-0.1, 0.1)
+        places.append((latitude + north, math.remainder(longitude + east, 360)))
     places += [(90 - random.random() / 10, random.uniform(-180, 180)) for _ in range(80)]
     return [(n, DAY + timedelta(random.randrange(4)), *place) for n, place in enumerate(places + places[:20])]
 
@@ -82,7 +84,8 @@ def test_close_pairs_are_found_once_each(spark):
 
 def test_links_connect_what_all_close_pairs_would(spark):
     points = scattered_points()
-    assert groups_of(chain_links(frame(spark, POINT, points), km=2, days=1).collect()) == groups_of(close_ids(points, 2))
+    links = chain_links(frame(spark, POINT, points), km=2, days=1).collect()
+    assert groups_of(links) == groups_of(close_ids(points, 2))
 
 
 def test_crowds_at_the_edge_of_reach_are_linked_exactly_and_with_few_edges(spark):

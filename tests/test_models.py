@@ -50,7 +50,9 @@ def test_large_fires_get_higher_risks(spark, dataset):
         (models.score_large_fire_risk, ["fire_size", "fire_size_class", "cont_date", "mtbs_id"], 0, 1),
     ],
 )
-def test_every_later_fire_is_scored_without_its_outcome(spark, awkward_dataset, predict, outcome_fields, lowest, highest):
+def test_every_later_fire_is_scored_without_its_outcome(
+    spark, awkward_dataset, predict, outcome_fields, lowest, highest
+):
     later = [fire for (fire,) in exact_rows(awkward_dataset, "SELECT fod_id FROM fires WHERE year_no >= 2022")]
     lines = load(spark, awkward_dataset, "fire_reports")
     hidden = lines.withColumns({name: F.when(~F.col("fod_id").isin(later), F.col(name)) for name in outcome_fields})
@@ -64,7 +66,8 @@ def test_every_later_fire_is_scored_without_its_outcome(spark, awkward_dataset,
 def test_zones_are_tight_and_every_place_is_in_the_nearest(spark, scale):
     zones = models.ignition_zones(spark, supplied(scale)).toPandas()
     places, own = zones[["latitude", "longitude"]].values, zones[["centre_latitude", "centre_longitude"]].values
-    assert sorted(map(tuple, places)) == sorted(exact_rows(supplied(scale), "SELECT DISTINCT latitude, longitude FROM located"))
+    located = exact_rows(supplied(scale), "SELECT DISTINCT latitude, longitude FROM located")
+    assert sorted(map(tuple, places)) == sorted(located)
     centres, distances = np.unique(own, axis=0), np.linalg.norm(places - own, axis=1)
     assert zones.zone_id.between(0, 19).all() and zones.zone_id.nunique() == len(centres)
     assert (distances <= np.linalg.norm(places[:, None] - centres, axis=2).min(axis=1) + 1e-9).all()
@@ -83,7 +86,8 @@ def test_the_forecast_beats_the_mean_month_and_does_not_see_its_year(spark, data
     actual = {(*cell, month): fires for cell, month, fires in exact_rows(dataset, counts)}
     means = dict(exact_rows(dataset, f"SELECT cell, sum(n) / 48 FROM ({counts}) WHERE year(month) < 2019 GROUP BY 1"))
     found = sorted(models.monthly_fire_forecast(spark, dataset).collect())
-    assert [row[:3] for row in found] == [(*cell, date(2019, month, 1)) for cell in sorted(means) for month in range(1, 13)]
+    months = [date(2019, month, 1) for month in range(1, 13)]
+    assert [row[:3] for row in found] == [(*cell, month) for cell in sorted(means) for month in months]
     assert all(row.actual_fires == actual.get(row[:3], 0) for row in found)
     error = sum(abs(row.predicted_fires - row.actual_fires) for row in found)
     assert error <= 0.85 * sum(abs(means[row[:2]] - row.actual_fires) for row in found)
@@ -98,7 +102,8 @@ def test_planted_double_reports_are_merged_and_their_neighbours_are_not(spark):
     for number in range(1500):
         name = random.choice(["GRASS", None, "".join(random.choices("ABCDEFGHIJ", k=7))])
         day, minute = date(2022, 7, 1) + timedelta(random.randrange(10)), random.randrange(60, 1380)
-        place, acres = (40 + random.random() / 3, -120 + random.random() / 3), random.choice([0.1, 1, 50 * random.random()])
+        place = (40 + random.random() / 3, -120 + random.random() / 3)
+        acres = random.choice([0.1, 1, 50 * random.random()])
         units, cause = random.sample("ABCD", 2), random.randint(1, 12)
         reports.append((f"{number}a", units[0], name, day, minute, *place, acres, cause))
         if number < 200:

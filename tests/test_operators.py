@@ -109,10 +109,12 @@ def test_a_reversed_interval_keeps_one_row_without_a_day(spark):
 def test_covered_days_equal_the_distinct_days_of_the_intervals(spark):
     random = Random(0)
     starts = [date(1970, 1, 1) + timedelta(random.randint(-200, 200)) for _ in range(150)]
-    rows = [(random.choice([None, *range(40)]), day, day + timedelta(random.choice([-70, -1, 0, 1, 63, 130]))) for day in starts]
+    keys, lengths = [None, *range(40)], [-70, -1, 0, 1, 63, 130]
+    rows = [(random.choice(keys), day, day + timedelta(random.choice(lengths))) for day in starts]
     days = {(key, start + timedelta(n)) for key, start, end in rows for n in range((end - start).days + 1)}
     firsts = {(key, start) for key, start, _ in rows}
-    covered = covered_days(frame(spark, "key int, a date, b date", rows), ["key"], {"on": ("a", "b"), "first": ("a", "a")}, "day")
+    intervals = frame(spark, "key int, a date, b date", rows)
+    covered = covered_days(intervals, ["key"], {"on": ("a", "b"), "first": ("a", "a")}, "day")
     assert_rows(covered, [(*day, day in days, day in firsts) for day in days | firsts])
 
 

@@ -71,8 +71,16 @@ def test_an_insert_only_merge_opens_only_the_partitions_it_touches(spark, table,
     assert_rows(stored, [("a", JANUARY, None), ("y", MARCH, 2.0), ("c", None, 1.0)])
 
 
+def test_files_that_a_killed_job_had_staged_are_not_committed_by_the_next(spark, table, rows):
+    batch = rows(("a", JANUARY, 1.0))
+    batch.drop("day").write.parquet(f"{table.folder}/_temporary/0/task_202301010000_0001_m_000000/day={JANUARY}")
+    merge_new(batch, table, ["day", "size"])
+    assert_rows(read_table(spark, table), [("a", JANUARY, 1.0)])
+
+
 def test_an_upsert_moves_rows_and_leaves_other_partitions_alone(spark, table, rows):
-    append(rows(("a", JANUARY, 1.0), ("b", FEBRUARY, 1.0), ("c", MARCH, 1.0), ("d", MARCH, 1.0), ("n", None, 1.0)), table)
+    days = {"a": JANUARY, "b": FEBRUARY, "c": MARCH, "d": MARCH, "n": None}
+    append(rows(*((name, day, 1.0) for name, day in days.items())), table)
     untouched = data_files(f"{table.folder}/day={FEBRUARY}")
     updates = [("a", APRIL, None), ("b", FEBRUARY, 1.0), ("c", APRIL, 1.0), ("e", APRIL, 3.0), ("n", APRIL, 1.0)]
     changes = upsert_archive(rows(*updates), table, ["id"])

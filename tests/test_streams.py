@@ -58,18 +58,25 @@ def test_a_replayed_split_doubles_no_row(spark, lake, arrive):
     forget_last_batch(lake.table("feed", "events", {}).checkpoint)
     names = feed.split_feed(arrive(), lake)
     assert_rows(spark.table(names["reported"]).select("message_id", "acres", "latitude"), [(1, 2.0, None)] * 2)
-    assert_rows(spark.table(names["quarantine"]).select("event_type", "payload"), [("contained", "{cut"), ("drill", "{}")])
+    quarantined = spark.table(names["quarantine"]).select("event_type", "payload")
+    assert_rows(quarantined, [("contained", "{cut"), ("drill", "{}")])
     assert spark.table(names["contained"]).isEmpty()
 
 
 def test_incident_state_survives_copies_disorder_and_a_replay(spark, lake, arrive):
     newest = message(1, 60, "size_update", '{"acres":9}')
     feed.track_incidents(arrive(newest, message(5, 3000, "reported", incident=2)), lake)
-    states = feed.track_incidents(arrive(newest, message(2, -60, "contained", '{"acres":1}'), message(3, 90, None)), lake)
+    older = message(2, -60, "contained", '{"acres":1}')
+    states = feed.track_incidents(arrive(newest, older, message(3, 90, None)), lake)
     forget_last_batch(states.checkpoint)
     feed.track_incidents(arrive(), lake)
     stored = spark.table(states.sql_name).select(
-        "incident_id", "messages", minutes_of("first_event_at"), minutes_of("last_event_at"), "latest_size.acres", "contained"
+        "incident_id",
+        "messages",
+        minutes_of("first_event_at"),
+        minutes_of("last_event_at"),
+        "latest_size.acres",
+        "contained",
     )
     assert_rows(stored, [(1, 3, -60, 90, 9.0, True), (2, 1, 3000, 3000, None, False)])
 

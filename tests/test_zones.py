@@ -43,7 +43,8 @@ def deliver_text(raw, day, text, name="export.csv"):
 
 def deliver(raw, day, lines):
     records = (dict(zip(FIELDS, line.split(","))) for line in lines)
-    return deliver_text(raw, day, "\n".join("\t".join(fire.get(name, "") for name in SOURCE_FIELDS) for fire in records))
+    text = "\n".join("\t".join(fire.get(name, "") for name in SOURCE_FIELDS) for fire in records)
+    return deliver_text(raw, day, text)
 
 
 def run_all(spark, raw, lake):
