@@ -15,8 +15,9 @@ from cinderlake.functions.keys import decoded, encoded
 from cinderlake.operators.semantic import append_tables
 from cinderlake.storage.scratch import materialize
 
-MIN_SLICE_ROWS = 256
+MIN_TASK_ROWS = 2048
 MAX_SLICES = 1 << 14
+_SLICES_PER_TASK = 4
 _PROBES_PER_SLICE = 16
 
 
@@ -29,14 +30,20 @@ def with_preceding(
     ``F.min`` and ``F.max`` do. ``order_by`` must be unique within a key. The rows are read
     several times, so materialize them first if they are costly.
     """
-    rows = _with_slices(df, keys, order_by).withColumn("_real", F.lit(True))
+    row_count, partitions = df.count(), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(partitions, row_count // MIN_TASK_ROWS + 1)
+    slice_rows = max(row_count, MIN_TASK_ROWS) / min(tasks * _SLICES_PER_TASK, MAX_SLICES)
+    rows = _with_slices(df, keys, order_by, slice_rows).withColumn("_real", F.lit(True))
+
     totals = rows.where("_is_cut").groupBy(*keys, "_slice").agg(fold(value).alias(value))
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carries = totals.withColumns({value: fold(value).over(earlier_slices), "_real": F.lit(False)})
-    earlier_rows = (
-        Window.partitionBy(*keys, "_slice").orderBy("_real", *order_by).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    folded = append_tables(rows, carries).withColumn(name, fold(value).over(earlier_rows))
+
+    # A key's slices are dealt to the tasks in turn. Hashing them would give some task three times its share.
+    task = F.pmod(F.pmod(_key_hash(keys), F.lit(tasks)) + F.col("_slice"), F.lit(tasks)).cast("int")
+    dealt = append_tables(rows, carries).withColumn("_task", task).repartitionById(tasks, F.col("_task"))
+    within_slice = Window.partitionBy(*keys, "_slice", "_task").orderBy("_real", *order_by)
+    folded = dealt.withColumn(name, fold(value).over(within_slice.rowsBetween(Window.unboundedPreceding, -1)))
     return folded.where("_real").select(*df.columns, name)
 
 
@@ -66,18 +73,20 @@ def asof_join(
     return matched.withColumnRenamed("_time", event_order[0]).select(*events.columns, "_match.*")
 
 
-def _with_slices(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys) if keys else F.lit(0)
+
+
+def _with_slices(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], slice_rows: float) -> DataFrame:
     """Add ``_is_cut`` for the rows of large keys, and ``_slice``, which rises with their order.
 
     Cuts come from a random probe of bounded size. They only balance the work: any set of cuts
     gives the same final result.
     """
-    slices = min(4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
-    slice_rows = max(df.count() / slices, MIN_SLICE_ROWS)
-    key_hash = F.xxhash64(*keys) if keys else F.lit(0)
+    key_hash = _key_hash(keys)
     position = F.struct(key_hash.alias("_key"), *order_by)
 
-    probes = df.select(position.alias("position")).sample(min(1.0, _PROBES_PER_SLICE / slice_rows), seed=0)
+    probes = df.select(position.alias("position")).sample(_PROBES_PER_SLICE / slice_rows, seed=0)
     rank = F.row_number().over(Window.partitionBy("position._key").orderBy("position"))
     cuts = probes.withColumn("rank", rank).where(F.col("rank") % _PROBES_PER_SLICE == 0)
     count, cut_keys, cut_list = cuts.agg(

@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cinderlake.sources.tables import file_stream_options
-from cinderlake.storage.filesystem import stored_bytes
+from cinderlake.storage.filesystem import is_folder, stored_bytes
 from cinderlake.storage.layout import Lakehouse, grain_for
 from cinderlake.storage.scratch import scratch_path
 
@@ -18,8 +18,9 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table of a dataset as a stream of its files."""
     reader = spark.readStream.schema(load(spark, data_dir, name).schema).options(**file_stream_options())
+    path = f"{data_dir}/{name}.parquet"
     # A stream takes a single file only when it is named by a glob.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(path if is_folder(spark, path) else f"{data_dir}/{{{name}.parquet}}")
 
 
 def scratch_lakehouse(spark: SparkSession, data_dir: str, sized_for: str) -> Lakehouse:

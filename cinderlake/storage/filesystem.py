@@ -26,6 +26,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(location))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder rather than a file."""
+    filesystem, location = hadoop_path(spark, path)
+    return filesystem.getFileStatus(location).isDirectory()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     filesystem, location = hadoop_path(spark, path)
