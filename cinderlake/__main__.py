@@ -10,25 +10,35 @@ from cinderlake.session import build_session
 from cinderlake.storage.layout import GRAINS, Lakehouse
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="cinderlake", description=__doc__, argument_default=argparse.SUPPRESS)
-    parser.add_argument("job", choices=JOB_NAMES)
-    parser.add_argument("--curated", required=True, help="the folder of the stored tables")
-    parser.add_argument("--grain", choices=GRAINS, default="day", help="the size of event-date partitions")
-    parser.add_argument("--master", default=None, help="the Spark master, unless spark-submit sets it")
-    parser.add_argument("--raw", default=None, help="bronze: the folder above fires/<day>/in")
-    parser.add_argument("--previous-days", type=int, help="bronze: look only this many days back")
-    parser.add_argument("--as-of", type=date.fromisoformat, help="bronze: the day to look back from")
-    parser.add_argument("--escape", help="bronze: what precedes a quote inside a quoted field")
-    parser.add_argument("--strict", action="store_true", help="silver: fail on an impossible date")
-    parser.add_argument("--roll-over", action="store_true", help="silver: let fires end in the next year")
-    parser.add_argument("--no-upkeep", dest="upkeep", action="store_false", help="silver, gold: skip compaction")
-    options = vars(parser.parse_args(arguments))
+def parse_options(arguments: Sequence[str] | None = None) -> dict:
+    """The job's name and options. An option that belongs to another job is refused."""
+    parser = argparse.ArgumentParser(prog="cinderlake", description=__doc__)
+    jobs = parser.add_subparsers(dest="job", required=True)
+    bronze, silver, gold = map(jobs.add_parser, JOB_NAMES)
+    for job in (bronze, silver, gold):
+        job.add_argument("--curated", required=True, help="the folder of the stored tables")
+        job.add_argument("--grain", choices=GRAINS, default="day", help="the size of event-date partitions")
+        job.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+        job.add_argument("--max-files-per-batch", type=int, help="record progress after this many input files")
+    for job in (silver, gold):
+        job.add_argument("--no-upkeep", dest="upkeep", action="store_false", help="skip compaction")
+    bronze.add_argument("--raw", required=True, help="the folder above fires/<day>/in")
+    bronze.add_argument("--previous-days", type=int, help="look only this many days back")
+    bronze.add_argument("--as-of", type=date.fromisoformat, help="the day to look back from, by default today")
+    bronze.add_argument("--escape", default='"', help="what precedes a quote inside a quoted field")
+    silver.add_argument("--strict", action="store_true", help="fail on an impossible date")
+    silver.add_argument("--roll-over", action="store_true", help="let fires end in the next year")
+    return vars(parser.parse_args(arguments))
+
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the command line names."""
+    options = parse_options(arguments)
     logging.basicConfig()
     logging.getLogger("cinderlake").setLevel(logging.INFO)
     spark = build_session(f"cinderlake {options['job']}", options.pop("master"))
-    run_job(spark, curated=Lakehouse(options.pop("curated"), options.pop("grain")), **options)
+    lake = Lakehouse(options.pop("curated"), options.pop("grain"))
+    run_job(spark, options.pop("job"), options.pop("raw", None), lake, **options)
 
 
 if __name__ == "__main__":

@@ -19,6 +19,12 @@ def explode_days(
     return df.withColumn(name, F.explode_outer(days_between(start, end, max_days)))
 
 
+def calendar(df: DataFrame, start: ColumnOrName, end: ColumnOrName, name: str) -> DataFrame:
+    """One row for every day from the earliest start to the latest end, without gaps."""
+    extent = df.agg(F.min(start).alias("first"), F.max(end).alias("last")).where("first <= last")
+    return explode_days(extent, "first", "last", name).select(name)
+
+
 def covered_days(df: DataFrame, keys: Sequence[str], spans: Mapping[str, Span], name: str) -> DataFrame:
     """One row per key and distinct day that its intervals cover, however often they overlap.
 

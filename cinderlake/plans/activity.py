@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinderlake.functions.geo import is_located, map_cell
-from cinderlake.operators.days import covered_days, explode_days
+from cinderlake.operators.days import calendar, covered_days
 from cinderlake.operators.joins import integrate
 from cinderlake.operators.semantic import add_up, aggregate, as_view, windowed
 from cinderlake.plans.cleansing import cleanse_lines, first_per_place
@@ -64,9 +64,8 @@ def moving_week(silver: DataFrame) -> DataFrame:
         "active_fires AS week_sum",
         "if(later = 0, week_fires, 0) AS week_fires",
     )
-    extent = fires.agg(F.min("discovery_date").alias("first"), F.max("cont_date").alias("last")).dropna()
-    calendar = explode_days(extent, "first", "last", "fire_date").selectExpr("fire_date", "1 AS in_series")
-    series = add_up(["fire_date"], contributions, calendar).where("in_series = 1")
+    all_days = calendar(fires, *BURNING, "fire_date").withColumn("in_series", F.lit(1))
+    series = add_up(["fire_date"], contributions, all_days).where("in_series = 1")
     return series.selectExpr("fire_date", "active_fires", "week_sum / 7 AS week_mean", "week_fires")
 
 

@@ -23,12 +23,15 @@ def ingest(
     previous_days: int | None = None,
     as_of: date | None = None,
     escape: str = '"',
+    max_files_per_batch: int | None = None,
 ) -> None:
     """Load the files under ``<raw>/fires/<day>/in`` that no earlier run has loaded.
 
     With ``previous_days``, only the folders from that many days before ``as_of`` up to it are
     listed, which keeps a scheduled run's cost flat as the raw zone grows. There is no shuffle.
     """
-    lines = read_recent_days(spark, f"{raw}/fires", RAW, previous_days, as_of, escape)
+    lines = read_recent_days(
+        spark, f"{raw}/fires", RAW, previous_days, as_of, escape=escape, max_files_per_batch=max_files_per_batch
+    )
     traced = with_path_part(with_source_file(lines, "file_source"), "extraction_date", 2, path="file_source")
     append_stream(traced, bronze_table(lake))

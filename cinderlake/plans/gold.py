@@ -25,9 +25,9 @@ def fire_days(silver: DataFrame) -> DataFrame:
     return days.withColumnRenamed("fod_id", "fire_id").select(*GOLD)
 
 
-def expand(spark: SparkSession, lake: Lakehouse, upkeep: bool = True) -> None:
+def expand(spark: SparkSession, lake: Lakehouse, upkeep: bool = True, max_files_per_batch: int | None = None) -> None:
     """Append the days of the silver rows that arrived since the last run to gold."""
-    load_gold(read_table_stream(spark, silver_table(lake)), lake, upkeep)
+    load_gold(read_table_stream(spark, silver_table(lake), max_files_per_batch), lake, upkeep)
 
 
 def load_gold(silver: DataFrame, lake: Lakehouse, upkeep: bool = True) -> None:

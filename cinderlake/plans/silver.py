@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from cinderlake.functions.dates import roll_over_new_year
 from cinderlake.operators.checks import check_row_count, enforce
 from cinderlake.operators.dedupe import insert_new
-from cinderlake.operators.pruning import touched_partitions
 from cinderlake.operators.semantic import add_up, aggregate
 from cinderlake.plans.bronze import bronze_table
 from cinderlake.plans.cleansing import (
@@ -27,7 +26,7 @@ from cinderlake.plans.cleansing import (
 from cinderlake.schemas import SILVER, SILVER_KEY
 from cinderlake.sources.dataset import load, load_stream, scratch_lakehouse
 from cinderlake.sources.replay import replay
-from cinderlake.sources.tables import read_partitions, read_table, read_table_stream
+from cinderlake.sources.tables import read_table, read_table_stream, read_touched
 from cinderlake.storage.catalog import register_table
 from cinderlake.storage.layout import Lakehouse, Table
 from cinderlake.storage.merges import merge_new
@@ -57,10 +56,19 @@ def quarantine_table(lake: Lakehouse, lines: DataFrame) -> Table:
 
 
 def cleanse(
-    spark: SparkSession, lake: Lakehouse, strict: bool = False, roll_over: bool = False, upkeep: bool = True
+    spark: SparkSession,
+    lake: Lakehouse,
+    strict: bool = False,
+    roll_over: bool = False,
+    upkeep: bool = True,
+    max_files_per_batch: int | None = None,
 ) -> None:
-    """Merge the bronze rows that arrived since the last run into silver; see ``load_silver``."""
-    load_silver(read_table_stream(spark, bronze_table(lake)), lake, strict, roll_over, upkeep)
+    """Merge the bronze rows that arrived since the last run into silver; see ``load_silver``.
+
+    By default they form one batch. Smaller batches store the same keys, but where several ids
+    share a key, the one in the earlier batch wins.
+    """
+    load_silver(read_table_stream(spark, bronze_table(lake), max_files_per_batch), lake, strict, roll_over, upkeep)
 
 
 def load_silver(
@@ -111,7 +119,7 @@ def merge_with_report(lines: DataFrame, silver: Table) -> DataFrame:
     """Merge lines into silver, and count per discovery date what came, was stored and was new."""
     spark = lines.sparkSession
     batch = materialize(first_per_place(cleanse_lines(lines)).select(*SILVER))
-    stored = read_partitions(spark, silver, touched_partitions(batch, silver.partitioning.value))
+    stored = read_touched(batch, silver)
     new = materialize(insert_new(batch, stored, SILVER_KEY))
     counted = {"batch_keys": batch, "stored_rows": stored, "inserted_rows": new}
     work = add_up(["discovery_date"], *(rows.selectExpr("discovery_date", f"1 AS {n}") for n, rows in counted.items()))
@@ -137,8 +145,7 @@ def load_whole_deliveries(lines: DataFrame, lake: Lakehouse) -> Table:
 
     failed = materialize(per_delivery(fatal_lines(lines), "fatal_lines"))
     batch = cleanse_lines(lines.join(failed, "extraction_date", "left_anti")).select(*SILVER, "extraction_date")
-    stored = read_partitions(spark, silver, touched_partitions(batch, silver.partitioning.value))
-    new = materialize(insert_new(batch, stored, SILVER_KEY, FIRST_DELIVERED))
+    new = materialize(insert_new(batch, read_touched(batch, silver), SILVER_KEY, FIRST_DELIVERED))
     append(new, silver)
 
     counts = add_up(["extraction_date"], per_delivery(lines, "line_count"), failed, per_delivery(new, "inserted_rows"))

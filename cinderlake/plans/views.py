@@ -7,7 +7,7 @@ from cinderlake.functions.arithmetic import ratio
 from cinderlake.functions.sql import register_sql_functions
 from cinderlake.functions.text import folded, integer
 from cinderlake.operators.columns import cast_columns
-from cinderlake.operators.days import explode_days
+from cinderlake.operators.days import calendar, explode_days
 from cinderlake.operators.semantic import aggregate, as_view, star_views, with_surrogate_key
 from cinderlake.plans.cleansing import has_impossible_date, with_burning_dates
 from cinderlake.plans.fires import COUNTY_KEY, burning_fires, county_code, current_fires, known_acres
@@ -15,14 +15,16 @@ from cinderlake.schemas import SILVER_KEY
 from cinderlake.sources.dataset import load
 from cinderlake.storage.scratch import materialize
 
+# Causes and owners are few and uneven, so their names are looked up after the facts are summed.
 QUARTERLY_FIRE_DAYS = """
-    SELECT calendar_year, calendar_quarter, cause, land_owner,
-           count(*) AS fire_days, count(DISTINCT fod_id) AS fires
-    FROM fact_fire_day
-    JOIN dim_date USING (date_key)
-    JOIN dim_cause USING (cause_key)
-    JOIN dim_owner USING (owner_key)
-    GROUP BY calendar_year, calendar_quarter, cause, land_owner
+    WITH quarters AS (
+        SELECT calendar_year, calendar_quarter, cause_key, owner_key,
+               count(*) AS fire_days, count(DISTINCT fod_id) AS fires
+        FROM fact_fire_day JOIN dim_date USING (date_key)
+        GROUP BY calendar_year, calendar_quarter, cause_key, owner_key
+    )
+    SELECT calendar_year, calendar_quarter, cause, land_owner, fire_days, fires
+    FROM quarters JOIN dim_cause USING (cause_key) JOIN dim_owner USING (owner_key)
 """
 
 DAYS_OF_LINES = """
@@ -46,19 +48,21 @@ def key_register(silver: DataFrame) -> DataFrame:
     return with_surrogate_key(keys, SILVER_KEY, "fire_key").select(*SILVER_KEY, "fire_key", "row_count")
 
 
-def create_fire_day_star(lines: DataFrame) -> dict[str, DataFrame]:
+def create_fire_day_star(lines: DataFrame) -> None:
     """Create the views ``fact_fire_day``, ``dim_date``, ``dim_cause`` and ``dim_owner``.
 
     The current fires are worked out once and staged, so that all four views show the same state.
     """
     fires = burning_fires(lines, cause=folded("stat_cause_descr"), land_owner=folded("owner_descr"))
-    fires = fires.fillna("UNKNOWN", ["cause", "land_owner"])
-    fires = with_surrogate_key(fires, ["cause"], "cause_key")
-    fires = materialize(with_surrogate_key(fires, ["land_owner"], "owner_key"))
-    calendar = {"calendar_year": F.year("fire_date"), "calendar_quarter": F.quarter("fire_date")}
-    days = explode_days(fires, "start_date", "end_date", "fire_date").drop("start_date", "end_date")
-    days = days.withColumns({**calendar, "date_key": F.unix_date("fire_date")})
-    return star_views(days, "fire_day", {"date": ["fire_date", *calendar], "cause": ["cause"], "owner": ["land_owner"]})
+    fires = materialize(fires.fillna("UNKNOWN", ["cause", "land_owner"]))
+    keyed = star_views(fires, "fire", {"cause": ["cause"], "owner": ["land_owner"]})["fact_fire"]
+    date_key = F.unix_date("day").alias("date_key")
+    facts = explode_days(keyed, "start_date", "end_date", "day").select("fod_id", date_key, "cause_key", "owner_key")
+    dates = calendar(fires, "start_date", "end_date", "day").select(
+        date_key, "day", F.year("day").alias("calendar_year"), F.quarter("day").alias("calendar_quarter")
+    )
+    as_view(facts, "fact_fire_day")
+    as_view(dates, "dim_date")
 
 
 def county_rates(lines: DataFrame, counties: DataFrame) -> DataFrame:

@@ -10,14 +10,19 @@ from cinderlake.sources.tables import file_stream_options
 
 
 def read_delimited_stream(
-    spark: SparkSession, path: str, columns: Mapping[str, str], sep: str = "\t", escape: str = '"'
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, str],
+    sep: str = "\t",
+    escape: str = '"',
+    max_files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream the lines of unseen files, without their header lines.
 
     Fields bind by position: short lines are padded with null, extra fields are dropped and empty
     ones are null. A quote inside a quoted field follows ``escape``, by default another quote.
     """
-    reader = spark.readStream.schema(ddl(columns)).options(**file_stream_options())
+    reader = spark.readStream.schema(ddl(columns)).options(**file_stream_options(max_files_per_batch))
     return reader.csv(path, sep=sep, header=True, escape=escape)
 
 
@@ -27,10 +32,10 @@ def read_recent_days(
     columns: Mapping[str, str],
     previous_days: int | None = None,
     as_of: date | None = None,
-    escape: str = '"',
+    **options,
 ) -> DataFrame:
-    """Stream the day folders that ``day_folders`` selects. Files of other days are not listed."""
-    return read_delimited_stream(spark, day_folders(root, previous_days, as_of), columns, escape=escape)
+    """``read_delimited_stream`` on the ``day_folders``. Files of other days are not even listed."""
+    return read_delimited_stream(spark, day_folders(root, previous_days, as_of), columns, **options)
 
 
 def day_folders(root: str, previous_days: int | None = None, as_of: date | None = None) -> str:

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinderlake.operators.pruning import restrict_to_touched
+from cinderlake.operators.pruning import restrict_to_touched, touched_partitions
 from cinderlake.schemas import ddl, quoted
 from cinderlake.storage import filesystem
 from cinderlake.storage.layout import Table
@@ -24,6 +24,16 @@ def read_partitions(spark: SparkSession, table: Table, partitions: Sequence[str
     return restrict_to_touched(_scan(spark, table), table.partitioning.name, partitions).select(*table.columns)
 
 
+def read_touched(batch: DataFrame, table: Table) -> DataFrame:
+    """The stored rows of the partitions in which a batch's rows belong.
+
+    Finding those takes a pass over the batch's dates, which a table's first load is spared.
+    """
+    spark = batch.sparkSession
+    touched = touched_partitions(batch, table.partitioning.value) if is_written(spark, table) else []
+    return read_partitions(spark, table, touched)
+
+
 def read_table_stream(spark: SparkSession, table: Table, max_files_per_batch: int | None = None) -> DataFrame:
     """The rows appended to a table since the reading stream's checkpoint."""
     filesystem.make_folder(spark, table.folder)

@@ -14,25 +14,25 @@ from cinderlake.functions import ColumnOrName
 from cinderlake.operators.dedupe import dedupe, insert_new
 from cinderlake.operators.joins import integrate
 from cinderlake.operators.pruning import restrict_to_touched, touched_partitions
-from cinderlake.sources.tables import is_written, read_partitions, read_table
+from cinderlake.sources.tables import is_written, read_partitions, read_table, read_touched
 from cinderlake.storage.layout import Table
 from cinderlake.storage.scratch import materialize
-from cinderlake.storage.writes import append, replace_partitions, write_empty_partition
+from cinderlake.storage.writes import append, replace_partitions, write_empty_partitions
 
 
-def merge_new(
-    batch: DataFrame, table: Table, keys: Sequence[str], order_by: Sequence[ColumnOrName] = ()
-) -> list[str | None]:
-    """Insert the first row of every key that is not stored yet; return the partitions touched.
+def merge_new(batch: DataFrame, table: Table, keys: Sequence[str], order_by: Sequence[ColumnOrName] = ()) -> None:
+    """Insert the first row of every key that is not stored yet. Stored rows never change.
 
-    Rows with equal keys must belong in the same partition. The batch is read twice, the first
-    time only for its dates, which costs less than caching it would.
+    Rows with equal keys must belong in the same partition.
     """
-    touched = touched_partitions(batch, table.partitioning.value)
-    if touched:
-        stored = read_partitions(batch.sparkSession, table, touched)
-        append(insert_new(batch, stored, keys, order_by), table)
-    return touched
+    append(insert_new(batch, read_touched(batch, table), keys, order_by), table)
+
+
+def merge_and_reread(batch: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
+    """Like ``merge_new``, and return all that the touched partitions hold afterwards."""
+    spark, touched = batch.sparkSession, touched_partitions(batch, table.partitioning.value)
+    append(insert_new(batch, read_partitions(spark, table, touched), keys), table)
+    return read_partitions(spark, table, touched)
 
 
 def upsert_archive(
@@ -76,8 +76,7 @@ def apply_changes(table: Table, removed: DataFrame, added: DataFrame, keys: Sequ
         shrinking = [value for value in losing if value not in gaining]
         surviving = touched_partitions(restrict_to_touched(kept, partition, shrinking), partition) if shrinking else []
         replace_partitions(kept.unionByName(restrict_to_touched(added, partition, losing)), table)
-        for value in set(shrinking) - set(surviving):
-            write_empty_partition(spark, table, value)
+        write_empty_partitions(spark, table, set(shrinking) - set(surviving))
     if growing := [value for value in gaining if value not in losing]:
         append(restrict_to_touched(added, partition, growing), table)
 
@@ -90,7 +89,7 @@ def write_snapshot(
         raise ValueError(f"{table.sql_name} needs one partition per snapshot date")
     day = date.fromisoformat(str(as_of)).isoformat()
     if df.isEmpty():
-        write_empty_partition(df.sparkSession, table, day)
+        write_empty_partitions(df.sparkSession, table, [day])
     else:
         dated = dedupe(df, keys, order_by).withColumn(table.partitioning.column, F.lit(day).cast("date"))
         replace_partitions(dated, table)

@@ -25,10 +25,12 @@ from cinderlake.operators.listings import expired_files
 from cinderlake.schemas import ddl, quoted
 from cinderlake.storage import catalog, filesystem
 from cinderlake.storage.layout import GIB, Table
-from cinderlake.storage.writes import NULL_PARTITION, table_writer
+from cinderlake.storage.writes import table_writer
 
 TARGET_FILE_BYTES = GIB // 4
 RETENTION = timedelta(hours=168)
+# How Spark names the folder of the null partition.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 logger = logging.getLogger(__name__)
 

@@ -1,15 +1,14 @@
 """Batch writes to Parquet tables."""
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from cinderlake.sources.tables import no_rows
+from cinderlake.schemas import quoted
+from cinderlake.storage.catalog import register_table, sql_string
 from cinderlake.storage.layout import Table
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], replace: bool = False) -> None:
     """Append to a partitioned folder or, with ``replace``, swap just the partitions that get rows.
@@ -45,11 +44,15 @@ def replace_partitions(df: DataFrame, table: Table) -> None:
     write_partitioned(as_stored(df, table), table.folder, table.partition_by, replace=True)
 
 
-def write_empty_partition(spark: SparkSession, table: Table, partition: str | None) -> None:
-    """Replace a date partition that has lost its last row, which ``replace_partitions`` cannot."""
+def write_empty_partitions(spark: SparkSession, table: Table, partitions: Collection[str | None]) -> None:
+    """Replace partitions that have lost their last row, which ``replace_partitions`` cannot."""
+    if partitions:
+        register_table(spark, table)
     name = table.partitioning.name
-    folder = f"{table.folder}/{name}={partition or NULL_PARTITION}"
-    no_rows(spark, table.columns).drop(name).write.mode("overwrite").parquet(folder)
+    nulls = ", ".join("NULL" for column in table.stored_columns if column != name)
+    for partition in partitions:
+        target = f"{table.sql_name} PARTITION ({quoted(name)} = {sql_string(partition)})"
+        spark.sql(f"INSERT OVERWRITE {target} SELECT {nulls} WHERE false")
 
 
 def as_stored(df: DataFrame, table: Table) -> DataFrame:

@@ -12,10 +12,10 @@ from cinderlake.operators.semantic import aggregate, append_tables
 from cinderlake.plans.messages import has_type, incident_events
 from cinderlake.sources.dataset import load, scratch_lakehouse
 from cinderlake.sources.replay import replay
-from cinderlake.sources.tables import read_partitions, read_table
+from cinderlake.sources.tables import read_table
 from cinderlake.storage import catalog
 from cinderlake.storage.layout import Lakehouse, Table
-from cinderlake.storage.merges import apply_changes, merge_new
+from cinderlake.storage.merges import apply_changes, merge_and_reread
 from cinderlake.storage.scratch import materialize
 from cinderlake.storage.writes import write_partitioned
 from cinderlake.streaming.sinks import dedupe_stream, run_available, run_batches
@@ -112,9 +112,8 @@ def track_incidents(feed: DataFrame, lake: Lakehouse) -> Table:
     ledger = replace(states, name="incident_updates", columns={"message_id": "bigint", **INCIDENT_STATE})
 
     def fold_in(batch: DataFrame, batch_id: int) -> None:
-        touched = merge_new(_as_states(batch, batch_id), ledger, ["message_id"])
-        unseen = read_partitions(batch.sparkSession, ledger, touched).where(F.col("batch_id") == batch_id)
-        _advance_states(unseen.drop("message_id"), states, batch_id)
+        known = merge_and_reread(_as_states(batch, batch_id), ledger, ["message_id"])
+        _advance_states(known.where(F.col("batch_id") == batch_id).drop("message_id"), states, batch_id)
 
     run_batches(incident_events(feed).drop("received_at", "unit_id"), fold_in, states, ledger)
     return states

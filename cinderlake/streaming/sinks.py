@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from cinderlake.functions import ColumnOrName
-from cinderlake.sources.tables import read_partitions
 from cinderlake.storage.catalog import create_table, refresh
 from cinderlake.storage.layout import Table
-from cinderlake.storage.merges import merge_new
+from cinderlake.storage.merges import merge_and_reread, merge_new
 from cinderlake.storage.writes import as_stored, replace_partitions
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -75,7 +74,6 @@ def summary_stream(
     facts = replace(summary, name=f"{summary.name}_facts", columns=dict(stream.dtypes))
 
     def revise(batch: DataFrame, _batch_id: int) -> None:
-        if touched := merge_new(batch, facts, keys):
-            replace_partitions(summarize(read_partitions(batch.sparkSession, facts, touched)), summary)
+        replace_partitions(summarize(merge_and_reread(batch, facts, keys)), summary)
 
     run_batches(stream, revise, summary, facts)

@@ -20,7 +20,9 @@ def test_supplied_tables(spark, name):
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_awkward_tables(spark, awkward_dataset, name):
+def test_awkward_tables(spark, awkward_dataset, monkeypatch, name):
+    # The supplied tables get yearly partitions; here the finer ones of larger tables are used.
+    monkeypatch.setattr("cinderlake.sources.dataset.grain_for", lambda table_bytes: "month")
     query = QUERIES[name]
     assert_matches_sql(query(spark, awkward_dataset).toArrow(), expected_sql(query), awkward_dataset)
 

@@ -2,10 +2,12 @@
 
 import os
 from datetime import date
+from inspect import signature
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cinderlake.__main__ import parse_options
 from cinderlake.plans.bronze import bronze_table, ingest
 from cinderlake.plans.gold import expand, gold_table
 from cinderlake.plans.jobs import JOB_NAMES, check_zones, run_job
@@ -15,6 +17,7 @@ from cinderlake.sources.tables import read_table
 from cinderlake.storage.upkeep import read_compacted
 from tests.helpers import assert_rows, forget_last_batch, rows_of
 
+ZONES = (bronze_table, silver_table, gold_table)
 FIELDS = ("fod_id", "fire_year", "discovery_doy", "cont_doy", "latitude", "longitude")
 FIRST_DELIVERY = [
     "1,2022,1,3,40.5,-120.5",
@@ -51,7 +54,7 @@ def run_all(spark, raw, lake):
     """Run the three jobs, and count the rows that each table shows by name."""
     for job in JOB_NAMES:
         run_job(spark, job, str(raw), lake)
-    return [spark.table(table(lake).sql_name).count() for table in (bronze_table, silver_table, gold_table)]
+    return [read_table(spark, table(lake).sql_name).count() for table in ZONES]
 
 
 def test_late_repeated_and_corrected_deliveries_reach_gold_once(spark, raw, lake):
@@ -74,7 +77,7 @@ def test_late_repeated_and_corrected_deliveries_reach_gold_once(spark, raw, lake
 def test_replaying_the_first_batch_of_every_job_changes_nothing(spark, raw, lake):
     deliver(raw, "2023-01-01", [*FIRST_DELIVERY, "11,2022,366,,40,-120"])
     before = run_all(spark, raw, lake)
-    for table in (bronze_table, silver_table, gold_table):
+    for table in ZONES:
         forget_last_batch(table(lake).checkpoint)
     assert run_all(spark, raw, lake) == before == [9, 6, 10]
     quarantined = spark.table(f"{lake.prefix}silver.fires_quarantine")
@@ -124,6 +127,23 @@ def test_a_fire_can_be_allowed_to_burn_into_the_next_year(spark, raw, lake):
     assert_rows(days, [(date(2021, 12, 31),), (date(2022, 1, 1),), (date(2022, 1, 2),)])
 
 
+def test_small_batches_store_the_same_keys(spark, raw, lake):
+    deliver(raw, "2023-01-01", FIRST_DELIVERY)
+    deliver(raw, "2023-01-02", SECOND_DELIVERY)
+    ingest(spark, str(raw), lake, max_files_per_batch=1)
+    cleanse(spark, lake, upkeep=False, max_files_per_batch=1)
+    expand(spark, lake, upkeep=False, max_files_per_batch=4)
+    assert all(os.path.exists(f"{table(lake).checkpoint}/commits/1") for table in ZONES)
+    assert [read_table(spark, table(lake)).count() for table in ZONES] == [12, 8, 13]
+
+
+@pytest.mark.parametrize(("job", "function"), list(zip(JOB_NAMES, (ingest, cleanse, expand))))
+def test_the_command_line_offers_exactly_a_jobs_own_options(job, function):
+    arguments = [job, "--curated", "folder", *(["--raw", "folder"] if function is ingest else [])]
+    shared = {"job", "curated", "grain", "master"}
+    assert set(parse_options(arguments)) - shared == set(signature(function).parameters) - {"spark", "lake"}
+
+
 def test_bad_requests_are_refused(spark, lake):
     with pytest.raises(ValueError, match="Unknown job"):
         run_job(spark, "platinum.fires", "raw", lake)
