@@ -34,10 +34,10 @@ def project(df: DataFrame, mapping: Mapping[str, ColumnOrName]) -> DataFrame:
 
 
 def compute_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns``, for costly expressions that are filtered on afterwards.
+    """Like ``withColumns``, for costly expressions that a filter or a lambda uses afterwards.
 
-    Spark moves a filter below a projection by pasting the expressions into it, and then evaluates
-    them once per mention. Filters on the output of a generator stay where they are.
+    Spark pastes a projection's expressions into those, and then evaluates them once per mention or
+    array element. It never does that with the output of a generator.
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
     return df.select("*", F.inline(F.array(values))).drop(*(df[name] for name in columns if name in df.columns))

@@ -4,9 +4,6 @@ All three need a number of passes that is logarithmic in the length of the longe
 is written to scratch, so plans stay small and a lost executor costs one task.
 """
 
-from collections.abc import Iterator
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,32 +11,26 @@ from cinderlake.operators.joins import integrate
 from cinderlake.operators.semantic import aggregate, append_tables
 from cinderlake.storage.scratch import materialize
 
-TASK_EDGES = 500_000
+# How often a pass lets each node jump on to where its chosen neighbour merges, which saves passes.
+_SHORTCUTS = 2
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that an edge (``a``, ``b``) joins to another.
 
     A component is labelled with one of its nodes. The graph is shrunk by randomised contraction
     (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020): every node
-    merges into whichever of itself and its neighbours has the lowest hash. Once a count shows
-    that at most ``task_edges`` are left, one task finishes them, which spares the last passes.
+    merges into whichever of itself and its neighbours has the lowest hash, until no edge is left.
     """
     edges, merges = materialize(_simple(edges)), []
-    for seed in count():
-        merged = materialize(_lowest_neighbours(edges, seed))
+    while not edges.isEmpty():
+        merged = materialize(_merge_targets(edges, seed=len(merges)))
         merges.append(merged)
-        for end in ("a", "b"):
-            edges = integrate(edges, merged.toDF(end, "_into"), [end]).drop(end).withColumnRenamed("_into", end)
-        edges = materialize(_simple(edges))
-        if edges.count() <= task_edges:
-            break
-    labels = _finish_components(edges)
+        edges = materialize(_simple(_relabel(_relabel(edges, "a", merged), "b", merged)))
+    labels = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
-        later = labels.toDF("component", "_final")
-        labels = integrate(merged, later, ["component"], "left")
-        labels = labels.select("node", F.coalesce("_final", "component").alias("component"))
-    return labels
+        labels = _relabel(merged, "component", labels)
+    return materialize(labels)
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
@@ -101,31 +92,17 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each ``node``, the one among itself and its neighbours whose hash is lowest."""
-    lower = F.when(F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b"), F.col("a")).otherwise(F.col("b"))
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the ``component`` that it reaches by a few steps to its lowest neighbour."""
+    lower = F.expr(f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)")
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("offer"))
-    return aggregate(offers, ["node"], {"component": F.min_by("offer", F.xxhash64(F.lit(seed), "offer"))})
-
-
-def _finish_components(edges: DataFrame) -> DataFrame:
-    """Label a graph that has been counted and fits one task."""
-
-    def label(batches: Iterator) -> Iterator:
-        import numpy as np
-        import pyarrow as pa
-
-        batches = [batch for batch in batches if batch.num_rows]
-        if not batches:
-            return
-        ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches]).dictionary_encode()
-        a, b = np.split(ends.indices.to_numpy(), 2)
-        root = np.arange(len(ends.dictionary))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": ends.dictionary, "component": ends.dictionary.take(root)})
-
-    kind = dict(edges.dtypes)["a"]
-    return materialize(edges.coalesce(1).mapInArrow(label, f"node {kind}, component {kind}"))
+    targets = aggregate(offers, ["node"], {"component": F.expr(f"min_by(offer, xxhash64({seed}, offer))")})
+    for _ in range(_SHORTCUTS):
+        targets = _relabel(targets, "component", targets)
+    return targets
+
+
+def _relabel(df: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by the components that they merged into, where they did."""
+    matched = integrate(df, merges.toDF(column, "_into"), [column], "left")
+    return matched.withColumn(column, F.coalesce("_into", column)).drop("_into")

@@ -16,7 +16,6 @@ from cinderlake.operators.semantic import aggregate, append_tables
 from cinderlake.storage.scratch import materialize
 
 _AXES = ("x", "y", "z")
-_CUBE = ("_day", "_cube_x", "_cube_y", "_cube_z")
 # Cubes are this many search radii wide. Wider ones mean fewer copies to shuffle but more to compare.
 _CUBE_RADII = 8
 _SLACK_KM = 1e-6
@@ -31,20 +30,15 @@ def pairs_within(points: DataFrame, km: float, days: int, same: Sequence[str] =
     must also agree in the columns ``same``. The points are read three times.
     """
     reach = chord_km(km) + _SLACK_KM
-    placed = points.withColumns({"_row": F.struct(*points.columns), **position_km()})
-    placed = placed.select(*same, "_row", F.unix_date("day").alias("_day"), F.struct(*_AXES).alias("_at"))
-    home = _in_own_cube(placed, "_at", reach * _CUBE_RADII).withColumnsRenamed({"_row": "a", "_at": "_a"})
-    visitors = _in_nearby_cubes(placed, "_at", "_at", reach, reach * _CUBE_RADII, days)
-    visitors = visitors.withColumnsRenamed({"_row": "b", "_at": "_b"})
-    once = F.expr("a.id < b.id OR (a.day < b.day AND a.id != b.id)")
-    near = _squared_gap("_a", "_a", "_b", "_b") <= reach**2
-    pairs = salted_join(home, visitors, [*_CUBE, *same], condition=near & once).select(
-        "a",
-        "b",
-        distance_km("a.latitude", "a.longitude", "b.latitude", "b.longitude").alias("distance_km"),
-        F.datediff("b.day", "a.day").alias("days_apart"),
+    items = points.withColumns(
+        {"item": F.struct(*points.columns), "day": F.unix_date("day"), "reach": F.lit(reach), **position_km()}
     )
-    return pairs.where(F.col("distance_km") <= km)
+    homes, visitors = _file_in_cubes(items, reach * _CUBE_RADII, days, same)
+    agree = "".join(f" AND a.{name} = b.{name}" for name in same)
+    wanted = F.expr(f"(a.id < b.id OR (days_apart > 0 AND a.id != b.id)){agree}")
+    pairs = _within_reach(salted_join(homes, visitors, ["cube"])).where(wanted)
+    distance = distance_km("a.latitude", "a.longitude", "b.latitude", "b.longitude")
+    return pairs.select("a", "b", distance.alias("distance_km"), "days_apart").where(F.col("distance_km") <= km)
 
 
 def chain_links(points: DataFrame, km: float, days: int) -> DataFrame:
@@ -63,7 +57,7 @@ def chain_links(points: DataFrame, km: float, days: int) -> DataFrame:
 
     shared = patches.where("label != last_id").select("cell", "label")
     links = [integrate(rows, shared, ["cell"]).selectExpr("id AS a", "label AS b")]
-    pairs = _neighbouring_patches(patches, reach, patch_km, days)
+    pairs = _neighbouring_patches(patches, reach, days)
     while True:
         compared = materialize(_compare_boxes(pairs, reach))
         links.append(compared.where("box_a IS NULL").select("a", "b"))
@@ -74,18 +68,34 @@ def chain_links(points: DataFrame, km: float, days: int) -> DataFrame:
         pairs = _pair_parts(undecided, _boxes(rows))
 
 
-def _in_own_cube(df: DataFrame, at: str, cube_km: float) -> DataFrame:
-    return df.withColumns({f"_cube_{axis}": F.expr(f"floor({at}.{axis} / {cube_km!r}D)") for axis in _AXES})
+def _file_in_cubes(
+    items: DataFrame, cube_km: float, days: int, same: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Two sides to join on ``cube``, from rows of ``item``, ``day``, ``x``, ``y``, ``z`` and ``reach``.
 
+    As ``a``, an item is filed in its own cube and day. As ``b``, it visits every cube within its
+    reach, on its own day and the ``days`` before. A close pair thus meets in exactly one cube.
+    """
+
+    def index(coordinate: str) -> str:
+        return f"floor(({coordinate}) / {cube_km!r}D)"
 
-def _in_nearby_cubes(df: DataFrame, low: str, high: str, reach: float, cube_km: float, days: int) -> DataFrame:
-    """Copy each box to all cubes within reach of it, on its own day and the ``days`` before."""
-    df = df.withColumn("_day", F.expr(f"explode(sequence(_day - {days}, _day))"))
+    homes = items.withColumns({"at_day": F.col("day"), **{f"at_{axis}": F.expr(index(axis)) for axis in _AXES}})
+    visitors = items.withColumn("at_day", F.expr(f"explode(sequence(day - {days}, day))"))
     for axis in _AXES:
-        first = f"floor(({low}.{axis} - {reach!r}D) / {cube_km!r}D)"
-        last = f"floor(({high}.{axis} + {reach!r}D) / {cube_km!r}D)"
-        df = df.withColumn(f"_cube_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
-    return df
+        reached = f"sequence({index(f'{axis} - reach')}, {index(f'{axis} + reach')})"
+        visitors = visitors.withColumn(f"at_{axis}", F.explode(F.expr(reached)))
+    cube = f"xxhash64({', '.join(['at_day', 'at_x', 'at_y', 'at_z', *same])}) AS cube"
+    return (
+        homes.selectExpr(cube, "item AS a", *(f"{name} AS a_{name}" for name in ("day", *_AXES))),
+        visitors.selectExpr(cube, "item AS b", "day", *_AXES, "reach"),
+    )
+
+
+def _within_reach(met: DataFrame) -> DataFrame:
+    """``a``, ``b`` and ``days_apart`` of the items that met in a cube and are within the visitor's reach."""
+    near = "(x - a_x) * (x - a_x) + (y - a_y) * (y - a_y) + (z - a_z) * (z - a_z) <= reach * reach"
+    return met.where(near).selectExpr("a", "b", "day - a_day AS days_apart")
 
 
 def _squared_gap(low_a: str, high_a: str, low_b: str, high_b: str) -> Column:
@@ -105,18 +115,20 @@ def _boxes(rows: DataFrame, **measures: Column) -> DataFrame:
     return aggregate(rows, [F.xxhash64("cell").alias("_hash"), "cell"], {"box": box, **measures}).drop("_hash")
 
 
-def _neighbouring_patches(patches: DataFrame, reach: float, patch_km: float, days: int) -> DataFrame:
-    """Pairs of patches that share a cube. Geometry bounds the patches in a cube, so none is hot."""
-    dated = patches.selectExpr("label", "box", "cell[0] AS _day")
-    home = _in_own_cube(dated, "box.low", reach * _CUBE_RADII)
-    # A home patch is filed by its low corner, which can lie one patch farther off than its rows.
-    visitors = _in_nearby_cubes(dated, "box.low", "box.high", reach + patch_km + _SLACK_KM, reach * _CUBE_RADII, days)
-    return integrate(
-        home.withColumnsRenamed({"label": "a", "box": "box_a"}),
-        visitors.withColumnsRenamed({"label": "b", "box": "box_b"}),
-        _CUBE,
-        condition=F.expr("a < b OR (box_a.cell[0] < box_b.cell[0] AND a != b)"),
+def _neighbouring_patches(patches: DataFrame, reach: float, days: int) -> DataFrame:
+    """The pairs of patches that might be linked. Geometry bounds the patches in a cube, so none is hot."""
+    # Rows within reach of each other can each lie half a diagonal from the centre of their box.
+    half_diagonals = (F.sqrt(_squared_gap("box.low", "box.low", "box.high", "box.high")) + reach) / 2
+    items = patches.select(
+        F.struct("label", "box").alias("item"),
+        F.col("cell")[0].alias("day"),
+        *(F.expr(f"(box.low.{axis} + box.high.{axis}) / 2 AS {axis}") for axis in _AXES),
+        (reach + half_diagonals + _SLACK_KM).alias("reach"),
     )
+    homes, visitors = _file_in_cubes(items, reach * _CUBE_RADII, days)
+    once = "a.label < b.label OR (days_apart > 0 AND a.label != b.label)"
+    pairs = _within_reach(homes.join(visitors, "cube")).where(once)
+    return pairs.selectExpr("a.label AS a", "b.label AS b", "a.box AS box_a", "b.box AS box_b")
 
 
 def _compare_boxes(pairs: DataFrame, reach: float) -> DataFrame:

@@ -1,6 +1,6 @@
 """Partition pruning for merges: Spark prunes by a literal list, but cannot derive the list."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from cinderlake.functions import ColumnOrName, as_column
 
 
-def touched_partitions(batch: DataFrame, partition: ColumnOrName) -> list[str | None]:
-    """The distinct partition values of a batch as text: one per folder, however many rows it has."""
-    values = batch.select(as_column(partition).alias("value")).distinct()
-    return [row.value for row in values.select(F.col("value").cast("string")).collect()]
+def touched_partitions(batch: DataFrame, partition: ColumnOrName) -> dict[str | None, int]:
+    """A batch's partition values as text, each with its number of rows: one entry per folder."""
+    counts = batch.groupBy(as_column(partition).alias("value")).count()
+    return dict(counts.select(F.col("value").cast("string"), "count").collect())
 
 
-def restrict_to_touched(target: DataFrame, partition: ColumnOrName, touched: Sequence[str | None]) -> DataFrame:
+def restrict_to_touched(target: DataFrame, partition: ColumnOrName, touched: Collection[str | None]) -> DataFrame:
     """The target's rows in the touched partitions. On a partition column, other files are skipped."""
     partition = as_column(partition)
     listed = partition.cast("string").isin([value for value in touched if value is not None])

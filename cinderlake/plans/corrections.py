@@ -61,7 +61,7 @@ def repair_new_year(spark: SparkSession, table: Table) -> list[str | None]:
             "repaired": F.col("repaired") | is_reversed,
         }
         replace_partitions(read_partitions(spark, table, affected).withColumns(repair), table)
-    return affected
+    return list(affected)
 
 
 def typed_fires(lines: DataFrame) -> DataFrame:

@@ -39,6 +39,7 @@ def store_id_sketches(lines: DataFrame, lake: Lakehouse) -> Table:
 def distinct_fire_estimates(sketches: DataFrame) -> DataFrame:
     """The distinct fires in each delivery and up to it, from the stored sketches alone."""
     deliveries = aggregate(sketches, ["extraction_date"], {"sketch": F.hll_union_agg("sketch")})
+    # One small sketch per day, so one window can hold them all.
     to_date = F.hll_union_agg("sketch").over(Window.orderBy("extraction_date"))
     return deliveries.select(
         "extraction_date",

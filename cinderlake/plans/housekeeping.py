@@ -17,6 +17,7 @@ LISTED_AT = datetime(2023, 1, 11, tzinfo=timezone.utc)
 
 def monthly_inventory(spark: SparkSession, silver: Table) -> DataFrame:
     """What a registered silver table holds for each month of discovery."""
+    # A month's dates are counted in a bitmap, because a second DISTINCT would triple the rows to shuffle.
     return spark.sql(
         f"""
         SELECT trunc(discovery_date, 'month') AS discovery_month,

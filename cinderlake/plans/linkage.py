@@ -7,7 +7,7 @@ from cinderlake.functions.dates import minute_of_day
 from cinderlake.functions.text import folded, integer
 from cinderlake.operators.matching import assign_to_centres, with_match_probability
 from cinderlake.operators.proximity import pairs_within
-from cinderlake.operators.semantic import aggregate
+from cinderlake.operators.semantic import aggregate, append_tables
 from cinderlake.plans.cleansing import with_burning_dates
 from cinderlake.plans.fires import current_fires, known_acres, with_valid_place
 from cinderlake.sources.dataset import load
@@ -17,18 +17,14 @@ SEARCH_KM = 3
 SEARCH_DAYS = 1
 MATCH_PROBABILITY = 0.9
 
-# Nearby reports are compared only if they share one of these, so a busy area is not all pairs.
-_CLUES = (
-    "substring_index(fire_name, ' ', 1)",
-    "CAST(minute AS STRING)",
-    "concat(acres, '/', cause_code)",
-)
+# Nearby reports are compared only if they share one of these clues, so busy areas stay cheap.
+_CLUES = (("first_word",), ("minute",), ("acres", "cause_code"))
 _MINUTES_APART = "abs(1440 * days_apart + b.minute - a.minute)"
 # For each comparison, when two reports count as equal and when as similar.
 _COMPARISONS = {
     "name_level": (
         "a.fire_name = b.fire_name",
-        "a.clues[0] = b.clues[0] OR levenshtein(a.fire_name, b.fire_name, 2) >= 0",
+        "a.first_word = b.first_word OR levenshtein(a.fire_name, b.fire_name, 2) >= 0",
     ),
     "place_level": ("distance_km <= 0.5", "distance_km <= 1.5"),
     "time_level": (f"{_MINUTES_APART} = 0", f"days_apart = 0 AND {_MINUTES_APART} <= 120"),
@@ -60,10 +56,16 @@ def compare_neighbours(profiles: DataFrame) -> DataFrame:
     """
     usable = profiles.dropna(subset=["unit_id", "day", "latitude"]).where("latitude != 0 OR longitude != 0")
     distinct = aggregate(usable, usable.drop("fod_id").columns, {"id": F.min("fod_id")})
-    points = materialize(distinct.withColumn("clues", F.array(*map(F.expr, _CLUES))))
-    points = points.select("*", F.posexplode("clues").alias("clue_no", "clue")).where("clue IS NOT NULL")
+    reports = materialize(distinct.withColumn("first_word", F.substring_index("fire_name", " ", 1)))
+    points = append_tables(
+        *(
+            reports.dropna(subset=clue).withColumns({"clue_no": F.lit(number), "clue": F.xxhash64(*clue)})
+            for number, clue in enumerate(_CLUES)
+        )
+    )
     pairs = pairs_within(points, SEARCH_KM, SEARCH_DAYS, same=["clue_no", "clue"])
-    first_shared_clue = F.coalesce(*(F.expr(f"if(a.clues[{n}] = b.clues[{n}], {n}, NULL)") for n in range(len(_CLUES))))
+    shared = (F.expr(" AND ".join(f"a.{name} = b.{name}" for name in clue)) for clue in _CLUES)
+    first_shared_clue = F.coalesce(*(F.when(is_shared, number) for number, is_shared in enumerate(shared)))
     return pairs.where(F.col("a.clue_no") == first_shared_clue).selectExpr(
         "least(a.id, b.id) AS centre",
         "greatest(a.id, b.id) AS member",

@@ -124,6 +124,7 @@ def area_concentration(lines: DataFrame) -> DataFrame:
         ["percent_band"],
         {"fires": F.sum("fires"), "acres": F.sum(F.col("fires") * F.col("acres")), "smallest_acres": F.min("acres")},
     )
+    # There are at most a hundred bands, so one window can hold them all.
     in_order = Window.orderBy("percent_band")
     all_bands = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return bands.withColumn("cumulative_share", ratio(F.sum("acres").over(in_order), F.sum("acres").over(all_bands)))

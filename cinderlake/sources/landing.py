@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinderlake.functions.text import blank_to_null, name_array
+from cinderlake.operators.columns import compute_once
 from cinderlake.schemas import quoted
 
 _FIRST_LINE = r"\A(?:[ \t]*+\r?\n)*+(?![ \t]*+\z)([^\n]*?)(?:\r?\n|\z)"
@@ -43,22 +44,22 @@ def parse_by_position(files: DataFrame, fields: Sequence[str]) -> DataFrame:
 
     Short lines are padded with null, extra fields are dropped and empty ones are null.
     """
-    return _spread(_data_lines(files), F.transform("_values", blank_to_null), fields)
+    return _spread(_data_lines(files), F.col("_values"), fields)
 
 
 def parse_by_name(files: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Like ``parse_by_position``, but each field comes from the first column that has its name."""
+    named = compute_once(files, {"_names": header_names(split_fields(header_line()))})
     positions = F.transform(name_array(fields), lambda name: (F.array_position("_names", name) - 1).cast("int"))
-    named = files.withColumn("_names", header_line()).withColumn("_names", header_names(split_fields(F.col("_names"))))
     lines = _data_lines(named.withColumn("_positions", positions).drop("_names"))
-    values = F.transform("_positions", lambda position: blank_to_null(F.get("_values", position)))
+    values = F.transform("_positions", lambda position: F.get("_values", position))
     return _spread(lines, values, fields).drop("_positions")
 
 
 def _spread(lines: DataFrame, values: Column, fields: Sequence[str]) -> DataFrame:
     """Put the elements of an array into one column each, in place of ``_values``."""
     columns = (f"get(_values, {index}) AS {quoted(name)}" for index, name in enumerate(fields))
-    return lines.withColumn("_values", values).selectExpr("*", *columns).drop("_values")
+    return lines.withColumn("_values", F.transform(values, blank_to_null)).selectExpr("*", *columns).drop("_values")
 
 
 def _data_lines(files: DataFrame) -> DataFrame:
@@ -66,4 +67,4 @@ def _data_lines(files: DataFrame) -> DataFrame:
     lines = F.split(F.replace("file_text", F.lit("\r\n"), F.lit("\n")), "\n")
     filled = F.filter(lines, lambda line: line.rlike(r"[^ \t]"))
     numbered = files.select("*", F.posexplode(filled).alias("line_no", "_line")).where("line_no > 0")
-    return numbered.withColumn("_values", split_fields(F.col("_line"))).drop("file_text", "_line")
+    return compute_once(numbered, {"_values": split_fields(F.col("_line"))}).drop("file_text", "_line")

@@ -4,7 +4,7 @@ Readers always pass the declared columns. Inference would cost a pass over the f
 empty table, and turn a text partition such as ``2022-01-01`` into a date.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +19,7 @@ def read_table(spark: SparkSession, table: Table | str) -> DataFrame:
     return spark.table(table) if isinstance(table, str) else _scan(spark, table).select(*table.columns)
 
 
-def read_partitions(spark: SparkSession, table: Table, partitions: Sequence[str | None]) -> DataFrame:
+def read_partitions(spark: SparkSession, table: Table, partitions: Collection[str | None]) -> DataFrame:
     """The rows of some partitions. Files of the others are not opened."""
     return restrict_to_touched(_scan(spark, table), table.partitioning.name, partitions).select(*table.columns)
 

@@ -4,7 +4,7 @@ Each merge compares its input with what is stored, so running it again, also aft
 half way, ends in the same table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,25 +14,46 @@ from cinderlake.functions import ColumnOrName
 from cinderlake.operators.dedupe import dedupe, insert_new
 from cinderlake.operators.joins import integrate
 from cinderlake.operators.pruning import restrict_to_touched, touched_partitions
-from cinderlake.sources.tables import is_written, read_partitions, read_table, read_touched
+from cinderlake.sources.tables import is_written, read_partitions, read_table
 from cinderlake.storage.layout import Table
 from cinderlake.storage.scratch import materialize
 from cinderlake.storage.writes import append, replace_partitions, write_empty_partitions
 
+# At eight bytes per key, a broadcast holds at most 32 MB of hashes.
+MAX_BROADCAST_KEYS = 4_000_000
+# Filtering takes another pass over the batch, which pays when this many times more rows are stored.
+WORTH_FILTERING = 10
+
 
 def merge_new(batch: DataFrame, table: Table, keys: Sequence[str], order_by: Sequence[ColumnOrName] = ()) -> None:
     """Insert the first row of every key that is not stored yet. Stored rows never change.
 
     Rows with equal keys must belong in the same partition.
     """
-    append(insert_new(batch, read_touched(batch, table), keys, order_by), table)
+    touched = touched_partitions(batch, table.partitioning.value) if is_written(batch.sparkSession, table) else {}
+    append(insert_new(batch, possible_matches(batch, table, keys, touched), keys, order_by), table)
 
 
 def merge_and_reread(batch: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
     """Like ``merge_new``, and return all that the touched partitions hold afterwards."""
-    spark, touched = batch.sparkSession, touched_partitions(batch, table.partitioning.value)
-    append(insert_new(batch, read_partitions(spark, table, touched), keys), table)
-    return read_partitions(spark, table, touched)
+    touched = touched_partitions(batch, table.partitioning.value)
+    append(insert_new(batch, possible_matches(batch, table, keys, touched), keys), table)
+    return read_partitions(batch.sparkSession, table, touched)
+
+
+def possible_matches(
+    batch: DataFrame, table: Table, keys: Sequence[str], touched: Mapping[str | None, int]
+) -> DataFrame:
+    """The stored rows that a batch's keys have to be compared with, given its ``touched_partitions``.
+
+    A few late rows can touch a lot of history. If the batch is counted to be small, the hashes of
+    its keys are broadcast, so that those partitions are only scanned and not shuffled.
+    """
+    stored, batch_rows = read_partitions(batch.sparkSession, table, touched), sum(touched.values())
+    if not 0 < batch_rows <= MAX_BROADCAST_KEYS or stored.count() < WORTH_FILTERING * batch_rows:
+        return stored
+    key_hash = F.xxhash64(*(F.col(key).cast(table.columns[key]) for key in keys))
+    return stored.join(F.broadcast(batch.select(key_hash.alias("_hash"))), key_hash == F.col("_hash"), "left_semi")
 
 
 def upsert_archive(

@@ -27,7 +27,7 @@ from cinderlake.storage import catalog, filesystem
 from cinderlake.storage.layout import GIB, Table
 from cinderlake.storage.writes import table_writer
 
-TARGET_FILE_BYTES = GIB // 4
+TARGET_FILE_BYTES = GIB // 8
 RETENTION = timedelta(hours=168)
 # How Spark names the folder of the null partition.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"

@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # The tests run thousands of tiny jobs, for which the optimising compiler is wasted effort.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # Results must not depend on the session's time zone, so the tests run in an unusual one.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -5,8 +5,6 @@ from datetime import date, timedelta
 from itertools import combinations
 from random import Random
 
-import pytest
-
 from cinderlake.operators.graphs import ancestors, connected_components, follow_pointers
 from cinderlake.operators.proximity import chain_links, pairs_within
 from cinderlake.operators.spatial import nearest_site
@@ -48,11 +46,10 @@ def scattered_points():
     return [(n, DAY + timedelta(random.randrange(4)), *place) for n, place in enumerate(places + places[:20])]
 
 
-@pytest.mark.parametrize("task_edges", [0, 40, 10_000])
-def test_components_of_paths_stars_and_loops(spark, task_edges):
-    order = Random(0).sample(range(150), 150)
+def test_components_of_paths_stars_and_loops(spark):
+    order = Random(0).sample(range(1000, 4000), 3000)
     edges = [*zip(order, order[1:]), *((500, n) for n in range(200, 300)), (600, 601), (601, 600), (700, 700)]
-    labels = connected_components(frame(spark, "a int, b int", edges), task_edges).collect()
+    labels = connected_components(frame(spark, "a int, b int", edges)).collect()
     assert len(labels) == len({row.node for row in labels})
     assert groups_of(labels) == groups_of(edges)
 

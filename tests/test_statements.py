@@ -7,7 +7,7 @@ from tests.helpers import assert_matches_sql, supplied
 
 QUERIES = find_queries()
 EXACT = [name for name, query in QUERIES.items() if expected_sql(query)]
-UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
 @pytest.mark.parametrize("name", EXACT)

@@ -10,10 +10,10 @@ from cinderlake.schemas import ddl
 from cinderlake.sources.tables import read_partitions, read_table
 from cinderlake.storage.catalog import add_columns, register_table
 from cinderlake.storage.layout import GIB, GRAINS, Partitioning, grain_for
-from cinderlake.storage.merges import merge_new, replace_groups, upsert_archive, write_snapshot
+from cinderlake.storage.merges import merge_new, possible_matches, replace_groups, upsert_archive, write_snapshot
 from cinderlake.storage.scratch import scratch_path
 from cinderlake.storage.writes import append
-from tests.helpers import assert_rows, data_files, frame
+from tests.helpers import assert_rows, data_files, executed_plan, frame
 
 COLUMNS = {"id": "string", "day": "date", "size": "double"}
 JANUARY, FEBRUARY, MARCH, APRIL = (date(2022, month, 5) for month in (1, 2, 3, 4))
@@ -71,6 +71,21 @@ def test_an_insert_only_merge_opens_only_the_partitions_it_touches(spark, table,
     assert_rows(stored, [("a", JANUARY, None), ("y", MARCH, 2.0), ("c", None, 1.0)])
 
 
+def test_a_small_batch_is_compared_only_with_the_stored_rows_that_share_its_keys(spark, table, rows):
+    append(rows(("n", JANUARY, None), *(("s", JANUARY, float(size)) for size in range(100))), table)
+    batch, keys = rows(("a", JANUARY, -0.0), ("b", JANUARY, None), ("c", JANUARY, 0.5)), ["day", "size"]
+    assert_rows(possible_matches(batch, table, keys, {str(JANUARY): 3}), [("s", JANUARY, 0.0), ("n", JANUARY, None)])
+    merge_new(batch, table, keys)
+    assert_rows(read_table(spark, table).where("id < 'n'"), [("c", JANUARY, 0.5)])
+
+
+def test_a_large_batch_is_never_broadcast(spark, table, rows, monkeypatch):
+    monkeypatch.setattr("cinderlake.storage.merges.MAX_BROADCAST_KEYS", 1)
+    append(rows(*(("s", JANUARY, float(size)) for size in range(100))), table)
+    batch = rows(("a", JANUARY, 1.0), ("b", JANUARY, 2.0))
+    assert "Broadcast" not in executed_plan(possible_matches(batch, table, ["day", "size"], {str(JANUARY): 2}))
+
+
 def test_files_that_a_killed_job_had_staged_are_not_committed_by_the_next(spark, table, rows):
     batch = rows(("a", JANUARY, 1.0))
     batch.drop("day").write.parquet(f"{table.folder}/_temporary/0/task_202301010000_0001_m_000000/day={JANUARY}")
