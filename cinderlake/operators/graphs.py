@@ -37,38 +37,15 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     """Follow each unique ``node`` through ``target`` until a node has none.
 
     Returns ``node``, ``status``, ``end`` and ``hops``. The status is 'resolved', 'dangling' where
-    the chain names an unknown node, or 'loop'; only resolved chains have an end and hops. Each
-    pass doubles the reach of the unfinished pointers.
+    the chain names an unknown node, or 'loop'; only resolved chains have an end and hops.
     """
-    status = F.when(F.col("target").isNull(), "resolved")
-    start = materialize(
-        pointers.select(
-            "node",
-            status.alias("status"),
-            F.coalesce("target", "node").alias("end"),
-            F.col("target").isNotNull().cast("bigint").alias("hops"),
-        )
-    )
-    finished, unfinished = [start.where("status IS NOT NULL")], start.where("status IS NULL")
-    while True:
-        onward = append_tables(unfinished, *finished).toDF("end", "_status", "_end", "_hops")
-        step = materialize(
-            integrate(unfinished, onward, ["end"], "left").select(
-                "node",
-                F.when(F.col("_end").isNull(), "dangling").otherwise(F.col("_status")).alias("status"),
-                F.col("_end").alias("end"),
-                (F.col("hops") + F.col("_hops")).alias("hops"),
-            )
-        )
-        finished.append(step.where("status IS NOT NULL"))
-        unfinished = step.where("status IS NULL")
-        settled, followed = step.agg(F.count("status"), F.count("*")).first()
-        # While any chain with an end is left, each pass settles some of its nodes.
-        if settled in (0, followed):
-            break
-    chains = append_tables(unfinished.fillna("loop", ["status"]), *finished)
-    resolved = F.col("status") == "resolved"
-    return chains.withColumns({name: F.when(resolved, F.col(name)) for name in ("end", "hops")})
+    pointers = materialize(pointers.select("node", "target"))
+    ends = pointers.where("target IS NULL").selectExpr("node", "node AS end", "0L AS hops", "'resolved' AS status")
+    stopped, looping = _jump(pointers.where("target IS NOT NULL").selectExpr("node", "target AS end", "1L AS hops"))
+    classified = stopped.join(ends.select("end", "status"), "end", "left").fillna("dangling", ["status"])
+    chains = append_tables(ends, classified, looping.withColumn("status", F.lit("loop")))
+    if_resolved = (F.when(F.col("status") == "resolved", F.col(name)).alias(name) for name in ("end", "hops"))
+    return chains.select("node", "status", *if_resolved)
 
 
 def ancestors(hierarchy: DataFrame) -> DataFrame:
@@ -87,6 +64,22 @@ def ancestors(hierarchy: DataFrame) -> DataFrame:
     return paths.where("node != ancestor").drop("steps").union(hierarchy.select("node", "node"))
 
 
+def _jump(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Double the reach of links until their ``end`` has none. Returns those, and the ones that loop."""
+    stopped, moving = [], links
+    while True:
+        onward = append_tables(moving.withColumn("moving", F.lit(True)), *stopped)
+        step = moving.join(onward.toDF("end", "_end", "_hops", "_moving"), "end", "left").selectExpr(
+            "node", "coalesce(_end, end) AS end", "hops + coalesce(_hops, 0) AS hops", "_moving <=> true AS moving"
+        )
+        step = materialize(step)
+        stopped.append(step.where("NOT moving").drop("moving"))
+        moving = step.where("moving").drop("moving")
+        # While any chain with an end is left, each pass stops some of its nodes.
+        if not step.selectExpr("bool_or(moving) AND bool_or(NOT moving)").first()[0]:
+            return append_tables(*stopped), moving
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     """Each edge once, without direction, and none from a node to itself."""
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()

@@ -109,7 +109,8 @@ def gold_replace_corrected_days(spark: SparkSession, data_dir: str) -> DataFrame
 
 def silver_backfill_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history after a repair of the fires that cross New Year, and a second that finds none."""
-    lake = scratch_lakehouse(spark, data_dir, "fire_archive")
+    # Every year has such fires, so with yearly partitions the whole table would be rewritten.
+    lake = scratch_lakehouse(spark, data_dir, "fire_archive", coarsest="month")
     table = lake.dated_table("silver", "repaired_fires", {**SILVER, "repaired": "boolean"}, "discovery_date")
     append(load(spark, data_dir, "fire_archive").withColumn("repaired", F.lit(False)), table)
     repair_new_year(spark, table)

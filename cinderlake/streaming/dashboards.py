@@ -21,7 +21,7 @@ from cinderlake.sources.dataset import load, scratch_lakehouse
 from cinderlake.sources.replay import replay
 from cinderlake.sources.tables import read_table
 from cinderlake.storage.layout import Lakehouse, Table
-from cinderlake.streaming.feed import replay_feed
+from cinderlake.streaming.feed import feed_lakehouse, replay_feed
 from cinderlake.streaming.sinks import summary_stream
 
 WINDOW_HOURS = 6
@@ -177,7 +177,7 @@ def stream_active_fires(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_agency_load_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agency's load in sliding six-hour windows after the feed was streamed in two runs."""
-    lake = scratch_lakehouse(spark, data_dir, "incident_messages")
+    lake = feed_lakehouse(spark, data_dir)
     units = load(spark, data_dir, "reporting_units")
     for feed in replay_feed(spark, data_dir, "payload"):
         summary = track_agency_load(feed, units, lake)
@@ -186,7 +186,7 @@ def stream_agency_load_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's spells of activity after the feed was streamed in two runs."""
-    lake = scratch_lakehouse(spark, data_dir, "incident_messages")
+    lake = feed_lakehouse(spark, data_dir)
     for feed in replay_feed(spark, data_dir, "payload"):
         summary = track_unit_activity(feed, lake)
     return sessions(read_table(spark, summary))
@@ -194,7 +194,7 @@ def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_time_to_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each report waited for its dispatches, after the feed was streamed in two runs."""
-    lake = scratch_lakehouse(spark, data_dir, "incident_messages")
+    lake = feed_lakehouse(spark, data_dir)
     for feed in replay_feed(spark, data_dir, "payload"):
         summary = track_dispatch_waits(feed, lake)
     return read_table(spark, summary).drop("report_date")

@@ -49,6 +49,11 @@ INCIDENT_STATE = {
 }
 
 
+def feed_lakehouse(spark: SparkSession, data_dir: str) -> Lakehouse:
+    """An empty lakehouse for a dataset's feed, which spans months rather than years."""
+    return scratch_lakehouse(spark, data_dir, "incident_messages", coarsest="month")
+
+
 def replay_feed(spark: SparkSession, data_dir: str, *unused: str) -> Iterator[DataFrame]:
     """A dataset's feed as a stream that arrives in instalments, without the ``unused`` columns."""
     return replay(load(spark, data_dir, "incident_messages").drop(*unused), utc_date("received_at"))
@@ -158,7 +163,7 @@ def _advance_states(updates: DataFrame, states: Table, batch_id: int) -> None:
 
 def stream_split_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of the per-type tables after the feed was split in two runs."""
-    lake = scratch_lakehouse(spark, data_dir, "incident_messages")
+    lake = feed_lakehouse(spark, data_dir)
     for feed in replay_feed(spark, data_dir):
         names = split_feed(feed, lake)
     stored = append_tables(*(spark.table(name).withColumn("target", F.lit(target)) for target, name in names.items()))
@@ -167,7 +172,7 @@ def stream_split_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_message_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed as stored exactly once over two runs."""
-    lake = scratch_lakehouse(spark, data_dir, "incident_messages")
+    lake = feed_lakehouse(spark, data_dir)
     for feed in replay_feed(spark, data_dir):
         table = store_feed_once(feed, lake)
     return read_table(spark, table)
@@ -175,7 +180,7 @@ def stream_message_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_incident_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of every incident after the feed was followed over two runs."""
-    lake = scratch_lakehouse(spark, data_dir, "incident_messages")
+    lake = feed_lakehouse(spark, data_dir)
     for feed in replay_feed(spark, data_dir, "unit_id"):
         states = track_incidents(feed, lake)
     return read_table(spark, states).select(

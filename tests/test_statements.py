@@ -1,5 +1,7 @@
 """Every exact query must return what its SQL statement says, from a plan that can scale."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cinderlake.queries import expected_sql, find_queries
@@ -10,21 +12,39 @@ EXACT = [name for name, query in QUERIES.items() if expected_sql(query)]
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_supplied_tables(spark, name):
-    query, dataset = QUERIES[name], supplied("sf0.001")
-    result = query(spark, dataset)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [node for node in UNSCALABLE_NODES if node in plan]
-    assert_matches_sql(result.toArrow(), expected_sql(query), dataset)
+@pytest.fixture(scope="module", params=["supplied", "awkward"])
+def dataset(request, awkward_dataset):
+    if request.param == "supplied":
+        yield supplied("sf0.001")
+        return
+    # The supplied tables get yearly partitions; here the finer ones of larger tables are used.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("cinderlake.sources.dataset.grain_for", lambda table_bytes: "month")
+        yield awkward_dataset
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, dataset):
+    """The future plan and rows of each selected query. Such small jobs are quicker side by side."""
+
+    def run(name):
+        result = QUERIES[name](spark.newSession(), dataset)
+        return result._jdf.queryExecution().executedPlan().toString(), result.toArrow()
+
+    tests = (test for test in request.session.items if "runs" in test.fixturenames)
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    # A session's first foreachBatch is not thread-safe, so it is made here, on a stream that never starts.
+    spark.readStream.format("rate").load().writeStream.foreachBatch(print)
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_awkward_tables(spark, awkward_dataset, monkeypatch, name):
-    # The supplied tables get yearly partitions; here the finer ones of larger tables are used.
-    monkeypatch.setattr("cinderlake.sources.dataset.grain_for", lambda table_bytes: "month")
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, awkward_dataset).toArrow(), expected_sql(query), awkward_dataset)
+def test_query_matches_its_statement(runs, dataset, name):
+    plan, rows = runs[name].result()
+    assert not [node for node in UNSCALABLE_NODES if node in plan]
+    assert_matches_sql(rows, expected_sql(QUERIES[name]), dataset)
 
 
 @pytest.mark.parametrize("name", ["report_column_profile", "report_field_changes", "lateness_cutoff_loss"])
