@@ -37,6 +37,7 @@ def salted_join(
     on: Sequence[str],
     how: str = "inner",
     condition: Column | None = None,
+    unequal: tuple[Column, Column] | None = None,
     share_rows: int = 1024,
 ) -> DataFrame:
     """An inner or left join for keys that can be crowded on both sides.
@@ -44,15 +45,27 @@ def salted_join(
     Such a key is slow long before it is large enough in bytes for adaptive execution to notice.
     Its left rows are dealt into shares of about ``share_rows``, and its right rows are copied to
     every share. A random probe of the left side decides how many shares a key gets; the result is
-    the same whatever it decides. The left side is read twice.
+    the same whatever it decides.
+
+    ``unequal`` names a value of each side that a match must not have in common. A crowded key's
+    commonest such value gets shares of its own, so that its rows are not compared with each other.
     """
-    probes = left.select(*on).sample(min(1.0, _PROBES_PER_SHARE / share_rows), seed=0)
-    shares = probes.groupBy(*on).agg((F.count("*") / _PROBES_PER_SHARE).cast("int").alias("_shares"))
-    crowded = shares.where("_shares > 1")
+    left_value, right_value = unequal or (F.lit(None).cast("int"),) * 2
+    if unequal:
+        condition = (F.lit(True) if condition is None else condition) & (left_value != right_value)
+    probes = left.select(*on, left_value.alias("_value")).sample(min(1.0, _PROBES_PER_SHARE / share_rows), seed=0)
+    values = probes.groupBy(*on, "_value").count()
+    crowded = values.groupBy(*on).agg(
+        (F.sum("count") / _PROBES_PER_SHARE).cast("int").alias("_shares"), F.max_by("_value", "count").alias("_common")
+    )
+    crowded = materialize(crowded.where("_shares > 1"))
     if crowded.isEmpty():
         return integrate(left, right, on, how, condition)
-    crowded = materialize(crowded)
-    count = F.coalesce("_shares", F.lit(1))
-    dealt = integrate(left, crowded, on, "left").withColumn("_share", F.pmod(F.hash(*left.columns), count))
-    copied = integrate(right, crowded, on, "left").withColumn("_share", F.explode(F.sequence(F.lit(0), count - 1)))
-    return integrate(dealt.drop("_shares"), copied.drop("_shares"), [*on, "_share"], how, condition).drop("_share")
+
+    # The commonest value's shares are numbered from -1 downwards, and the others from 0 upwards.
+    count, common = F.coalesce("_shares", F.lit(1)), F.col("_common")
+    share = F.pmod(F.hash(*left.columns), count) - F.when(left_value == common, count).otherwise(0)
+    shares = F.sequence(F.when(right_value != common, -count).otherwise(0), count - 1)
+    dealt = integrate(left, crowded, on, "left").withColumn("_share", share).drop("_shares", "_common")
+    copied = integrate(right, crowded, on, "left").withColumn("_share", F.explode(shares)).drop("_shares", "_common")
+    return integrate(dealt, copied, [*on, "_share"], how, condition).drop("_share")

@@ -19,6 +19,7 @@ _AXES = ("x", "y", "z")
 # Cubes are this many search radii wide. Wider ones mean fewer copies to shuffle but more to compare.
 _CUBE_RADII = 8
 _SLACK_KM = 1e-6
+_WITHIN_REACH = "(x - a_x) * (x - a_x) + (y - a_y) * (y - a_y) + (z - a_z) * (z - a_z) <= reach * reach"
 # A box of more rows than this is split eight ways along each axis; others fall apart into points.
 _FEW_ROWS = 64
 
@@ -34,11 +35,12 @@ def pairs_within(points: DataFrame, km: float, days: int, same: Sequence[str] =
         {"item": F.struct(*points.columns), "day": F.unix_date("day"), "reach": F.lit(reach), **position_km()}
     )
     homes, visitors = _file_in_cubes(items, reach * _CUBE_RADII, days, same)
-    agree = "".join(f" AND a.{name} = b.{name}" for name in same)
-    wanted = F.expr(f"(a.id < b.id OR (days_apart > 0 AND a.id != b.id)){agree}")
-    pairs = _within_reach(salted_join(homes, visitors, ["cube"])).where(wanted)
+    terms = [_WITHIN_REACH, "(a_day < day OR a.id < b.id)", *(f"a.{name} = b.{name}" for name in same)]
+    ids = F.col("a.id"), F.col("b.id")
+    pairs = salted_join(homes, visitors, ["cube"], condition=F.expr(" AND ".join(terms)), unequal=ids)
     distance = distance_km("a.latitude", "a.longitude", "b.latitude", "b.longitude")
-    return pairs.select("a", "b", distance.alias("distance_km"), "days_apart").where(F.col("distance_km") <= km)
+    measured = pairs.select("a", "b", distance.alias("distance_km"), F.expr("day - a_day AS days_apart"))
+    return measured.where(F.col("distance_km") <= km)
 
 
 def chain_links(points: DataFrame, km: float, days: int) -> DataFrame:
@@ -92,12 +94,6 @@ def _file_in_cubes(
     )
 
 
-def _within_reach(met: DataFrame) -> DataFrame:
-    """``a``, ``b`` and ``days_apart`` of the items that met in a cube and are within the visitor's reach."""
-    near = "(x - a_x) * (x - a_x) + (y - a_y) * (y - a_y) + (z - a_z) * (z - a_z) <= reach * reach"
-    return met.where(near).selectExpr("a", "b", "day - a_day AS days_apart")
-
-
 def _squared_gap(low_a: str, high_a: str, low_b: str, high_b: str) -> Column:
     """The square of the least distance between two boxes, each given by two corners."""
     gaps = (f"greatest({low_a}.{axis} - {high_b}.{axis}, {low_b}.{axis} - {high_a}.{axis}, 0D)" for axis in _AXES)
@@ -126,8 +122,8 @@ def _neighbouring_patches(patches: DataFrame, reach: float, days: int) -> DataFr
         (reach + half_diagonals + _SLACK_KM).alias("reach"),
     )
     homes, visitors = _file_in_cubes(items, reach * _CUBE_RADII, days)
-    once = "a.label < b.label OR (days_apart > 0 AND a.label != b.label)"
-    pairs = _within_reach(homes.join(visitors, "cube")).where(once)
+    once = "a.label < b.label OR (a_day < day AND a.label != b.label)"
+    pairs = homes.join(visitors, "cube").where(_WITHIN_REACH).where(once)
     return pairs.selectExpr("a.label AS a", "b.label AS b", "a.box AS box_a", "b.box AS box_b")
 
 

@@ -79,6 +79,13 @@ def test_salting_changes_no_result(spark, how):
     assert rows_of(salted) == rows_of(integrate(left, right, ["key"], how, near))
 
 
+def test_keeping_equal_values_apart_loses_no_unequal_pair(spark):
+    rows = spark.range(300).selectExpr("if(id < 200, 0, id div 4) AS key", "id", "if(id < 150, 7, nullif(id, 160))")
+    left, right = rows.toDF("key", "a", "owner_a"), rows.toDF("key", "b", "owner_b")
+    salted = salted_join(left, right, ["key"], unequal=(F.col("owner_a"), F.col("owner_b")), share_rows=16)
+    assert rows_of(salted) == rows_of(left.join(right, "key").where("owner_a != owner_b"))
+
+
 def test_each_check_passes_and_fails(spark):
     rows = frame(spark, "a int, b int", [(1, None), (1, None), (2, 5)])
     report = checks.check_report(
