@@ -13,6 +13,8 @@ from cinderlake.storage.scratch import materialize
 
 # How often a pass lets each node jump on to where its chosen neighbour merges, which saves passes.
 _SHORTCUTS = 2
+# The first passes rank nodes by their own order, which finishes stars at once. Only long chains need chance.
+_ORDERED_PASSES = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is labelled with one of its nodes. The graph is shrunk by randomised contraction
     (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020): every node
-    merges into whichever of itself and its neighbours has the lowest hash, until no edge is left.
+    merges into whichever of itself and its neighbours ranks lowest, until no edge is left.
     """
     edges, merges = materialize(_simple(edges)), []
     while not edges.isEmpty():
@@ -87,9 +89,10 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """For each ``node``, the ``component`` that it reaches by a few steps to its lowest neighbour."""
-    lower = F.expr(f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)")
+    rank = "{}".format if seed < _ORDERED_PASSES else f"xxhash64({seed}, {{}})".format
+    lower = F.expr(f"if({rank('a')} < {rank('b')}, a, b)")
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("offer"))
-    targets = aggregate(offers, ["node"], {"component": F.expr(f"min_by(offer, xxhash64({seed}, offer))")})
+    targets = aggregate(offers, ["node"], {"component": F.expr(f"min_by(offer, {rank('offer')})")})
     for _ in range(_SHORTCUTS):
         targets = _relabel(targets, "component", targets)
     return targets

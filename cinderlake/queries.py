@@ -10,6 +10,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,8 +29,7 @@ def find_queries(*packages: str) -> dict[str, Query]:
 
 def expected_sql(query: Query) -> str | None:
     """The statement for a query, or None if SQL cannot state its result."""
-    package = query.__module__.rpartition(".")[0]
-    statement = files(package) / "sql" / f"{query.__name__}.sql"
+    statement = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     return with_common_tables(statement.read_text()) if statement.is_file() else None
 
 

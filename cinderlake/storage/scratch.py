@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -18,8 +20,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cinderlake-"))
-        root = context.getCheckpointDir()
+        root = _local_session_folder()
     return f"{root.rstrip('/')}/cinderlake-{context.applicationId}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
@@ -27,7 +28,18 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write the rows to scratch and read them back.
 
     This cuts the lineage, and gives the planner the true size from which it picks join methods.
+    Nothing can need the write's shuffle files again, so Spark is told to release them at once.
     """
-    path = scratch_path(df.sparkSession, "rows")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = scratch_path(spark, "rows"), spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@cache
+def _local_session_folder() -> str:
+    return tempfile.mkdtemp(prefix="cinderlake-")
