@@ -1,19 +1,27 @@
 """Each corpus operator applied to a whole table of a dataset, with digests in place of its bulky output."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinderlake.llm.documents import ascii_lower, whole_text
 from cinderlake.llm.exact_dedup import mark_exact_duplicates
 from cinderlake.llm.line_dedup import apply_bitmaps, keep_bitmaps
+from cinderlake.llm.minhash import Similarity
+from cinderlake.llm.near_dedup import mark_near_duplicates
 from cinderlake.llm.packing import cut_into_pieces, pack_pieces
+from cinderlake.llm.pii import default_span_model, find_personal_data
+from cinderlake.llm.pii_candidates import KINDS
 from cinderlake.llm.search import build_index, quantize, search
+from cinderlake.llm.sentence_pieces import decode_documents, encode_documents
 from cinderlake.llm.sharding import write_shards
+from cinderlake.llm.substring_dedup import remove_repeats
+from cinderlake.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 from cinderlake.llm.word_cache import tokenizer_file
 from cinderlake.sources.dataset import load
 from cinderlake.storage.scratch import scratch_path
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
+SENTENCE_PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +41,21 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return search(build_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of personal data in every document, with counts and a digest of those that the base rules find."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def base_count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda span: span.is_base)
+    return find_personal_data(load(spark, data_dir, "documents"), default_span_model(spark)).select(
+        "doc_id", *map(base_count, KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans")
+    )
+
+
 def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document keeps once the lines that three or more documents share are dropped."""
     docs = load(spark, data_dir, "documents")
@@ -40,6 +63,48 @@ def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicated.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document keeps once all strings of 100 bytes that came before are removed."""
+    n_bytes = F.octet_length(whole_text()).cast("long")
+    return remove_repeats(load(spark, data_dir, "documents").withColumn("n_bytes", n_bytes)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = tokenizer_file(SENTENCE_PIECE_MODEL)
+    return decode_documents(encode_documents(load(spark, data_dir, "documents"), model), model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_ids"),
+        "ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.col("decoded") == whole_text()).alias("round_trip"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of texts that are linked by a similarity of 0.85 or more."""
+    marked = mark_near_duplicates(load(spark, data_dir, "documents"), Similarity(percent=85))
+    return marked.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, and the offending sentences as ``start:end``, under a model of the labels."""
+    offending = F.transform("offending", lambda sentence: F.concat_ws(":", sentence.start, sentence.end))
+    return score_toxicity(load(spark, data_dir, "documents"), dataset_toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+        F.array_join(offending, ",").alias("offending"),
+    )
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 24 shuffled shards of equal row counts, as read back from their files."""
     shards = write_shards(load(spark, data_dir, "documents"), scratch_path(spark, "shards"), shards=24)
@@ -58,3 +123,12 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     """Where each piece of a corpus goes, with the checksum ``ids_crc32`` in place of its ids."""
     pieces = cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def dataset_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model of a dataset's labels, without the third of its documents that is held out to test it."""
+    return fit_toxicity(load(spark, data_dir, "documents"), load(spark, data_dir, "labels").where(~_is_held_out()))
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
