@@ -7,7 +7,7 @@ from datetime import date
 
 from cinderlake.plans.jobs import JOB_NAMES, run_job
 from cinderlake.session import build_session
-from cinderlake.storage.layout import GRAINS, Lakehouse
+from cinderlake.storage.layout import DEFAULT_GRAIN, GRAINS, Lakehouse
 
 
 def parse_options(arguments: Sequence[str] | None = None) -> dict:
@@ -17,8 +17,9 @@ def parse_options(arguments: Sequence[str] | None = None) -> dict:
     bronze, silver, gold = map(jobs.add_parser, JOB_NAMES)
     for job in (bronze, silver, gold):
         job.add_argument("--curated", required=True, help="the folder of the stored tables")
-        job.add_argument("--grain", choices=GRAINS, default="day", help="the size of event-date partitions")
+        job.add_argument("--grain", choices=GRAINS, default=DEFAULT_GRAIN, help="the size of event-date partitions")
         job.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    for job in (bronze, gold):
         job.add_argument("--max-files-per-batch", type=int, help="record progress after this many input files")
     for job in (silver, gold):
         job.add_argument("--no-upkeep", dest="upkeep", action="store_false", help="skip compaction")
@@ -28,6 +29,7 @@ def parse_options(arguments: Sequence[str] | None = None) -> dict:
     bronze.add_argument("--escape", default='"', help="what precedes a quote inside a quoted field")
     silver.add_argument("--strict", action="store_true", help="fail on an impossible date")
     silver.add_argument("--roll-over", action="store_true", help="let fires end in the next year")
+    silver.add_argument("--max-days-per-merge", type=int, help="merge a backlog this many deliveries at a time")
     return vars(parser.parse_args(arguments))
 
 

@@ -56,6 +56,12 @@ def julian_to_unix_day(julian_day: ColumnOrName) -> Column:
     return F.floor(as_column(julian_day) - JULIAN_DAY_OF_1970)
 
 
+def julian_date(julian_day: ColumnOrName) -> Column:
+    """The date of a Julian day number, or null outside the years 1 to 9999."""
+    day = julian_to_unix_day(julian_day)
+    return F.when(day.between(FIRST_DAY, LAST_DAY), F.date_from_unix_date(day.cast("int")))
+
+
 def julian_timestamp(julian_day: ColumnOrName, clock: ColumnOrName) -> Column:
     """The UTC time ``clock`` (HHmm) on a Julian day, or its midnight if the clock is unreadable."""
     day = julian_to_unix_day(julian_day)

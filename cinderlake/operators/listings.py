@@ -10,12 +10,14 @@ from cinderlake.functions.arithmetic import ceil_div
 from cinderlake.operators.semantic import aggregate
 
 
-def expired_files(stored: DataFrame, live: DataFrame, older_than: datetime) -> DataFrame:
+def expired_files(stored: DataFrame, live: DataFrame, older_than: datetime, root: str = "") -> DataFrame:
     """The stored files that are not live and were last changed before a time. Nothing is deleted.
 
-    Anything in or named with a leading ``_`` or ``.`` is bookkeeping and is never listed.
+    Anything in or named with a leading ``_`` or ``.`` is bookkeeping and is never listed. If all
+    paths start with a ``root``, the names in that part do not count.
     """
-    old = stored.where((F.col("modified_at") < F.lit(older_than)) & ~F.col("file_path").rlike("(^|/)[_.]"))
+    is_hidden = F.substr("file_path", F.lit(len(root) + 1)).rlike("(^|/)[_.]")
+    old = stored.where((F.col("modified_at") < F.lit(older_than)) & ~is_hidden)
     return old.join(live.select("file_path").distinct(), "file_path", "left_anti")
 
 

@@ -8,10 +8,11 @@ is fitted to those counts, of which there are at most a few thousand however man
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinderlake.operators.dedupe import dedupe
+from cinderlake.storage.scratch import materialize
 
 _LEVELS = 3
 # The starting belief about a matching pair's levels; for other pairs it is the reverse. It keeps
@@ -25,9 +26,10 @@ def with_match_probability(pairs: DataFrame, comparisons: Sequence[str], may_mat
     """Add the ``probability`` that a pair is a match, learned from the pairs themselves.
 
     Pairs whose column ``may_match`` is false are known not to match. They get probability 0, and
-    teach the model how alike different things can look. The pairs are read twice.
+    teach the model how alike different things can look. A row stands for ``count`` pairs with its
+    levels. The pairs are read twice.
     """
-    patterns = pairs.fillna(-1, list(comparisons)).groupBy(*comparisons, may_match).count().collect()
+    patterns = pairs.fillna(-1, list(comparisons)).groupBy(*comparisons, may_match).sum("count").collect()
     table = np.array(sorted(patterns), dtype=np.int64).reshape(-1, len(comparisons) + 2)
     prior_odds, weights = _fit(levels=table[:, :-2], may_match=table[:, -2], counts=table[:, -1])
     log_odds = F.lit(prior_odds)
@@ -37,16 +39,38 @@ def with_match_probability(pairs: DataFrame, comparisons: Sequence[str], may_mat
 
 
 def assign_to_centres(matches: DataFrame) -> DataFrame:
-    """Turn matches into groups: ``member`` and ``centre`` for each record that joins another.
+    """Turn matches into groups: ``member`` and ``centre`` for each record of a group, its centre included.
 
-    A match has a ``centre`` id below its ``member`` id, the ``member_source`` and a ``probability``.
-    Only a record that matches no lower id can be a centre. Every other record joins its likeliest
-    centre, which accepts one record per source. Unlike following matches from record to record,
-    this cannot chain a string of similar things into one, and it bounds the size of a group.
+    A match has a ``probability`` and two records ``a`` and ``b``, each with ``id``, ``source`` and a
+    ``fingerprint`` of its content, which breaks ties. A record becomes a centre if its matches add up to more
+    than those of any record it matches. Each of those joins its likeliest centre, which accepts one record
+    per source, and the records that are left over are then grouped among themselves. Unlike following
+    matches from record to record, this cannot chain a string of similar things into one.
     """
-    members = matches.selectExpr("member AS centre").distinct()
-    offers = dedupe(matches.join(members, "centre", "left_anti"), ["member"], [F.desc("probability"), "centre"])
-    return dedupe(offers, ["centre", "member_source"], [F.desc("probability"), "member"]).select("member", "centre")
+    columns = ("centre", "member", "probability")
+    both_ways = [matches.select(*ends, "probability").toDF(*columns) for ends in (("a", "b"), ("b", "a"))]
+    links = materialize(DataFrame.union(*both_ways))
+    groups = links.select("member", "centre").limit(0)
+    while not links.isEmpty():
+        offers = dedupe(links.join(_strongest(links), "centre"), ["member"], [F.desc("probability"), _tie("centre")])
+        joined = dedupe(offers, ["centre", "member.source"], [F.desc("probability"), _tie("member")])
+        placed = materialize(joined.select(F.explode(F.array("member", "centre")).alias("member"), "centre").distinct())
+        groups = groups.union(placed)
+        links = links.join(placed.select("member"), "member", "left_anti")
+        links = materialize(links.join(placed.selectExpr("member AS centre"), "centre", "left_anti"))
+    return groups.selectExpr("member.id AS member", "centre.id AS centre")
+
+
+def _strongest(links: DataFrame) -> DataFrame:
+    """The records, as ``centre``, whose links add up to more than those of all their neighbours."""
+    strength = F.sum(F.col("probability").cast("decimal(13, 12)")).alias("strength")
+    ranks = links.groupBy("centre").agg(F.struct(strength, _tie("centre").alias("tie")).alias("rank"))
+    rivals = links.join(ranks.toDF("member", "rival"), "member").groupBy("centre").agg(F.max("rival").alias("rival"))
+    return ranks.join(rivals, "centre").where("rank > rival").select("centre")
+
+
+def _tie(record: str) -> Column:
+    return F.struct(f"{record}.fingerprint", f"{record}.id")
 
 
 def _fit(levels: np.ndarray, may_match: np.ndarray, counts: np.ndarray) -> tuple[float, np.ndarray]:

@@ -70,15 +70,19 @@ def with_surrogate_key(df: DataFrame, keys: Sequence[str], name: str) -> DataFra
 def star_views(df: DataFrame, fact: str, dimensions: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
     """Expose a flat table as temporary views of a star schema, and return them by name.
 
-    Each dimension ``d`` becomes ``dim_d``, with its distinct attributes and the key ``d_key``.
+    Each dimension ``d`` becomes ``dim_d``, with its distinct attributes and a 16-byte ``d_key``.
     In ``fact_<fact>`` those keys take the place of the attributes. Calling this again on a
     dimension makes a snowflake.
     """
+
+    def keyed(rows: DataFrame, attributes: Sequence[str], key: str) -> DataFrame:
+        return with_surrogate_key(rows, attributes, key).withColumn(key, F.unhex(F.substring(key, 1, 32)))
+
     views, facts = {}, df
     for dimension, attributes in dimensions.items():
         key = f"{dimension}_key"
-        views[f"dim_{dimension}"] = with_surrogate_key(df.select(*attributes).distinct(), attributes, key)
-        facts = with_surrogate_key(facts, attributes, key)
+        views[f"dim_{dimension}"] = keyed(df.select(*attributes).distinct(), attributes, key)
+        facts = keyed(facts, attributes, key)
     views[f"fact_{fact}"] = facts.drop(*(name for attributes in dimensions.values() for name in attributes))
     for name, view in views.items():
         view.createOrReplaceTempView(name)

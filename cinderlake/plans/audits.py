@@ -80,7 +80,8 @@ def check_places(lines: DataFrame, counties: DataFrame) -> DataFrame:
     """Whether each fire lies in the county that it names, and its repaired coordinates if not.
 
     Coordinates that were swapped or lost their minus sign are recognised by falling into the
-    county once that is undone. Fires that name no known county are left out.
+    county once that is undone. Every fire gets a row with its reported coordinates; one that
+    cannot be checked has the status 'unlocated', 'no_county' or 'no_outline'.
     """
     place = {"latitude": number("latitude"), "longitude": number("longitude")}
     fires = current_fires(lines, state=folded("state"), fips_code=county_code(), **place)
@@ -95,12 +96,19 @@ def check_places(lines: DataFrame, counties: DataFrame) -> DataFrame:
             for status, (north, east) in readings.items()
         )
     )
-    unexplained = F.when(is_located(), "outside").otherwise("unlocated")
+    unexplained = (
+        F.when(~F.coalesce(is_located(), F.lit(False)), "unlocated")
+        .when(F.isnull("is_known"), "no_county")
+        .when(F.isnull("edges"), "no_outline")
+        .otherwise("outside")
+    )
+    outlines = counties.select(*COUNTY_KEY, outline_edges("outline").alias("edges"), F.lit(True).alias("is_known"))
+    reported = (F.col(name).alias(f"reported_{name}") for name in place)
     return (
-        fires.join(counties.withColumn("edges", outline_edges("outline")), COUNTY_KEY)
+        fires.join(outlines, COUNTY_KEY, "left")
         .withColumn("reading", reading)
         .withColumn("status", F.coalesce("reading.status", unexplained))
-        .select("fod_id", *COUNTY_KEY, "status", "reading.latitude", "reading.longitude")
+        .select("fod_id", *COUNTY_KEY, "status", "reading.latitude", "reading.longitude", *reported)
     )
 
 
@@ -116,11 +124,14 @@ def merge_pruning_by_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each link between the tables, the rows that a query-time join would leave unmatched."""
-    lines, snapshots, messages, units = (
-        load(spark, data_dir, name)
-        for name in ("fire_reports", "incident_snapshots", "incident_messages", "reporting_units")
-    )
-    unit, incident = F.col("unit_id"), F.col("incident_id")
+    tables = ("fire_reports", "incident_snapshots", "incident_messages", "reporting_units", "counties")
+    lines, snapshots, messages, units, counties = (load(spark, data_dir, name) for name in tables)
+    listings = ("upload_receipts", "live_files", "storage_files")
+    receipts, live, listed = (load(spark, data_dir, name) for name in listings)
+    unit, incident, path = F.col("unit_id"), F.col("incident_id"), F.col("file_path")
+    file = F.struct("extraction_date", "file_id")
+    # Every fire is in some county, so a line that names none counts as unmatched too.
+    county = F.array(folded("state"), county_code())
     links = {
         "report_to_unit": count_orphans(lines, folded("nwcg_reporting_unit_id"), units, unit),
         "unit_to_parent": count_orphans(units, F.col("parent_unit_id"), units, unit),
@@ -128,6 +139,9 @@ def orphan_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
         "incident_to_absorber": count_orphans(snapshots, F.col("merged_into"), snapshots, incident),
         "message_to_incident": count_orphans(messages, incident, snapshots, incident),
         "message_to_unit": count_orphans(messages, blank_to_null(unit), units, unit),
+        "report_to_county": count_orphans(lines, county, counties, F.array(*COUNTY_KEY)),
+        "receipt_to_file": count_orphans(receipts, file, lines, file),
+        "live_file_to_listing": count_orphans(live, path, listed, path),
     }
     return append_tables(*(counts.select(F.lit(name).alias("link"), "*") for name, counts in links.items()))
 

@@ -47,24 +47,34 @@ def has_impossible_date() -> Column:
     return F.isnull("start_date") | F.isnull("end_date")
 
 
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """The silver columns and the lineage of every complete line, and ``fault`` where a date is impossible.
+
+    That struct holds the line as it came and the ``reason``, so one pass serves silver and its quarantine.
+    """
+    fault = F.when(has_impossible_date(), F.struct(*lines.columns, _date_fault().alias("reason")))
+    dated = with_burning_dates(require_present(lines, REQUIRED_FIELDS)).withColumn("fault", fault)
+    typed = cast_columns(dated, {"latitude": "double", "longitude": "double"})
+    unchanged = {name: name for name in ("latitude", "longitude", "fod_id", *lineage_columns(lines), "fault")}
+    return project(typed, {"discovery_date": "start_date", "cont_date": "end_date", **unchanged})
+
+
+def sound_rows(parsed: DataFrame) -> DataFrame:
+    """The rows of ``parse_lines`` that have no fault."""
+    return parsed.drop("fault").where("discovery_date IS NOT NULL AND cont_date IS NOT NULL")
+
+
 def cleanse_lines(lines: DataFrame) -> DataFrame:
     """The silver columns and the lineage of every complete line whose dates are possible.
 
     An unreadable coordinate becomes null. Reversed dates and coordinates out of range stay.
     """
-    dated = with_burning_dates(require_present(lines, REQUIRED_FIELDS)).where(~has_impossible_date())
-    typed = cast_columns(dated, {"latitude": "double", "longitude": "double"})
-    unchanged = {name: name for name in ("latitude", "longitude", "fod_id", *lineage_columns(lines))}
-    return project(typed, {"discovery_date": "start_date", "cont_date": "end_date", **unchanged})
+    return sound_rows(parse_lines(lines))
 
 
 def refused_lines(lines: DataFrame) -> DataFrame:
     """Exactly the lines that ``cleanse_lines`` leaves out, each with its first ``reason``."""
-    reason = F.coalesce(
-        *(F.when(is_blank(name), f"missing_{name}") for name in REQUIRED_FIELDS),
-        F.when(F.isnull("start_date"), "bad_discovery_date"),
-        F.when(F.isnull("end_date"), "bad_cont_date"),
-    )
+    reason = F.coalesce(*(F.when(is_blank(name), f"missing_{name}") for name in REQUIRED_FIELDS), _date_fault())
     refused = with_burning_dates(lines).withColumn("reason", reason).where("reason IS NOT NULL")
     return refused.drop("start_date", "end_date")
 
@@ -82,3 +92,7 @@ def first_per_place(cleansed: DataFrame) -> DataFrame:
 def latest_per_fire(lines: DataFrame) -> DataFrame:
     """The corrected view of the lines: the last one delivered for each id."""
     return latest(require_present(lines, ["fod_id"]), ["fod_id"], DELIVERY_ORDER)
+
+
+def _date_fault() -> Column:
+    return F.when(F.isnull("start_date"), "bad_discovery_date").when(F.isnull("end_date"), "bad_cont_date")

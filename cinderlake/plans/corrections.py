@@ -13,8 +13,8 @@ from cinderlake.plans.fires import current_fires, known_acres, with_valid_place
 from cinderlake.schemas import SILVER, SILVER_KEY
 from cinderlake.sources.dataset import load, scratch_lakehouse
 from cinderlake.sources.tables import read_partitions, read_table
-from cinderlake.storage.catalog import register_table
-from cinderlake.storage.layout import Lakehouse, Table
+from cinderlake.storage.catalog import create_table
+from cinderlake.storage.layout import DEFAULT_GRAIN, Lakehouse, Table
 from cinderlake.storage.merges import replace_groups, upsert_archive
 from cinderlake.storage.scratch import materialize
 from cinderlake.storage.writes import append, replace_partitions
@@ -25,10 +25,15 @@ def corrections_of(lines: DataFrame) -> DataFrame:
     return latest_per_fire(cleanse_lines(lines)).select(*SILVER)
 
 
+def longest_per_fire(history: DataFrame) -> DataFrame:
+    """One row per id of a silver history: the one that burns until the latest day."""
+    return latest(history, ["fod_id"], ["cont_date", "discovery_date", "latitude", "longitude"])
+
+
 def start_archive(history: DataFrame, lake: Lakehouse) -> Table:
-    """Store one row per id of a silver history, the one that burns longest, as an updatable archive."""
+    """Store ``longest_per_fire`` of a silver history as an updatable archive."""
     archive = lake.dated_table("silver", "fires_by_id", SILVER, "discovery_date")
-    append(latest(history, ["fod_id"], ["cont_date", "discovery_date", "latitude", "longitude"]), archive)
+    append(longest_per_fire(history), archive)
     return archive
 
 
@@ -85,13 +90,13 @@ def update_report_mart(fires: DataFrame, lake: Lakehouse) -> Table:
     """Bring the report mart in line with ``typed_fires``, rewriting only the partitions that differ."""
     mart = lake.dated_table("report_mart", "fires", dict(fires.dtypes), "discovery_date")
     upsert_archive(fires, mart, ["fod_id"])
-    register_table(fires.sparkSession, mart)
+    create_table(fires.sparkSession, mart)
     return mart
 
 
-def archive_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_upsert_corrections(spark: SparkSession, data_dir: str, grain: str = DEFAULT_GRAIN) -> DataFrame:
     """The archive after the fire reports were applied to it twice, and what became of each row."""
-    archive = start_archive(load(spark, data_dir, "fire_archive"), scratch_lakehouse(spark, data_dir, "fire_archive"))
+    archive = start_archive(load(spark, data_dir, "fire_archive"), scratch_lakehouse(spark, grain))
     corrections = materialize(corrections_of(load(spark, data_dir, "fire_reports")))
     outcomes = upsert_archive(corrections, archive, ["fod_id"]).select("fod_id", "outcome")
     upsert_archive(corrections, archive, ["fod_id"])
@@ -99,18 +104,17 @@ def archive_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("fod_id", *SILVER_KEY, "outcome").fillna("unchanged", ["outcome"])
 
 
-def gold_replace_corrected_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_replace_corrected_days(spark: SparkSession, data_dir: str, grain: str = DEFAULT_GRAIN) -> DataFrame:
     """The days that gold gains and loses when the fire reports are applied to it twice."""
-    lake = scratch_lakehouse(spark, data_dir, "fire_archive")
+    lake = scratch_lakehouse(spark, grain)
     table = start_burning_days(load(spark, data_dir, "fire_archive"), lake)
     corrections = materialize(corrections_of(load(spark, data_dir, "fire_reports")).drop("latitude", "longitude"))
     return correct_burning_days(corrections, table).union(correct_burning_days(corrections, table))
 
 
-def silver_backfill_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_backfill_rollover(spark: SparkSession, data_dir: str, grain: str = DEFAULT_GRAIN) -> DataFrame:
     """The stored history after a repair of the fires that cross New Year, and a second that finds none."""
-    # Every year has such fires, so with yearly partitions the whole table would be rewritten.
-    lake = scratch_lakehouse(spark, data_dir, "fire_archive", coarsest="month")
+    lake = scratch_lakehouse(spark, grain)
     table = lake.dated_table("silver", "repaired_fires", {**SILVER, "repaired": "boolean"}, "discovery_date")
     append(load(spark, data_dir, "fire_archive").withColumn("repaired", F.lit(False)), table)
     repair_new_year(spark, table)
@@ -118,9 +122,9 @@ def silver_backfill_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table)
 
 
-def typed_report_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_report_mart(spark: SparkSession, data_dir: str, grain: str = DEFAULT_GRAIN) -> DataFrame:
     """The report mart, read by name after it was built and then updated from the same reports."""
-    lake = scratch_lakehouse(spark, data_dir, "fire_reports")
+    lake = scratch_lakehouse(spark, grain)
     fires = materialize(typed_fires(load(spark, data_dir, "fire_reports")))
     update_report_mart(fires, lake)
     mart = update_report_mart(fires, lake)

@@ -16,6 +16,7 @@ from cinderlake.plans.fires import known_acres
 from cinderlake.plans.quality import field_names
 from cinderlake.schemas import SOURCE_FIELDS
 from cinderlake.sources.dataset import load
+from cinderlake.storage.scratch import materialize
 
 
 def field_values() -> Column:
@@ -51,10 +52,13 @@ def version_history(lines: DataFrame) -> DataFrame:
 
 def field_changes(lines: DataFrame) -> DataFrame:
     """Per source field, how often a fire's next line fills, clears or changes it."""
-    packed = require_present(lines, ["fod_id"]).select(
+    lines = require_present(lines, ["fod_id"])
+    # Most fires are only ever sent in one form, and so have no step to sort their lines for.
+    forms = lines.select("fod_id", line_digest().alias("content")).distinct().groupBy("fod_id").count()
+    packed = lines.join(forms.where("count > 1"), "fod_id", "left_semi").select(
         "fod_id", *DELIVERY_ORDER, F.struct(*DELIVERY_ORDER, field_values().alias("fields")).alias("line")
     )
-    steps = with_preceding(packed, ["fod_id"], DELIVERY_ORDER, F.max, "line", "previous")
+    steps = with_preceding(materialize(packed), ["fod_id"], DELIVERY_ORDER, F.max, "line", "previous")
     changed = steps.where("previous.fields != line.fields").select(
         "fod_id",
         name_array(SOURCE_FIELDS).alias("field_name"),

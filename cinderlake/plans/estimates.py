@@ -96,7 +96,7 @@ def stratified_points(silver: DataFrame, per_stratum: int = 5) -> DataFrame:
 
 def approx_distinct_fires(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the distinct fires in each delivery of fire reports and to date."""
-    lake = scratch_lakehouse(spark, data_dir, "fire_reports")
+    lake = scratch_lakehouse(spark)
     return distinct_fire_estimates(read_table(spark, store_id_sketches(load(spark, data_dir, "fire_reports"), lake)))
 
 

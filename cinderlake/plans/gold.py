@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinderlake.operators.days import explode_days
+from cinderlake.operators.semantic import aggregate, append_tables
 from cinderlake.plans.silver import silver_table
 from cinderlake.schemas import GOLD
 from cinderlake.sources.dataset import load, scratch_lakehouse
-from cinderlake.sources.replay import replay
-from cinderlake.sources.tables import read_table, read_table_stream
+from cinderlake.sources.replay import arriving, replay
+from cinderlake.sources.tables import read_table_stream
 from cinderlake.storage.layout import Lakehouse, Table
-from cinderlake.storage.upkeep import run_upkeep
+from cinderlake.storage.scratch import materialize
+from cinderlake.storage.upkeep import read_current, run_upkeep
 from cinderlake.streaming.sinks import append_stream
 
 
@@ -19,6 +21,11 @@ def gold_table(lake: Lakehouse) -> Table:
     return lake.table("gold", "fire_days", GOLD)
 
 
+def read_gold(spark: SparkSession, lake: Lakehouse) -> DataFrame:
+    """Gold for reports: every row once, from the compacted files as far as there are any."""
+    return read_current(spark, gold_table(lake))
+
+
 def fire_days(silver: DataFrame) -> DataFrame:
     """The gold rows of silver rows. One that ends before it starts gives one row without a day."""
     days = explode_days(silver, "discovery_date", "cont_date", "fire_date")
@@ -39,8 +46,25 @@ def load_gold(silver: DataFrame, lake: Lakehouse, upkeep: bool = True) -> None:
 
 def gold_expand_fire_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after the stored history was backfilled in two runs, and a third found nothing new."""
-    lake = scratch_lakehouse(spark, data_dir, "fire_archive")
+    lake = scratch_lakehouse(spark)
     for silver in replay(load(spark, data_dir, "fire_archive"), F.col("discovery_date")):
         load_gold(silver, lake)
     load_gold(silver, lake, upkeep=False)
-    return read_table(spark, gold_table(lake))
+    return read_gold(spark, lake)
+
+
+def reports_across_compaction(spark: SparkSession, data_dir: str, loads: int = 4) -> DataFrame:
+    """A daily report on gold between each load and its compaction, and once more after the last compaction."""
+    lake, history, readings = scratch_lakehouse(spark), load(spark, data_dir, "fire_archive"), []
+
+    def take_reading() -> None:
+        measures = {"gold_rows": F.count("*"), "fire_ids": F.count_distinct("fire_id")}
+        report = aggregate(read_gold(spark, lake), ["fire_date"], measures)
+        readings.append(materialize(report.select(F.lit(len(readings) + 1).alias("reading_no"), "*")))
+
+    for silver in arriving([history.where(F.dayofmonth("cont_date") % loads == number) for number in range(loads)]):
+        load_gold(silver, lake, upkeep=False)
+        take_reading()
+        run_upkeep(spark, gold_table(lake))
+    take_reading()
+    return append_tables(*readings)

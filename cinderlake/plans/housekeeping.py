@@ -8,7 +8,7 @@ from cinderlake.operators.listings import expired_files, fragmented_partitions
 from cinderlake.plans.silver import import_history
 from cinderlake.sources.dataset import load, scratch_lakehouse
 from cinderlake.storage.catalog import register_table
-from cinderlake.storage.layout import GIB, Table
+from cinderlake.storage.layout import DEFAULT_GRAIN, GIB, Table
 from cinderlake.storage.upkeep import RETENTION
 
 # When a dataset's storage_files listing was taken.
@@ -31,9 +31,9 @@ def monthly_inventory(spark: SparkSession, silver: Table) -> DataFrame:
     )
 
 
-def archive_register_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_register_table(spark: SparkSession, data_dir: str, grain: str = DEFAULT_GRAIN) -> DataFrame:
     """Store the history, register its folder twice, and take its monthly inventory by name."""
-    silver = import_history(load(spark, data_dir, "fire_archive"), scratch_lakehouse(spark, data_dir, "fire_archive"))
+    silver = import_history(load(spark, data_dir, "fire_archive"), scratch_lakehouse(spark, grain))
     register_table(spark, silver)
     return monthly_inventory(spark, silver)
 

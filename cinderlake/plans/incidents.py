@@ -18,8 +18,8 @@ from cinderlake.plans.fires import known_acres
 from cinderlake.schemas import SILVER_KEY
 from cinderlake.sources.dataset import load, scratch_lakehouse
 from cinderlake.sources.tables import read_partitions, read_table
-from cinderlake.storage.catalog import register_table
-from cinderlake.storage.layout import Lakehouse, Table
+from cinderlake.storage.catalog import create_table
+from cinderlake.storage.layout import DEFAULT_GRAIN, Lakehouse, Table
 from cinderlake.storage.merges import replace_groups, write_snapshot
 from cinderlake.storage.scratch import materialize
 from cinderlake.storage.writes import replace_partitions
@@ -75,7 +75,7 @@ def store_open_and_closed(snapshots: DataFrame, lake: Lakehouse, as_of: date) ->
     replace_groups(records.select("incident_id"), closed, archive)
     write_snapshot(still_open, snapshot, ["incident_id"], as_of)
     for table in (archive, snapshot):
-        register_table(spark, table)
+        create_table(spark, table)
     stored_open, stored_closed = read_partitions(spark, snapshot, [as_of.isoformat()]), read_table(spark, archive)
     enforce(
         {
@@ -95,7 +95,7 @@ def store_open_day(snapshots: DataFrame, lake: Lakehouse, day: date) -> None:
     """Store or replace one day's open incidents, leaving the other days as they are."""
     records = open_records(snapshots.where(F.col("snapshot_date") == day))
     write_snapshot(records, open_incidents_table(lake), ["incident_id"], day)
-    register_table(snapshots.sparkSession, open_incidents_table(lake))
+    create_table(snapshots.sparkSession, open_incidents_table(lake))
 
 
 def change_feed(snapshots: DataFrame) -> DataFrame:
@@ -161,10 +161,10 @@ def _newest_day(snapshots: DataFrame) -> date:
     return snapshots.agg(F.coalesce(F.max("snapshot_date"), F.current_date())).first()[0]
 
 
-def split_open_closed(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_open_closed(spark: SparkSession, data_dir: str, grain: str = DEFAULT_GRAIN) -> DataFrame:
     """Every incident as stored in the archive or the snapshot, with that table as its ``target``."""
     snapshots = load(spark, data_dir, "incident_snapshots")
-    lake = scratch_lakehouse(spark, data_dir, "incident_snapshots")
+    lake = scratch_lakehouse(spark, grain)
     still_open, closed = store_open_and_closed(snapshots, lake, _newest_day(snapshots))
     stored = append_tables(
         still_open.withColumn("target", F.lit("snapshot")), closed.withColumn("target", F.lit("archive"))
@@ -175,7 +175,7 @@ def split_open_closed(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily snapshots of open incidents, after a backfill of all days and a rerun of the last."""
     snapshots = load(spark, data_dir, "incident_snapshots")
-    lake = scratch_lakehouse(spark, data_dir, "incident_snapshots")
+    lake = scratch_lakehouse(spark)
     replace_partitions(open_records(snapshots), open_incidents_table(lake))
     store_open_day(snapshots, lake, _newest_day(snapshots))
     stored = read_table(spark, open_incidents_table(lake))

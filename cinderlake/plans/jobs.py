@@ -14,7 +14,8 @@ from cinderlake.plans.gold import expand, gold_table
 from cinderlake.plans.silver import cleanse, silver_table
 from cinderlake.sources.dataset import load, load_stream, scratch_lakehouse
 from cinderlake.sources.tables import read_table
-from cinderlake.storage.layout import Lakehouse
+from cinderlake.storage.layout import DEFAULT_GRAIN, Lakehouse
+from cinderlake.storage.upkeep import read_current
 from cinderlake.streaming.sinks import append_stream
 
 JOB_NAMES = ("bronze.fires", "silver.fires", "gold.fire_days")
@@ -38,7 +39,8 @@ def run_job(spark: SparkSession, job: str, raw: str | None, curated: str | Lakeh
 
 def check_zones(spark: SparkSession, lake: Lakehouse, delivered: int | DataFrame) -> DataFrame:
     """One row per acceptance check on the stored tables, given the lines that were delivered."""
-    bronze, silver, gold = (read_table(spark, table(lake)) for table in (bronze_table, silver_table, gold_table))
+    bronze = read_table(spark, bronze_table(lake))
+    silver, gold = (read_current(spark, table(lake)) for table in (silver_table, gold_table))
     return check_report(
         {
             "bronze_row_count": check_row_count(bronze, delivered),
@@ -49,9 +51,9 @@ def check_zones(spark: SparkSession, lake: Lakehouse, delivered: int | DataFrame
     )
 
 
-def zone_acceptance_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_acceptance_checks(spark: SparkSession, data_dir: str, grain: str = DEFAULT_GRAIN) -> DataFrame:
     """Build the three zones from the fire reports, and run the acceptance checks on them."""
-    lake = scratch_lakehouse(spark, data_dir, "fire_reports")
+    lake = scratch_lakehouse(spark, grain)
     lines = with_source_file(load_stream(spark, data_dir, "fire_reports"), "file_source")
     append_stream(lines.withColumn("extraction_date", F.col("extraction_date").cast("string")), bronze_table(lake))
     cleanse(spark, lake, upkeep=False)

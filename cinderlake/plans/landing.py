@@ -10,7 +10,7 @@ from cinderlake.functions.text import name_array
 from cinderlake.operators.joins import integrate
 from cinderlake.operators.lineage import with_path_part
 from cinderlake.operators.semantic import aggregate
-from cinderlake.schemas import RAW, SOURCE_FIELDS
+from cinderlake.schemas import RAW, SOURCE_FIELDS, quoted
 from cinderlake.sources.dataset import load, load_stream, scratch_lakehouse
 from cinderlake.sources.landing import (
     header_line,
@@ -21,11 +21,11 @@ from cinderlake.sources.landing import (
     split_fields,
 )
 from cinderlake.sources.tables import read_table
-from cinderlake.storage.catalog import add_columns, register_table
+from cinderlake.storage.catalog import add_columns, add_partitions
 from cinderlake.storage.layout import Lakehouse, Table
-from cinderlake.storage.scratch import materialize
-from cinderlake.storage.writes import append
-from cinderlake.streaming.sinks import append_stream
+from cinderlake.storage.scratch import materialize, persisted
+from cinderlake.storage.writes import replace_partitions
+from cinderlake.streaming.sinks import append_stream, run_batches
 
 # Columns that partners have added and that were approved for bronze.
 ADDED_FIELDS = ("fuel_type",)
@@ -43,28 +43,28 @@ def ingest_by_position(files: DataFrame, lake: Lakehouse) -> Table:
 
 
 def ingest_by_name(files: DataFrame, lake: Lakehouse, added_fields: Sequence[str] = ADDED_FIELDS) -> Table:
-    """Load files whose columns were added, dropped or moved, binding fields by their header.
+    """Drain a stream of files whose columns were added, dropped or moved, binding fields by their header.
 
-    Files that fit the source fields are loaded first. The table is then widened by the approved
-    ``added_fields``, which rewrites nothing, and the files that have them follow. Any other
-    column is ignored, since a damaged header must not change the table; ``check_headers`` shows it.
+    The lines of a batch that fit the source fields are loaded first. The table is then widened, which
+    rewrites nothing, and the others follow. It gains the approved ``added_fields``. Any further column
+    is kept in ``other_fields`` until it is approved, since a damaged header must not change the table.
+    Each of the two loads has a partition of its own, which it replaces if its batch is replayed.
     """
-    spark = files.sparkSession
-    table = lake.table("bronze", "evolving_fires", {**_LINE_KEY, **RAW})
-    delivered = files.where(is_delivered())
-    is_wider = F.arrays_overlap(header_names(split_fields(header_line())), name_array(added_fields))
-    _append_unseen_files(delivered.where(~is_wider), table)
-    table = add_columns(spark, table, dict.fromkeys(added_fields, "string"))
-    _append_unseen_files(delivered.where(is_wider), table)
-    return table
+    narrow = lake.table("bronze", "evolving_fires", {**_LINE_KEY, **RAW, "load_no": "bigint"}, partition_by="load_no")
+    added = {**dict.fromkeys(added_fields, "string"), "other_fields": "array<struct<name: string, value: string>>"}
+
+    def store(lines: DataFrame, table: Table, load_no: int) -> None:
+        replace_partitions(lines.withColumn("load_no", F.lit(load_no)), table)
+        add_partitions(lines.sparkSession, table, [str(load_no)])
 
+    def load_batch(batch: DataFrame, batch_id: int) -> None:
+        fits = F.expr(" AND ".join(f"{quoted(name)} IS NULL" for name in added))
+        with persisted(parse_by_name(batch, [*SOURCE_FIELDS, *added_fields])) as lines:
+            store(lines.where(fits), narrow, 2 * batch_id)
+            store(lines.where(~fits), add_columns(batch.sparkSession, narrow, added), 2 * batch_id + 1)
 
-def _append_unseen_files(files: DataFrame, table: Table) -> None:
-    """A file's lines stay in one task and so in one output file: it is stored whole or not at all."""
-    spark = files.sparkSession
-    unseen = files.join(read_table(spark, table).select("file_path").distinct(), "file_path", "left_anti")
-    append(parse_by_name(unseen, [name for name in table.columns if name not in _LINE_KEY]), table)
-    register_table(spark, table)
+    run_batches(files.where(is_delivered()).select("file_path", "file_text"), load_batch, narrow)
+    return add_columns(files.sparkSession, narrow, added)
 
 
 def check_headers(files: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:
@@ -100,7 +100,7 @@ def find_resent(files: DataFrame) -> DataFrame:
 
 def bronze_ingest_ragged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze rows of the partners' files, after a run and a second one that finds nothing new."""
-    lake = scratch_lakehouse(spark, data_dir, "landing_files")
+    lake = scratch_lakehouse(spark)
     files = load_stream(spark, data_dir, "landing_files")
     ingest_by_position(files, lake)
     return read_table(spark, ingest_by_position(files, lake))
@@ -108,8 +108,8 @@ def bronze_ingest_ragged_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that silver needs, the last field and the added ones, as read from the widened table."""
-    lake = scratch_lakehouse(spark, data_dir, "landing_files")
-    table = ingest_by_name(load(spark, data_dir, "landing_files"), lake)
+    lake = scratch_lakehouse(spark)
+    table = ingest_by_name(load_stream(spark, data_dir, "landing_files"), lake)
     fields = ("fod_id", "fire_year", "discovery_doy", "cont_doy", "latitude", "longitude", "shape", *ADDED_FIELDS)
     return spark.table(table.sql_name).select(*_LINE_KEY, *fields)
 

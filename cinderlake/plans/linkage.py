@@ -7,7 +7,7 @@ from cinderlake.functions.dates import minute_of_day
 from cinderlake.functions.text import folded, integer
 from cinderlake.operators.matching import assign_to_centres, with_match_probability
 from cinderlake.operators.proximity import pairs_within
-from cinderlake.operators.semantic import aggregate, append_tables
+from cinderlake.operators.semantic import aggregate
 from cinderlake.plans.cleansing import with_burning_dates
 from cinderlake.plans.fires import current_fires, known_acres, with_valid_place
 from cinderlake.sources.dataset import load
@@ -17,8 +17,13 @@ SEARCH_KM = 3
 SEARCH_DAYS = 1
 MATCH_PROBABILITY = 0.9
 
-# Nearby reports are compared only if they share one of these clues, so busy areas stay cheap.
-_CLUES = (("first_word",), ("minute",), ("acres", "cause_code"))
+# Nearby reports are compared only if they share one of these clues, so busy areas stay cheap. Each tolerates
+# small differences. Times and sizes are cut twice, half a step apart, so close ones share one of their steps.
+_CLUES = (
+    "soundex(first_word)",
+    *(f"floor((1440L * unix_date(day) + minute) / 60 + {shift})" for shift in (0, 0.5)),
+    *(f"concat(cause_code, ' ', floor(log2(acres + 0.01) + {shift}))" for shift in (0, 0.5)),
+)
 _MINUTES_APART = "abs(1440 * days_apart + b.minute - a.minute)"
 # For each comparison, when two reports count as equal and when as similar.
 _COMPARISONS = {
@@ -52,27 +57,25 @@ def compare_neighbours(profiles: DataFrame) -> DataFrame:
     """The agreement levels of every pair of nearby reports that share a clue.
 
     Of a unit's identical reports the least id stands for all, since only one can join a group.
-    The place (0, 0) is a placeholder, and says nothing about being near.
+    The place (0, 0) is a placeholder, and says nothing about being near. Pairs within one unit cannot
+    match, so they are only counted by their levels.
     """
     usable = profiles.dropna(subset=["unit_id", "day", "latitude"]).where("latitude != 0 OR longitude != 0")
     distinct = aggregate(usable, usable.drop("fod_id").columns, {"id": F.min("fod_id")})
     reports = materialize(distinct.withColumn("first_word", F.substring_index("fire_name", " ", 1)))
-    points = append_tables(
-        *(
-            reports.dropna(subset=clue).withColumns({"clue_no": F.lit(number), "clue": F.xxhash64(*clue)})
-            for number, clue in enumerate(_CLUES)
-        )
-    )
+    clues = F.array(*(F.expr(clue).cast("string") for clue in _CLUES))
+    fingerprint = F.xxhash64(*distinct.drop("id").columns).alias("fingerprint")
+    record = F.struct("id", F.col("unit_id").alias("source"), fingerprint)
+    points = reports.withColumns({"clues": clues, "record": record})
+    points = points.select("*", F.posexplode("clues").alias("clue_no", "clue")).where("clue IS NOT NULL")
     pairs = pairs_within(points, SEARCH_KM, SEARCH_DAYS, same=["clue_no", "clue"])
-    shared = (F.expr(" AND ".join(f"a.{name} = b.{name}" for name in clue)) for clue in _CLUES)
-    first_shared_clue = F.coalesce(*(F.when(is_shared, number) for number, is_shared in enumerate(shared)))
-    return pairs.where(F.col("a.clue_no") == first_shared_clue).selectExpr(
-        "least(a.id, b.id) AS centre",
-        "greatest(a.id, b.id) AS member",
-        "if(a.id < b.id, b.unit_id, a.unit_id) AS member_source",
+    first_shared_clue = F.array_position(F.zip_with("a.clues", "b.clues", lambda one, other: one == other), True) - 1
+    compared = pairs.where(F.col("a.clue_no") == first_shared_clue).selectExpr(
+        *(f"if(a.unit_id != b.unit_id, {side}.record, NULL) AS {side}" for side in "ab"),
         "a.unit_id != b.unit_id AS across_units",
         *(f"if({equal}, 2, CAST({similar} AS INT)) AS {name}" for name, (equal, similar) in _COMPARISONS.items()),
     )
+    return compared.groupBy(*compared.columns).count()
 
 
 def link_reports(profiles: DataFrame) -> DataFrame:
@@ -81,9 +84,9 @@ def link_reports(profiles: DataFrame) -> DataFrame:
     A unit reports a fire once, so its own nearby reports show the model what different fires look like.
     """
     pairs = with_match_probability(materialize(compare_neighbours(profiles)), list(_COMPARISONS), "across_units")
-    links = assign_to_centres(pairs.where(F.col("probability") >= MATCH_PROBABILITY))
-    linked = profiles.join(links.withColumnRenamed("member", "fod_id"), "fod_id", "left")
-    return linked.withColumn("fire_id", F.coalesce("centre", "fod_id")).drop("centre")
+    members = assign_to_centres(pairs.where(F.col("probability") >= MATCH_PROBABILITY))
+    links = members.selectExpr("member AS fod_id", "min(member) OVER (PARTITION BY centre) AS fire_id")
+    return profiles.join(links, "fod_id", "left").withColumn("fire_id", F.coalesce("fire_id", "fod_id"))
 
 
 def merge_reports(linked: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from cinderlake.operators.ordered import asof_join, with_preceding
 from cinderlake.operators.semantic import aggregate
 from cinderlake.sources.dataset import load, scratch_lakehouse
 from cinderlake.sources.tables import read_table
-from cinderlake.storage.catalog import register_table
-from cinderlake.storage.layout import Lakehouse, Table
+from cinderlake.storage.catalog import create_table
+from cinderlake.storage.layout import DEFAULT_GRAIN, Lakehouse, Table
 from cinderlake.storage.merges import merge_new
 from cinderlake.storage.scratch import materialize
 
@@ -43,8 +43,11 @@ def with_record_in_force(messages: DataFrame, snapshots: DataFrame) -> DataFrame
     return matched.select(*events.columns, *details)
 
 
-def dispatched_resources(messages: DataFrame) -> DataFrame:
-    """One row per resource of each dispatch message, or one with ``item_no`` 0 if it names none."""
+def dispatched_resources(messages: DataFrame, *carried: str) -> DataFrame:
+    """One row per resource of each dispatch message, or one with ``item_no`` 0 if it names none.
+
+    ``carried`` names more columns of the message to keep.
+    """
     resources = F.col("body.resources")
     items = (
         messages.where(has_type("dispatched"))
@@ -59,6 +62,7 @@ def dispatched_resources(messages: DataFrame) -> DataFrame:
         "event_at",
         json_string(F.col("item.kind")).alias("kind"),
         json_integer(F.col("item.quantity")).alias("quantity"),
+        *carried,
     )
 
 
@@ -67,7 +71,7 @@ def store_dispatched_resources(messages: DataFrame, lake: Lakehouse) -> Table:
     resources = materialize(dispatched_resources(messages)).withColumn("event_date", utc_date("event_at"))
     table = lake.dated_table("gold", "dispatched_resources", dict(resources.dtypes), "event_date")
     merge_new(resources, table, ["message_id", "item_no"])
-    register_table(messages.sparkSession, table)
+    create_table(messages.sparkSession, table)
     return table
 
 
@@ -95,9 +99,9 @@ def message_snapshot_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_record_in_force(load(spark, data_dir, "incident_messages"), load(spark, data_dir, "incident_snapshots"))
 
 
-def dispatch_resources_explode(spark: SparkSession, data_dir: str) -> DataFrame:
+def dispatch_resources_explode(spark: SparkSession, data_dir: str, grain: str = DEFAULT_GRAIN) -> DataFrame:
     """The gold table of the resources that the feed's dispatch messages send."""
-    lake = scratch_lakehouse(spark, data_dir, "incident_messages")
+    lake = scratch_lakehouse(spark, grain)
     table = store_dispatched_resources(load(spark, data_dir, "incident_messages"), lake)
     return read_table(spark, table).drop("event_date")
 

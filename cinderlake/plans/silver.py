@@ -4,6 +4,7 @@ Silver is insert-only. A stored row never changes, so a correction to a fire's d
 a second row for its id; ``plans.corrections`` keeps the tables that are updated instead.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,26 +13,28 @@ from pyspark.sql import functions as F
 from cinderlake.functions.dates import roll_over_new_year
 from cinderlake.operators.checks import check_row_count, enforce
 from cinderlake.operators.dedupe import insert_new
-from cinderlake.operators.semantic import add_up, aggregate
+from cinderlake.operators.pruning import restrict_to_touched, touched_partitions
+from cinderlake.operators.semantic import add_up, aggregate, append_tables
 from cinderlake.plans.bronze import bronze_table
 from cinderlake.plans.cleansing import (
     FIRST_DELIVERED,
     USED_FIELDS,
     cleanse_lines,
     fatal_lines,
-    first_per_place,
     lineage_columns,
+    parse_lines,
     refused_lines,
+    sound_rows,
 )
 from cinderlake.schemas import SILVER, SILVER_KEY
 from cinderlake.sources.dataset import load, load_stream, scratch_lakehouse
 from cinderlake.sources.replay import replay
-from cinderlake.sources.tables import read_table, read_table_stream, read_touched
-from cinderlake.storage.catalog import register_table
-from cinderlake.storage.layout import Lakehouse, Table
-from cinderlake.storage.merges import merge_new
-from cinderlake.storage.scratch import materialize
-from cinderlake.storage.upkeep import run_upkeep
+from cinderlake.sources.tables import read_partitions, read_table, read_table_stream, read_touched
+from cinderlake.storage.catalog import add_partitions, create_table, register_table
+from cinderlake.storage.layout import DEFAULT_GRAIN, Lakehouse, Table
+from cinderlake.storage.merges import insert_rows, merge_new, rows_with_keys
+from cinderlake.storage.scratch import materialize, persisted
+from cinderlake.storage.upkeep import read_current, run_upkeep
 from cinderlake.storage.writes import append, replace_partitions
 from cinderlake.streaming.sinks import append_stream, run_batches
 
@@ -50,7 +53,10 @@ def silver_table(lake: Lakehouse) -> Table:
 
 
 def quarantine_table(lake: Lakehouse, lines: DataFrame) -> Table:
-    """The lines with impossible dates, stored by batch so that a replayed batch replaces its own."""
+    """The lines with impossible dates, stored by batch so that a replayed batch replaces its own.
+
+    It has the fields that silver reads and the lineage. ``keep_refused_lines`` stores all fields.
+    """
     columns = {**dict(lines.dtypes), "reason": "string", "batch_id": "bigint"}
     return lake.table("silver", "fires_quarantine", columns, partition_by="batch_id")
 
@@ -61,27 +67,31 @@ def cleanse(
     strict: bool = False,
     roll_over: bool = False,
     upkeep: bool = True,
-    max_files_per_batch: int | None = None,
+    max_days_per_merge: int | None = None,
 ) -> None:
-    """Merge the bronze rows that arrived since the last run into silver; see ``load_silver``.
-
-    By default they form one batch. Smaller batches store the same keys, but where several ids
-    share a key, the one in the earlier batch wins.
-    """
-    load_silver(read_table_stream(spark, bronze_table(lake), max_files_per_batch), lake, strict, roll_over, upkeep)
+    """Merge the bronze rows that arrived since the last run into silver; see ``load_silver``."""
+    load_silver(read_table_stream(spark, bronze_table(lake)), lake, strict, roll_over, upkeep, max_days_per_merge)
 
 
 def load_silver(
-    bronze: DataFrame, lake: Lakehouse, strict: bool = False, roll_over: bool = False, upkeep: bool = True
+    bronze: DataFrame,
+    lake: Lakehouse,
+    strict: bool = False,
+    roll_over: bool = False,
+    upkeep: bool = True,
+    max_days_per_merge: int | None = None,
 ) -> None:
     """Drain a stream of bronze lines into silver, then compact it and look for expired files.
 
     A line with an impossible date is quarantined or, if ``strict``, fails the run before anything
     of its batch is stored. ``roll_over`` moves the end of a fire that crosses New Year into the
     next year; choose it once for the life of the table, because the end is part of the key.
+
+    The stream must hand over its backlog as one batch, since Spark would cut it by file time and not by
+    delivery. ``max_days_per_merge`` bounds the work of one merge instead, and changes no row.
     """
     lines = used_columns(bronze)
-    handle = partial(merge_lines, lake=lake, strict=strict, roll_over=roll_over)
+    handle = partial(merge_lines, lake=lake, strict=strict, roll_over=roll_over, max_days_per_merge=max_days_per_merge)
     run_batches(lines, handle, silver_table(lake), quarantine_table(lake, lines))
     if upkeep:
         run_upkeep(bronze.sparkSession, silver_table(lake))
@@ -93,18 +103,34 @@ def used_columns(bronze: DataFrame) -> DataFrame:
 
 
 def merge_lines(
-    lines: DataFrame, batch_id: int, lake: Lakehouse, strict: bool = False, roll_over: bool = False
+    lines: DataFrame,
+    batch_id: int,
+    lake: Lakehouse,
+    strict: bool = False,
+    roll_over: bool = False,
+    max_days_per_merge: int | None = None,
 ) -> None:
-    """Merge one batch of bronze lines into silver. Merging it again changes nothing."""
-    fatal = fatal_lines(lines)
-    if strict:
-        enforce({"lines with impossible dates": check_row_count(fatal, 0)})
-    else:
-        replace_partitions(fatal.withColumn("batch_id", F.lit(batch_id)), quarantine_table(lake, lines))
-    rows = cleanse_lines(lines)
-    if roll_over:
-        rows = rows.withColumn("cont_date", roll_over_new_year("discovery_date", "cont_date"))
-    merge_new(rows, silver_table(lake), SILVER_KEY, FIRST_DELIVERED)
+    """Merge one batch of bronze lines into silver, parsing it once. Merging it again changes nothing."""
+    with persisted(parse_lines(lines)) as parsed:
+        fatal, rows = parsed.where("fault IS NOT NULL").select("fault.*"), sound_rows(parsed)
+        if strict:
+            enforce({"lines with impossible dates": check_row_count(fatal, 0)})
+        else:
+            replace_partitions(fatal.withColumn("batch_id", F.lit(batch_id)), quarantine_table(lake, lines))
+            add_partitions(lines.sparkSession, quarantine_table(lake, lines), [str(batch_id)])
+        if roll_over:
+            rows = rows.withColumn("cont_date", roll_over_new_year("discovery_date", "cont_date"))
+        for deliveries in _oldest_first(rows, max_days_per_merge):
+            merge_new(deliveries, silver_table(lake), SILVER_KEY, FIRST_DELIVERED)
+
+
+def _oldest_first(rows: DataFrame, max_days: int | None) -> list[DataFrame]:
+    """The rows in portions of whole delivery days, so that a key's first delivery is never merged after another."""
+    if not max_days:
+        return [rows]
+    days = sorted(touched_partitions(rows, "extraction_date"), key=lambda day: day or "")
+    portions = (days[start : start + max_days] for start in range(0, len(days), max_days))
+    return [restrict_to_touched(rows, "extraction_date", portion) for portion in portions]
 
 
 def import_history(history: DataFrame, lake: Lakehouse) -> Table:
@@ -117,16 +143,16 @@ def import_history(history: DataFrame, lake: Lakehouse) -> Table:
 
 def merge_with_report(lines: DataFrame, silver: Table) -> DataFrame:
     """Merge lines into silver, and count per discovery date what came, was stored and was new."""
-    spark = lines.sparkSession
-    batch = materialize(first_per_place(cleanse_lines(lines)).select(*SILVER))
-    stored = read_touched(batch, silver)
-    new = materialize(insert_new(batch, stored, SILVER_KEY))
-    counted = {"batch_keys": batch, "stored_rows": stored, "inserted_rows": new}
-    work = add_up(["discovery_date"], *(rows.selectExpr("discovery_date", f"1 AS {n}") for n, rows in counted.items()))
-    report = materialize(work.where("batch_keys > 0"))
-    append(new, silver)
-    register_table(spark, silver)
-    return report
+    with persisted(cleanse_lines(lines).select(*SILVER_KEY, F.struct(*FIRST_DELIVERED).alias("line"))) as batch:
+        touched = touched_partitions(batch, silver.partitioning.value)
+        rivals = append_tables(batch, read_partitions(lines.sparkSession, silver, touched).select(*SILVER_KEY))
+        measures = {"fod_id": F.min("line")["fod_id"], "stored_rows": F.count_if(F.isnull("line"))}
+        keys = materialize(aggregate(rivals, SILVER_KEY, measures))
+    is_new = F.col("stored_rows") == 0
+    append(keys.where(is_new), silver)
+    add_partitions(lines.sparkSession, silver, touched)
+    work = {"batch_keys": F.count("fod_id"), "stored_rows": F.sum("stored_rows"), "inserted_rows": F.count_if(is_new)}
+    return aggregate(keys, ["discovery_date"], work).where("batch_keys > 0")
 
 
 def load_whole_deliveries(lines: DataFrame, lake: Lakehouse) -> Table:
@@ -146,13 +172,16 @@ def load_whole_deliveries(lines: DataFrame, lake: Lakehouse) -> Table:
     failed = materialize(per_delivery(fatal_lines(lines), "fatal_lines"))
     batch = cleanse_lines(lines.join(failed, "extraction_date", "left_anti")).select(*SILVER, "extraction_date")
     new = materialize(insert_new(batch, read_touched(batch, silver), SILVER_KEY, FIRST_DELIVERED))
-    append(new, silver)
-
     counts = add_up(["extraction_date"], per_delivery(lines, "line_count"), failed, per_delivery(new, "inserted_rows"))
-    outcomes = counts.withColumn("status", F.when(F.col("fatal_lines") > 0, "failed").otherwise("loaded"))
-    merge_new(materialize(outcomes), log, ["extraction_date", "status"])
+    outcomes = materialize(counts.withColumn("status", F.expr("if(fatal_lines > 0, 'failed', 'loaded')")))
+
+    # Once rows are stored they no longer count as new, so a rerun after a crash logs the first attempt's counts.
+    attempts, key = replace(log, name="delivery_attempts"), ["extraction_date", "status"]
+    merge_new(outcomes, attempts, key)
+    insert_rows(new, silver)
+    merge_new(rows_with_keys(outcomes.select(*key), attempts), log, key)
     for table in (silver, log):
-        register_table(spark, table)
+        create_table(spark, table)
     return log
 
 
@@ -164,29 +193,29 @@ def keep_refused_lines(bronze: DataFrame, lake: Lakehouse) -> Table:
     return table
 
 
-def silver_cleanse_fires(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_cleanse_fires(spark: SparkSession, data_dir: str, grain: str = DEFAULT_GRAIN) -> DataFrame:
     """Silver after all fire reports were backfilled into it in two runs."""
-    lake = scratch_lakehouse(spark, data_dir, "fire_reports")
+    lake = scratch_lakehouse(spark, grain)
     for bronze in replay(used_columns(load(spark, data_dir, "fire_reports")), F.col("extraction_date")):
         load_silver(bronze, lake)
-    return read_table(spark, silver_table(lake))
+    return read_current(spark, silver_table(lake))
 
 
-def silver_strict_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_strict_deliveries(spark: SparkSession, data_dir: str, grain: str = DEFAULT_GRAIN) -> DataFrame:
     """The outcome of every delivery when each is loaded all or nothing."""
-    lake = scratch_lakehouse(spark, data_dir, "fire_reports")
+    lake = scratch_lakehouse(spark, grain)
     return read_table(spark, load_whole_deliveries(load(spark, data_dir, "fire_reports"), lake))
 
 
 def silver_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that cleansing refuses, with its lineage and the reason."""
-    lake = scratch_lakehouse(spark, data_dir, "fire_reports")
+    lake = scratch_lakehouse(spark)
     table = keep_refused_lines(load_stream(spark, data_dir, "fire_reports"), lake)
     return read_table(spark, table).select("line_id", "extraction_date", "file_id", "fod_id", "reason")
 
 
-def merge_touched_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_touched_partitions(spark: SparkSession, data_dir: str, grain: str = DEFAULT_GRAIN) -> DataFrame:
     """The work per discovery date of merging the fire reports into the stored history."""
-    lake = scratch_lakehouse(spark, data_dir, "fire_archive")
+    lake = scratch_lakehouse(spark, grain)
     silver = import_history(load(spark, data_dir, "fire_archive"), lake)
     return merge_with_report(load(spark, data_dir, "fire_reports"), silver)

@@ -13,7 +13,6 @@ from cinderlake.plans.cleansing import has_impossible_date, with_burning_dates
 from cinderlake.plans.fires import COUNTY_KEY, burning_fires, county_code, current_fires, known_acres
 from cinderlake.schemas import SILVER_KEY
 from cinderlake.sources.dataset import load
-from cinderlake.storage.scratch import materialize
 
 # Causes and owners are few and uneven, so their names are looked up after the facts are summed.
 QUARTERLY_FIRE_DAYS = """
@@ -51,10 +50,10 @@ def key_register(silver: DataFrame) -> DataFrame:
 def create_fire_day_star(lines: DataFrame) -> None:
     """Create the views ``fact_fire_day``, ``dim_date``, ``dim_cause`` and ``dim_owner``.
 
-    The current fires are worked out once and staged, so that all four views show the same state.
+    They store nothing, and read the lines anew for every query.
     """
     fires = burning_fires(lines, cause=folded("stat_cause_descr"), land_owner=folded("owner_descr"))
-    fires = materialize(fires.fillna("UNKNOWN", ["cause", "land_owner"]))
+    fires = fires.fillna("UNKNOWN", ["cause", "land_owner"])
     keyed = star_views(fires, "fire", {"cause": ["cause"], "owner": ["land_owner"]})["fact_fire"]
     date_key = F.unix_date("day").alias("date_key")
     facts = explode_days(keyed, "start_date", "end_date", "day").select("fod_id", date_key, "cause_key", "owner_key")

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a skewed join even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small batch can touch many partitions. Packed into one task, it would write their files one by one.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Recording the Python call site of every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

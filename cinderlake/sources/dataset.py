@@ -5,8 +5,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cinderlake.sources.tables import file_stream_options
-from cinderlake.storage.filesystem import is_folder, stored_bytes
-from cinderlake.storage.layout import GRAINS, Lakehouse, grain_for
+from cinderlake.storage.filesystem import is_folder
+from cinderlake.storage.layout import DEFAULT_GRAIN, Lakehouse
 from cinderlake.storage.scratch import scratch_path
 
 
@@ -23,7 +23,6 @@ def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(path if is_folder(spark, path) else f"{data_dir}/{{{name}.parquet}}")
 
 
-def scratch_lakehouse(spark: SparkSession, data_dir: str, sized_for: str, coarsest: str = "year") -> Lakehouse:
-    """An empty lakehouse with names of its own, and partitions that suit one input table's size."""
-    grain = min(grain_for(stored_bytes(spark, f"{data_dir}/{sized_for}.parquet")), coarsest, key=GRAINS.index)
+def scratch_lakehouse(spark: SparkSession, grain: str = DEFAULT_GRAIN) -> Lakehouse:
+    """An empty lakehouse with names of its own."""
     return Lakehouse(scratch_path(spark, "lakehouse"), grain, prefix=f"run_{uuid.uuid4().hex[:12]}_")

@@ -48,12 +48,23 @@ def parse_by_position(files: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def parse_by_name(files: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Like ``parse_by_position``, but each field comes from the first column that has its name."""
+    """Like ``parse_by_position``, but each field comes from the first column that has its name.
+
+    Nothing is dropped: the values of all other columns are listed in ``other_fields``, each with its
+    ``name``, which is null beyond the end of the header.
+    """
     named = compute_once(files, {"_names": header_names(split_fields(header_line()))})
     positions = F.transform(name_array(fields), lambda name: (F.array_position("_names", name) - 1).cast("int"))
-    lines = _data_lines(named.withColumn("_positions", positions).drop("_names"))
+    lines = _data_lines(named.withColumn("_positions", positions))
     values = F.transform("_positions", lambda position: F.get("_values", position))
-    return _spread(lines, values, fields).drop("_positions")
+
+    def unbound(value: Column, position: Column) -> Column:
+        is_left_over = (value != "") & ~F.array_contains("_positions", position)
+        return F.when(is_left_over, F.struct(F.get("_names", position).alias("name"), value.alias("value")))
+
+    others = F.array_compact(F.transform("_values", unbound))
+    lines = lines.withColumn("other_fields", F.when(F.size(others) > 0, others))
+    return _spread(lines, values, fields).drop("_names", "_positions")
 
 
 def _spread(lines: DataFrame, values: Column, fields: Sequence[str]) -> DataFrame:

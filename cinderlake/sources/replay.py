@@ -1,6 +1,6 @@
 """Backfills: stored history is fed to a streaming job in instalments, oldest first."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +21,13 @@ def instalments(history: DataFrame, day: Column, count: int = 2) -> list[DataFra
 
 def replay(history: DataFrame, day: Column, count: int = 2) -> Iterator[DataFrame]:
     """Yield a stream of the history ``count`` times, each time after one more instalment arrived."""
-    spark = history.sparkSession
+    return arriving(instalments(history, day, count))
+
+
+def arriving(parts: Sequence[DataFrame]) -> Iterator[DataFrame]:
+    """Yield one stream again and again, each time after the next part of its rows has arrived."""
+    spark = parts[0].sparkSession
     folder = scratch_path(spark, "replay")
-    for instalment in instalments(history, day, count):
-        instalment.write.mode("append").parquet(folder)
-        yield spark.readStream.schema(history.schema).options(**file_stream_options()).parquet(folder)
+    for part in parts:
+        part.write.mode("append").parquet(folder)
+        yield spark.readStream.schema(part.schema).options(**file_stream_options()).parquet(folder)

@@ -4,6 +4,7 @@ Readers always pass the declared columns. Inference would cost a pass over the f
 empty table, and turn a text partition such as ``2022-01-01`` into a date.
 """
 
+import re
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,17 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from cinderlake.operators.pruning import restrict_to_touched, touched_partitions
 from cinderlake.schemas import ddl, quoted
 from cinderlake.storage import filesystem
-from cinderlake.storage.layout import Table
+from cinderlake.storage.layout import NULL_PARTITION, Table
 
 
 def read_table(spark: SparkSession, table: Table | str) -> DataFrame:
     """The rows in a table's folder, none if it was never written, or those of a name in the catalog."""
-    return spark.table(table) if isinstance(table, str) else _scan(spark, table).select(*table.columns)
+    return spark.table(table) if isinstance(table, str) else scan(spark, table).select(*table.columns)
 
 
 def read_partitions(spark: SparkSession, table: Table, partitions: Collection[str | None]) -> DataFrame:
-    """The rows of some partitions. Files of the others are not opened."""
-    return restrict_to_touched(_scan(spark, table), table.partitioning.name, partitions).select(*table.columns)
+    """The rows of some partitions. The folders of the others are not even listed."""
+    folders = f"{table.folder}/{table.partitioning.name}={{{','.join(map(_folder_pattern, partitions))}}}"
+    if not (partitions and filesystem.exists(spark, folders)):
+        return no_rows(spark, table.columns)
+    reader = spark.read.schema(ddl(table.stored_columns)).option("basePath", table.folder)
+    # Only a stream's commit log tells its files from the leftovers of failed batches, and it spares the listing.
+    rows = reader.parquet(table.folder if filesystem.exists(spark, table.commit_log) else folders)
+    return restrict_to_touched(rows, table.partitioning.name, partitions).select(*table.columns)
 
 
 def read_touched(batch: DataFrame, table: Table) -> DataFrame:
@@ -58,7 +65,13 @@ def is_written(spark: SparkSession, table: Table) -> bool:
     return filesystem.exists(spark, f"{table.folder}/[^_.]*")
 
 
-def _scan(spark: SparkSession, table: Table) -> DataFrame:
+def scan(spark: SparkSession, table: Table) -> DataFrame:
+    """A table's stored columns, including the one that names its folders."""
     if not is_written(spark, table):
         return no_rows(spark, table.stored_columns)
     return spark.read.schema(ddl(table.stored_columns)).parquet(table.folder)
+
+
+def _folder_pattern(value: str | None) -> str:
+    """A glob for a value in a folder's name, where Spark may have escaped any unusual character."""
+    return re.sub("[^A-Za-z0-9-]+", "*", value) if value else NULL_PARTITION

@@ -1,6 +1,6 @@
 """Names for stored folders, so that SQL can reach them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import SparkSession
@@ -15,14 +15,21 @@ def register_table(spark: SparkSession, table: Table) -> None:
 
     The folder may be new or hold data already. Registering again only picks up new files.
     """
-    create_table(spark, table)
-    refresh(spark, table.sql_name, partitioned=table.partitioning is not None)
+    if not create_table(spark, table):
+        refresh(spark, table.sql_name, partitioned=table.partitioning is not None)
 
 
-def create_table(spark: SparkSession, table: Table) -> None:
-    """Create the database, the table and its folder if they are missing."""
+def create_table(spark: SparkSession, table: Table) -> bool:
+    """Create the database, the table and its folder if they are missing, and say whether the table was."""
     create_database(spark, table)
-    create_external_table(spark, table.sql_name, table.folder, table.stored_columns, table.partition_by)
+    return create_external_table(spark, table.sql_name, table.folder, table.stored_columns, table.partition_by)
+
+
+def add_partitions(spark: SparkSession, table: Table, partitions: Collection[str | None]) -> None:
+    """Show readers of a table's name, if it has one, what was written to some partitions. Others are not listed."""
+    if partitions and spark.catalog.tableExists(table.sql_name):
+        specs = (f"PARTITION ({quoted(table.partitioning.name)} = {sql_string(value)})" for value in partitions)
+        spark.sql(f"ALTER TABLE {table.sql_name} ADD IF NOT EXISTS {' '.join(specs)}")
 
 
 def create_database(spark: SparkSession, table: Table) -> None:
@@ -33,20 +40,26 @@ def create_database(spark: SparkSession, table: Table) -> None:
 
 def create_external_table(
     spark: SparkSession, name: str, folder: str, columns: Mapping[str, str], partition_by: Sequence[str] = ()
-) -> None:
-    """Give a Parquet folder a name, refusing one that means other data or another layout."""
+) -> bool:
+    """Give a Parquet folder and its partitions a name, and say whether that name is new.
+
+    A name that means other data is refused, and so is a folder with another layout.
+    """
     folder = filesystem.qualified(spark, folder)
-    if filesystem.exists(spark, f"{folder}/*=*"):
+    if has_partitions := filesystem.exists(spark, f"{folder}/*=*"):
         if not (partition_by and filesystem.exists(spark, f"{folder}/{partition_by[0]}=*")):
             raise ValueError(f"{folder} is not partitioned by {list(partition_by)}")
     if spark.catalog.tableExists(name):
         details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
         if filesystem.qualified(spark, details["Location"]) != folder:
             raise ValueError(f"{name} already names {details['Location']}, not {folder}")
-        return
+        return False
     filesystem.make_folder(spark, folder)
     partitions = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
     spark.sql(f"CREATE TABLE {name} ({ddl(columns)}) USING parquet {partitions} LOCATION {sql_string(folder)}")
+    if has_partitions:
+        spark.catalog.recoverPartitions(name)
+    return True
 
 
 def refresh(spark: SparkSession, name: str, partitioned: bool) -> None:

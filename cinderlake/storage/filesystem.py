@@ -1,5 +1,7 @@
 """Folder operations through Hadoop's file system, so that paths work on HDFS and object stores."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -15,11 +17,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
-def as_uri(spark: SparkSession, path: str) -> str:
-    """A path percent-encoded, as it appears in a scan's ``_metadata.file_path``."""
-    return _path(spark, path).toUri().toString()
-
-
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether anything is stored at a path, or at any path that a glob matches."""
     filesystem, location = hadoop_path(spark, pattern)
@@ -38,10 +35,20 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything below a folder."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file, or nothing if there is no such file."""
+    filesystem, location = hadoop_path(spark, path)
+    if not filesystem.exists(location):
+        return ""
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a text the content of a small file."""
     filesystem, location = hadoop_path(spark, path)
-    return filesystem.getContentSummary(location).getLength()
+    with closing(filesystem.create(location)) as stream:
+        stream.write(text.encode())
 
 
 def _path(spark: SparkSession, path: str):

@@ -9,14 +9,10 @@ from pyspark.sql import functions as F
 from cinderlake.schemas import quoted
 
 GRAINS = ("day", "month", "year")
+DEFAULT_GRAIN = "month"
 GIB = 1 << 30
-
-
-def grain_for(table_bytes: int) -> str:
-    """The finest grain at which a few years of history still fill files of a useful size."""
-    if table_bytes >= 64 * GIB:
-        return "day"
-    return "month" if table_bytes >= GIB else "year"
+# How Spark names the folder of the null partition.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -68,6 +64,11 @@ class Table:
         """Where the stream that writes this table records its progress."""
         return f"{self.database_folder}/{self.name}/checkpoint"
 
+    @property
+    def commit_log(self) -> str:
+        """Where a stream that appends to this table lists the files that it has committed."""
+        return f"{self.folder}/_spark_metadata"
+
     @property
     def partition_by(self) -> list[str]:
         return [self.partitioning.name] if self.partitioning else []
@@ -88,7 +89,7 @@ class Lakehouse:
     """
 
     root: str
-    grain: str = "day"
+    grain: str = DEFAULT_GRAIN
     prefix: str = ""
 
     def table(self, database: str, name: str, columns: Mapping[str, str], partition_by: str | None = None) -> Table:

@@ -14,31 +14,35 @@ from cinderlake.functions import ColumnOrName
 from cinderlake.operators.dedupe import dedupe, insert_new
 from cinderlake.operators.joins import integrate
 from cinderlake.operators.pruning import restrict_to_touched, touched_partitions
-from cinderlake.sources.tables import is_written, read_partitions, read_table
+from cinderlake.sources.tables import is_written, read_partitions, scan
+from cinderlake.storage.catalog import add_partitions
 from cinderlake.storage.layout import Table
 from cinderlake.storage.scratch import materialize
 from cinderlake.storage.writes import append, replace_partitions, write_empty_partitions
 
-# At eight bytes per key, a broadcast holds at most 32 MB of hashes.
-MAX_BROADCAST_KEYS = 4_000_000
-# Filtering takes another pass over the batch, which pays when this many times more rows are stored.
-WORTH_FILTERING = 10
+# The hash table of this many 64-bit keys takes some 50 MB.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
-def merge_new(batch: DataFrame, table: Table, keys: Sequence[str], order_by: Sequence[ColumnOrName] = ()) -> None:
-    """Insert the first row of every key that is not stored yet. Stored rows never change.
+def merge_new(
+    batch: DataFrame, table: Table, keys: Sequence[str], order_by: Sequence[ColumnOrName] = ()
+) -> dict[str | None, int]:
+    """Insert the first row of every key that is not stored yet, and return the batch's ``touched_partitions``.
 
-    Rows with equal keys must belong in the same partition.
+    Stored rows never change, and rows with equal keys must belong in the same partition. The batch is
+    read several times, so persist it first if it is costly.
     """
-    touched = touched_partitions(batch, table.partitioning.value) if is_written(batch.sparkSession, table) else {}
-    append(insert_new(batch, possible_matches(batch, table, keys, touched), keys, order_by), table)
+    if touched := touched_partitions(batch, table.partitioning.value):
+        append(insert_new(batch, possible_matches(batch, table, keys, touched), keys, order_by), table)
+        add_partitions(batch.sparkSession, table, touched)
+    return touched
 
 
-def merge_and_reread(batch: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
-    """Like ``merge_new``, and return all that the touched partitions hold afterwards."""
-    touched = touched_partitions(batch, table.partitioning.value)
-    append(insert_new(batch, possible_matches(batch, table, keys, touched), keys), table)
-    return read_partitions(batch.sparkSession, table, touched)
+def insert_rows(rows: DataFrame, table: Table) -> None:
+    """Append rows that are known to be new, and show their partitions to readers of the table's name."""
+    touched = touched_partitions(rows, table.partitioning.value)
+    append(rows, table)
+    add_partitions(rows.sparkSession, table, touched)
 
 
 def possible_matches(
@@ -49,13 +53,27 @@ def possible_matches(
     A few late rows can touch a lot of history. If the batch is counted to be small, the hashes of
     its keys are broadcast, so that those partitions are only scanned and not shuffled.
     """
-    stored, batch_rows = read_partitions(batch.sparkSession, table, touched), sum(touched.values())
-    if not 0 < batch_rows <= MAX_BROADCAST_KEYS or stored.count() < WORTH_FILTERING * batch_rows:
+    stored = read_partitions(batch.sparkSession, table, touched)
+    if sum(touched.values()) > MAX_BROADCAST_KEYS:
         return stored
     key_hash = F.xxhash64(*(F.col(key).cast(table.columns[key]) for key in keys))
     return stored.join(F.broadcast(batch.select(key_hash.alias("_hash"))), key_hash == F.col("_hash"), "left_semi")
 
 
+def rows_with_keys(keys: DataFrame, table: Table) -> DataFrame:
+    """The stored rows that equal one of ``keys`` in its columns.
+
+    Only partitions that hold such a row are read in full. Unless the keys tell which those are, they
+    are found by a scan of the key columns alone.
+    """
+    spark, partitioning = keys.sparkSession, table.partitioning
+    if partitioning.column in keys.columns:
+        holding = touched_partitions(keys, partitioning.value)
+    else:
+        holding = touched_partitions(integrate(scan(spark, table), keys, keys.columns, "left_semi"), partitioning.name)
+    return integrate(read_partitions(spark, table, holding), keys, keys.columns, "left_semi")
+
+
 def upsert_archive(
     batch: DataFrame, table: Table, keys: Sequence[str], order_by: Sequence[ColumnOrName] = ()
 ) -> DataFrame:
@@ -77,9 +95,9 @@ def replace_groups(groups: DataFrame, rows: DataFrame, table: Table) -> DataFram
     """
     spark, columns = rows.sparkSession, list(table.columns)
     if not is_written(spark, table):
-        append(rows, table)
+        insert_rows(rows, table)
         return rows.select(*columns, F.lit("added").alias("outcome"))
-    stored = integrate(read_table(spark, table), groups, groups.columns, "left_semi")
+    stored = rows_with_keys(groups, table)
     sides = rows.select(*columns, F.lit(1).alias("_side")).unionByName(stored.withColumn("_side", F.lit(-1)))
     balance = sides.groupBy(*columns).agg((F.min("_side") + F.max("_side")).alias("_gain"))
     changes = materialize(balance.where("_gain != 0"))
@@ -100,6 +118,7 @@ def apply_changes(table: Table, removed: DataFrame, added: DataFrame, keys: Sequ
         write_empty_partitions(spark, table, set(shrinking) - set(surviving))
     if growing := [value for value in gaining if value not in losing]:
         append(restrict_to_touched(added, partition, growing), table)
+    add_partitions(spark, table, {*losing, *gaining})
 
 
 def write_snapshot(
@@ -114,3 +133,4 @@ def write_snapshot(
     else:
         dated = dedupe(df, keys, order_by).withColumn(table.partitioning.column, F.lit(day).cast("date"))
         replace_partitions(dated, table)
+        add_partitions(df.sparkSession, table, [day])

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +42,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def persisted(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows that a block uses several times. They keep their lineage, so lost parts are worked out again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 @cache
 def _local_session_folder() -> str:
     return tempfile.mkdtemp(prefix="cinderlake-")

@@ -1,49 +1,62 @@
 """Compaction and vacuum listings for append-only tables.
 
 A file stream would take rewritten files for new rows, so a table's own folder is never compacted.
-Its files are merged into a copy for queries instead, named ``<table>_compacted``.
+Its rows are merged into a copy instead, ``<table>_compacted``, in which each row has the time of the
+file that it came from. A mark says up to which time the copy is complete. ``read_current`` takes the
+rows up to the mark from the copy and the later ones from the table, and so sees each row once.
 
-Within a partition, files are packed in order of age into bundles of about the target size, and
-each bundle becomes one file of the copy. A bundle is named after the files in it. Appends change
-only a partition's last bundle, so the cost of a run follows the new data and not the history, and
-a run that was interrupted is finished by the next. Nothing is overwritten or deleted here.
+A run rewrites only the partitions of the copy that gained rows, but has to list all of the table's
+files. If it is interrupted, the mark stays where it was and the next run does the same work again.
 """
 
 import logging
-import re
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinderlake.functions.arithmetic import floor_div
-from cinderlake.operators.lineage import decoded_path, with_source_file
+from cinderlake.functions.dates import utc_date
+from cinderlake.operators.lineage import decoded_path
 from cinderlake.operators.listings import expired_files
-from cinderlake.schemas import ddl, quoted
+from cinderlake.operators.pruning import restrict_to_touched
+from cinderlake.sources.tables import is_written, no_rows, read_table, scan
 from cinderlake.storage import catalog, filesystem
-from cinderlake.storage.layout import GIB, Table
+from cinderlake.storage.layout import GIB, NULL_PARTITION, Partitioning, Table
 from cinderlake.storage.writes import table_writer
 
 TARGET_FILE_BYTES = GIB // 8
 RETENTION = timedelta(hours=168)
-# How Spark names the folder of the null partition.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+_LISTING = {"file_path": "string", "size_bytes": "bigint", "modified_at": "timestamp"}
+# Where Spark's writers keep files until they commit them.
+_STAGING_FOLDERS = ("_temporary/*/task_*", "_temporary/*/_temporary/*", ".spark-staging-*/[^_.]*")
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class UpkeepReport:
-    """How many merged files a run wrote, and which files could now be deleted."""
+    """How many partitions of the copy a run wrote, and which files could now be deleted."""
 
-    files_written: int
+    partitions_written: int
     expired_count: int
     expired: DataFrame
 
 
+@dataclass(frozen=True)
+class _Backlog:
+    """The time up to which the copy can be trusted, the files that each partition with later rows should
+    get, and the mark to set once they are written.
+    """
+
+    complete_until: int
+    wanted_files: Mapping[str | None, int]
+    next_mark: str
+
+
 def run_upkeep(
     spark: SparkSession, table: Table, target_bytes: int = TARGET_FILE_BYTES, retention: timedelta = RETENTION
 ) -> UpkeepReport:
@@ -51,117 +64,114 @@ def run_upkeep(
     written = compact(spark, table, target_bytes)
     expired = unused_files(spark, table, datetime.now(timezone.utc) - retention)
     report = UpkeepReport(written, expired.count(), expired)
-    logger.info("%s: wrote %d compacted files, %d files have expired", table.sql_name, written, report.expired_count)
+    logger.info("%s: compacted %d partitions, %d files have expired", table.sql_name, written, report.expired_count)
     return report
 
 
 def compacted_copy(table: Table) -> Table:
-    """The copy of a table that ``compact`` keeps. Read it by name: its folder also has old bundles."""
-    return replace(table, name=f"{table.name}_compacted")
+    """The copy that ``compact`` keeps. That of an unpartitioned table is stored by the day of loading."""
+    columns = {**table.columns, "loaded_at": "bigint", **({} if table.partitioning else {"load_date": "date"})}
+    partitioning = table.partitioning or Partitioning("load_date")
+    return replace(table, name=f"{table.name}_compacted", columns=columns, partitioning=partitioning)
+
+
+def read_current(spark: SparkSession, table: Table) -> DataFrame:
+    """All rows of a table, from as few files as possible. Files that were compacted are not opened."""
+    return _current_rows(spark, table, _backlog(spark, table).complete_until).select(*table.columns)
 
 
 def read_compacted(spark: SparkSession, table: Table) -> DataFrame:
     """The rows that a table held when it was last compacted."""
-    return spark.table(compacted_copy(table).sql_name).select(*table.columns)
+    return read_table(spark, compacted_copy(table)).select(*table.columns)
 
 
 def compact(spark: SparkSession, table: Table, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Write the bundles that the compacted copy lacks, and return their number."""
-    copy, partition_by = compacted_copy(table), [*table.partition_by, "bundle"]
-    columns = {**copy.stored_columns, "bundle": "string"}
-    catalog.create_database(spark, copy)
-    catalog.create_external_table(spark, copy.sql_name, copy.folder, columns, partition_by)
-    bundles = _plan_bundles(spark, table, target_bytes).collect()
-    missing = [bundle for bundle in bundles if bundle.sources]
-    if missing:
-        rows = _read_bundled(spark, table, missing).repartitionById(len(missing), F.col("_task")).drop("_task")
-        table_writer(rows, partition_by).mode("append").option("maxRecordsPerFile", 0).parquet(copy.folder)
-    _publish(spark, copy, bundles)
-    return len(missing)
+    """Rewrite the partitions of the copy that lack rows, and return their number."""
+    copy, backlog = compacted_copy(table), _backlog(spark, table, target_bytes)
+    catalog.create_table(spark, copy)
+    if wanted := backlog.wanted_files:
+        rows = restrict_to_touched(_current_rows(spark, table, backlog.complete_until), copy.partitioning.name, wanted)
+        writer = table_writer(_one_task_per_file(rows, copy.partitioning.name, wanted), copy.partition_by)
+        mode = "dynamic" if backlog.complete_until else "static"
+        writer.option("partitionOverwriteMode", mode).mode("overwrite").parquet(copy.folder)
+        catalog.add_partitions(spark, copy, wanted)
+        filesystem.write_text(spark, _mark_path(table), backlog.next_mark)
+    return len(wanted)
 
 
 def unused_files(spark: SparkSession, table: Table, older_than: datetime) -> DataFrame:
-    """Old files that nothing reads: superseded bundles, and leftovers of failed stream batches."""
-    copy = compacted_copy(table)
-    # Given several folders, Spark lists what is on disk instead of following a stream's commit log.
-    old = _list_files(spark, table.folder, copy.folder).where(F.col("modified_at") < older_than)
-    if old.isEmpty():
-        return old
-    live_bundles = _committed_files(spark, copy).join(_published(spark, copy), "bundle", "left_semi")
-    live = _committed_files(spark, table).select("file_path").union(live_bundles.select("file_path"))
-    return expired_files(old, live, older_than)
-
-
-def _plan_bundles(spark: SparkSession, table: Table, target_bytes: int) -> DataFrame:
-    """One row per file of the compacted copy; ``sources`` is set where it has yet to be written."""
-    older = Window.partitionBy("partition").orderBy("modified_at", "file_path")
-    bytes_before = F.sum("size_bytes").over(older) - F.col("size_bytes")
-    bundles = (
-        _committed_files(spark, table)
-        .withColumn("slot", floor_div(bytes_before, target_bytes))
-        .groupBy("partition", "slot")
-        .agg(F.sort_array(F.collect_list("file_path")).alias("files"))
-        .withColumn("bundle", F.sha2(F.array_join("files", "\n"), 256))
-    )
-    written = _committed_files(spark, compacted_copy(table)).select("bundle", "file_path")
-    sources = F.when(F.col("file_path").isNull(), F.col("files"))
-    return bundles.join(written, "bundle", "left").select("partition", "bundle", sources.alias("sources"))
-
-
-def _read_bundled(spark: SparkSession, table: Table, bundles: Sequence[Row]) -> DataFrame:
-    """The rows of the bundles' source files, each with its ``bundle`` and that bundle's ``_task``."""
-    members = [
-        {"_file": path, "bundle": bundle.bundle, "_task": task}
-        for task, bundle in enumerate(bundles)
-        for path in bundle.sources
-    ]
-    reader = spark.read.schema(ddl(table.stored_columns)).option("basePath", table.folder)
-    rows = reader.parquet(*(member["_file"] for member in members))
-    # Listings give plain paths and scans give URIs, so the former are encoded as a scan would.
-    for member in members:
-        member["_file"] = filesystem.as_uri(spark, member["_file"])
-    bundle_of = spark.createDataFrame(pa.Table.from_pylist(members), "_file string, bundle string, _task int")
-    bundled = with_source_file(rows, "_file").join(bundle_of, "_file", "left")
-    stray = F.raise_error(F.format_string("%s is in no bundle", "_file"))
-    return bundled.withColumn("bundle", F.coalesce("bundle", stray)).drop("_file")
-
-
-def _publish(spark: SparkSession, copy: Table, bundles: Sequence[Row]) -> None:
-    """Make the bundles the copy's only partitions. The table is external, so files stay."""
-    published = {_partition_spec(copy, bundle) for bundle in _published(spark, copy).collect()}
-    wanted = {_partition_spec(copy, bundle) for bundle in bundles}
-    if superseded := published - wanted:
-        spark.sql(f"ALTER TABLE {copy.sql_name} DROP {', '.join(superseded)}")
-    if new := wanted - published:
-        spark.sql(f"ALTER TABLE {copy.sql_name} ADD {' '.join(new)}")
-
-
-def _partition_spec(copy: Table, bundle: Row) -> str:
-    values = {**dict.fromkeys(copy.partition_by, bundle.partition), "bundle": bundle.bundle}
-    return "PARTITION (" + ", ".join(f"{quoted(k)} = {catalog.sql_string(v)}" for k, v in values.items()) + ")"
-
-
-def _published(spark: SparkSession, copy: Table) -> DataFrame:
-    """The ``partition`` and ``bundle`` of every file that the copy's name shows."""
-    folders = spark.sql(f"SHOW PARTITIONS {copy.sql_name}").selectExpr("concat('/', partition, '/') AS file_path")
-    return _with_folders(folders, copy).drop("file_path")
-
-
-def _committed_files(spark: SparkSession, table: Table) -> DataFrame:
-    return _with_folders(_list_files(spark, table.folder), table)
+    """Old files that nothing reads: what failed writes and stream batches left in a table and its copy."""
+    folders = (table.folder, compacted_copy(table).folder)
+    staging = (f"{folder}/{pattern}" for folder in folders for pattern in _STAGING_FOLDERS)
+    unused = _list_files(spark, *(pattern for pattern in staging if filesystem.exists(spark, pattern)))
+    unused = unused.where(F.col("modified_at") < older_than)
+    if filesystem.exists(spark, table.commit_log) and is_written(spark, table):
+        # Given several paths, Spark lists what is on disk instead of following the stream's commit log.
+        on_disk, committed = _list_files(spark, table.folder, table.folder), _list_files(spark, table.folder)
+        root = filesystem.qualified(spark, table.folder)
+        unused = unused.unionByName(expired_files(on_disk, committed, older_than, root).distinct())
+    return unused
+
+
+def _backlog(spark: SparkSession, table: Table, target_bytes: int = TARGET_FILE_BYTES) -> _Backlog:
+    """Compare the table's files with the mark, which holds a time and how many files were no later.
+
+    If that number has changed, files were replaced or moved, and the copy is not used until it is rebuilt.
+    """
+    until, covered = map(int, filesystem.read_text(spark, _mark_path(table)).split() or (0, 0))
+    files, loaded_at = _list_files(spark, *[table.folder] * is_written(spark, table)), F.unix_millis("modified_at")
+    partitions = files.groupBy(_partition_of_file(table).alias("value")).agg(
+        F.count("*").alias("files"),
+        F.count_if(loaded_at <= until).alias("covered"),
+        F.sum("size_bytes").alias("bytes"),
+        F.max(loaded_at).alias("latest"),
+    ).collect()
+    if sum(partition.covered for partition in partitions) != covered:
+        until = 0
+    changed = [partition for partition in partitions if partition.latest > until]
+    wanted = {partition.value: min(partition.files, partition.bytes // target_bytes + 1) for partition in changed}
+    latest = max((partition.latest for partition in partitions), default=0)
+    return _Backlog(until, wanted, f"{latest} {sum(partition.files for partition in partitions)}")
+
+
+def _current_rows(spark: SparkSession, table: Table, complete_until: int) -> DataFrame:
+    """All rows of a table in the stored layout of its copy."""
+    copy, modified_at = compacted_copy(table), F.col("_metadata.file_modification_time")
+    if not is_written(spark, table):
+        return no_rows(spark, copy.stored_columns)
+    times = {"loaded_at": F.unix_millis(modified_at), "load_date": utc_date(modified_at)}
+    later = scan(spark, table).where(modified_at > F.timestamp_millis(F.lit(complete_until)))
+    rows = later.withColumns(times).select(*copy.stored_columns)
+    return rows.unionByName(scan(spark, copy).where(F.col("loaded_at") <= complete_until)) if complete_until else rows
+
+
+def _one_task_per_file(rows: DataFrame, partition: str, wanted_files: Mapping[str | None, int]) -> DataFrame:
+    plan, tasks = [], 0
+    for value, files in wanted_files.items():
+        plan.append({"_value": value, "_first_task": tasks, "_files": files})
+        tasks += files
+    schema = pa.schema([("_value", pa.string()), ("_first_task", pa.int32()), ("_files", pa.int32())])
+    # One row per partition folder.
+    plan = F.broadcast(rows.sparkSession.createDataFrame(pa.Table.from_pylist(plan, schema)))
+    planned = rows.join(plan, F.col(partition).cast("string").eqNullSafe(F.col("_value")))
+    task = F.col("_first_task") + F.pmod(F.hash(*rows.columns), "_files")
+    return planned.repartitionById(tasks, task).select(*rows.columns)
+
+
+def _mark_path(table: Table) -> str:
+    return f"{compacted_copy(table).checkpoint}/complete_until"
 
 
 def _list_files(spark: SparkSession, *folders: str) -> DataFrame:
     """The data files below the folders. None is opened."""
+    if not folders:
+        return no_rows(spark, _LISTING)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(folders))
     return files.selectExpr("path AS file_path", "length AS size_bytes", "modificationTime AS modified_at")
 
 
-def _with_folders(files: DataFrame, table: Table) -> DataFrame:
-    """Add the ``partition`` and ``bundle`` that the folders in ``file_path`` name."""
-
-    def value_of(column: str) -> Column:
-        return decoded_path(F.regexp_extract("file_path", f"^.*/{re.escape(column)}=([^/]*)/", 1))
-
-    partition = F.nullif(value_of(table.partitioning.name), F.lit(NULL_PARTITION)) if table.partitioning else F.lit("")
-    return files.withColumns({"partition": partition, "bundle": value_of("bundle")})
+def _partition_of_file(table: Table) -> Column:
+    """The partition of the copy, as text, in which the rows of a listed file belong."""
+    if not table.partitioning:
+        return utc_date("modified_at").cast("string")
+    return F.nullif(decoded_path(F.regexp_extract("file_path", "=([^/]*)/[^/]*$", 1)), F.lit(NULL_PARTITION))

@@ -6,7 +6,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from cinderlake.schemas import quoted
-from cinderlake.storage.catalog import register_table, sql_string
+from cinderlake.storage.catalog import create_table, sql_string
 from cinderlake.storage.layout import Table
 
 
@@ -47,7 +47,7 @@ def replace_partitions(df: DataFrame, table: Table) -> None:
 def write_empty_partitions(spark: SparkSession, table: Table, partitions: Collection[str | None]) -> None:
     """Replace partitions that have lost their last row, which ``replace_partitions`` cannot."""
     if partitions:
-        register_table(spark, table)
+        create_table(spark, table)
     name = table.partitioning.name
     nulls = ", ".join("NULL" for column in table.stored_columns if column != name)
     for partition in partitions:

@@ -20,8 +20,8 @@ from cinderlake.plans.messages import has_type, incident_events
 from cinderlake.sources.dataset import load, scratch_lakehouse
 from cinderlake.sources.replay import replay
 from cinderlake.sources.tables import read_table
-from cinderlake.storage.layout import Lakehouse, Table
-from cinderlake.streaming.feed import feed_lakehouse, replay_feed
+from cinderlake.storage.layout import DEFAULT_GRAIN, Lakehouse, Table
+from cinderlake.streaming.feed import replay_feed
 from cinderlake.streaming.sinks import summary_stream
 
 WINDOW_HOURS = 6
@@ -166,35 +166,35 @@ def track_dispatch_waits(feed: DataFrame, lake: Lakehouse) -> Table:
     return summary
 
 
-def stream_active_fires(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_active_fires(spark: SparkSession, data_dir: str, grain: str = DEFAULT_GRAIN) -> DataFrame:
     """The dashboard's daily fire counts after the stored history was streamed in three runs."""
-    lake = scratch_lakehouse(spark, data_dir, "fire_archive")
+    lake = scratch_lakehouse(spark, grain)
     history = load(spark, data_dir, "fire_archive").drop("latitude", "longitude")
     for silver in replay(history, F.col("cont_date"), count=3):
         summary = track_daily_fires(silver, lake)
     return read_table(spark, summary)
 
 
-def stream_agency_load_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_agency_load_windows(spark: SparkSession, data_dir: str, grain: str = DEFAULT_GRAIN) -> DataFrame:
     """Each agency's load in sliding six-hour windows after the feed was streamed in two runs."""
-    lake = feed_lakehouse(spark, data_dir)
+    lake = scratch_lakehouse(spark, grain)
     units = load(spark, data_dir, "reporting_units")
     for feed in replay_feed(spark, data_dir, "payload"):
         summary = track_agency_load(feed, units, lake)
     return sliding_load(read_table(spark, summary))
 
 
-def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_activity_sessions(spark: SparkSession, data_dir: str, grain: str = DEFAULT_GRAIN) -> DataFrame:
     """Each unit's spells of activity after the feed was streamed in two runs."""
-    lake = feed_lakehouse(spark, data_dir)
+    lake = scratch_lakehouse(spark, grain)
     for feed in replay_feed(spark, data_dir, "payload"):
         summary = track_unit_activity(feed, lake)
     return sessions(read_table(spark, summary))
 
 
-def stream_time_to_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_time_to_dispatch(spark: SparkSession, data_dir: str, grain: str = DEFAULT_GRAIN) -> DataFrame:
     """How long each report waited for its dispatches, after the feed was streamed in two runs."""
-    lake = feed_lakehouse(spark, data_dir)
+    lake = scratch_lakehouse(spark, grain)
     for feed in replay_feed(spark, data_dir, "payload"):
         summary = track_dispatch_waits(feed, lake)
     return read_table(spark, summary).drop("report_date")

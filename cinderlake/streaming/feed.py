@@ -12,11 +12,11 @@ from cinderlake.operators.semantic import aggregate, append_tables
 from cinderlake.plans.messages import has_type, incident_events
 from cinderlake.sources.dataset import load, scratch_lakehouse
 from cinderlake.sources.replay import replay
-from cinderlake.sources.tables import read_table
+from cinderlake.sources.tables import read_partitions, read_table
 from cinderlake.storage import catalog
-from cinderlake.storage.layout import Lakehouse, Table
-from cinderlake.storage.merges import apply_changes, merge_and_reread
-from cinderlake.storage.scratch import materialize
+from cinderlake.storage.layout import DEFAULT_GRAIN, Lakehouse, Table
+from cinderlake.storage.merges import apply_changes, merge_new, rows_with_keys
+from cinderlake.storage.scratch import materialize, persisted
 from cinderlake.storage.writes import write_partitioned
 from cinderlake.streaming.sinks import dedupe_stream, run_available, run_batches
 
@@ -49,11 +49,6 @@ INCIDENT_STATE = {
 }
 
 
-def feed_lakehouse(spark: SparkSession, data_dir: str) -> Lakehouse:
-    """An empty lakehouse for a dataset's feed, which spans months rather than years."""
-    return scratch_lakehouse(spark, data_dir, "incident_messages", coarsest="month")
-
-
 def replay_feed(spark: SparkSession, data_dir: str, *unused: str) -> Iterator[DataFrame]:
     """A dataset's feed as a stream that arrives in instalments, without the ``unused`` columns."""
     return replay(load(spark, data_dir, "incident_messages").drop(*unused), utc_date("received_at"))
@@ -117,7 +112,8 @@ def track_incidents(feed: DataFrame, lake: Lakehouse) -> Table:
     ledger = replace(states, name="incident_updates", columns={"message_id": "bigint", **INCIDENT_STATE})
 
     def fold_in(batch: DataFrame, batch_id: int) -> None:
-        known = merge_and_reread(_as_states(batch, batch_id), ledger, ["message_id"])
+        with persisted(_as_states(batch, batch_id)) as updates:
+            known = read_partitions(batch.sparkSession, ledger, merge_new(updates, ledger, ["message_id"]))
         _advance_states(known.where(F.col("batch_id") == batch_id).drop("message_id"), states, batch_id)
 
     run_batches(incident_events(feed).drop("received_at", "unit_id"), fold_in, states, ledger)
@@ -145,8 +141,7 @@ def _advance_states(updates: DataFrame, states: Table, batch_id: int) -> None:
 
     A state stays under the date at which it was first stored, so it is always replaced in place.
     """
-    incidents = updates.select("incident_id").distinct()
-    stored = read_table(updates.sparkSession, states).join(incidents, "incident_id", "left_semi")
+    stored = rows_with_keys(updates.select("incident_id").distinct(), states)
     combined = aggregate(
         append_tables(updates, stored.selectExpr("*", "batch_id AS stored_batch", "event_date AS stored_date")),
         ["incident_id"],
@@ -163,7 +158,7 @@ def _advance_states(updates: DataFrame, states: Table, batch_id: int) -> None:
 
 def stream_split_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of the per-type tables after the feed was split in two runs."""
-    lake = feed_lakehouse(spark, data_dir)
+    lake = scratch_lakehouse(spark)
     for feed in replay_feed(spark, data_dir):
         names = split_feed(feed, lake)
     stored = append_tables(*(spark.table(name).withColumn("target", F.lit(target)) for target, name in names.items()))
@@ -172,15 +167,15 @@ def stream_split_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_message_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed as stored exactly once over two runs."""
-    lake = feed_lakehouse(spark, data_dir)
+    lake = scratch_lakehouse(spark)
     for feed in replay_feed(spark, data_dir):
         table = store_feed_once(feed, lake)
     return read_table(spark, table)
 
 
-def stream_incident_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_incident_state(spark: SparkSession, data_dir: str, grain: str = DEFAULT_GRAIN) -> DataFrame:
     """The state of every incident after the feed was followed over two runs."""
-    lake = feed_lakehouse(spark, data_dir)
+    lake = scratch_lakehouse(spark, grain)
     for feed in replay_feed(spark, data_dir, "unit_id"):
         states = track_incidents(feed, lake)
     return read_table(spark, states).select(

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from cinderlake.functions import ColumnOrName
-from cinderlake.storage.catalog import create_table, refresh
+from cinderlake.sources.tables import read_partitions
+from cinderlake.storage.catalog import add_partitions, create_table
 from cinderlake.storage.layout import Table
-from cinderlake.storage.merges import merge_and_reread, merge_new
+from cinderlake.storage.merges import merge_new
+from cinderlake.storage.scratch import persisted
 from cinderlake.storage.writes import as_stored, replace_partitions
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -37,14 +39,15 @@ def append_stream(stream: DataFrame, table: Table) -> None:
 def run_batches(stream: DataFrame, handle: BatchHandler, table: Table, *side_tables: Table) -> None:
     """Hand each pending batch, with its id, to a function that writes ``table`` and ``side_tables``.
 
-    After a crash the last batch is handed over again, so the function must be idempotent.
+    After a crash the last batch is handed over again, so the function must be idempotent. It also
+    has to add the partitions that it writes to the catalog, as the merges do.
     """
     spark, tables = stream.sparkSession, (table, *side_tables)
     for written in tables:
         create_table(spark, written)
     run_available(stream.writeStream.foreachBatch(handle), table.checkpoint)
     for written in tables:
-        refresh(spark, written.sql_name, partitioned=written.partitioning is not None)
+        spark.catalog.refreshTable(written.sql_name)
 
 
 def dedupe_stream(
@@ -57,7 +60,8 @@ def dedupe_stream(
     """Store the first row of every key over all history, however late or often the key comes."""
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        merge_new(transform(batch) if transform else batch, table, keys, order_by)
+        with persisted(transform(batch) if transform else batch) as rows:
+            merge_new(rows, table, keys, order_by)
 
     run_batches(stream, merge, table)
 
@@ -74,6 +78,9 @@ def summary_stream(
     facts = replace(summary, name=f"{summary.name}_facts", columns=dict(stream.dtypes))
 
     def revise(batch: DataFrame, _batch_id: int) -> None:
-        replace_partitions(summarize(merge_and_reread(batch, facts, keys)), summary)
+        with persisted(batch):
+            touched = merge_new(batch, facts, keys)
+        replace_partitions(summarize(read_partitions(batch.sparkSession, facts, touched)), summary)
+        add_partitions(batch.sparkSession, summary, touched)
 
     run_batches(stream, revise, summary, facts)

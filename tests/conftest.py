@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # The tests run thousands of tiny jobs, for which the optimising compiler is wasted effort.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Local folders are listed sooner than a job that lists them is started.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
         # Results must not depend on the session's time zone, so the tests run in an unusual one.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

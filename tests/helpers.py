@@ -4,6 +4,7 @@ import math
 import os
 from collections import Counter
 from collections.abc import Callable
+from datetime import date
 from pathlib import Path
 
 import duckdb
@@ -13,10 +14,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cinderlake.queries import with_common_tables
+from cinderlake.schemas import RAW, ddl
 
 
 def supplied(scale: str) -> str:
     """The folder of one of the supplied datasets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -27,6 +31,14 @@ def frame(spark: SparkSession, columns: str, rows) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def report_lines(spark: SparkSession, *lines: dict) -> DataFrame:
+    """Delivered lines from the fields that they set. By default they are in one file, numbered from 0."""
+    columns = {"line_id": "bigint", "extraction_date": "date", "file_id": "bigint", "file_source": "string", **RAW}
+    delivery = {"extraction_date": date(2023, 1, 1), "file_id": 1}
+    filled = ({"line_id": number, **delivery, **fields} for number, fields in enumerate(lines))
+    return frame(spark, ddl(columns), [tuple(map(line.get, columns)) for line in filled])
+
+
 def evaluate(spark: SparkSession, function: Callable, columns: str, rows) -> list:
     """The values of a column function for rows of arguments, in order."""
     arguments = frame(spark, columns, rows)

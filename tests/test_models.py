@@ -1,12 +1,15 @@
 """Models on held-out years, and linkage on planted double reports."""
 
+from collections import defaultdict
 from datetime import date, timedelta
+from itertools import pairwise, permutations
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cinderlake.operators.matching import assign_to_centres
 from cinderlake.plans import linkage, models
 from cinderlake.sources.dataset import load
 from tests.helpers import exact_rows, frame, supplied
@@ -112,11 +115,31 @@ def test_planted_double_reports_are_merged_and_their_neighbours_are_not(spark):
             reports.append((f"{number}b", units[1], name, day, minute, *place, acres, cause))
             planted.add(f"{number}a,{number}b")
     reports.append(("unknown", *[None] * 8))
+    reports.append(("twin1", "A", "COTTONWOOD", date(2022, 8, 1), 718, 45.0, -110.0, 10.0, 1))
+    reports.append(("twin2", "B", "COTONWOOD", date(2022, 8, 1), 723, 45.0001, -110.0, 11.0, 1))
+    planted.add("twin1,twin2")
     merged = linkage.merge_reports(linkage.link_reports(frame(spark, PROFILE, reports))).collect()
     found = {row.fod_ids for row in merged if row.reports > 1}
     assert sum(row.reports for row in merged) == len(reports)
     assert len(found & planted) >= 0.95 * len(found)
     assert len(found & planted) >= 0.9 * len(planted)
+    assert "twin1,twin2" in found
+
+
+def test_groups_of_matches_do_not_depend_on_the_order_of_ids(spark):
+    def records(ids, sources="ABCDE"):
+        return [dict(zip(("id", "source", "fingerprint"), record)) for record in zip(ids, sources, range(5))]
+
+    trios = [records([f"{number}{id}" for id in order]) for number, order in enumerate(permutations("123"))]
+    chain, rivals = records("vwxyz"), records("pqr", "ABA")
+    matches = [(a, b, 0.99) for trio in trios for a, b in pairwise(trio)]
+    matches += [(a, b, chance) for (a, b), chance in zip(pairwise(chain), (0.99, 0.99, 0.92, 0.91))]
+    matches += [(a, b, chance) for (a, b), chance in zip(pairwise(rivals), (0.92, 0.99))]
+    record, groups = "struct<id: string, source: string, fingerprint: long>", defaultdict(set)
+    for member, centre in assign_to_centres(frame(spark, f"a {record}, b {record}, probability double", matches)).collect():
+        groups[centre].add(member)
+    whole_trios = {trio[1]["id"]: {record["id"] for record in trio} for trio in trios}
+    assert groups == {**whole_trios, "w": set("vwx"), "z": set("yz"), "q": set("qr")}
 
 
 @pytest.mark.parametrize("source", ["dataset", "awkward_dataset"])

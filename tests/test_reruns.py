@@ -3,12 +3,15 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinderlake.plans import corrections, incidents, landing, silver
 from cinderlake.schemas import SILVER, ddl
+from cinderlake.sources.replay import arriving
 from cinderlake.sources.tables import read_table
 from cinderlake.storage.writes import append
-from tests.helpers import assert_rows, data_files, frame
+from cinderlake.streaming import archive
+from tests.helpers import assert_rows, data_files, forget_last_batch, frame
 
 FIRST, SECOND, THIRD = (date(2022, 1, day) for day in (1, 2, 3))
 
@@ -56,11 +59,53 @@ def test_a_repair_rewrites_only_partitions_with_a_reversed_row(spark, lake):
     assert data_files(f"{table.folder}/discovery_date={FIRST}") == untouched
 
 
-def test_a_widened_bronze_table_takes_later_files_once(spark, lake):
-    files = [("p/d/in/old", "fod_id\n1"), ("p/d/in/new", "Fuel_Type\tfod_id\ngrass\t2"), ("p/d/in/late", "fod_id\n3")]
-    for arrived in (files[:2], files):
-        table = landing.ingest_by_name(frame(spark, "file_path string, file_text string", arrived), lake)
-    assert_rows(spark.table(table.sql_name).select("fod_id", "fuel_type"), [("1", None), ("2", "grass"), ("3", None)])
+def test_a_widened_bronze_table_takes_later_files_once_and_keeps_unapproved_columns(spark, lake, tmp_path):
+    texts = ["fod_id\n1", "Fuel_Type\tfod_id\ngrass\t2", "fod_id\n3", "fod_id\tWind_Speed\tfod_id\n4\t12\t5\tx"]
+    files, columns = [(f"p/d/in/{number}", text) for number, text in enumerate(texts)], "file_path string, file_text string"
+    for arrived in (files[:2], files[2:]):
+        frame(spark, columns, arrived).write.mode("append").parquet(str(tmp_path / "files"))
+        stream = spark.readStream.schema(columns).parquet(str(tmp_path / "files"))
+        table = landing.ingest_by_name(stream, lake)
+    forget_last_batch(table.checkpoint)
+    landing.ingest_by_name(stream, lake)
+    assert sorted(spark.table(table.sql_name).select("fod_id", "fuel_type", "other_fields").collect()) == [
+        ("1", None, None),
+        ("2", "grass", None),
+        ("3", None, None),
+        ("4", None, [("wind_speed", "12"), ("fod_id", "5"), (None, "x")]),
+    ]
+
+
+def test_a_crash_before_the_log_is_written_loses_no_count(spark, lake, lines, monkeypatch):
+    def insert_then_crash(rows, table):
+        append(rows, table)
+        raise ConnectionError
+
+    delivery = lines((FIRST, "a", "1"), (FIRST, "b", "2"))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(silver, "insert_rows", insert_then_crash)
+        silver.load_whole_deliveries(delivery, lake)
+    assert_rows(read_table(spark, silver.load_whole_deliveries(delivery, lake)), [(FIRST, "loaded", 2, 0, 2)])
+    assert read_table(spark, silver.silver_table(lake)).count() == 2
+
+
+def test_corrections_out_of_order_and_a_replay_leave_the_latest_line(spark, lake, lines):
+    archive.start_corrected_archive(frame(spark, ddl(SILVER), [(FIRST, FIRST, 40.0, -120.0, name) for name in "ab"]), lake)
+    runs = [lines((THIRD, "a", "2"), (THIRD, "b", "1"), (THIRD, "c", "3")), lines((SECOND, "b", "3"), (THIRD, "c", "2"))]
+    numbered = [run.withColumn("line_id", F.lit(number)) for number, run in enumerate(runs)]
+    for run_no, bronze in enumerate(arriving(numbered), start=1):
+        outcomes = archive.apply_corrections(bronze, lake, run_no)
+    table, files = archive.corrected_archive(lake), data_files(lake.root)
+    forget_last_batch(table.checkpoint)
+    for run_no in (3, 4):
+        archive.apply_corrections(bronze, lake, run_no)
+    assert data_files(lake.root) == files
+    stored = spark.table(table.sql_name).select("fod_id", "discovery_date")
+    assert_rows(stored, [("a", SECOND), ("b", FIRST), ("c", SECOND)])
+    assert_rows(
+        spark.table(outcomes.sql_name).select("run_no", "fod_id", "outcome"),
+        [(1, "a", "updated"), (1, "b", "unchanged"), (1, "c", "inserted"), (2, "b", "stale"), (2, "c", "updated")],
+    )
 
 
 def test_incidents_move_between_snapshot_and_archive(spark, lake):

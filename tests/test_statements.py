@@ -14,13 +14,7 @@ UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 @pytest.fixture(scope="module", params=["supplied", "awkward"])
 def dataset(request, awkward_dataset):
-    if request.param == "supplied":
-        yield supplied("sf0.001")
-        return
-    # The supplied tables get yearly partitions; here the finer ones of larger tables are used.
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr("cinderlake.sources.dataset.grain_for", lambda table_bytes: "month")
-        yield awkward_dataset
+    return supplied("sf0.001") if request.param == "supplied" else awkward_dataset
 
 
 @pytest.fixture(scope="module")

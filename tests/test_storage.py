@@ -9,7 +9,7 @@ import pytest
 from cinderlake.schemas import ddl
 from cinderlake.sources.tables import read_partitions, read_table
 from cinderlake.storage.catalog import add_columns, register_table
-from cinderlake.storage.layout import GIB, GRAINS, Partitioning, grain_for
+from cinderlake.storage.layout import GRAINS, Partitioning
 from cinderlake.storage.merges import merge_new, possible_matches, replace_groups, upsert_archive, write_snapshot
 from cinderlake.storage.scratch import scratch_path
 from cinderlake.storage.writes import append
@@ -133,8 +133,18 @@ def test_a_snapshot_replaces_only_its_own_day(spark, table, rows):
     assert_rows(read_table(spark, table), [("a", JANUARY, 1.0)])
 
 
-def test_larger_tables_get_finer_partitions():
-    assert [grain_for(size) for size in (GIB // 2, 10 * GIB, 100_000 * GIB)] == ["year", "month", "day"]
+def test_an_upsert_reads_whole_rows_only_where_its_keys_are(spark, table, rows):
+    append(rows(("a", JANUARY, 1.0)), table)
+    # Made-up damage: this partition's keys can be read, but not its sizes.
+    frame(spark, "id string, size string", [("b", "wide")]).write.parquet(f"{table.folder}/day={FEBRUARY}")
+    assert_rows(upsert_archive(rows(("a", MARCH, 2.0)), table, ["id"]), [("a", "updated")])
+    assert_rows(read_partitions(spark, table, [str(JANUARY), str(MARCH)]), [("a", MARCH, 2.0)])
+
+
+def test_partitions_are_found_under_their_escaped_names(spark, lake, rows):
+    table, names = lake.table("mart", "named", COLUMNS, partition_by="id"), ["a/b", "a,b", "a}b", "a b", "ab", None]
+    append(rows(*((name, JANUARY, 1.0) for name in names)), table)
+    assert_rows(read_partitions(spark, table, ["a/b", "a}b", None, "c"]).select("id"), [("a/b",), ("a}b",), (None,)])
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -1,7 +1,9 @@
 """Compaction and the listing of expired files."""
 
+import os
 import shutil
 from collections import Counter
+from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
@@ -9,10 +11,10 @@ import pytest
 
 from cinderlake.schemas import ddl
 from cinderlake.sources.tables import read_table, read_table_stream
-from cinderlake.storage.upkeep import compact, compacted_copy, read_compacted, run_upkeep, unused_files
-from cinderlake.storage.writes import append
+from cinderlake.storage.upkeep import compact, compacted_copy, read_compacted, read_current, run_upkeep, unused_files
+from cinderlake.storage.writes import append, replace_partitions
 from cinderlake.streaming.sinks import append_stream
-from tests.helpers import data_files, frame, rows_of
+from tests.helpers import assert_rows, data_files, frame, rows_of
 
 COLUMNS = {"id": "int", "day": "date"}
 DAYS = (date(2022, 1, 1), date(2022, 1, 2), None)
@@ -40,28 +42,78 @@ def test_small_partitions_become_one_file_with_the_same_rows(spark, fragmented):
 
 
 def test_larger_partitions_are_packed_to_the_target_size(spark, fragmented):
-    compact(spark, fragmented, target_bytes=2 * max(file.stat().st_size for file in data_files(fragmented.folder)))
-    files_per_partition = Counter(file.parent.parent for file in data_files(compacted_copy(fragmented).folder))
+    compact(spark, fragmented, target_bytes=3 * max(file.stat().st_size for file in data_files(fragmented.folder)))
+    files_per_partition = Counter(file.parent for file in data_files(compacted_copy(fragmented).folder))
     assert list(files_per_partition.values()) == [2] * len(DAYS)
     assert rows_of(read_compacted(spark, fragmented)) == rows_of(read_table(spark, fragmented))
 
 
-def test_only_what_changed_is_rewritten_and_the_old_file_expires(spark, fragmented):
+def test_only_partitions_that_gained_rows_are_rewritten(spark, fragmented):
     compact(spark, fragmented)
     assert compact(spark, fragmented) == 0
-    assert expired_tomorrow(spark, fragmented) == set()
-
-    superseded = {file for file in data_files(compacted_copy(fragmented).folder) if str(DAYS[1]) not in str(file)}
+    before = data_files(compacted_copy(fragmented).folder)
     append(frame(spark, ddl(COLUMNS), [(2, DAYS[0]), (3, None)]), fragmented)
     report = run_upkeep(spark, fragmented)
-    assert (report.files_written, report.expired_count) == (2, 0)
+    assert (report.partitions_written, report.expired_count) == (2, 0)
     assert rows_of(read_compacted(spark, fragmented)) == rows_of(read_table(spark, fragmented))
-    assert expired_tomorrow(spark, fragmented) == superseded
-    assert all(file.exists() for file in superseded)
+    assert [file.parent.name for file in before & data_files(compacted_copy(fragmented).folder)] == [f"day={DAYS[1]}"]
+    assert expired_tomorrow(spark, fragmented) == set()
+
+
+def test_a_growing_table_shows_each_row_once_and_its_copy_reads_the_same_by_name(spark, lake):
+    table, stored = lake.table("mart", "growing", COLUMNS), []
+    copy = compacted_copy(table)
+    for number in range(4):
+        stored.append((number, DAYS[0]))
+        append(frame(spark, ddl(COLUMNS), stored[-1:]), table)
+        assert_rows(read_current(spark, table), stored)
+        compact(spark, table)
+        for rows in (read_current(spark, table), spark.table(copy.sql_name), spark.read.parquet(copy.folder)):
+            assert_rows(rows.select(*COLUMNS), stored)
+    assert len(data_files(copy.folder)) == 1
+
+
+def test_reports_do_not_open_files_that_were_compacted(spark, fragmented):
+    expected = rows_of(read_table(spark, fragmented))
+    compact(spark, fragmented)
+    for file in data_files(fragmented.folder):
+        # Made-up damage that leaves the file's time as it was.
+        times = file.stat()
+        file.write_bytes(b"not a Parquet file")
+        os.utime(file, ns=(times.st_atime_ns, times.st_mtime_ns))
+    assert rows_of(read_current(spark, fragmented)) == expected
+
+
+def test_an_interrupted_compaction_doubles_no_row(spark, fragmented, monkeypatch):
+    compact(spark, fragmented)
+    append(frame(spark, ddl(COLUMNS), [(2, DAYS[0])]), fragmented)
+    expected = rows_of(read_table(spark, fragmented))
+    with monkeypatch.context() as patch:
+        patch.setattr("cinderlake.storage.filesystem.write_text", lambda *_: None)
+        compact(spark, fragmented)
+    assert rows_of(read_current(spark, fragmented)) == expected
+    assert compact(spark, fragmented) == 1
+    assert rows_of(read_compacted(spark, fragmented)) == expected
+
+
+def test_the_copy_of_a_table_whose_files_were_replaced_is_rebuilt(spark, fragmented):
+    compact(spark, fragmented)
+    replace_partitions(frame(spark, ddl(COLUMNS), [(2, DAYS[0])]), fragmented)
+    expected = rows_of(read_table(spark, fragmented))
+    assert rows_of(read_current(spark, fragmented)) == expected
+    assert compact(spark, fragmented) == len(DAYS)
+    assert rows_of(read_compacted(spark, fragmented)) == expected
+
+
+def test_files_that_a_killed_write_had_staged_expire(spark, fragmented):
+    staging = f"{fragmented.folder}/_temporary/7/task_202301010000_0001_m_000000/day={DAYS[0]}"
+    frame(spark, "id int", [(1,)]).coalesce(1).write.parquet(staging)
+    assert run_upkeep(spark, fragmented).expired_count == 0
+    assert expired_tomorrow(spark, fragmented) == data_files(staging)
 
 
 def test_the_leftover_of_a_failed_stream_batch_is_not_compacted_but_expires(spark, lake, fragmented):
-    streamed = lake.table("mart", "streamed", COLUMNS)
+    streamed = replace(lake, root=f"{lake.root}/_lake/.zone").table("mart", "streamed", COLUMNS)
     append_stream(read_table_stream(spark, fragmented), streamed)
     leftover = shutil.copy(min(data_files(streamed.folder)), Path(streamed.folder) / "part-uncommitted.parquet")
     compact(spark, streamed)

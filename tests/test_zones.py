@@ -9,11 +9,12 @@ from pyspark.errors import StreamingQueryException
 
 from cinderlake.__main__ import parse_options
 from cinderlake.plans.bronze import bronze_table, ingest
-from cinderlake.plans.gold import expand, gold_table
+from cinderlake.plans.gold import expand, gold_table, read_gold
 from cinderlake.plans.jobs import JOB_NAMES, check_zones, run_job
-from cinderlake.plans.silver import cleanse, silver_table
+from cinderlake.plans.silver import cleanse, silver_cleanse_fires, silver_table
 from cinderlake.schemas import SOURCE_FIELDS
 from cinderlake.sources.tables import read_table
+from cinderlake.storage.layout import Lakehouse
 from cinderlake.storage.upkeep import read_compacted
 from tests.helpers import assert_rows, forget_last_batch, rows_of
 
@@ -44,10 +45,10 @@ def deliver_text(raw, day, text, name="export.csv"):
     return file
 
 
-def deliver(raw, day, lines):
+def deliver(raw, day, lines, name="export.csv"):
     records = (dict(zip(FIELDS, line.split(","))) for line in lines)
     text = "\n".join("\t".join(fire.get(name, "") for name in SOURCE_FIELDS) for fire in records)
-    return deliver_text(raw, day, text)
+    return deliver_text(raw, day, text, name)
 
 
 def run_all(spark, raw, lake):
@@ -127,14 +128,40 @@ def test_a_fire_can_be_allowed_to_burn_into_the_next_year(spark, raw, lake):
     assert_rows(days, [(date(2021, 12, 31),), (date(2022, 1, 1),), (date(2022, 1, 2),)])
 
 
-def test_small_batches_store_the_same_keys(spark, raw, lake):
-    deliver(raw, "2023-01-01", FIRST_DELIVERY)
-    deliver(raw, "2023-01-02", SECOND_DELIVERY)
+@pytest.mark.parametrize("max_days", [None, 1, 2])
+def test_the_first_delivery_wins_whatever_the_batches_and_file_times(spark, raw, lake, max_days):
+    # The newest day reaches bronze first, and the oldest is spread over two files with its least id in the last.
+    files = [
+        ("2023-01-03", ["1,2022,1,,40,-120", "2,2022,2,,40,-120", "3,2022,3,4,40,-120"]),
+        ("2023-01-01", ["9,2022,1,,40,-120"]),
+        ("2023-01-02", ["4,2022,1,,40,-120", "5,2022,2,,40,-120"]),
+        ("2023-01-01", ["8,2022,1,,40,-120"]),
+    ]
+    for number, (day, lines) in enumerate(files):
+        os.utime(deliver(raw, day, lines, f"{number}.csv"), (1e9 + number, 1e9 + number))
     ingest(spark, str(raw), lake, max_files_per_batch=1)
-    cleanse(spark, lake, upkeep=False, max_files_per_batch=1)
-    expand(spark, lake, upkeep=False, max_files_per_batch=4)
-    assert all(os.path.exists(f"{table(lake).checkpoint}/commits/1") for table in ZONES)
-    assert [read_table(spark, table(lake)).count() for table in ZONES] == [12, 8, 13]
+    cleanse(spark, lake, upkeep=False, max_days_per_merge=max_days)
+    expand(spark, lake, upkeep=False, max_files_per_batch=2)
+    assert all(os.path.exists(f"{table(lake).checkpoint}/commits/1") for table in (bronze_table, gold_table))
+    winners = [(date(2022, 1, 1), "8"), (date(2022, 1, 2), "5"), (date(2022, 1, 3), "3")]
+    assert_rows(read_table(spark, silver_table(lake)).select("discovery_date", "fod_id"), winners)
+    assert_rows(read_gold(spark, lake).select("discovery_date", "fire_id"), [*winners, winners[-1]])
+
+
+def test_a_silver_run_lists_only_the_partitions_that_it_touches(spark, raw, lake):
+    listed = getattr(spark._jvm, "org.apache.spark.metrics.source.HiveCatalogMetrics").METRIC_FILES_DISCOVERED()
+    deliver(raw, "2023-01-01", [f"{day},2022,{day},,40,-120" for day in range(1, 41)])
+    ingest(spark, str(raw), lake)
+    cleanse(spark, lake, upkeep=False)
+    # A search for new partitions would show this made-up folder in the catalog.
+    os.mkdir(f"{silver_table(lake).folder}/discovery_date=1999-01-01")
+    deliver(raw, "2023-01-02", ["a,2022,1,,41,-120", "b,2022,100,,41,-120"])
+    ingest(spark, str(raw), lake)
+    before = listed.getCount()
+    cleanse(spark, lake, upkeep=False)
+    assert 0 < listed.getCount() - before < 10
+    assert spark.sql(f"SHOW PARTITIONS {silver_table(lake).sql_name}").count() == 41
+    assert spark.table(silver_table(lake).sql_name).count() == 42
 
 
 @pytest.mark.parametrize(("job", "function"), list(zip(JOB_NAMES, (ingest, cleanse, expand))))
@@ -144,6 +171,11 @@ def test_the_command_line_offers_exactly_a_jobs_own_options(job, function):
     assert set(parse_options(arguments)) - shared == set(signature(function).parameters) - {"spark", "lake"}
 
 
+def test_jobs_and_queries_share_one_default_grain():
+    defaults = {signature(query).parameters["grain"].default for query in (silver_cleanse_fires, Lakehouse)}
+    assert defaults == {parse_options(["silver.fires", "--curated", "folder"])["grain"]}
+
+
 def test_bad_requests_are_refused(spark, lake):
     with pytest.raises(ValueError, match="Unknown job"):
         run_job(spark, "platinum.fires", "raw", lake)
