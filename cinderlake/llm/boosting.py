@@ -7,6 +7,8 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Tree = dict[str, list]
+
 _TREES_TYPE = "array<struct<features: array<int>, cuts: array<double>, leaves: array<double>>>"
 _RIDGE = 1.0
 
@@ -20,7 +22,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 class BoostedTrees:
     """Complete binary trees in heap order. The sum of their leaves, scaled and shifted, is a log-odds."""
 
-    trees: tuple[dict[str, list], ...]
+    trees: tuple[Tree, ...]
     depth: int
     slope: float = 1.0
     intercept: float = 0.0
@@ -69,17 +71,19 @@ class BoostedTrees:
         for tree in self.trees:
             nodes = np.zeros(len(features), np.int64)
             for _ in range(self.depth):
-                nodes = 2 * nodes + 1 + (features[rows, np.take(tree["features"], nodes)] > np.take(tree["cuts"], nodes))
+                chosen, cuts = np.take(tree["features"], nodes), np.take(tree["cuts"], nodes)
+                nodes = 2 * nodes + 1 + (features[rows, chosen] > cuts)
             margins += np.take(tree["leaves"], nodes - (2**self.depth - 1))
         return margins
 
 
-def _grow(features: np.ndarray, gradients: np.ndarray, hessians: np.ndarray, depth: int, rate: float) -> dict[str, list]:
+def _grow(features: np.ndarray, gradients: np.ndarray, hessians: np.ndarray, depth: int, rate: float) -> Tree:
     """One tree, a level at a time, from histograms by node, feature and value."""
     (count, width), values = features.shape, int(features.max(initial=0)) + 1
     tree, nodes = {"features": [], "cuts": []}, np.zeros(count, np.int64)
     for level in range(depth):
-        cells, shape = ((nodes[:, None] * width + np.arange(width)) * values + features).ravel(), (2**level, width, values)
+        shape = (2**level, width, values)
+        cells = np.ravel_multi_index((nodes[:, None], np.arange(width), features), shape).ravel()
         pull, weight = (
             np.bincount(cells, terms.repeat(width), np.prod(shape)).reshape(shape).cumsum(axis=2)
             for terms in (gradients, hessians)

@@ -122,7 +122,9 @@ def link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
 
 
-def _skip_merge(signatures: np.ndarray, row: int, prefix: np.ndarray, collisions: np.ndarray, needed: int) -> np.ndarray:
+def _skip_merge(
+    signatures: np.ndarray, row: int, prefix: np.ndarray, collisions: np.ndarray, needed: int
+) -> np.ndarray:
     """The rows that reach the needed collisions, best first, given their counts in the prefix's lists.
 
     The other lists are the long ones, and are not read through: the merge skips to the entries of the

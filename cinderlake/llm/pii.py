@@ -30,7 +30,9 @@ class SpanModel:
     thresholds: dict[str, float]
 
 
-def fit_span_model(annotated: DataFrame, precision: float = PRECISION, max_candidates: int = MAX_CANDIDATES) -> SpanModel:
+def fit_span_model(
+    annotated: DataFrame, precision: float = PRECISION, max_candidates: int = MAX_CANDIDATES
+) -> SpanModel:
     """Fit on rows of ``text`` and true ``spans``, using a sample of at most ``max_candidates`` of their candidates.
 
     A third of the texts is held out, to calibrate the trees and to give each kind the lowest threshold
@@ -77,16 +79,19 @@ def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     Overlapping spans become one tag. A text without spans stays as it is, also a null one.
     """
 
+    def progress(done: Column, at: Column) -> Column:
+        return F.struct(done.alias("done"), at.alias("at"))
+
     def redacted(text: Column) -> Column:
         def advance(state: Column, span: Column) -> Column:
             gap = F.substring(text, state.at + 1, span.start - state.at)
             tagged = F.when(span.start >= state.at, F.concat(gap, F.lit("<"), F.upper(span.kind), F.lit(">")))
-            return F.struct(F.concat_ws("", state.done, tagged).alias("done"), F.greatest(state.at, span.end).alias("at"))
+            return progress(F.concat_ws("", state.done, tagged), F.greatest(state.at, span.end))
 
         def finish(state: Column) -> Column:
             return F.when(state.at > 0, F.concat(state.done, F.substr(text, state.at + 1)))
 
-        return F.aggregate(_spans(text, model), F.struct(F.lit("").alias("done"), F.lit(0).alias("at")), advance, finish)
+        return F.aggregate(_spans(text, model), progress(F.lit(""), F.lit(0)), advance, finish)
 
     edited = unused_name(docs)
     return with_edits(docs.withColumn(edited, let(whole_text(), redacted)), edited)

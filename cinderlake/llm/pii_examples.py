@@ -111,7 +111,8 @@ def _fill(form: Column, draw: Column) -> Column:
         )
 
     def checked(text: Column) -> Column:
-        needed = -luhn_sum(F.concat(F.regexp_replace(F.regexp_extract(text, "([-0-9 ./]*)[LX]", 1), r"\D", ""), F.lit("0")))
+        digits = F.regexp_replace(F.regexp_extract(text, "([-0-9 ./]*)[LX]", 1), r"\D", "")
+        needed = -luhn_sum(F.concat(digits, F.lit("0")))
         error = F.when(text.contains("X"), 1 + F.pmod(draw, F.lit(9))).otherwise(0)
         return F.regexp_replace(text, F.lit("[LX]"), F.pmod(needed + error, F.lit(10)).cast("string"))
 

@@ -52,7 +52,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     base = F.filter("spans", lambda span: span.is_base)
     return find_personal_data(load(spark, data_dir, "documents"), default_span_model(spark)).select(
-        "doc_id", *map(base_count, KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans")
+        "doc_id",
+        *map(base_count, KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
     )
 
 

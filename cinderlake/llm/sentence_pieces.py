@@ -72,7 +72,7 @@ class PieceCodec:
         scores = {piece: library.get_score(number) for piece, number in plain.items()}
         # A byte-pair model stores the ranks of its merges where a unigram model has log-probabilities.
         self._segmenter = Segmenter(scores, by_merges=all(score.is_integer() for score in scores.values()))
-        self._ids = Memo(lambda character: np.array([byte_ids[byte] for byte in character.encode()], TOKEN_ID).tobytes())
+        self._ids = Memo(lambda unknown: np.array([byte_ids[byte] for byte in unknown.encode()], TOKEN_ID).tobytes())
         self._ids |= {piece: number.to_bytes(TOKEN_ID.itemsize, "little") for piece, number in plain.items()}
         self._words = WordCache()
         self._cuts_lines = not any("\n" in piece for piece in plain)

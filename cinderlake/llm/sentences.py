@@ -59,6 +59,7 @@ class Sentences:
     def spans(self, sentences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where some sentences start and end in their texts, in code points."""
         continuations = np.flatnonzero(self._data & 0xC0 == 0x80)
-        places = np.stack([self._offsets[self.text_of[sentences]], self._bounds[sentences], self._bounds[sentences + 1]])
+        text_starts = self._offsets[self.text_of[sentences]]
+        places = np.stack([text_starts, self._bounds[sentences], self._bounds[sentences + 1]])
         origin, start, end = places - np.searchsorted(continuations, places)
         return start - origin, end - origin

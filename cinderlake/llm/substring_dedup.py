@@ -53,7 +53,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, collection: int
         return F.array_join(parts, "")
 
     kept_text = F.coalesce(F.transform(F.array(F.col("text").cast("binary")), kept)[0], "text")
-    return annotate(docs, repeated_spans(docs, window, collection), removed=removed, kept_bytes=kept_text.cast("binary"))
+    spans = repeated_spans(docs, window, collection)
+    return annotate(docs, spans, removed=removed, kept_bytes=kept_text.cast("binary"))
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, collection: int = COLLECTION_PASSAGES) -> DataFrame:

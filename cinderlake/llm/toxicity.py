@@ -47,7 +47,8 @@ class ToxicityModel:
         scores = -np.expm1(-np.bincount(sentences.text_of, np.logaddexp(0, margins), len(texts)))
 
         found = np.flatnonzero(sigmoid(margins) >= _OFFENDING)
-        spans = pa.StructArray.from_arrays([*sentences.spans(found), sigmoid(margins[found])], ["start", "end", "score"])
+        starts, ends = sentences.spans(found)
+        spans = pa.StructArray.from_arrays([starts, ends, sigmoid(margins[found])], ["start", "end", "score"])
         return pa.StructArray.from_arrays(
             [scores, _by_text(spans, sentences.text_of[found], len(texts))], ["score", "offending"]
         )
@@ -109,7 +110,8 @@ def _telling_cues(examples: DataFrame, toxic_share: float, max_cues: int) -> dic
             pairs = np.sort((cues * np.int64(len(chunk)) + sentences.text_of[sentences.sentence_of])[cues >= 0])
             cues, rows = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(chunk))
             toxic = np.bincount(cues, chunk["toxic"].to_numpy(zero_copy_only=False)[rows])
-            yield pa.record_batch({"cue": numbered.dictionary.cast(pa.string()), "all": np.bincount(cues), "toxic": toxic})
+            names = numbered.dictionary.cast(pa.string())
+            yield pa.record_batch({"cue": names, "all": np.bincount(cues), "toxic": toxic})
 
     def surprise(count: Column, share: float) -> Column:
         return F.coalesce(count * F.log(count / (F.sum("all") * share)), F.lit(0.0))
@@ -117,7 +119,8 @@ def _telling_cues(examples: DataFrame, toxic_share: float, max_cues: int) -> dic
     counts = examples.mapInArrow(count_documents, "cue string, all long, toxic double").groupBy("cue")
     toxic, clean = F.sum("toxic"), F.sum("all") - F.sum("toxic")
     is_telling = (toxic >= 2) & (toxic * (1 - toxic_share) > 2 * clean * toxic_share)
-    rated = counts.agg(F.when(is_telling, surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)).alias("evidence"))
+    evidence = surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)
+    rated = counts.agg(F.when(is_telling, evidence).alias("evidence"))
     return dict(rated.where(F.col("evidence") > _MIN_EVIDENCE).orderBy(F.desc("evidence"), "cue").head(max_cues))
 
 

@@ -16,7 +16,8 @@ def expected_marks(rows):
 
 def assert_marks(spark, rows, block_bytes):
     marked = collected(mark_exact_duplicates(corpus(spark, rows), block_bytes))
-    assert Counter((row.doc_id, row.keep_id, row.group_size, row.kept) for row in marked) == Counter(expected_marks(rows))
+    found = Counter((row.doc_id, row.keep_id, row.group_size, row.kept) for row in marked)
+    assert found == Counter(expected_marks(rows))
 
 
 def test_odd_rows_and_a_crowd_of_copies_match_brute_force(spark):

@@ -49,7 +49,7 @@ def test_odd_rows_crowds_and_chains_match_brute_force(spark):
     marked = collected(mark_near_duplicates(corpus(spark, rows), Similarity(percent=85), block_rows=4))
 
     components = expected_components(rows, 85)
-    expected = [(doc_id, doc_id if doc_id is None else len(shingles(text)), components.get(doc_id)) for doc_id, text in rows]
+    expected = [(id, None if id is None else len(shingles(text)), components.get(id)) for id, text in rows]
     assert Counter((row.doc_id, row.n_shingles, row.component_id) for row in marked) == Counter(expected)
     kept = {(doc_id, text) for doc_id, text in rows if components.get(doc_id) == doc_id}
     assert Counter((row.doc_id, row.text) for row in marked if row.kept) == Counter(kept)

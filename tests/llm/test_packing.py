@@ -17,6 +17,7 @@ from cinderlake.llm.word_cache import tokenizer_file
 from tests.llm.corpora import corpus, odd_rows, prose
 
 FRAGMENTS = [*" \n\t\r\x1c\x85\xa0   　\0aZ9.'é中😀", "  ", " the", "'s", "'ll", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text()
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +41,7 @@ def sequences(plan):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join) | st.text(), min_size=1, max_size=5))
+@given(texts=st.lists(TEXTS, min_size=1, max_size=5))
 def test_ids_by_word_are_the_ids_of_the_whole_text(encoder, library_ids, texts):
     ids, offsets = encoder.encode(pa.array(texts))
     assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == list(map(library_ids, texts))

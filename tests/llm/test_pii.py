@@ -14,7 +14,8 @@ from cinderlake.llm.pii_examples import planted_examples
 from tests.helpers import evaluate, executed_plan, frame
 from tests.llm.corpora import collected, corpus, odd_rows
 
-FRAGMENTS = [*"@@..--  +()_%\na1709é😀", "x@y.z", "10.0.0.", "255", "256", "0000", "4111", " 1111", "+44 20", "4111111111111111"]
+FRAGMENTS = [*"@@..--  +()_%\na1709é😀", "x@y.z", "10.0.0.", "255", "256", "0000", "+44 20"]
+FRAGMENTS += ["4111", " 1111", "4111111111111111"]
 
 # What the base rules miss, between guillemets.
 BEYOND_THE_RULES = [
@@ -70,7 +71,8 @@ def expected_base(text):
 def test_base_spans_match_brute_force(spark, model):
     dice = random.Random(0)
     texts = ["".join(dice.choices(FRAGMENTS, k=dice.randrange(25))) for _ in range(1500)]
-    texts += ["a@b.c_d@e.f", "+4111111111111111", "0000255.0.0.1", "1 " * 20_000, "é a@b.c" * 700, "a@b" + ".c" * 20_000]
+    texts += ["a@b.c_d@e.f", "+4111111111111111", "0000255.0.0.1"]
+    texts += ["1 " * 20_000, "é a@b.c" * 700, "a@b" + ".c" * 20_000]
     rows = [*enumerate(texts), *odd_rows()]
     found = collected(find_personal_data(corpus(spark, rows), model))
     assert len(found) == len(rows)
@@ -82,12 +84,14 @@ def test_base_spans_match_brute_force(spark, model):
 def test_the_trees_add_what_the_rules_miss_and_leave_look_alikes(spark, model):
     marked = BEYOND_THE_RULES + LOOK_ALIKES + ["a" * 300_000 + " @ 1"]
     docs = frame(spark, "text string", [(re.sub("[«»]", "", text),) for text in marked])
-    found = [[row.text[span.start : span.end] for span in row.spans] for row in find_personal_data(docs, model).collect()]
+    rows = find_personal_data(docs, model).collect()
+    found = [[row.text[span.start : span.end] for span in row.spans] for row in rows]
     assert found == [re.findall("«(.*?)»", text) for text in marked]
 
 
 def test_held_out_examples_are_found_precisely(spark, model):
-    rows = find_personal_data(planted_examples(spark, 1500, seed=1).withColumnRenamed("spans", "truth"), model).collect()
+    examples = planted_examples(spark, 1500, seed=1).withColumnRenamed("spans", "truth")
+    rows = find_personal_data(examples, model).collect()
     truth, found = ({(row.text, span[:3]) for row in rows for span in row[name]} for name in ("truth", "spans"))
     added = {(row.text, span[:3]) for row in rows for span in row.spans if not span.is_base}
     assert len(found & truth) >= 0.93 * len(truth)
@@ -115,7 +119,8 @@ def test_trees_learn_an_interaction_and_score_alike_in_spark(spark):
     rows = dice.integers(0, 6, (6000, 3))
     chances = np.where((rows[:, 0] > 1) ^ (rows[:, 1] > 3), 0.9, 0.2)
     labels = dice.random(len(rows)) < chances
-    trees = BoostedTrees.fit(rows[:4000], labels[:4000], rounds=10, depth=3, rate=0.4).calibrated(rows[4000:], labels[4000:])
+    trees = BoostedTrees.fit(rows[:4000], labels[:4000], rounds=10, depth=3, rate=0.4)
+    trees = trees.calibrated(rows[4000:], labels[4000:])
     assert np.abs(trees.predict(rows) - chances).mean() < 0.03
     in_spark = evaluate(spark, lambda name: trees.probability(F.col(name)), "x array<int>", zip(rows[:50].tolist()))
     assert in_spark == pytest.approx(trees.predict(rows[:50]))

@@ -96,6 +96,7 @@ def test_toxicity_is_recognised_in_documents_whose_labels_were_held_out(spark):
     scored = queries.toxicity_scores(spark, supplied("sf0.1")).toArrow()
     rows = scored.join(pq.read_table(f"{supplied('sf0.1')}/labels.parquet"), "doc_id", join_type="inner").to_pylist()
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1) for row in rows)
-    toxic, predicted = ({row["doc_id"] for row in rows if row["held_out"] and row[name]} for name in ("toxic", "predicted"))
+    held_out = [row for row in rows if row["held_out"]]
+    toxic, predicted = ({row["doc_id"] for row in held_out if row[name]} for name in ("toxic", "predicted"))
     assert len(toxic & predicted) >= 0.9 * len(predicted)
     assert len(toxic & predicted) >= 0.85 * len(toxic)

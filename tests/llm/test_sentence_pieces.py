@@ -17,6 +17,7 @@ from tests.helpers import executed_plan, frame
 from tests.llm.corpora import collected, corpus, odd_rows, prose
 
 FRAGMENTS = [*" \n\t\r\0▁aeinst=-.9é中😀🦩", "   ", " " * 17, "the", "ation", "<s>", "<0x41>"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=80).map("".join) | st.text()
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +43,7 @@ def log_probabilities():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=80).map("".join) | st.text(), min_size=1, max_size=4))
+@given(texts=st.lists(TEXTS, min_size=1, max_size=4))
 def test_byte_pair_ids_and_texts_are_those_of_the_library(codec, library, texts):
     ids = codec.encode(pa.array(texts))
     assert ids.to_pylist() == [library.encode(text) for text in texts]
@@ -54,8 +55,8 @@ def test_byte_pair_ids_and_texts_are_those_of_the_library(codec, library, texts)
 def test_unigram_paths_are_as_good_as_those_of_a_full_search(log_probabilities, text):
     @cache
     def best(rest):
-        fitting = (score + best(rest[len(piece) :]) for piece, score in log_probabilities.items() if rest.startswith(piece))
-        return max(fitting, default=0)
+        fitting = filter(rest.startswith, log_probabilities)
+        return max((log_probabilities[piece] + best(rest[len(piece) :]) for piece in fitting), default=0)
 
     pieces = list(Segmenter(log_probabilities, by_merges=False).segment(text))
     assert "".join(pieces) == text

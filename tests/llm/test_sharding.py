@@ -27,7 +27,8 @@ def test_written_shards_are_even_gapless_and_hold_every_row(spark, tmp_path):
     assert Counter((row.doc_id, row.text) for row in stored) == Counter(rows)
     sizes = Counter(row.shard for row in stored)
     assert max(sizes.values()) - min(sizes.values()) <= 1
-    assert sorted((row.shard, row.slot) for row in stored) == [(shard, n) for shard in range(7) for n in range(sizes[shard])]
+    gapless = [(shard, slot) for shard in range(7) for slot in range(sizes[shard])]
+    assert sorted((row.shard, row.slot) for row in stored) == gapless
     assert all(35 < count < 80 for count in Counter(row.shard for row in stored if row.text == "a crowd").values())
     for file in data_files(str(tmp_path)):
         assert (np.diff(pq.ParquetFile(file).read()["slot"]) > 0).all()

@@ -28,7 +28,8 @@ def expected_removals(rows, window):
 
 
 def assert_removals(spark, rows, window, collection):
-    expected, result = expected_removals(rows, window), collected(remove_repeats(corpus(spark, rows), window, collection))
+    expected = expected_removals(rows, window)
+    result = collected(remove_repeats(corpus(spark, rows), window, collection))
     assert len(result) == len(rows)
     for row in result:
         text = row.text or ""
