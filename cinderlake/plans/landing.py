@@ -12,14 +12,7 @@ from cinderlake.operators.lineage import with_path_part
 from cinderlake.operators.semantic import aggregate
 from cinderlake.schemas import RAW, SOURCE_FIELDS, quoted
 from cinderlake.sources.dataset import load, load_stream, scratch_lakehouse
-from cinderlake.sources.landing import (
-    header_line,
-    header_names,
-    is_delivered,
-    parse_by_name,
-    parse_by_position,
-    split_fields,
-)
+from cinderlake.sources.landing import header_line, header_names, is_delivered, parse_by_name, parse_by_position
 from cinderlake.sources.tables import read_table
 from cinderlake.storage.catalog import add_columns, add_partitions
 from cinderlake.storage.layout import Lakehouse, Table

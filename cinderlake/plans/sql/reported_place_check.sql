@@ -1,7 +1,7 @@
 WITH named AS (
     SELECT fod_id, state_code AS state, county_code AS fips_code, lat, lon, outline, c.state IS NOT NULL AS is_known,
-        len(outline) >= 3
-            AND len([v FOR v IN outline IF abs(v.latitude) <= 90 AND abs(v.longitude) <= 180]) = len(outline) AS is_drawn
+        len([v FOR v IN outline IF abs(v.latitude) <= 90 AND abs(v.longitude) <= 180]) = len(outline)
+            AND len(outline) >= 3 AS is_drawn
     FROM fires LEFT JOIN counties c ON c.state = state_code AND c.fips_code = county_code
 ), readings AS (
     SELECT fod_id, outline, unnest(['inside', 'swapped', 'unsigned']) AS reading,

@@ -136,7 +136,8 @@ def test_groups_of_matches_do_not_depend_on_the_order_of_ids(spark):
     matches += [(a, b, chance) for (a, b), chance in zip(pairwise(chain), (0.99, 0.99, 0.92, 0.91))]
     matches += [(a, b, chance) for (a, b), chance in zip(pairwise(rivals), (0.92, 0.99))]
     record, groups = "struct<id: string, source: string, fingerprint: long>", defaultdict(set)
-    for member, centre in assign_to_centres(frame(spark, f"a {record}, b {record}, probability double", matches)).collect():
+    members = assign_to_centres(frame(spark, f"a {record}, b {record}, probability double", matches))
+    for member, centre in members.collect():
         groups[centre].add(member)
     whole_trios = {trio[1]["id"]: {record["id"] for record in trio} for trio in trios}
     assert groups == {**whole_trios, "w": set("vwx"), "z": set("yz"), "q": set("qr")}

@@ -16,7 +16,8 @@ SNAPSHOT = (
 
 
 def test_every_fire_gets_a_place_verdict_and_none_is_outside_of_nothing(spark):
-    square = [{"latitude": north, "longitude": east} for north, east in ((40, -121), (41, -121), (41, -120), (40, -120))]
+    corners = ((40, -121), (41, -121), (41, -120), (40, -120))
+    square = [{"latitude": north, "longitude": east} for north, east in corners]
     columns = "state string, fips_code string, outline array<struct<latitude: double, longitude: double>>"
     counties = frame(spark, columns, [("CA", "001", square), ("CA", "003", None), ("CA", "005", square[:2])])
     cases = [
@@ -50,7 +51,9 @@ def test_all_nine_links_are_checked(spark, tmp_path):
         "fire_reports": report_lines(spark, fire | {"fips_code": "1"}, fire | {"fips_code": "9"}, {"fod_id": "2"}),
         "reporting_units": frame(spark, "unit_id string, parent_unit_id string", [("U1", "U0"), ("U2", None)]),
         "counties": frame(spark, "state string, fips_code string", [("CA", "001"), ("OR", "009")]),
-        "incident_snapshots": frame(spark, "incident_id long, fod_id string, merged_into long", [(1, "3", 2), (2, "", 3)]),
+        "incident_snapshots": frame(
+            spark, "incident_id long, fod_id string, merged_into long", [(1, "3", 2), (2, "", 3)]
+        ),
         "incident_messages": frame(spark, "incident_id long, unit_id string", [(1, "U3"), (None, "U3"), (4, "")]),
         "upload_receipts": frame(spark, "extraction_date date, file_id long", [(day, 1), (day, 2), (JULY[1], 1)]),
         "live_files": frame(spark, "file_path string", zip("abb")),
@@ -73,7 +76,8 @@ def test_all_nine_links_are_checked(spark, tmp_path):
 
 def test_versions_and_field_changes_follow_the_deliveries(spark):
     sent = [("a", 1, None), ("a", 2, ""), ("a", 3, "X"), ("a", 4, "Y"), ("a", 5, ""), ("b", 1, "Z"), ("b", 2, "Z")]
-    lines = report_lines(spark, *({"fod_id": id, "extraction_date": JULY[day], "fire_name": name} for id, day, name in sent))
+    fields = ({"fod_id": id, "extraction_date": JULY[day], "fire_name": name} for id, day, name in sent)
+    lines = report_lines(spark, *fields)
     assert_rows(deliveries.field_changes(lines).where("fires_affected > 0"), [("fire_name", 1, 1, 1, 1)])
     assert_rows(
         deliveries.version_history(lines).drop("line_id"),
@@ -101,8 +105,13 @@ def test_the_star_counts_days_by_quarter_and_shows_later_lines(spark, tmp_path):
 
 
 def test_growth_carries_values_over_gaps_and_empty_fields(spark):
-    records = [(1, 1, None, None, 10), (2, 2, None, 5, None), (4, 3, None, 99, 99), (4, 4, None, None, 50), (6, 5, 6, 3, None)]
-    rows = [(1, JULY[day], no, "U", JULY.get(end), acres and Decimal(acres), held) for day, no, end, acres, held in records]
+    rows = [
+        (1, JULY[1], 1, "U", None, None, 10),
+        (1, JULY[2], 2, "U", None, Decimal(5), None),
+        (1, JULY[4], 3, "U", None, Decimal(99), 99),
+        (1, JULY[4], 4, "U", None, None, 50),
+        (1, JULY[6], 5, "U", JULY[6], Decimal(3), None),
+    ]
     assert_rows(
         situation.daily_growth(frame(spark, SNAPSHOT, rows + rows[:2])).drop("incident_id"),
         [

@@ -61,7 +61,8 @@ def test_a_repair_rewrites_only_partitions_with_a_reversed_row(spark, lake):
 
 def test_a_widened_bronze_table_takes_later_files_once_and_keeps_unapproved_columns(spark, lake, tmp_path):
     texts = ["fod_id\n1", "Fuel_Type\tfod_id\ngrass\t2", "fod_id\n3", "fod_id\tWind_Speed\tfod_id\n4\t12\t5\tx"]
-    files, columns = [(f"p/d/in/{number}", text) for number, text in enumerate(texts)], "file_path string, file_text string"
+    files = [(f"p/d/in/{number}", text) for number, text in enumerate(texts)]
+    columns = "file_path string, file_text string"
     for arrived in (files[:2], files[2:]):
         frame(spark, columns, arrived).write.mode("append").parquet(str(tmp_path / "files"))
         stream = spark.readStream.schema(columns).parquet(str(tmp_path / "files"))
@@ -90,9 +91,10 @@ def test_a_crash_before_the_log_is_written_loses_no_count(spark, lake, lines, mo
 
 
 def test_corrections_out_of_order_and_a_replay_leave_the_latest_line(spark, lake, lines):
-    archive.start_corrected_archive(frame(spark, ddl(SILVER), [(FIRST, FIRST, 40.0, -120.0, name) for name in "ab"]), lake)
-    runs = [lines((THIRD, "a", "2"), (THIRD, "b", "1"), (THIRD, "c", "3")), lines((SECOND, "b", "3"), (THIRD, "c", "2"))]
-    numbered = [run.withColumn("line_id", F.lit(number)) for number, run in enumerate(runs)]
+    history = frame(spark, ddl(SILVER), [(FIRST, FIRST, 40.0, -120.0, name) for name in "ab"])
+    archive.start_corrected_archive(history, lake)
+    runs = [[(THIRD, "a", "2"), (THIRD, "b", "1"), (THIRD, "c", "3")], [(SECOND, "b", "3"), (THIRD, "c", "2")]]
+    numbered = [lines(*run).withColumn("line_id", F.lit(number)) for number, run in enumerate(runs)]
     for run_no, bronze in enumerate(arriving(numbered), start=1):
         outcomes = archive.apply_corrections(bronze, lake, run_no)
     table, files = archive.corrected_archive(lake), data_files(lake.root)
