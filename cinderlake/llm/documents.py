@@ -47,7 +47,9 @@ def annotate(docs: DataFrame, findings: DataFrame, **results: Column) -> DataFra
     is_first_row = F.row_number().over(Window.partitionBy(*DOCUMENT).orderBy(F.lit(0))) == 1
     joined = rows.join(findings, DOCUMENT, "left").withColumn("is_first_row", is_first_row)
     names = dict.fromkeys([*(name if name in carried else name.lower() for name in docs.columns), *results])
-    return joined.select(*((F.col(carried[name]) if name in carried else results[name]).alias(name) for name in names))
+    # Names are given last, or a result could take a carried column of the same select for one of the findings.
+    values = (F.col(carried[name]) if name in carried else results[name] for name in names)
+    return joined.select(*(value.alias(f"_column{place}") for place, value in enumerate(values))).toDF(*names)
 
 
 def unused_name(docs: DataFrame) -> str:

@@ -31,7 +31,8 @@ def quantize(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
     # A null component makes this null, and one that is not finite makes it larger than any number.
     squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, value: total + value * value)
     usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_norm < _MAX_SQUARED_NORM))
-    return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, F.floor).alias("vector"))
+    vector = F.transform(scaled, lambda value: F.floor(value))
+    return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
 def build_index(vectors: DataFrame, block_rows: int = INDEX_BLOCK_ROWS) -> DataFrame:
