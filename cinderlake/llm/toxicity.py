@@ -24,8 +24,9 @@ MAX_DOCUMENTS = 20_000
 MAX_CUES = 4096
 
 _OFFENDING = 0.5
-# The score of an average document without any cue, and the share of labels that are taken to be wrong.
-_PRIOR, _LABEL_NOISE = 0.005, 0.01
+_BIAS = -9.0
+# The share of labels that are taken to be wrong.
+_LABEL_NOISE = 0.01
 _MIN_EVIDENCE, _PENALTY = 3.0, 2.0
 _STEPS, _STEP_SIZE = 200, 0.3
 _VERDICT = "struct<score: double, offending: array<struct<start: long, end: long, score: double>>>"
@@ -33,17 +34,21 @@ _VERDICT = "struct<score: double, offending: array<struct<start: long, end: long
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log-odds of being toxic is ``bias`` plus the weight of each cue that occurs in it."""
+    """A sentence's log-odds of being toxic is ``bias`` plus the weight of each cue that occurs in it.
+
+    A sentence without any cue scores 0, so that sheer length cannot make a text toxic.
+    """
 
     weights: dict[str, float]
-    bias: float
+    bias: float = _BIAS
 
     def judge(self, texts: pa.Array) -> pa.StructArray:
         """The ``score`` and the ``offending`` sentences of each text."""
         sentences = Sentences(texts)
         holders, cues = sentences.occurrences(pa.array(list(self.weights), pa.large_string()))
         weights = np.fromiter(self.weights.values(), float)
-        margins = self.bias + np.bincount(holders, weights[cues], len(sentences.text_of))
+        totals = np.bincount(holders, weights[cues], len(sentences.text_of))
+        margins = np.where(totals > 0, self.bias + totals, -np.inf)
         scores = -np.expm1(-np.bincount(sentences.text_of, np.logaddexp(0, margins), len(texts)))
 
         found = np.flatnonzero(sigmoid(margins) >= _OFFENDING)
@@ -60,7 +65,7 @@ def fit_toxicity(
     """Fit on the whole texts of a sample of at most ``max_documents`` labelled ids, with at most ``max_cues`` cues.
 
     ``labels`` has ``doc_id`` and ``toxic``. Null labels are ignored, and an id with both labels is toxic.
-    Without toxic and clean examples, the model has no cues and gives every text a score near 0.
+    Without toxic and clean examples, the model has no cues and gives every text the score 0.
     """
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
     sample = known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).orderBy(F.xxhash64("doc_id"))
@@ -68,9 +73,9 @@ def fit_toxicity(
     toxic_share = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
     evidence = _telling_cues(examples, toxic_share, max_cues) if toxic_share and toxic_share < 1 else {}
     if not evidence:
-        return ToxicityModel({}, -np.inf)
-    weights, bias = _fit_noisy_or(_bags(examples, list(evidence)), np.fromiter(evidence.values(), float))
-    return ToxicityModel(dict(compress(zip(evidence, weights.tolist()), weights)), bias)
+        return ToxicityModel({})
+    weights = _fit_noisy_or(_bags(examples, list(evidence)), np.fromiter(evidence.values(), float))
+    return ToxicityModel(dict(compress(zip(evidence, weights.tolist()), weights)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -143,7 +148,7 @@ def _bags(examples: DataFrame, cues: list[str]) -> pa.Table:
     return one_per_id.select("doc_id", "bag.*").toArrow().sort_by("doc_id")
 
 
-def _fit_noisy_or(bags: pa.Table, evidence: np.ndarray) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(bags: pa.Table, evidence: np.ndarray) -> np.ndarray:
     """Non-negative weights that make the labels likely, by Adam. Cues with little evidence are penalised most."""
     labels, counts, hits = bags["toxic"].to_numpy(), bags["sentences"].to_numpy(), bags["hits"].combine_chunks()
     bag_of_hit, firsts = owners(hits.value_lengths().to_numpy()), offsets_of(counts)
@@ -151,12 +156,10 @@ def _fit_noisy_or(bags: pa.Table, evidence: np.ndarray) -> tuple[np.ndarray, flo
     cued, holders = np.unique(firsts[bag_of_hit] + within_bag, return_inverse=True)
     bag_of = np.searchsorted(firsts, cued, "right") - 1
 
-    bias = float(np.log(_PRIOR / counts.mean()))
-    without_cues = (counts - np.bincount(bag_of, minlength=len(labels))) * np.logaddexp(0, bias)
     weights, mean, square = np.zeros((3, len(evidence)))
     for step in range(1, _STEPS + 1):
-        margins = bias + np.bincount(holders, weights[cues])
-        all_clean = np.exp(-without_cues - np.bincount(bag_of, np.logaddexp(0, margins), len(labels)))
+        margins = _BIAS + np.bincount(holders, weights[cues])
+        all_clean = np.exp(-np.bincount(bag_of, np.logaddexp(0, margins), len(labels)))
         labelled_clean = _LABEL_NOISE + (1 - 2 * _LABEL_NOISE) * all_clean
         blame = (labelled_clean - _LABEL_NOISE) / np.where(labels, 1 - labelled_clean, -labelled_clean)
         gradient = np.bincount(cues, (blame[bag_of] * sigmoid(margins))[holders], len(weights))
@@ -164,7 +167,7 @@ def _fit_noisy_or(bags: pa.Table, evidence: np.ndarray) -> tuple[np.ndarray, flo
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
         weights = np.maximum(weights + _STEP_SIZE * (1 - step / (_STEPS + 1)) * direction, 0)
-    return weights, bias
+    return weights
 
 
 def _by_text(items: pa.Array, rows: np.ndarray, texts: int) -> pa.ListArray:

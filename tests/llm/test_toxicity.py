@@ -52,7 +52,7 @@ def test_odd_rows_are_kept_and_the_end_of_a_long_text_is_read(spark, model):
 def test_sentence_scores_combine_by_noisy_or():
     model = ToxicityModel({"half": log(9)}, bias=-log(9))
     judged = model.judge(pa.array(["Half. Half?\tother", "half half", "", "..."]))
-    assert judged.field("score").to_pylist() == pytest.approx([1 - 0.5 * 0.5 * 0.9, 0.9, 0, 0.1])
+    assert judged.field("score").to_pylist() == pytest.approx([1 - 0.5 * 0.5, 0.9, 0, 0])
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)], [(1, 1), (2, 1)], [(1, 1), (2, 0)]])
