@@ -1,7 +1,6 @@
 """Word shingles and their MinHash signatures, and the inverted join of a bounded number of documents."""
 
 from array import array
-from collections import defaultdict
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
@@ -86,15 +85,16 @@ def signature(hashes: np.ndarray) -> np.ndarray:
 def link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Just enough links (``a``, ``b``) between the rows' ``component`` values to join all similar rows.
 
-    Rows that are ``posted`` go into the lists of their prefix ``coordinates``, and rows that are ``probing``
-    merge the lists of theirs. Rows that are known to be in one component are not compared.
+    Rows that are ``posted`` go into the lists of their signature's values, and rows that are ``probing`` merge
+    the lists of their prefix ``coordinates``. Rows that are known to be in one component are not compared.
     """
     tile = tile.sort_by([("posted", "descending"), ("doc_id", "ascending"), ("variant", "ascending")])
     shingles = Shingles(tile["text"].combine_chunks(), similarity.shingle_words)
     signatures = np.stack(list(map(signature, shingles.hashed_sets())))
     sets, distinct_shingles = shingles.exact_sets()
     sizes, is_held = np.array(list(map(len, sets))), np.zeros(distinct_shingles, bool)
-    components, lists, links = tile["component"].to_numpy().copy(), defaultdict(lambda: array("q")), []
+    components, prefixes, links = tile["component"].to_numpy().copy(), tile["coordinates"].to_numpy(), []
+    lists = {value: array("q") for row, prefix in enumerate(prefixes) for value in signatures[row, prefix].tolist()}
 
     def confirm(row: int, candidates: np.ndarray) -> None:
         """Compare full sets in growing steps, since each link that is found can spare the rest."""
@@ -109,7 +109,7 @@ def link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
                 components[components == max(links[-1])] = min(links[-1])
         is_held[sets[row]] = False
 
-    roles = zip(tile["coordinates"].to_numpy(), tile["probing"].to_numpy(), tile["posted"].to_numpy())
+    roles = zip(prefixes, tile["probing"].to_numpy(), tile["posted"].to_numpy())
     for row, (prefix, is_probing, is_posted) in enumerate(roles):
         own_lists = [lists[value] for value in signatures[row, prefix].tolist()]
         if is_probing and any(own_lists):
@@ -117,8 +117,8 @@ def link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
             collisions[components == components[row]] = 0
             confirm(row, _skip_merge(signatures, row, prefix, collisions, similarity.min_collisions))
         if is_posted:
-            for posting_list in own_lists:
-                posting_list.append(row)
+            for value in lists.keys() & signatures[row].tolist():
+                lists[value].append(row)
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
 
 

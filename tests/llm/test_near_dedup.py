@@ -69,3 +69,9 @@ def test_a_crowd_is_joined_by_one_link_for_each_member():
     roles = {"variant": 0, "coordinates": list(range(50)), "posted": True, "probing": True}
     rows = [{"doc_id": doc_id, "component": doc_id, "text": text, **roles} for doc_id, text in enumerate(texts)]
     assert len(link_tile(pa.Table.from_pylist(rows), Similarity())) == len(texts) - 1
+
+
+def test_collisions_count_although_they_lie_in_the_prefix_of_only_one_row():
+    roles = {"variant": 0, "text": prose("same", 30), "posted": True, "probing": True}
+    rows = [{"doc_id": size, "component": size, "coordinates": list(range(size)), **roles} for size in (1, 100)]
+    assert link_tile(pa.Table.from_pylist(rows), Similarity()).to_pylist() == [{"a": 100, "b": 1}]
