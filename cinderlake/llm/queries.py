@@ -12,7 +12,7 @@ from cinderlake.llm.packing import cut_into_pieces, pack_pieces
 from cinderlake.llm.pii import default_span_model, find_personal_data
 from cinderlake.llm.pii_candidates import KINDS
 from cinderlake.llm.search import build_index, quantize, search
-from cinderlake.llm.sentence_pieces import decode_documents, encode_documents
+from cinderlake.llm.sentence_pieces import encode_documents
 from cinderlake.llm.sharding import write_shards
 from cinderlake.llm.substring_dedup import remove_repeats
 from cinderlake.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
@@ -81,7 +81,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
     model = tokenizer_file(SENTENCE_PIECE_MODEL)
-    return decode_documents(encode_documents(load(spark, data_dir, "documents"), model), model).select(
+    return encode_documents(load(spark, data_dir, "documents"), model, and_decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_ids"),
         "ids",

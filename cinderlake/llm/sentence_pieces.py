@@ -5,16 +5,17 @@ The ``sentencepiece`` library reads the model and applies its normalisation rule
 """
 
 import re
+from collections.abc import Iterator
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from cinderlake.llm.arrays import binaries, chunk_slices, flat, offsets_of
-from cinderlake.llm.documents import whole_text
+from cinderlake.llm.documents import unused_name, whole_text
 from cinderlake.llm.viterbi import Memo, Segmenter
 from cinderlake.llm.word_cache import TOKEN_ID, WordCache, per_worker
 
@@ -23,21 +24,29 @@ _SPACE_BYTES = SPACE.encode()
 _DECODED_ROWS = 512
 
 
-def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
+def encode_documents(docs: DataFrame, model_path: str, and_decode: bool = False) -> DataFrame:
     """Add ``ids``, the pieces of each whole text under a local model file.
 
+    ``and_decode`` also adds what ``decode_documents`` would, without a second trip of the ids to Python.
+
     A null or empty text has no ids, and a character that the model lacks becomes its bytes. Every row is
     encoded on its own, so missing ids and repeated rows make no difference. Other columns are carried
     along, and an empty corpus stays empty.
     """
     codec = per_worker(docs.sparkSession, model_path, PieceCodec)
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([codec().encode(texts[rows]) for rows in chunk_slices(texts)])
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for rows in chunk_slices(texts):
+                ids = codec().encode(texts[rows])
+                decoded = codec().decode(ids) if and_decode else pa.nulls(len(ids), pa.binary())
+                yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
+    result = unused_name(docs)
+    columns = {"ids": F.col(result).ids, **({"decoded": _as_text(F.col(result).decoded)} if and_decode else {})}
     # Unless told otherwise, Spark feels free to run the function again for each use of its result.
-    return docs.withColumn("ids", encode.asNondeterministic()(whole_text()))
+    return docs.withColumn(result, encode.asNondeterministic()(whole_text())).withColumns(columns).drop(result)
 
 
 def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -53,7 +62,11 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
         starts = range(0, len(ids), _DECODED_ROWS)
         return pa.concat_arrays([codec().decode(ids[start : start + _DECODED_ROWS]) for start in starts])
 
-    return encoded.withColumn("decoded", F.make_valid_utf8(decode("ids").cast("string")))
+    return encoded.withColumn("decoded", _as_text(decode("ids")))
+
+
+def _as_text(data: Column) -> Column:
+    return F.make_valid_utf8(data.cast("string"))
 
 
 class PieceCodec:

@@ -68,9 +68,11 @@ def test_pieces_are_committed_while_the_stream_goes_on(log_probabilities):
     assert ("abcabbacc?" * 400).startswith("".join(pieces))
 
 
-def test_odd_rows_make_the_round_trip(spark, path, library):
+@pytest.mark.parametrize("in_one_pass", [False, True])
+def test_odd_rows_make_the_round_trip(spark, path, library, in_one_pass):
     rows = [*odd_rows(), (1, prose(1, 3000).replace(" ", "")), (2, "=" * 5000), (3, "  two\n\nlines ")]
-    result = decode_documents(encode_documents(corpus(spark, rows), path), path)
+    encoded = encode_documents(corpus(spark, rows), path, and_decode=in_one_pass)
+    result = encoded if in_one_pass else decode_documents(encoded, path)
     decoded = collected(result)
     assert Counter((row.doc_id, row.text) for row in decoded) == Counter(rows)
     assert all(row.ids == library.encode(row.text or "") and row.decoded == (row.text or "") for row in decoded)
