@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinderlake.llm.documents import DOCUMENT, annotate, ascii_lower, identified
-from cinderlake.llm.skew import copy_to_shares, crowded_keys, deal
+from cinderlake.llm.skew import copy_to_shares, deal, shares_needed
 from cinderlake.operators.joins import integrate
 from cinderlake.storage.scratch import materialize
 
@@ -71,9 +71,9 @@ def _named(symbols: DataFrame, level: int) -> DataFrame:
     Every share of a crowded bucket is shown all of the bucket's distinct values, and so ranks alike.
     """
     symbols = symbols.withColumn("bucket", F.pmod(F.xxhash64("content"), F.lit(_BUCKETS)))
-    crowded = crowded_keys(symbols, "bucket")
-    guides = copy_to_shares(symbols.join(crowded, "bucket").select("bucket", "content", "shares").distinct())
-    rows = deal(symbols, crowded, "doc_id", "place").unionByName(guides, allowMissingColumns=True)
+    shares = shares_needed(symbols, "bucket")
+    guides = copy_to_shares(symbols.where(shares.isNotNull()).select("bucket", "content").distinct(), shares)
+    rows = deal(symbols, shares, "doc_id", "place").unionByName(guides, allowMissingColumns=True)
     rank = F.dense_rank().over(Window.partitionBy("bucket", "share").orderBy("content")).cast("long")
     name = (rank * _MAX_LEVELS + level) * _BUCKETS + F.col("bucket")
     return rows.select(*DOCUMENT, "last", "place", name.alias("name")).where("place IS NOT NULL")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinderlake.llm.documents import DOCUMENT, annotate, ascii_lower, identified, unused_name, with_edits
-from cinderlake.llm.skew import copy_to_shares, crowded_keys, deal
+from cinderlake.llm.skew import copy_to_shares, deal, shares_needed
 from cinderlake.storage.scratch import materialize
 
 MIN_LENGTH = 20
@@ -88,11 +88,11 @@ def _later_occurrences(lines: DataFrame, min_documents: int) -> DataFrame:
 
     Every share of a crowded hash is led by that hash's largest ids, and so decides as the whole would.
     """
-    crowded = crowded_keys(lines, "hash")
-    holders = lines.join(crowded, "hash").select("hash", "shares", "doc_id").distinct()
+    shares = shares_needed(lines, "hash")
+    holders = lines.where(shares.isNotNull()).select("hash", "doc_id").distinct()
     ranked = holders.withColumn("rank", F.row_number().over(Window.partitionBy("hash").orderBy(F.desc("doc_id"))))
-    leaders = copy_to_shares(ranked.where(F.col("rank") <= min_documents).drop("rank"))
-    rows = deal(lines, crowded, "doc_id", "position").unionByName(leaders, allowMissingColumns=True)
+    leaders = copy_to_shares(ranked.where(F.col("rank") <= min_documents).drop("rank"), shares)
+    rows = deal(lines, shares, "doc_id", "position").unionByName(leaders, allowMissingColumns=True)
 
     key = ("hash", "share")
     run = Window.partitionBy(*key)

@@ -3,35 +3,39 @@
 Shares only balance the work. An operator must give the same result however its keys are dealt.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections import defaultdict
 
-from cinderlake.storage.scratch import materialize
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 MIN_SHARE_ROWS = 64
 _SHARES_PER_TASK = 2
 
 
-def crowded_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The values of a key that hold over half a task's rows, each with the ``shares`` that it needs.
+def shares_needed(rows: DataFrame, key: str) -> Column:
+    """An expression of a key column: how many shares a crowded value needs, and null for any other.
 
-    There are at most twice as many as shuffle partitions, whatever the data, so they are broadcast.
+    A value is crowded if it holds over half a task's rows, so whatever the data, the expression lists at
+    most twice as many values as there are shuffle partitions.
     """
-    counts = rows.groupBy(key).count()
-    large_key = F.when(F.col("count") > MIN_SHARE_ROWS, F.col(key)).alias(key)
-    sizes = materialize(counts.groupBy(large_key).agg(F.sum("count").alias("rows")))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share_rows = max((sizes.agg(F.sum("rows")).first()[0] or 0) / (tasks * _SHARES_PER_TASK), MIN_SHARE_ROWS)
-    crowded = sizes.where(F.col(key).isNotNull() & (F.col("rows") > share_rows))
-    return F.broadcast(crowded.select(key, F.ceil(F.col("rows") / share_rows).cast("int").alias("shares")))
-
-
-def deal(rows: DataFrame, crowded: DataFrame, *by: str) -> DataFrame:
+    all_shares = _SHARES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large_value = F.when(F.col("count") > MIN_SHARE_ROWS, F.col(key)).alias("value")
+    sizes = rows.groupBy(key).count().select(large_value, "count").rollup("value").agg(F.sum("count").alias("rows"))
+    # The grand total comes first. It and the sum of the small values have no value.
+    largest, by_shares = sizes.orderBy(F.desc("rows")).head(all_shares + 2), defaultdict(list)
+    for value, count in largest:
+        shares = -(-count // max(largest[0].rows // all_shares + 1, MIN_SHARE_ROWS))
+        if value is not None and shares > 1:
+            by_shares[shares].append(value)
+    choices = (F.when(F.col(key).isin(values), shares) for shares, values in by_shares.items())
+    return F.coalesce(*choices, F.lit(None).cast("int"))
+
+
+def deal(rows: DataFrame, shares: Column, *by: str) -> DataFrame:
     """Add ``share``: 0 for an ordinary key, and for a crowded one a number from 1 that ``by`` decides."""
-    share = F.coalesce(F.pmod(F.xxhash64(*by), "shares").cast("int") + 1, F.lit(0))
-    return rows.join(crowded, crowded.columns[0], "left").withColumn("share", share).drop("shares")
+    return rows.withColumn("share", F.coalesce(F.pmod(F.xxhash64(*by), shares).cast("int") + 1, F.lit(0)))
 
 
-def copy_to_shares(rows: DataFrame) -> DataFrame:
-    """Repeat each row, which has its key's ``shares``, for every ``share`` of that key."""
-    return rows.withColumn("share", F.explode(F.sequence(F.lit(1), "shares"))).drop("shares")
+def copy_to_shares(rows: DataFrame, shares: Column) -> DataFrame:
+    """Repeat each row of a crowded key for every ``share`` of that key."""
+    return rows.withColumn("share", F.explode(F.sequence(F.lit(1), shares)))

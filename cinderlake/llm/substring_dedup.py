@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cinderlake.llm.arrays import binaries, chunks, flat, offsets_of, ranges, runs
 from cinderlake.llm.bwt import index_collection
 from cinderlake.llm.documents import DOCUMENT, annotate, identified
-from cinderlake.llm.skew import crowded_keys, deal
+from cinderlake.llm.skew import deal, shares_needed
 from cinderlake.storage.scratch import materialize
 
 WINDOW_BYTES = 100
@@ -71,7 +71,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, collection: int
         shared = _shared_anchors(stretches, window, anchor_bytes)
         passages = _passage_bytes(stretches, shared)
         if anchor_bytes < window:
-            parts = _sorted_into_parts(deal(passages, crowded_keys(shared, "anchor"), "doc_id", "start"), collection)
+            parts = _sorted_into_parts(deal(passages, shares_needed(shared, "anchor"), "doc_id", "start"), collection)
         else:
             parts = _sorted_into_parts(passages.withColumn("share", F.lit(0)), sys.maxsize)
         outcome = materialize(parts.mapInArrow(partial(_compare, window=window, collection=collection), _OUTCOME))
