@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from cinderlake.functions.dates import utc_date
 from cinderlake.operators.lineage import decoded_path
 from cinderlake.operators.listings import expired_files
-from cinderlake.operators.pruning import restrict_to_touched
+from cinderlake.operators.pruning import restrict_to_touched, touched_partitions
+from cinderlake.operators.semantic import aggregate
 from cinderlake.sources.tables import is_written, no_rows, read_table, scan
 from cinderlake.storage import catalog, filesystem
 from cinderlake.storage.layout import GIB, NULL_PARTITION, Partitioning, Table
-from cinderlake.storage.writes import table_writer
+from cinderlake.storage.writes import table_writer, write_empty_partitions
 
 TARGET_FILE_BYTES = GIB // 8
 RETENTION = timedelta(hours=168)
@@ -89,11 +90,14 @@ def compact(spark: SparkSession, table: Table, target_bytes: int = TARGET_FILE_B
     """Rewrite the partitions of the copy that lack rows, and return their number."""
     copy, backlog = compacted_copy(table), _backlog(spark, table, target_bytes)
     catalog.create_table(spark, copy)
-    if wanted := backlog.wanted_files:
-        rows = restrict_to_touched(_current_rows(spark, table, backlog.complete_until), copy.partitioning.name, wanted)
-        writer = table_writer(_one_task_per_file(rows, copy.partitioning.name, wanted), copy.partition_by)
-        mode = "dynamic" if backlog.complete_until else "static"
-        writer.option("partitionOverwriteMode", mode).mode("overwrite").parquet(copy.folder)
+    partition, wanted = copy.partitioning.name, backlog.wanted_files
+    if not backlog.complete_until and is_written(spark, copy):
+        filled = touched_partitions(_current_rows(spark, table, 0), partition)
+        write_empty_partitions(spark, copy, touched_partitions(scan(spark, copy), partition).keys() - filled)
+    if wanted:
+        rows = restrict_to_touched(_current_rows(spark, table, backlog.complete_until), partition, wanted)
+        writer = table_writer(_one_task_per_file(rows, partition, wanted), copy.partition_by)
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(copy.folder)
         catalog.add_partitions(spark, copy, wanted)
         filesystem.write_text(spark, _mark_path(table), backlog.next_mark)
     return len(wanted)
@@ -118,14 +122,17 @@ def _backlog(spark: SparkSession, table: Table, target_bytes: int = TARGET_FILE_
 
     If that number has changed, files were replaced or moved, and the copy is not used until it is rebuilt.
     """
+    if not is_written(spark, table):
+        return _Backlog(0, {}, "")
     until, covered = map(int, filesystem.read_text(spark, _mark_path(table)).split() or (0, 0))
-    files, loaded_at = _list_files(spark, *[table.folder] * is_written(spark, table)), F.unix_millis("modified_at")
-    partitions = files.groupBy(_partition_of_file(table).alias("value")).agg(
-        F.count("*").alias("files"),
-        F.count_if(loaded_at <= until).alias("covered"),
-        F.sum("size_bytes").alias("bytes"),
-        F.max(loaded_at).alias("latest"),
-    ).collect()
+    files, loaded_at = _list_files(spark, table.folder), F.unix_millis("modified_at")
+    measures = {
+        "files": F.count("*"),
+        "covered": F.count_if(loaded_at <= until),
+        "bytes": F.sum("size_bytes"),
+        "latest": F.max(loaded_at),
+    }
+    partitions = aggregate(files, [_partition_of_file(table).alias("value")], measures).collect()
     if sum(partition.covered for partition in partitions) != covered:
         until = 0
     changed = [partition for partition in partitions if partition.latest > until]

@@ -12,7 +12,7 @@ import pytest
 from cinderlake.schemas import ddl
 from cinderlake.sources.tables import read_table, read_table_stream
 from cinderlake.storage.upkeep import compact, compacted_copy, read_compacted, read_current, run_upkeep, unused_files
-from cinderlake.storage.writes import append, replace_partitions
+from cinderlake.storage.writes import append, replace_partitions, write_empty_partitions
 from cinderlake.streaming.sinks import append_stream
 from tests.helpers import assert_rows, data_files, frame, rows_of
 
@@ -99,9 +99,10 @@ def test_an_interrupted_compaction_doubles_no_row(spark, fragmented, monkeypatch
 def test_the_copy_of_a_table_whose_files_were_replaced_is_rebuilt(spark, fragmented):
     compact(spark, fragmented)
     replace_partitions(frame(spark, ddl(COLUMNS), [(2, DAYS[0])]), fragmented)
+    write_empty_partitions(spark, fragmented, [str(DAYS[1])])
     expected = rows_of(read_table(spark, fragmented))
     assert rows_of(read_current(spark, fragmented)) == expected
-    assert compact(spark, fragmented) == len(DAYS)
+    assert compact(spark, fragmented) == 2
     assert rows_of(read_compacted(spark, fragmented)) == expected
 
 
