@@ -29,7 +29,7 @@ _BIAS = -9.0
 _LABEL_NOISE = 0.01
 _MIN_EVIDENCE, _PENALTY = 3.0, 2.0
 _STEPS, _STEP_SIZE = 200, 0.3
-_VERDICT = "struct<score: double, offending: array<struct<start: long, end: long, score: double>>>"
+_ASSESSMENT = "struct<score: double, offending: array<struct<start: long, end: long, score: double>>>"
 
 
 @dataclass(frozen=True)
@@ -84,18 +84,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Only the text is looked at, so missing ids and repeated rows make no difference. A null or empty text
     has no sentences and scores 0. Other columns are carried along, and an empty corpus stays empty.
     """
-    verdict = unused_name(docs)
-    judged = docs.withColumn(verdict, _verdict(model))
-    return judged.withColumns({name: F.col(verdict)[name] for name in ("score", "offending")}).drop(verdict)
+    result = unused_name(docs)
+    judged = docs.withColumn(result, _assessed(model))
+    return judged.withColumns({name: F.col(result)[name] for name in ("score", "offending")}).drop(result)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that ``score_toxicity`` scores below a threshold, with just the corpus's own columns."""
-    return docs.where(_verdict(model)["score"] < threshold)
+    return docs.where(_assessed(model)["score"] < threshold)
 
 
-def _verdict(model: ToxicityModel) -> Column:
-    @F.arrow_udf(_VERDICT)
+def _assessed(model: ToxicityModel) -> Column:
+    @F.arrow_udf(_ASSESSMENT)
     def judge(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([model.judge(texts[rows]) for rows in chunk_slices(texts)])
 
