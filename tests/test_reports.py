@@ -15,7 +15,7 @@ SNAPSHOT = (
 )
 
 
-def test_every_fire_gets_a_place_verdict_and_none_is_outside_of_nothing(spark):
+def test_every_fire_gets_a_place_status_and_none_is_outside_of_nothing(spark):
     corners = ((40, -121), (41, -121), (41, -120), (40, -120))
     square = [{"latitude": north, "longitude": east} for north, east in corners]
     columns = "state string, fips_code string, outline array<struct<latitude: double, longitude: double>>"
