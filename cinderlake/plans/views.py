@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cinderlake.functions.arithmetic import ratio
 from cinderlake.functions.sql import register_sql_functions
 from cinderlake.functions.text import folded, integer
-from cinderlake.operators.columns import cast_columns
+from cinderlake.operators.columns import cast_columns, compute_once
 from cinderlake.operators.days import calendar, explode_days
 from cinderlake.operators.semantic import aggregate, as_view, star_views, with_surrogate_key
 from cinderlake.plans.cleansing import has_impossible_date, with_burning_dates
@@ -54,6 +54,8 @@ def create_fire_day_star(lines: DataFrame) -> None:
     """
     fires = burning_fires(lines, cause=folded("stat_cause_descr"), land_owner=folded("owner_descr"))
     fires = fires.fillna("UNKNOWN", ["cause", "land_owner"])
+    # Pruned for each view, the fires would be read and shuffled four times. Kept whole, they are shuffled once.
+    fires = compute_once(fires, {name: F.col(name) for name in fires.columns})
     keyed = star_views(fires, "fire", {"cause": ["cause"], "owner": ["land_owner"]})["fact_fire"]
     date_key = F.unix_date("day").alias("date_key")
     facts = explode_days(keyed, "start_date", "end_date", "day").select("fod_id", date_key, "cause_key", "owner_key")

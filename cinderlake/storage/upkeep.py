@@ -96,7 +96,7 @@ def compact(spark: SparkSession, table: Table, target_bytes: int = TARGET_FILE_B
         write_empty_partitions(spark, copy, touched_partitions(scan(spark, copy), partition).keys() - filled)
     if wanted:
         rows = restrict_to_touched(_current_rows(spark, table, backlog.complete_until), partition, wanted)
-        writer = table_writer(_one_task_per_file(rows, partition, wanted), copy.partition_by)
+        writer = table_writer(_dealt_to_files(rows, partition, wanted), copy.partition_by)
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(copy.folder)
         catalog.add_partitions(spark, copy, wanted)
         filesystem.write_text(spark, _mark_path(table), backlog.next_mark)
@@ -152,17 +152,19 @@ def _current_rows(spark: SparkSession, table: Table, complete_until: int) -> Dat
     return rows.unionByName(scan(spark, copy).where(F.col("loaded_at") <= complete_until)) if complete_until else rows
 
 
-def _one_task_per_file(rows: DataFrame, partition: str, wanted_files: Mapping[str | None, int]) -> DataFrame:
-    plan, tasks = [], 0
+def _dealt_to_files(rows: DataFrame, partition: str, wanted_files: Mapping[str | None, int]) -> DataFrame:
+    """Give each file of a partition another task. Partitions of a single file share their tasks."""
+    plan, all_files = [], 0
     for value, files in wanted_files.items():
-        plan.append({"_value": value, "_first_task": tasks, "_files": files})
-        tasks += files
-    schema = pa.schema([("_value", pa.string()), ("_first_task", pa.int32()), ("_files", pa.int32())])
+        plan.append({"_value": value, "_first_file": all_files, "_files": files})
+        all_files += files
+    schema = pa.schema([("_value", pa.string()), ("_first_file", pa.int32()), ("_files", pa.int32())])
     # One row per partition folder.
     plan = F.broadcast(rows.sparkSession.createDataFrame(pa.Table.from_pylist(plan, schema)))
     planned = rows.join(plan, F.col(partition).cast("string").eqNullSafe(F.col("_value")))
-    task = F.col("_first_task") + F.pmod(F.hash(*rows.columns), "_files")
-    return planned.repartitionById(tasks, task).select(*rows.columns)
+    file = F.col("_first_file") + F.pmod(F.hash(*rows.columns), "_files")
+    tasks = min(all_files, all_files - len(wanted_files) + rows.sparkSession.sparkContext.defaultParallelism)
+    return planned.repartitionById(tasks, file % tasks).select(*rows.columns)
 
 
 def _mark_path(table: Table) -> str:

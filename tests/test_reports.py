@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from cinderlake.plans import audits, deliveries, situation, views
-from tests.helpers import assert_rows, frame, report_lines
+from tests.helpers import assert_rows, executed_plan, frame, report_lines
 
 JULY = {day: date(2022, 7, day) for day in range(1, 8)}
 SNAPSHOT = (
@@ -101,7 +101,9 @@ def test_the_star_counts_days_by_quarter_and_shows_later_lines(spark, tmp_path):
     deliver("b")
     spark.catalog.refreshTable("fact_fire_day")
     expected = [(2022, 1, "UNKNOWN", "STATE", 4, 2), (2022, 2, "UNKNOWN", "STATE", 2, 2)]
-    assert_rows(spark.sql(views.QUARTERLY_FIRE_DAYS), expected)
+    report = spark.sql(views.QUARTERLY_FIRE_DAYS)
+    assert_rows(report, expected)
+    assert executed_plan(report).partition("Initial Plan")[0].count("FileScan") == 1
 
 
 def test_growth_carries_values_over_gaps_and_empty_fields(spark):
