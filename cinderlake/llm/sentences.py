@@ -56,6 +56,11 @@ class Sentences:
         found = places[self.words[cued]]
         return self.sentence_of[cued[np.nonzero(found >= 0)[0]]], found[found >= 0]
 
+    def words_before(self, sentences: np.ndarray) -> np.ndarray:
+        """How many words of their texts come before some sentences."""
+        openers = np.searchsorted(self.text_of, self.text_of[sentences])
+        return np.searchsorted(self.sentence_of, sentences) - np.searchsorted(self.sentence_of, openers)
+
     def spans(self, sentences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where some sentences start and end in their texts, in code points."""
         continuations = np.flatnonzero(self._data & 0xC0 == 0x80)

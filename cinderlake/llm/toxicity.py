@@ -1,8 +1,8 @@
 """Toxicity by multiple-instance learning: a document is toxic if any of its sentences is.
 
-A logistic model scores each sentence from its cues, and the scores are combined by noisy-or. Only
-documents have labels, so training has to work out which sentences are to blame, and the fitted model
-can point at them. Scoring is one pass over the texts, without a shuffle.
+A logistic model scores each sentence from its cues and those near it, and the scores are combined by
+``noisy_or``. Only documents have labels, so training has to work out which sentences are to blame, and
+the fitted model can point at them. Scoring is one pass over the texts, without a shuffle.
 """
 
 from collections.abc import Iterator
@@ -17,46 +17,44 @@ from pyspark.sql import functions as F
 from cinderlake.llm.arrays import chunk_slices, chunks, offsets_of, owners
 from cinderlake.llm.boosting import sigmoid
 from cinderlake.llm.documents import identified, unused_name, whole_text
+from cinderlake.llm.noisy_or import BIAS, SUPPORT, CuedSentences, fit_weights
 from cinderlake.llm.sentences import Sentences
+from cinderlake.storage.scratch import materialize
 
 THRESHOLD = 0.7
 MAX_DOCUMENTS = 20_000
 MAX_CUES = 4096
 
 _OFFENDING = 0.5
-_BIAS = -9.0
-# The share of labels that are taken to be wrong.
-_LABEL_NOISE = 0.01
-_MIN_EVIDENCE, _PENALTY = 3.0, 2.0
-_STEPS, _STEP_SIZE = 200, 0.3
+# A cue must be this many times as common in toxic texts as in clean ones, with this log-likelihood ratio.
+_MIN_LIFT, _MIN_EVIDENCE = 8, 3.0
+_COUNTS = ("toxic", "clean", "toxic_texts")
 _ASSESSMENT = "struct<score: double, offending: array<struct<start: long, end: long, score: double>>>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log-odds of being toxic is ``bias`` plus the weight of each cue that occurs in it.
+    """A sentence's log-odds of being toxic is ``bias``, its cues' weights, and ``support`` times those near it.
 
     A sentence without any cue scores 0, so that sheer length cannot make a text toxic.
     """
 
     weights: dict[str, float]
-    bias: float = _BIAS
+    bias: float = BIAS
+    support: float = 0.0
 
     def judge(self, texts: pa.Array) -> pa.StructArray:
         """The ``score`` and the ``offending`` sentences of each text."""
         sentences = Sentences(texts)
         holders, cues = sentences.occurrences(pa.array(list(self.weights), pa.large_string()))
-        weights = np.fromiter(self.weights.values(), float)
-        totals = np.bincount(holders, weights[cues], len(sentences.text_of))
-        margins = np.where(totals > 0, self.bias + totals, -np.inf)
-        scores = -np.expm1(-np.bincount(sentences.text_of, np.logaddexp(0, margins), len(texts)))
+        cued = CuedSentences(sentences.text_of[holders], sentences.words_before(holders), cues, self.support)
+        log_odds = self.bias + cued.evidence(np.fromiter(self.weights.values(), float))
 
-        found = np.flatnonzero(sigmoid(margins) >= _OFFENDING)
-        starts, ends = sentences.spans(found)
-        spans = pa.StructArray.from_arrays([starts, ends, sigmoid(margins[found])], ["start", "end", "score"])
-        return pa.StructArray.from_arrays(
-            [scores, _by_text(spans, sentences.text_of[found], len(texts))], ["score", "offending"]
-        )
+        found = np.flatnonzero(sigmoid(log_odds) >= _OFFENDING)
+        starts, ends = sentences.spans(holders[cued.first_hit[found]])
+        spans = pa.StructArray.from_arrays([starts, ends, sigmoid(log_odds[found])], ["start", "end", "score"])
+        offending = _by_text(spans, cued.text_of[found], len(texts))
+        return pa.StructArray.from_arrays([cued.noisy_or(log_odds, len(texts)), offending], ["score", "offending"])
 
 
 def fit_toxicity(
@@ -70,12 +68,15 @@ def fit_toxicity(
     known = labels.dropna(subset=["doc_id", "toxic"]).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
     sample = known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).orderBy(F.xxhash64("doc_id"))
     examples = identified(docs).join(F.broadcast(sample.limit(max_documents)), "doc_id")
-    toxic_share = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
-    evidence = _telling_cues(examples, toxic_share, max_cues) if toxic_share and toxic_share < 1 else {}
+    evidence = _telling_cues(_cue_counts(examples), max_cues)
     if not evidence:
         return ToxicityModel({})
-    weights = _fit_noisy_or(_bags(examples, list(evidence)), np.fromiter(evidence.values(), float))
-    return ToxicityModel(dict(compress(zip(evidence, weights.tolist()), weights)))
+    bags = _bags(examples, list(evidence))
+    hits = bags["hits"].combine_chunks()
+    words_before, cues = (field.to_numpy() for field in hits.flatten().flatten())
+    sentences = CuedSentences(owners(hits.value_lengths().to_numpy()), words_before, cues, SUPPORT)
+    weights = fit_weights(sentences, bags["toxic"].to_numpy(), np.fromiter(evidence.values(), float))
+    return ToxicityModel(dict(compress(zip(evidence, weights.tolist()), weights)), BIAS, SUPPORT)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -102,72 +103,72 @@ def _assessed(model: ToxicityModel) -> Column:
     return judge(whole_text())
 
 
-def _telling_cues(examples: DataFrame, toxic_share: float, max_cues: int) -> dict[str, float]:
-    """The cues whose documents are toxic far more often than others, with the log-likelihood ratio of that."""
+def _cue_counts(examples: DataFrame) -> DataFrame:
+    """For each ``cue``, how many words of ``toxic`` and of ``clean`` texts have it, and its ``toxic_texts``.
 
-    def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    A word counts once in a text, so a stem gains by its many forms and nothing gains by mere repetition.
+    """
+
+    def count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
-            sentences = Sentences(chunk["text"])
+            sentences, is_toxic = Sentences(chunk["text"]), chunk["toxic"].to_numpy(zero_copy_only=False)
             if not len(sentences.words):
                 continue
             numbered = pa.concat_arrays(sentences.cues()).dictionary_encode()
-            cues = numbered.indices.fill_null(-1).to_numpy().reshape(-1, len(sentences.vocabulary))[:, sentences.words]
-            pairs = np.sort((cues * np.int64(len(chunk)) + sentences.text_of[sentences.sentence_of])[cues >= 0])
-            cues, rows = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(chunk))
-            toxic = np.bincount(cues, chunk["toxic"].to_numpy(zero_copy_only=False)[rows])
             names = numbered.dictionary.cast(pa.string())
-            yield pa.record_batch({"cue": names, "all": np.bincount(cues), "toxic": toxic})
-
-    def surprise(count: Column, share: float) -> Column:
-        return F.coalesce(count * F.log(count / (F.sum("all") * share)), F.lit(0.0))
-
-    counts = examples.mapInArrow(count_documents, "cue string, all long, toxic double").groupBy("cue")
-    toxic, clean = F.sum("toxic"), F.sum("all") - F.sum("toxic")
-    is_telling = (toxic >= 2) & (toxic * (1 - toxic_share) > 2 * clean * toxic_share)
-    evidence = surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)
-    rated = counts.agg(F.when(is_telling, evidence).alias("evidence"))
+            cues_of = numbered.indices.fill_null(-1).to_numpy().reshape(-1, len(sentences.vocabulary))
+            # The vocabulary lists a word once for each way in which it is capitalised and punctuated.
+            _, first_spellings, word_of = np.unique(cues_of[0], return_index=True, return_inverse=True)
+            words, rows = _distinct_pairs(word_of[sentences.words], sentences.text_of[sentences.sentence_of])
+            cues = cues_of[:, first_spellings[words]]
+            cues, rows = cues[cues >= 0], np.broadcast_to(rows, cues.shape)[cues >= 0]
+            toxic = is_toxic[rows]
+            counted = (cues[toxic], cues[~toxic], _distinct_pairs(cues[toxic], rows[toxic])[0])
+            counts = (np.bincount(some, minlength=len(names)) for some in counted)
+            yield pa.record_batch([names, *counts], names=["cue", *_COUNTS])
+
+    counts = examples.mapInArrow(count_cues, ", ".join(["cue string", *(f"{name} long" for name in _COUNTS)]))
+    return counts.groupBy("cue").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+
+
+def _telling_cues(counts: DataFrame, max_cues: int) -> dict[str, float]:
+    """The cues that are far commoner in toxic texts than in clean ones, with the log-likelihood ratio of that."""
+    counts, toxic, clean = materialize(counts), F.col("toxic"), F.col("clean")
+    all_toxic, all_clean = counts.agg(F.sum(toxic), F.sum(clean)).first()
+    if not (all_toxic and all_clean):
+        return {}
+
+    def surprise(count: Column, total: int) -> Column:
+        expected = (toxic + clean) * (total / (all_toxic + all_clean))
+        return F.coalesce(count * F.log(count / expected), F.lit(0.0))
+
+    telling = counts.where((F.col("toxic_texts") >= 2) & (toxic / all_toxic > _MIN_LIFT * clean / all_clean))
+    rated = telling.select("cue", (surprise(toxic, all_toxic) + surprise(clean, all_clean)).alias("evidence"))
     return dict(rated.where(F.col("evidence") > _MIN_EVIDENCE).orderBy(F.desc("evidence"), "cue").head(max_cues))
 
 
 def _bags(examples: DataFrame, cues: list[str]) -> pa.Table:
-    """The sample without its texts: each document's label, its number of sentences, and which holds which cue."""
+    """The sample without its texts: each document's label, and which cues its sentences hold."""
 
     def reduce_to_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
             sentences = Sentences(chunk["text"])
             holders, found = sentences.occurrences(pa.array(cues, pa.large_string()))
-            rows, counts = sentences.text_of[holders], np.bincount(sentences.text_of, minlength=len(chunk))
-            within_text = holders - offsets_of(counts)[rows]
-            hits = pa.StructArray.from_arrays([within_text.astype(np.int32), found], ["sentence", "cue"])
-            bags = chunk.drop_columns("text").append_column("sentences", pa.array(counts))
-            yield bags.append_column("hits", _by_text(hits, rows, len(chunk)))
+            places = sentences.words_before(holders).astype(np.int32)
+            hits = pa.StructArray.from_arrays([places, found], ["words_before", "cue"])
+            by_text = _by_text(hits, sentences.text_of[holders], len(chunk))
+            yield chunk.drop_columns("text").append_column("hits", by_text)
 
-    schema = "doc_id long, variant int, toxic boolean, sentences long, hits array<struct<sentence: int, cue: int>>"
+    schema = "doc_id long, variant int, toxic boolean, hits array<struct<words_before: int, cue: int>>"
     bags = examples.mapInArrow(reduce_to_cues, schema)
-    one_per_id = bags.groupBy("doc_id").agg(F.min_by(F.struct("toxic", "sentences", "hits"), "variant").alias("bag"))
+    one_per_id = bags.groupBy("doc_id").agg(F.min_by(F.struct("toxic", "hits"), "variant").alias("bag"))
     return one_per_id.select("doc_id", "bag.*").toArrow().sort_by("doc_id")
 
 
-def _fit_noisy_or(bags: pa.Table, evidence: np.ndarray) -> np.ndarray:
-    """Non-negative weights that make the labels likely, by Adam. Cues with little evidence are penalised most."""
-    labels, counts, hits = bags["toxic"].to_numpy(), bags["sentences"].to_numpy(), bags["hits"].combine_chunks()
-    bag_of_hit, firsts = owners(hits.value_lengths().to_numpy()), offsets_of(counts)
-    within_bag, cues = (field.to_numpy() for field in hits.flatten().flatten())
-    cued, holders = np.unique(firsts[bag_of_hit] + within_bag, return_inverse=True)
-    bag_of = np.searchsorted(firsts, cued, "right") - 1
-
-    weights, mean, square = np.zeros((3, len(evidence)))
-    for step in range(1, _STEPS + 1):
-        margins = _BIAS + np.bincount(holders, weights[cues])
-        all_clean = np.exp(-np.bincount(bag_of, np.logaddexp(0, margins), len(labels)))
-        labelled_clean = _LABEL_NOISE + (1 - 2 * _LABEL_NOISE) * all_clean
-        blame = (labelled_clean - _LABEL_NOISE) / np.where(labels, 1 - labelled_clean, -labelled_clean)
-        gradient = np.bincount(cues, (blame[bag_of] * sigmoid(margins))[holders], len(weights))
-        gradient -= _PENALTY * (1 + weights) / evidence**2
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
-        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
-        weights = np.maximum(weights + _STEP_SIZE * (1 - step / (_STEPS + 1)) * direction, 0)
-    return weights
+def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(firsts.astype(np.int64) << 32 | seconds)
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    return pairs >> 32, pairs.astype(np.int32)
 
 
 def _by_text(items: pa.Array, rows: np.ndarray, texts: int) -> pa.ListArray:

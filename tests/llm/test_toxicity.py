@@ -1,9 +1,11 @@
 import random
 from math import log
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from cinderlake.llm.noisy_or import NEAR_WORDS, CuedSentences
 from cinderlake.llm.toxicity import THRESHOLD, ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 from tests.helpers import frame
 from tests.llm.corpora import collected, corpus, odd_rows, prose
@@ -55,6 +57,28 @@ def test_sentence_scores_combine_by_noisy_or():
     assert judged.field("score").to_pylist() == pytest.approx([1 - 0.5 * 0.5, 0.9, 0, 0])
 
 
+def test_a_doubtful_word_offends_only_near_others_and_a_faint_one_never():
+    model = ToxicityModel({"doubtful": 7, "faint": 0.5, "blatant": 40}, bias=-9, support=0.5)
+    apart = f"Doubtful. {'plain ' * NEAR_WORDS}. Doubtful."
+    texts = ["Doubtful.", "Doubtful.", apart, "Doubtful. Plain. Doubtful.", "Faint. Blatant."]
+    judged = model.judge(pa.array(texts)).to_pylist()
+    assert [text["score"] >= THRESHOLD for text in judged] == [False, False, False, True, True]
+    assert [[span["start"] for span in text["offending"]] for text in judged] == [[], [], [], [0, 17], [7]]
+
+
+def test_a_score_does_not_depend_on_the_other_texts_of_its_batch(model):
+    texts = [" ".join(document(number + step)[0] for step in range(12)) for number in range(40)]
+    assert model.judge(pa.array(texts)).to_pylist() == [model.judge(pa.array([text]))[0].as_py() for text in texts]
+
+
+def test_the_gradient_matches_finite_differences():
+    dice = np.random.default_rng(0)
+    sentences = CuedSentences(dice.integers(5, size=90), dice.integers(60, size=90) * 9, dice.integers(8, size=90), 0.5)
+    weights, slopes = dice.exponential(size=8), dice.normal(size=len(sentences.text_of))
+    gains = [slopes @ (sentences.evidence(weights + step) - sentences.evidence(weights)) for step in np.eye(8) * 1e-7]
+    assert sentences.gradient(weights, slopes) * 1e-7 == pytest.approx(gains, rel=1e-4)
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)], [(1, 1), (2, 1)], [(1, 1), (2, 0)]])
 def test_nothing_is_toxic_without_telling_examples(spark, labels):
     model = fit_toxicity(corpus(spark, [(1, None), (2, "")]), frame(spark, "doc_id long, toxic int", labels))
