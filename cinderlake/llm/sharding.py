@@ -18,23 +18,22 @@ from cinderlake.schemas import quoted
 from cinderlake.storage.scratch import materialize
 
 BUCKET_BYTES = 16 << 20
-# What a row is taken to need in memory besides its text.
-_ROW_BYTES = 128
+# What a row is taken to need in memory besides its values, which are measured as text.
+_ROW_BYTES = 96
 
 
 def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Add each row's ``shard``, from 0, and its gapless ``slot`` there. Shard sizes are at most one row apart.
 
-    The order depends on the ids, the texts and the arguments, but not on the corpus's order or
-    partitioning. Every row gets a slot of its own, also a repeated one or one without id or text;
-    equal texts under different ids are scattered like any others. Other columns are carried along,
-    except an earlier ``shard`` or ``slot``. An empty corpus stays empty.
+    The order depends on the rows and the arguments, but not on the corpus's order or partitioning.
+    Every row is scattered on its own and gets its own slot, also a repeated one or one without id or
+    text. Other columns are carried along and count towards a bucket's size, except an earlier ``shard``
+    or ``slot``. An empty corpus stays empty.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
     docs = docs.drop("shard", "slot")
-    draw = F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), whole_text()).alias("draw")
-    draws = materialize(docs.select(draw, (F.octet_length(whole_text()) + _ROW_BYTES).alias("bytes")))
+    drawn, draws = _drawn(docs, seed)
     total_rows, total_bytes = draws.agg(F.count("*"), F.sum("bytes")).first()
     bucket = F.pmod("draw", F.lit((total_bytes or 0) // bucket_bytes + 1)).alias("bucket")
     starts = with_preceding(materialize(draws.groupBy(bucket).count()), [], ["bucket"], F.sum, "count", "start")
@@ -48,7 +47,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
         slot = positions - (shard * total_rows + shards - 1) // shards
         return pa.table({"row": rows["row"].take(order), "shard": shard.astype(np.int32), "slot": slot})
 
-    scattered = docs.select(draw, F.struct(*map(quoted, docs.columns)).alias("row")).select("*", bucket)
+    scattered = drawn.select("draw", "row", bucket)
     schema = StructType([scattered.schema["row"]]).add("shard", "integer").add("slot", "long")
     shuffled = scattered.groupBy("bucket").cogroup(starts.groupBy("bucket")).applyInArrow(shuffle_bucket, schema)
     return shuffled.select("row.*", "shard", "slot")
@@ -70,3 +69,28 @@ def fisher_yates(items: list, random: np.random.Generator) -> list:
     for place, other in enumerate(random.integers(places, len(items)).tolist()):
         items[place], items[other] = items[other], items[place]
     return items
+
+
+def _drawn(docs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Each ``row`` with its ``bytes`` and a ``draw`` of its own, and a stored copy of that without the rows.
+
+    Rows of one id and text hash alike, as in a corpus that was upsampled. They would all meet in one bucket,
+    however many they are, so they are numbered and draw again.
+    """
+    row = F.struct(*map(quoted, docs.columns))
+    drawn = docs.select(
+        F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), whole_text()).alias("draw"),
+        (F.octet_length(row.cast("string")) + _ROW_BYTES).alias("bytes"),
+        row.alias("row"),
+    )
+    draws = materialize(drawn.drop("row"))
+    shared = materialize(draws.groupBy("draw").count().where("count > 1").select("draw"))
+    if shared.isEmpty():
+        return drawn, draws
+
+    order = {"content": F.xxhash64(F.col("row").cast("string")), "serial": F.monotonically_increasing_id()}
+    repeats = materialize(drawn.join(shared, "draw", "left_semi").withColumns({**order, "one": F.lit(1)}))
+    numbered = with_preceding(repeats, ["draw"], list(order), F.sum, "one", "copy")
+    redrawn = numbered.select(F.xxhash64("draw", "copy").alias("draw"), "bytes", "row")
+    single_rows, single_draws = (rows.join(shared, "draw", "left_anti") for rows in (drawn, draws))
+    return single_rows.union(redrawn), materialize(single_draws.union(redrawn.drop("row")))

@@ -2,9 +2,10 @@ from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from cinderlake.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
-from tests.helpers import data_files
+from tests.helpers import data_files, frame
 from tests.llm.corpora import collected, corpus, odd_rows
 
 ROWS = [(doc_id, "a crowd" if doc_id < 400 else f"text {doc_id}") for doc_id in range(1000)]
@@ -43,3 +44,24 @@ def test_the_order_depends_on_the_seed_and_not_on_the_partitioning(spark):
 
 def test_there_may_be_more_shards_than_rows(spark):
     assert sorted(places(corpus(spark, ROWS[:3])).values()) == [(0, 0), (2, 0), (4, 0)]
+
+
+def test_the_copies_of_a_repeated_row_are_scattered_like_other_rows(spark):
+    rows = [(*row, "single") for row in ROWS] + [(7, "upsampled", f"epoch {number % 3}") for number in range(2800)]
+
+    def shuffled(rows, partitions):
+        docs = frame(spark, "doc_id long, text string, source string", rows).repartition(partitions)
+        return sorted(shuffle_into_shards(docs, 7, bucket_bytes=20_000).collect())
+
+    first = shuffled(rows, 3)
+    assert [row[:3] for row in first] == sorted(rows) and len({row[3:] for row in first}) == len(rows)
+    copies = Counter(row.shard for row in first if row.text == "upsampled")
+    assert len(copies) == 7 and all(360 < count < 440 for count in copies.values())
+    assert first == shuffled(rows[::-1], 5)
+
+
+def test_wide_columns_of_any_type_count_towards_a_bucket(spark, configured):
+    configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = corpus(spark, ROWS[:40]).withColumn("pages", F.create_map(F.lit("html"), F.repeat(F.lit("x"), 10_000)))
+    tasks = shuffle_into_shards(docs, 1, bucket_bytes=20_000).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 1 and sum(task["count"] for task in tasks) == 40
