@@ -53,7 +53,9 @@ def build_index(vectors: DataFrame, block_rows: int = INDEX_BLOCK_ROWS) -> DataF
         slices = sliced(columns[1:] - lows[:, None])
         return pa.table({"block": rows["block"][:1], "ids": [columns[0]], "lows": [lows], "slices": [slices.tobytes()]})
 
-    blocks = vectors.withColumn("block", _block_of(vectors.count() // block_rows + 1)).groupBy("block")
+    # Copies are merged before they are shuffled, or those of a much repeated row would all meet in one block.
+    distinct = vectors.select("vec_id", "vector").distinct()
+    blocks = distinct.withColumn("block", _block_of(vectors.count() // block_rows + 1)).groupBy("block")
     return blocks.applyInArrow(index_block, "block int, ids array<long>, lows array<long>, slices binary")
 
 
@@ -81,7 +83,8 @@ def search(index: DataFrame, queries: DataFrame, k: int, block_rows: int = QUERY
 
 
 def _block_of(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+    """Vectors under one id are spread like any others, unless padding makes them equal."""
+    return F.pmod(F.xxhash64("vec_id", F.array_remove("vector", 0)), F.lit(blocks)).cast("int")
 
 
 def _best_in_block(block: pa.Table, queries: pa.Table, k: int) -> pa.Table:

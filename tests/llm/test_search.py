@@ -51,3 +51,10 @@ def test_a_query_gets_all_other_rows_if_there_are_few(spark):
 
 def test_an_empty_table_has_no_matches(spark):
     assert_rows(nearest(spark, []), [])
+
+
+def test_neither_a_repeated_row_nor_a_crowded_id_overfills_a_block(spark):
+    rows = [(1, [0.5, 0.25])] * 300 + [(2, [number / 256, 1.0]) for number in range(300)]
+    index = build_index(quantize(frame(spark, "vec_id long, embedding array<double>", rows)), block_rows=50)
+    sizes = [len(block.ids) for block in index.collect()]
+    assert sum(sizes) == 301 and max(sizes) <= 50
