@@ -20,6 +20,7 @@ from cinderlake.llm.pii_examples import planted_examples
 MAX_CANDIDATES = 20_000
 PLANTED_EXAMPLES = 6_000
 PRECISION = 0.99
+_PAGE_LENGTH = 1024
 
 
 @dataclass(frozen=True)
@@ -79,19 +80,8 @@ def redact_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     Overlapping spans become one tag. A text without spans stays as it is, also a null one.
     """
 
-    def progress(done: Column, at: Column) -> Column:
-        return F.struct(done.alias("done"), at.alias("at"))
-
     def redacted(text: Column) -> Column:
-        def advance(state: Column, span: Column) -> Column:
-            gap = F.substring(text, state.at + 1, span.start - state.at)
-            tagged = F.when(span.start >= state.at, F.concat(gap, F.lit("<"), F.upper(span.kind), F.lit(">")))
-            return progress(F.concat_ws("", state.done, tagged), F.greatest(state.at, span.end))
-
-        def finish(state: Column) -> Column:
-            return F.when(state.at > 0, F.concat(state.done, F.substr(text, state.at + 1)))
-
-        return F.aggregate(_spans(text, model), progress(F.lit(""), F.lit(0)), advance, finish)
+        return let(_spans(text, model), lambda spans: F.when(F.size(spans) > 0, _tagged(text, spans)))
 
     edited = unused_name(docs)
     return with_edits(docs.withColumn(edited, let(whole_text(), redacted)), edited)
@@ -119,6 +109,30 @@ def _spans(text: Column, model: SpanModel) -> Column:
     return F.sort_array(taken).getField("span")
 
 
+def _tagged(text: Column, spans: Column) -> Column:
+    """A text with a tag in place of each run of overlapping spans, which are in order of their starts.
+
+    With the ends sorted apart, a span opens a run if it starts no earlier than the end before its own.
+    Spark finds a code point by reading its text from the front, so the text is cut into pages first.
+    """
+
+    def joined(pages: Column, ends: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first, last = ((place / _PAGE_LENGTH).cast("int") for place in (start, end))
+            around = F.array_join(F.transform(F.sequence(first, last), lambda page: F.get(pages, page)), "")
+            return F.substring(around, start % _PAGE_LENGTH + 1, end - start)
+
+        def up_to_tag(span: Column, place: Column) -> Column:
+            tag = F.concat(F.lit("<"), F.upper(span.kind), F.lit(">"))
+            return F.when(span.start >= ends[place], F.concat(between(ends[place], span.start), tag))
+
+        return F.concat(F.array_join(F.transform(spans, up_to_tag), ""), between(F.array_max(ends), F.length(text)))
+
+    pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_LENGTH}}}+"), 0)
+    ends = F.array_prepend(F.sort_array(spans.getField("end")), 0)
+    return let(pages, lambda pages: let(ends, lambda ends: joined(pages, ends)))
+
+
 def _place(span: Column) -> Column:
     return F.struct(span.start.cast("int").alias("start"), span.end.cast("int").alias("end"), span.kind.alias("kind"))
 

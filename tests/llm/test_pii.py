@@ -114,6 +114,21 @@ def test_redaction_tags_spans_and_changes_nothing_else(spark, model):
     assert [(row.text, row.n_chars) for row in sorted(collected(redacted))] == expected
 
 
+def test_redaction_of_long_texts_with_many_spans_matches_brute_force(spark, model):
+    dice = random.Random(1)
+    texts = ["".join(dice.choices(FRAGMENTS, k=dice.randrange(1500))) for _ in range(40)]
+    texts += ["😀" * length + " a@b.org" + tail for length in range(1014, 1026) for tail in ("", "\r\n")]
+    docs = corpus(spark, list(enumerate([*texts, "é a@b.c\n" * 1000])))
+    spans = {row.doc_id: row.spans for row in find_personal_data(docs, model).collect()}
+    for row in redact_personal_data(docs.withColumn("original", F.col("text")), model).collect():
+        expected, reach = "", 0
+        for span in spans[row.doc_id]:
+            if span.start >= reach:
+                expected += f"{row.original[reach : span.start]}<{span.kind.upper()}>"
+            reach = max(reach, span.end)
+        assert row.text == expected + row.original[reach:]
+
+
 def test_trees_learn_an_interaction_and_score_alike_in_spark(spark):
     dice = np.random.default_rng(0)
     rows = dice.integers(0, 6, (6000, 3))
