@@ -60,14 +60,13 @@ class ToxicityModel:
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_documents: int = MAX_DOCUMENTS, max_cues: int = MAX_CUES
 ) -> ToxicityModel:
-    """Fit on the whole texts of a sample of at most ``max_documents`` labelled ids, with at most ``max_cues`` cues.
+    """Fit on a sample of at most ``max_documents`` distinct labelled texts, with at most ``max_cues`` cues.
 
     ``labels`` has ``doc_id`` and ``toxic``. Null labels are ignored, and an id with both labels is toxic.
+    A text is one example however often it is copied, and is toxic if at least half of its labelled ids are.
     Without toxic and clean examples, the model has no cues and gives every text the score 0.
     """
-    known = labels.dropna(subset=["doc_id", "toxic"]).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
-    sample = known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).orderBy(F.xxhash64("doc_id"))
-    examples = identified(docs).join(F.broadcast(sample.limit(max_documents)), "doc_id")
+    examples = materialize(_examples(docs, labels, max_documents))
     evidence = _telling_cues(_cue_counts(examples), max_cues)
     if not evidence:
         return ToxicityModel({})
@@ -103,6 +102,23 @@ def _assessed(model: ToxicityModel) -> Column:
     return judge(whole_text())
 
 
+def _examples(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
+    """``digest``, ``toxic`` and the whole ``text`` of a sample of the distinct labelled texts.
+
+    Counted one by one, the copies of a text would fill the sample and make the cues of all others look rare.
+    The sample is drawn from digests, so only its own texts are shuffled.
+    """
+    by_id = labels.dropna(subset=["doc_id", "toxic"]).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+    known = by_id.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    texts, digest = identified(docs), F.unhex(F.sha2("text", 256))
+    copies = texts.select("doc_id", digest.alias("digest")).distinct().join(known, "doc_id").groupBy("digest")
+    distinct = copies.agg(F.min("doc_id").alias("doc_id"), (2 * F.count_if("toxic") >= F.count("*")).alias("toxic"))
+    sample = distinct.orderBy("digest").limit(max_documents)
+    # An id can have other texts as well, and its row can be repeated.
+    sampled = texts.join(F.broadcast(sample), "doc_id").where(F.col("digest") == digest)
+    return sampled.select("digest", "toxic", "text").distinct()
+
+
 def _cue_counts(examples: DataFrame) -> DataFrame:
     """For each ``cue``, how many words of ``toxic`` and of ``clean`` texts have it, and its ``toxic_texts``.
 
@@ -148,7 +164,7 @@ def _telling_cues(counts: DataFrame, max_cues: int) -> dict[str, float]:
 
 
 def _bags(examples: DataFrame, cues: list[str]) -> pa.Table:
-    """The sample without its texts: each document's label, and which cues its sentences hold."""
+    """The sample without its texts: each one's label, and which cues its sentences hold."""
 
     def reduce_to_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
@@ -159,10 +175,8 @@ def _bags(examples: DataFrame, cues: list[str]) -> pa.Table:
             by_text = _by_text(hits, sentences.text_of[holders], len(chunk))
             yield chunk.drop_columns("text").append_column("hits", by_text)
 
-    schema = "doc_id long, variant int, toxic boolean, hits array<struct<words_before: int, cue: int>>"
-    bags = examples.mapInArrow(reduce_to_cues, schema)
-    one_per_id = bags.groupBy("doc_id").agg(F.min_by(F.struct("toxic", "hits"), "variant").alias("bag"))
-    return one_per_id.select("doc_id", "bag.*").toArrow().sort_by("doc_id")
+    schema = "digest binary, toxic boolean, hits array<struct<words_before: int, cue: int>>"
+    return examples.mapInArrow(reduce_to_cues, schema).toArrow().sort_by("digest")
 
 
 def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -43,6 +43,32 @@ def test_held_out_documents_are_classified_and_their_sentences_located(spark, mo
             assert [row.text[span.start : span.end].strip() for span in row.offending] == [sentence]
 
 
+def fitted(spark, rows, **limits):
+    """The model of 300 ordinary documents and some more rows of id, text and label."""
+    ordinary = [(number, document(number)[0], int(number % 5 == 0)) for number in range(300)]
+    labelled = frame(spark, "doc_id long, text string, toxic int", ordinary + rows)
+    return fit_toxicity(labelled.drop("toxic"), labelled.drop("text"), **limits)
+
+
+@pytest.mark.parametrize("ids", [range(300, 450), [300] * 150], ids=["own ids", "one id"])
+def test_held_out_recall_survives_one_long_text_in_a_third_of_the_labelled_rows(spark, ids):
+    long_text = " ".join(f"{prose(f'long {number}', 8)}." for number in range(600)) + " Grobnak!"
+    # Each insult also has a harmless use, so it is a cue only by being far commoner in toxic texts.
+    harmless = [(500, " ".join(f"{insult}{ending}." for insult in INSULTS for ending in ("", "s", "ish")), 0)]
+    model = fitted(spark, harmless + [(doc_id, long_text, 1) for doc_id in ids])
+    texts, offending = zip(*map(document, range(1000, 1300)))
+    found = model.judge(pa.array(texts)).field("score").to_numpy() >= THRESHOLD
+    toxic = np.array([sentence is not None for sentence in offending])
+    assert found[toxic].mean() >= 0.95 and not found[~toxic].any()
+    assert model == fitted(spark, harmless + [(300, long_text, 1)])
+
+
+def test_copies_take_one_place_in_the_sample_and_outvote_a_wrong_label(spark):
+    copies = [(1000 + number, document(number % 20 * 5 + 1)[0], int(number < 20)) for number in range(2000)]
+    model = fitted(spark, copies, max_documents=200)
+    assert model.weights and model == fitted(spark, [], max_documents=200)
+
+
 def test_odd_rows_are_kept_and_the_end_of_a_long_text_is_read(spark, model):
     clean = [row for row in odd_rows() if row[0] != -5] + [(1, "plain words. " * 2000)]
     docs = corpus(spark, [*clean, (2, "plain words " * 40_000 + "“snurfle”")])
