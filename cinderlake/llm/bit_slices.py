@@ -41,7 +41,7 @@ def weighted_sum(slices: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, i
     terms[np.arange(depth)[:, None] + shifts, np.arange(len(shifts))] = signed[:, attributes]
     while terms.shape[1] > 1:
         terms = _add_halves(terms)
-    return terms[:, 0], int(weights[weights < 0].sum()) * (2**depth - 1)
+    return terms[:, 0], sum(weights[weights < 0].tolist()) * (2**depth - 1)
 
 
 def top_rows(slices: np.ndarray, eligible: np.ndarray, k: int) -> np.ndarray:

@@ -17,21 +17,26 @@ from cinderlake.storage.scratch import materialize
 SCALE = 256
 INDEX_BLOCK_ROWS = 16_384
 QUERY_BLOCK_ROWS = 256
-_MAX_SQUARED_NORM = 2.0**62
-_MATCH = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
+# Every double of this size is a whole number.
+_WHOLE_FROM = 2.0**52
+# A score that does not fit 64 bits is ranked as the first number beyond them.
+_TOO_LOW, _TOO_HIGH = -(2**63) - 1, 2**63
+_MATCH = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.decimal128(19))])
 
 
 def quantize(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
     """``vec_id`` and ``vector``, the floor of ``scale`` times each component of ``embedding``.
 
-    Rows take no part if their id or vector is null, if a component is null or not finite, or if the
-    vector is so long that its scores might not fit 64 bits. Other columns are ignored.
+    The components stay doubles, because they need not fit 64 bits. Rows take no part if their id or
+    vector is null, or if a component is null or not finite. Other columns are ignored.
     """
-    scaled = F.transform(F.col("embedding").cast("array<double>"), lambda value: value * scale)
-    # A null component makes this null, and one that is not finite makes it larger than any number.
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, value: total + value * value)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_norm < _MAX_SQUARED_NORM))
-    vector = F.transform(scaled, lambda value: F.floor(value))
+
+    def floor(value: Column) -> Column:
+        return F.when(F.abs(value) < _WHOLE_FROM, F.floor(value).cast("double")).otherwise(value)
+
+    components = F.col("embedding").cast("array<double>")
+    usable = embeddings.where(F.col("vec_id").isNotNull() & F.forall(components, lambda value: F.abs(value) < np.inf))
+    vector = F.transform(components, lambda value: floor(value * scale))
     return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
@@ -47,16 +52,18 @@ def build_index(vectors: DataFrame, block_rows: int = INDEX_BLOCK_ROWS) -> DataF
         lengths = lists.value_lengths().to_numpy()
         matrix = np.zeros((len(rows), 1 + max(1, lengths.max())), np.int64)
         matrix[:, 0] = rows["vec_id"].to_numpy()
-        matrix[owners(lengths), ranges(1, lengths)] = lists.flatten().to_numpy()
+        # The components' bit patterns tell rows apart, and share a matrix with the ids without rounding either.
+        matrix[owners(lengths), ranges(1, lengths)] = lists.flatten().to_numpy().astype(float).view(np.int64)
         columns = np.unique(matrix, axis=0).T
-        lows = columns[1:].min(axis=1)
-        slices = sliced(columns[1:] - lows[:, None])
+        attributes = columns[1:].view(float)
+        lows = attributes.min(axis=1)
+        slices = sliced(_integers(attributes) - _integers(lows)[:, None])
         return pa.table({"block": rows["block"][:1], "ids": [columns[0]], "lows": [lows], "slices": [slices.tobytes()]})
 
     # Copies are merged before they are shuffled, or those of a much repeated row would all meet in one block.
     distinct = vectors.select("vec_id", "vector").distinct()
     blocks = distinct.withColumn("block", _block_of(vectors.count() // block_rows + 1)).groupBy("block")
-    return blocks.applyInArrow(index_block, "block int, ids array<long>, lows array<long>, slices binary")
+    return blocks.applyInArrow(index_block, "block int, ids array<long>, lows array<double>, slices binary")
 
 
 def search(index: DataFrame, queries: DataFrame, k: int, block_rows: int = QUERY_BLOCK_ROWS) -> DataFrame:
@@ -64,7 +71,8 @@ def search(index: DataFrame, queries: DataFrame, k: int, block_rows: int = QUERY
 
     A row with the query's own id is left out, ties go to the smaller id, and a query gets fewer rows
     only if the index has no more. A repeated query is answered once, and different queries under
-    one id share one ranking. An empty index or no queries give no rows.
+    one id share one ranking. An empty index or no queries give no rows. Scores are exact, and the
+    search fails if one that belongs in the result does not fit 64 bits.
     """
     index, queries = materialize(index), materialize(queries.select("vec_id", "vector").distinct())
     last_block, query_blocks = index.agg(F.max("block")).first()[0] or 0, queries.count() // block_rows + 1
@@ -76,10 +84,12 @@ def search(index: DataFrame, queries: DataFrame, k: int, block_rows: int = QUERY
     tasks, pair = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")), ("block", "query_block")
     offered, asked = (side.repartition(tasks, *pair).groupBy(*pair) for side in (offered, asked))
     matches = offered.cogroup(asked).applyInArrow(
-        lambda block, questions: _best_in_block(block, questions, k), "query_id long, vec_id long, score long"
+        lambda block, questions: _best_in_block(block, questions, k), "query_id long, vec_id long, score decimal(19, 0)"
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    overflow = F.format_string("The score of query %d and vector %d does not fit 64 bits", "query_id", "vec_id")
+    return best.withColumn("score", F.coalesce(F.col("score").try_cast("long"), F.raise_error(overflow)))
 
 
 def _block_of(blocks: int) -> Column:
@@ -87,17 +97,23 @@ def _block_of(blocks: int) -> Column:
     return F.pmod(F.xxhash64("vec_id", F.array_remove("vector", 0)), F.lit(blocks)).cast("int")
 
 
+def _integers(values: np.ndarray) -> np.ndarray:
+    """Whole numbers as 64-bit integers, or as unbounded ones if their differences might need more bits."""
+    return values.astype(np.int64) if np.abs(values).max() < 2**62 else np.frompyfunc(int, 1, 1)(values)
+
+
 def _best_in_block(block: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     if not len(block):
         return _MATCH.empty_table()
-    ids, lows = block["ids"][0].values.to_numpy(), block["lows"][0].as_py()
+    ids, lows = block["ids"][0].values.to_numpy(), _integers(block["lows"][0].values.to_numpy()).tolist()
     slices = np.frombuffer(block["slices"][0].as_py(), WORD).reshape(-1, len(lows), -(-len(ids) // 64))
     matches = []
     for query_id, vector in zip(queries["vec_id"].to_pylist(), queries["vector"].to_pylist()):
-        weights = (vector + [0] * len(lows))[: len(lows)]
-        sums, constant = weighted_sum(slices, np.array(weights))
-        constant += sum(weight * low for weight, low in zip(weights, lows))
+        weights = _integers(np.array((vector + [0] * len(lows))[: len(lows)]))
+        sums, constant = weighted_sum(slices, weights)
+        constant += sum(weight * low for weight, low in zip(weights.tolist(), lows))
         rows = top_rows(sums, bitmap(ids != query_id), k)
         for vec_id, value in zip(ids[rows].tolist(), values_at(sums, rows)):
-            matches.append({"query_id": query_id, "vec_id": vec_id, "score": value + constant})
+            score = min(max(value + constant, _TOO_LOW), _TOO_HIGH)
+            matches.append({"query_id": query_id, "vec_id": vec_id, "score": score})
     return pa.Table.from_pylist(matches, _MATCH)

@@ -2,6 +2,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
@@ -18,6 +19,15 @@ def nearest(spark, rows, **blocks):
     return search(build_index(vectors, **blocks), vectors.where("vec_id % 5 = 0"), 5, **blocks)
 
 
+def brute_force(rows):
+    quantized, expected = {vec_id: [math.floor(256 * x) for x in vector] for vec_id, vector in rows}, []
+    for query in (vec_id for vec_id in quantized if vec_id % 5 == 0):
+        scores = {vec_id: sum(x * y for x, y in zip(quantized[query], other)) for vec_id, other in quantized.items()}
+        best = sorted(scores.keys() - {query}, key=lambda vec_id: (-scores[vec_id], vec_id))[:5]
+        expected += [(query, rank, vec_id, scores[vec_id]) for rank, vec_id in enumerate(best, 1)]
+    return expected
+
+
 @settings(deadline=None, database=None)
 @given(
     arrays(np.int64, st.tuples(st.just(4), st.integers(1, 130)), elements=st.integers(0, 700)),
@@ -35,14 +45,26 @@ def test_odd_rows_and_ties_match_brute_force(spark):
     dice = random.Random(0)
     vectors = [[dice.uniform(-1, 1) for _ in range(6)] for _ in range(200)] + [[0.9] * 6] * 100
     usable = list(enumerate([*vectors, [], [0.0] * 6, [1.0], [-0.001] * 9, [-3e5] * 6, [2.0] * 9], start=-20))
-    unusable = [(500, None), (505, [1.0, None]), (510, [math.nan]), (515, [-math.inf]), (520, [1e30]), (None, [9.0])]
+    unusable = [(500, None), (505, [1.0, None]), (510, [math.nan]), (515, [-math.inf]), (None, [9.0])]
+    assert_rows(nearest(spark, usable + usable[:30] + unusable, block_rows=40), brute_force(usable))
 
-    quantized, expected = {vec_id: [math.floor(256 * x) for x in vector] for vec_id, vector in usable}, []
-    for query in (vec_id for vec_id in quantized if vec_id % 5 == 0):
-        scores = {vec_id: sum(x * y for x, y in zip(quantized[query], other)) for vec_id, other in quantized.items()}
-        best = sorted(scores.keys() - {query}, key=lambda vec_id: (-scores[vec_id], vec_id))[:5]
-        expected += [(query, rank, vec_id, scores[vec_id]) for rank, vec_id in enumerate(best, 1)]
-    assert_rows(nearest(spark, usable + usable[:30] + unusable, block_rows=40), expected)
+
+def test_very_long_vectors_are_queries_and_candidates(spark):
+    dice = random.Random(0)
+    rows = [(number, [dice.uniform(-1, 1) for _ in range(3)]) for number in range(40)]
+    rows += [(50, [1e7, 0.5]), (51, [0.0, -3e13]), (55, [0.5, 0.0, 0.5, 1e30]), (60, [0.0] * 4 + [-1.7e16] * 3)]
+    assert_rows(nearest(spark, rows, block_rows=10), brute_force(rows))
+
+
+def test_a_score_beyond_64_bits_does_no_harm_outside_the_result(spark):
+    rows = [(number, [number + 1.0]) for number in range(6)] + [(6, [-1e30])]
+    assert_rows(nearest(spark, rows, block_rows=2), brute_force(rows))
+
+
+@pytest.mark.parametrize("component", [1e30, -1e30])
+def test_a_score_beyond_64_bits_in_the_result_fails_the_search(spark, component):
+    with pytest.raises(Exception, match="query 520 and vector 1 does not fit 64 bits"):
+        nearest(spark, [(520, [component]), (1, [1.0])]).collect()
 
 
 def test_a_query_gets_all_other_rows_if_there_are_few(spark):
