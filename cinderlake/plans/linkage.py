@@ -17,13 +17,6 @@ SEARCH_KM = 3
 SEARCH_DAYS = 1
 MATCH_PROBABILITY = 0.9
 
-# Nearby reports are compared only if they share one of these clues, so busy areas stay cheap. Each tolerates
-# small differences. Times and sizes are cut twice, half a step apart, so close ones share one of their steps.
-_CLUES = (
-    "soundex(first_word)",
-    *(f"floor((1440L * unix_date(day) + minute) / 60 + {shift})" for shift in (0, 0.5)),
-    *(f"concat(cause_code, ' ', floor(log2(acres + 0.01) + {shift}))" for shift in (0, 0.5)),
-)
 _MINUTES_APART = "abs(1440 * days_apart + b.minute - a.minute)"
 # For each comparison, when two reports count as equal and when as similar.
 _COMPARISONS = {
@@ -54,7 +47,7 @@ def fire_profiles(lines: DataFrame) -> DataFrame:
 
 
 def compare_neighbours(profiles: DataFrame) -> DataFrame:
-    """The agreement levels of every pair of nearby reports that share a clue.
+    """The agreement levels of every pair of nearby reports.
 
     Of a unit's identical reports the least id stands for all, since only one can join a group.
     The place (0, 0) is a placeholder, and says nothing about being near. Pairs within one unit cannot
@@ -63,14 +56,9 @@ def compare_neighbours(profiles: DataFrame) -> DataFrame:
     usable = profiles.dropna(subset=["unit_id", "day", "latitude"]).where("latitude != 0 OR longitude != 0")
     distinct = aggregate(usable, usable.drop("fod_id").columns, {"id": F.min("fod_id")})
     reports = materialize(distinct.withColumn("first_word", F.substring_index("fire_name", " ", 1)))
-    clues = F.array(*(F.expr(clue).cast("string") for clue in _CLUES))
     fingerprint = F.xxhash64(*distinct.drop("id").columns).alias("fingerprint")
     record = F.struct("id", F.col("unit_id").alias("source"), fingerprint)
-    points = reports.withColumns({"clues": clues, "record": record})
-    points = points.select("*", F.posexplode("clues").alias("clue_no", "clue")).where("clue IS NOT NULL")
-    pairs = pairs_within(points, SEARCH_KM, SEARCH_DAYS, same=["clue_no", "clue"])
-    first_shared_clue = F.array_position(F.zip_with("a.clues", "b.clues", lambda one, other: one == other), True) - 1
-    compared = pairs.where(F.col("a.clue_no") == first_shared_clue).selectExpr(
+    compared = pairs_within(reports.withColumn("record", record), SEARCH_KM, SEARCH_DAYS).selectExpr(
         *(f"if(a.unit_id != b.unit_id, {side}.record, NULL) AS {side}" for side in "ab"),
         "a.unit_id != b.unit_id AS across_units",
         *(f"if({equal}, 2, CAST({similar} AS INT)) AS {name}" for name, (equal, similar) in _COMPARISONS.items()),

@@ -126,6 +126,17 @@ def test_planted_double_reports_are_merged_and_their_neighbours_are_not(spark):
     assert "twin1,twin2" in found
 
 
+def test_nearby_reports_are_compared_up_to_the_edge_of_every_similar_level(spark):
+    # Made-up double reports, each at a place of its own.
+    reports, day = [], date(2022, 8, 1)
+    for number, (name, minute, acres) in enumerate([("KOTTONWOOD", 670, 10.0), ("KOTTONFOOD", 720, 15.0)]):
+        reports.append((f"{number}a", "A", "COTTONWOOD", day, 600, 45.0 + number, -110.0, 10.0, 1))
+        reports.append((f"{number}b", "B", name, day, minute, 45.0 + number, -110.0, acres, 13))
+    compared = linkage.compare_neighbours(frame(spark, PROFILE, reports))
+    levels = compared.select("a.id", "b.id", "name_level", "time_level", "size_level", "cause_level", "count")
+    assert sorted(levels.collect()) == [("0a", "0b", 1, 1, 2, 1, 1), ("1a", "1b", 1, 1, 1, 1, 1)]
+
+
 def test_groups_of_matches_do_not_depend_on_the_order_of_ids(spark):
     def records(ids, sources="ABCDE"):
         return [dict(zip(("id", "source", "fingerprint"), record)) for record in zip(ids, sources, range(5))]
