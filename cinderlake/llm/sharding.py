@@ -4,22 +4,26 @@ The first pass scatters the rows by a seeded hash into buckets that fit in memor
 each bucket a Fisher-Yates shuffle. Laid end to end, the buckets are a uniformly random order of the
 whole corpus (Sanders, "Random permutations on distributed, external and hierarchical memory", 1998),
 and the shards are equal stretches of it. The work is spread by bucket, however few shards there are.
+
+A bucket's shuffle is worked out on a few numbers per row. The rows themselves never enter Python: they
+cross the network once, look up their place, and are sorted once, a few buckets to a task.
 """
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cinderlake.llm.documents import whole_text
 from cinderlake.operators.ordered import with_preceding
 from cinderlake.schemas import quoted
-from cinderlake.storage.scratch import materialize
+from cinderlake.session import with_settings
+from cinderlake.storage.scratch import RELEASE_SHUFFLES, materialize
 
 BUCKET_BYTES = 16 << 20
 # What a row is taken to need in memory besides its values, which are measured as text.
 _ROW_BYTES = 96
+_BUCKETS_PER_TASK = 4
 
 
 def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -28,38 +32,44 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
     The order depends on the rows and the arguments, but not on the corpus's order or partitioning.
     Every row is scattered on its own and gets its own slot, also a repeated one or one without id or
     text. Other columns are carried along and count towards a bucket's size, except an earlier ``shard``
-    or ``slot``. An empty corpus stays empty.
+    or ``slot``. An empty corpus stays empty. The corpus is read more than once, and must stay the same.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
     docs = docs.drop("shard", "slot")
     drawn, draws = _drawn(docs, seed)
     total_rows, total_bytes = draws.agg(F.count("*"), F.sum("bytes")).first()
-    bucket = F.pmod("draw", F.lit((total_bytes or 0) // bucket_bytes + 1)).alias("bucket")
+    buckets = (total_bytes or 0) // bucket_bytes + 1
+    bucket = F.pmod("draw", F.lit(buckets)).alias("bucket")
     starts = with_preceding(materialize(draws.groupBy(bucket).count()), [], ["bucket"], F.sum, "count", "start")
 
     def shuffle_bucket(rows: pa.Table, place: pa.Table) -> pa.Table:
         number, start = place["bucket"][0].as_py(), place["start"][0].as_py() or 0
         # Rows arrive in any order, so a retried task has to start from the same one.
-        order = fisher_yates(np.argsort(rows["draw"].to_numpy()).tolist(), np.random.default_rng([seed, number]))
+        by_draw = np.lexsort((rows["copy"].to_numpy(), rows["draw"].to_numpy()))
+        rows = rows.take(fisher_yates(by_draw.tolist(), np.random.default_rng([seed, number])))
         positions = start + np.arange(len(rows))
         shard = positions * shards // total_rows
         slot = positions - (shard * total_rows + shards - 1) // shards
-        return pa.table({"row": rows["row"].take(order), "shard": shard.astype(np.int32), "slot": slot})
+        return pa.table({"draw": rows["draw"], "copy": rows["copy"], "shard": shard.astype(np.int32), "slot": slot})
 
-    scattered = drawn.select("draw", "row", bucket)
-    schema = StructType([scattered.schema["row"]]).add("shard", "integer").add("slot", "long")
-    shuffled = scattered.groupBy("bucket").cogroup(starts.groupBy("bucket")).applyInArrow(shuffle_bucket, schema)
-    return shuffled.select("row.*", "shard", "slot")
+    by_bucket = draws.select("draw", "copy", bucket).groupBy("bucket").cogroup(starts.groupBy("bucket"))
+    places = by_bucket.applyInArrow(shuffle_bucket, "draw long, copy long, shard int, slot long")
+    # Both sides are dealt alike, so the join needs neither a shuffle nor a sort of its own.
+    rows, places = _dealt_to_tasks(buckets, drawn.drop("bytes"), places)
+    placed = rows.join(places.hint("shuffle_hash"), ["task", "draw", "copy"], "left")
+    shard = F.coalesce("shard", F.raise_error(F.lit("The corpus changed while it was being shuffled")))
+    return placed.select("row.*", shard.alias("shard"), "slot")
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Write ``shuffle_into_shards`` to a new folder, with one subfolder per shard, and read it back.
 
-    The tasks that shuffle the buckets write them, and each file is in slot order.
+    The tasks that gather the buckets write them, and each file is an unbroken run of slots, in order.
     """
     shuffled = shuffle_into_shards(docs, shards, seed, bucket_bytes)
-    shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    with with_settings(docs.sparkSession, RELEASE_SHUFFLES):
+        shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema(shuffled.schema).parquet(path).select(*map(quoted, shuffled.columns))
 
 
@@ -71,15 +81,29 @@ def fisher_yates(items: list, random: np.random.Generator) -> list:
     return items
 
 
+def _dealt_to_tasks(buckets: int, *sides: DataFrame) -> list[DataFrame]:
+    """Send each row to the ``task`` of its draw's bucket. A task gets a few neighbouring buckets.
+
+    Hashing the buckets to the session's shuffle partitions would give some tasks several times their share,
+    and all of them more as the corpus grows.
+    """
+    cores = sides[0].sparkSession.sparkContext.defaultParallelism
+    tasks = min(buckets, cores * -(-buckets // (cores * _BUCKETS_PER_TASK)))
+    task = F.expr(f"pmod(draw, {buckets}) * {tasks} div {buckets}").cast("int")
+    return [side.withColumn("task", task).repartitionById(tasks, F.col("task")) for side in sides]
+
+
 def _drawn(docs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """Each ``row`` with its ``bytes`` and a ``draw`` of its own, and a stored copy of that without the rows.
 
     Rows of one id and text hash alike, as in a corpus that was upsampled. They would all meet in one bucket,
-    however many they are, so they are numbered and draw again.
+    however many they are, so they are numbered from 1 in ``copy`` and draw again. Should a new draw hit
+    another row's, that number still tells the two apart.
     """
     row = F.struct(*map(quoted, docs.columns))
     drawn = docs.select(
         F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), whole_text()).alias("draw"),
+        F.lit(0).cast("long").alias("copy"),
         (F.octet_length(row.cast("string")) + _ROW_BYTES).alias("bytes"),
         row.alias("row"),
     )
@@ -90,7 +114,8 @@ def _drawn(docs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
 
     order = {"content": F.xxhash64(F.col("row").cast("string")), "serial": F.monotonically_increasing_id()}
     repeats = materialize(drawn.join(shared, "draw", "left_semi").withColumns({**order, "one": F.lit(1)}))
-    numbered = with_preceding(repeats, ["draw"], list(order), F.sum, "one", "copy")
-    redrawn = numbered.select(F.xxhash64("draw", "copy").alias("draw"), "bytes", "row")
+    numbered = with_preceding(repeats, ["draw"], list(order), F.sum, "one", "earlier")
+    copy = F.coalesce("earlier", F.lit(0)) + 1
+    redrawn = numbered.select(F.xxhash64("draw", "earlier").alias("draw"), copy.alias("copy"), "bytes", "row")
     single_rows, single_draws = (rows.join(shared, "draw", "left_anti") for rows in (drawn, draws))
     return single_rows.union(redrawn), materialize(single_draws.union(redrawn.drop("row")))

@@ -8,8 +8,10 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinderlake.session import with_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -33,12 +35,9 @@ def materialize(df: DataFrame) -> DataFrame:
     Nothing can need the write's shuffle files again, so Spark is told to release them at once.
     """
     spark = df.sparkSession
-    path, before = scratch_path(spark, "rows"), spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    path = scratch_path(spark, "rows")
+    with with_settings(spark, RELEASE_SHUFFLES):
         df.write.parquet(path)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -1,11 +1,14 @@
+import uuid
 from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cinderlake.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
-from tests.helpers import data_files, frame
+from tests.helpers import data_files, executed_plan, frame
 from tests.llm.corpora import collected, corpus, odd_rows
 
 ROWS = [(doc_id, "a crowd" if doc_id < 400 else f"text {doc_id}") for doc_id in range(1000)]
@@ -65,3 +68,28 @@ def test_wide_columns_of_any_type_count_towards_a_bucket(spark, configured):
     docs = corpus(spark, ROWS[:40]).withColumn("pages", F.create_map(F.lit("html"), F.repeat(F.lit("x"), 10_000)))
     tasks = shuffle_into_shards(docs, 1, bucket_bytes=20_000).groupBy(F.spark_partition_id()).count().collect()
     assert len(tasks) > 1 and sum(task["count"] for task in tasks) == 40
+
+
+def test_whole_rows_are_shuffled_once_and_stay_out_of_python(spark):
+    plan = executed_plan(shuffle_into_shards(corpus(spark, ROWS), 7, bucket_bytes=20_000))
+    steps = plan.partition("== Initial Plan ==")[0].splitlines()
+    in_python = [step for step in steps if "InArrow" in step]
+    assert len(in_python) == 1 and "row#" not in in_python[0]
+    assert not [step for step in steps if "draw#" in step and ("Exchange" in step or "Sort" in step)]
+
+
+def test_a_task_holds_a_few_neighbouring_buckets_however_many_there_are(spark, configured):
+    configured({"spark.sql.shuffle.partitions": "2"})
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "'text' AS text")
+    # Some 600 buckets of 50 rows.
+    shuffled = shuffle_into_shards(docs, 1, bucket_bytes=5_400)
+    tasks = shuffled.groupBy(F.spark_partition_id()).agg(F.sort_array(F.collect_list("slot"))).collect()
+    runs = sorted(slots for _, slots in tasks)
+    assert max(map(len, runs)) < 300
+    assert [slot for slots in runs for slot in slots] == list(range(30_000))
+
+
+def test_a_corpus_that_changes_between_its_readings_is_refused(spark):
+    ever_new = F.udf(lambda: uuid.uuid4().hex).asNondeterministic()
+    with pytest.raises(PySparkException, match="The corpus changed"):
+        shuffle_into_shards(corpus(spark, ROWS[:3]).withColumn("text", ever_new()), 2).collect()
