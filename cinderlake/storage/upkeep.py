@@ -26,11 +26,13 @@ from cinderlake.operators.semantic import aggregate
 from cinderlake.sources.tables import is_written, no_rows, read_table, scan
 from cinderlake.storage import catalog, filesystem
 from cinderlake.storage.layout import GIB, NULL_PARTITION, Partitioning, Table
-from cinderlake.storage.writes import table_writer, write_empty_partitions
+from cinderlake.storage.writes import table_writer, unsorted_writes, write_empty_partitions
 
 TARGET_FILE_BYTES = GIB // 8
 RETENTION = timedelta(hours=168)
 
+# A task that writes several files has to sort their rows, which take many times their stored size in memory.
+_SHARED_TASK_BYTES = 16 << 20
 _LISTING = {"file_path": "string", "size_bytes": "bigint", "modified_at": "timestamp"}
 # Where Spark's writers keep files until they commit them.
 _STAGING_FOLDERS = ("_temporary/*/task_*", "_temporary/*/_temporary/*", ".spark-staging-*/[^_.]*")
@@ -50,11 +52,12 @@ class UpkeepReport:
 @dataclass(frozen=True)
 class _Backlog:
     """The time up to which the copy can be trusted, the files that each partition with later rows should
-    get, and the mark to set once they are written.
+    get, the bytes that it has now, and the mark to set once they are written.
     """
 
     complete_until: int
     wanted_files: Mapping[str | None, int]
+    stored_bytes: Mapping[str | None, int]
     next_mark: str
 
 
@@ -96,8 +99,9 @@ def compact(spark: SparkSession, table: Table, target_bytes: int = TARGET_FILE_B
         write_empty_partitions(spark, copy, touched_partitions(scan(spark, copy), partition).keys() - filled)
     if wanted:
         rows = restrict_to_touched(_current_rows(spark, table, backlog.complete_until), partition, wanted)
-        writer = table_writer(_dealt_to_files(rows, partition, wanted), copy.partition_by)
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(copy.folder)
+        writer = table_writer(_dealt_to_files(rows, partition, backlog), copy.partition_by)
+        with unsorted_writes(spark, partitions=1):
+            writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(copy.folder)
         catalog.add_partitions(spark, copy, wanted)
         filesystem.write_text(spark, _mark_path(table), backlog.next_mark)
     return len(wanted)
@@ -123,7 +127,7 @@ def _backlog(spark: SparkSession, table: Table, target_bytes: int = TARGET_FILE_
     If that number has changed, files were replaced or moved, and the copy is not used until it is rebuilt.
     """
     if not is_written(spark, table):
-        return _Backlog(0, {}, "")
+        return _Backlog(0, {}, {}, "")
     until, covered = map(int, filesystem.read_text(spark, _mark_path(table)).split() or (0, 0))
     files, loaded_at = _list_files(spark, table.folder), F.unix_millis("modified_at")
     measures = {
@@ -137,8 +141,9 @@ def _backlog(spark: SparkSession, table: Table, target_bytes: int = TARGET_FILE_
         until = 0
     changed = [partition for partition in partitions if partition.latest > until]
     wanted = {partition.value: min(partition.files, partition.bytes // target_bytes + 1) for partition in changed}
+    sizes = {partition.value: partition.bytes for partition in changed}
     latest = max((partition.latest for partition in partitions), default=0)
-    return _Backlog(until, wanted, f"{latest} {sum(partition.files for partition in partitions)}")
+    return _Backlog(until, wanted, sizes, f"{latest} {sum(partition.files for partition in partitions)}")
 
 
 def _current_rows(spark: SparkSession, table: Table, complete_until: int) -> DataFrame:
@@ -152,19 +157,24 @@ def _current_rows(spark: SparkSession, table: Table, complete_until: int) -> Dat
     return rows.unionByName(scan(spark, copy).where(F.col("loaded_at") <= complete_until)) if complete_until else rows
 
 
-def _dealt_to_files(rows: DataFrame, partition: str, wanted_files: Mapping[str | None, int]) -> DataFrame:
-    """Give each file of a partition another task. Partitions of a single file share their tasks."""
-    plan, all_files = [], 0
-    for value, files in wanted_files.items():
-        plan.append({"_value": value, "_first_file": all_files, "_files": files})
-        all_files += files
-    schema = pa.schema([("_value", pa.string()), ("_first_file", pa.int32()), ("_files", pa.int32())])
+def _dealt_to_files(rows: DataFrame, partition: str, backlog: _Backlog) -> DataFrame:
+    """Give each file a task of its own. Only small partitions of a single file share one, up to a fixed size."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    shared_bytes = min(_SHARED_TASK_BYTES, sum(backlog.stored_bytes.values()) // cores)
+    plan, tasks, room = [], 0, 0
+    for value, files in backlog.wanted_files.items():
+        size = backlog.stored_bytes[value]
+        if files > 1 or size >= room:
+            tasks += files
+            room = shared_bytes if files == 1 else 0
+        room -= size
+        plan.append({"_value": value, "_first_task": tasks - files, "_files": files})
+    schema = pa.schema([("_value", pa.string()), ("_first_task", pa.int32()), ("_files", pa.int32())])
     # One row per partition folder.
     plan = F.broadcast(rows.sparkSession.createDataFrame(pa.Table.from_pylist(plan, schema)))
     planned = rows.join(plan, F.col(partition).cast("string").eqNullSafe(F.col("_value")))
-    file = F.col("_first_file") + F.pmod(F.hash(*rows.columns), "_files")
-    tasks = min(all_files, all_files - len(wanted_files) + rows.sparkSession.sparkContext.defaultParallelism)
-    return planned.repartitionById(tasks, file % tasks).select(*rows.columns)
+    task = F.col("_first_task") + F.pmod(F.hash(*rows.columns), "_files")
+    return planned.repartitionById(tasks, task).select(*rows.columns)
 
 
 def _mark_path(table: Table) -> str:

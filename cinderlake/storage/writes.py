@@ -2,10 +2,12 @@
 
 import secrets
 from collections.abc import Collection, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from cinderlake.schemas import quoted
+from cinderlake.session import with_settings
 from cinderlake.storage.catalog import create_table, sql_string
 from cinderlake.storage.layout import Table
 
@@ -31,6 +33,14 @@ def table_writer(df: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     return df.write.partitionBy(*partition_by).option("mapreduce.job.application.attempt.id", attempt)
 
 
+def unsorted_writes(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
+    """Within the block, a task that writes at most this many partitions streams its rows to their files.
+
+    Otherwise Spark first sorts all rows of a task by partition, uncompressed, even if they have the same one.
+    """
+    return with_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(partitions + 1)})
+
+
 def append(df: DataFrame, table: Table) -> None:
     """Add the rows to a table."""
     write_partitioned(as_stored(df, table), table.folder, table.partition_by)

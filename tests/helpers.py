@@ -1,5 +1,6 @@
 """Comparisons that the tests share."""
 
+import json
 import math
 import os
 from collections import Counter
@@ -64,6 +65,29 @@ def executed_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def writing_tasks(spark: SparkSession, folder: Path, job: Callable[[], object]) -> list[tuple[int, int]]:
+    """The rows written and the peak execution memory of each task of a job that wrote any, from an event log."""
+    context, jvm = spark._jsc.sc(), spark._jvm
+    folder.mkdir()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings, context.hadoopConfiguration()
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        job()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_text().splitlines())
+    metrics = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    tasks = ((task["Output Metrics"]["Records Written"], task["Peak Execution Memory"]) for task in metrics)
+    return [(rows, memory) for rows, memory in tasks if rows]
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a dataset."""
     connection = duckdb.connect()

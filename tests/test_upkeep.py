@@ -14,7 +14,7 @@ from cinderlake.sources.tables import read_table, read_table_stream
 from cinderlake.storage.upkeep import compact, compacted_copy, read_compacted, read_current, run_upkeep, unused_files
 from cinderlake.storage.writes import append, replace_partitions, write_empty_partitions
 from cinderlake.streaming.sinks import append_stream
-from tests.helpers import assert_rows, data_files, frame, rows_of
+from tests.helpers import assert_rows, data_files, frame, rows_of, writing_tasks
 
 COLUMNS = {"id": "int", "day": "date"}
 DAYS = (date(2022, 1, 1), date(2022, 1, 2), None)
@@ -48,6 +48,23 @@ def test_larger_partitions_are_packed_to_the_target_size(spark, fragmented):
     assert rows_of(read_compacted(spark, fragmented)) == rows_of(read_table(spark, fragmented))
 
 
+def test_a_large_file_is_written_without_holding_its_rows_in_memory(spark, lake, tmp_path):
+    table = lake.table("mart", "large", COLUMNS)
+    append(spark.range(50_000).selectExpr("int(id) AS id", "DATE '2022-01-01' AS day"), table)
+    assert writing_tasks(spark, tmp_path / "log", lambda: compact(spark, table)) == [(50_000, 0)]
+    assert rows_of(read_compacted(spark, table)) == rows_of(read_table(spark, table))
+
+
+def test_partitions_share_a_task_only_up_to_a_fixed_size(spark, lake, tmp_path, monkeypatch):
+    table, days = lake.dated_table("mart", "daily", COLUMNS, "day"), 4 * spark.sparkContext.defaultParallelism
+    append(frame(spark, ddl(COLUMNS), [(1, DAYS[0] + timedelta(days=day)) for day in range(days)]), table)
+    file_bytes = max(file.stat().st_size for file in data_files(table.folder))
+    monkeypatch.setattr("cinderlake.storage.upkeep._SHARED_TASK_BYTES", file_bytes * 5 // 2)
+    tasks = writing_tasks(spark, tmp_path / "log", lambda: compact(spark, table))
+    assert [rows for rows, _ in tasks] == [2] * (days // 2)
+    assert len(data_files(compacted_copy(table).folder)) == days
+
+
 def test_only_partitions_that_gained_rows_are_rewritten(spark, fragmented):
     compact(spark, fragmented)
     assert compact(spark, fragmented) == 0
